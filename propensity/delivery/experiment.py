@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import cached_property, partial
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,13 +36,19 @@ CLASSIFIERS = {
 _EXPLANATION_PENALTY = 0.01
 
 
+def all_classifiers() -> dict[str, Estimator]:
+    """A new estimator of each kind, by name."""
+    return {name: make() for name, make in CLASSIFIERS.items()}
+
+
 class Experiment:
     """The labelled rows of a basetable, split into training and test rows.
 
     The basetable is computed once. Encodings and models learn from the training rows only.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, formula: Formula = FORMULA):
+        self.formula = formula
         self.rows = checkpoint(basetable.with_split(basetable.labelled(rows)))
         self.train = self.rows.where(F.col("split") == "train")
         self.test = self.rows.where(F.col("split") == "test")
@@ -61,7 +68,7 @@ class Experiment:
     @cached_property
     def training(self) -> TrainingSet:
         """The encoded training rows."""
-        return TrainingSet(basetable.without_summation_noise(self.train), FORMULA)
+        return TrainingSet(basetable.without_summation_noise(self.train), self.formula)
 
     def fit(self, name: str) -> Model:
         """Fit one of the `CLASSIFIERS`."""
@@ -69,11 +76,12 @@ class Experiment:
 
     def fit_all(self) -> dict[str, Model]:
         """Fit all `CLASSIFIERS`, at the same time."""
-        return self.training.fit_all({name: make() for name, make in CLASSIFIERS.items()})
+        return self.training.fit_all(all_classifiers())
 
     def cross_validation(self, folds: int) -> CrossValidation:
         """The training rows in seeded folds."""
-        return CrossValidation(basetable.without_summation_noise(self.train), FORMULA, folds, SEED)
+        rows = basetable.without_summation_noise(self.train)
+        return CrossValidation(rows, self.formula, folds, SEED)
 
     def predictions(self, models: Mapping[str, Model], rows: DataFrame | None = None) -> DataFrame:
         """Score `rows`, by default all, with models fitted on this experiment's training rows.

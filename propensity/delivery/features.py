@@ -34,6 +34,7 @@ REVIEW_MEANS = {
 }
 
 _AUTHOR_PROFILE = ("review_count", "useful", "funny", "cool", "fans", "average_stars")
+AUDIENCE_MEANS = {f"user_{column}_mean": f"user_{column}" for column in _AUTHOR_PROFILE}
 
 
 def recent(activity: DataFrame, cutoff: Day = CUTOFF) -> DataFrame:
@@ -99,7 +100,9 @@ def review_features(review: DataFrame, cutoff: Day = CUTOFF) -> DataFrame:
     return activity_totals(reviews, [KEY], counts={"review_count_rev": "*"}, means=REVIEW_MEANS)
 
 
-def reviews_with_reviewer(review: DataFrame, reviewer: DataFrame, cutoff: Day = CUTOFF) -> DataFrame:
+def reviews_with_reviewer(
+    review: DataFrame, reviewer: DataFrame, cutoff: Day = CUTOFF
+) -> DataFrame:
     """Each recent review with its author's profile, which is null unless ``known_author``."""
     names = {"user_id": "user_id"} | {column: f"user_{column}" for column in _AUTHOR_PROFILE}
     profiles = select_columns(reviewer, names).select(F.lit(True).alias("known_author"), "*")
@@ -115,7 +118,7 @@ def reviewer_features(review: DataFrame, reviewer: DataFrame, cutoff: Day = CUTO
     return reviews.groupBy(KEY).agg(
         F.count("*").alias("reviews"),
         F.count_if("known_author").alias("matched_reviews"),
-        *[F.avg(f"user_{column}").alias(f"user_{column}_mean") for column in _AUTHOR_PROFILE],
+        *[F.avg(column).alias(mean) for mean, column in AUDIENCE_MEANS.items()],
     )
 
 

@@ -25,3 +25,18 @@ def delivery_labels(lockdown: DataFrame) -> DataFrame:
 def known_labels(lockdown: DataFrame) -> DataFrame:
     """The businesses whose ``label`` is 0 or 1."""
     return delivery_labels(lockdown).where(F.isnotnull(LABEL)).withColumnRenamed(LABEL, "label")
+
+
+def delivery_shares(business: DataFrame, lockdown: DataFrame, by: str) -> DataFrame:
+    """Per group: its ``businesses``, how many are ``labelled`` and ``delivering``, and the
+    ``delivery_share`` among the labelled ones."""
+    return (
+        business.join(delivery_labels(lockdown), KEY, "left")
+        .groupBy(by)
+        .agg(
+            F.count("*").alias("businesses"),
+            F.count(LABEL).alias("labelled"),
+            F.count_if(F.col(LABEL) == 1).alias("delivering"),
+            F.avg(LABEL).alias("delivery_share"),
+        )
+    )

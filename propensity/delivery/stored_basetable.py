@@ -69,7 +69,7 @@ class StoredBasetable:
         edits = records_of(lines, "review").withColumn("counted", is_recent)
         with self.store.commit() as write:
             write("applied_lines", lines.select("line_id"))
-            edited = write("reviews", winning_changes(reviews, edits, "review_id", list(LINE_ORDER)))
+            edited = write("reviews", winning_changes(reviews, edits, "review_id", LINE_ORDER))
             parts = self._rollups(*(records_of(lines, s) for s in ("checkin", "tip", "lockdown")))
             changes = checkpoint(join_on_key(_review_changes(reviews, edited), parts, KEY, "full"))
             updated = add_totals(basetable, changes, KEY, maxima=[LABEL], new_keys=False)
@@ -93,5 +93,5 @@ def _review_changes(stored: DataFrame, edited: DataFrame) -> DataFrame:
     return review_total_changes(
         unchanged=counted.join(edited.select("review_id"), "review_id", "left_anti"),
         added=edited.where("counted"),
-        removed=rows_for_keys(counted, edited, "review_id"),
+        removed=checkpoint(rows_for_keys(counted, edited, "review_id")),
     )

@@ -53,7 +53,9 @@ SCHEMAS = {
         **{ATTRIBUTE_PREFIX + attribute: _TEXT for attribute in ATTRIBUTES},
     ),
     "checkin": _schema(business_id=_TEXT, date=_TEXT),
-    "tip": _schema(business_id=_TEXT, user_id=_TEXT, date=_TEXT, compliment_count=_WHOLE, text=_TEXT),
+    "tip": _schema(
+        business_id=_TEXT, user_id=_TEXT, date=_TEXT, compliment_count=_WHOLE, text=_TEXT
+    ),
     "review": _schema(
         review_id=_TEXT,
         business_id=_TEXT,

@@ -7,7 +7,7 @@ damaged record is never mistaken for a sparse one.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,12 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 from propensity.functions.names import as_column
 
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_TAG = "s"
+
+
+def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with `value` computed a single time however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _parse_value(text: Column, data_type: DataType, allow_nan: bool = False) -> Column:
@@ -24,16 +30,20 @@ def _parse_value(text: Column, data_type: DataType, allow_nan: bool = False) ->
     The text is read once inside an object and once inside an array. Whatever trails the first
     value breaks one of the two, or makes the array longer than one element.
     """
-    envelope = StructType([StructField("value", data_type), StructField("damaged", StringType())])
     options = {
         "allowSingleQuotes": "false",
         "allowNonNumericNumbers": str(allow_nan),
         "columnNameOfCorruptRecord": "damaged",
     }
-    parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), envelope, options)
-    # A one-element array lets two fields of the result be used without parsing twice.
-    intact = F.transform(F.array(parsed), lambda p: F.when(p["damaged"].isNull(), p["value"]))[0]
-    return F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, intact)
+
+    def read_inside(opening: str, closing: str, schema: StructType | ArrayType) -> Column:
+        return F.from_json(F.concat(F.lit(opening), text, F.lit(closing)), schema, options)
+
+    no_fields = ArrayType(StructType()) if isinstance(data_type, ArrayType) else StructType()
+    is_one_value = F.size(read_inside("[", "]", ArrayType(no_fields))) == 1
+    envelope = StructType([StructField("value", data_type), StructField("damaged", StringType())])
+    parsed = F.when(is_one_value, read_inside('{"value":', "}", envelope))
+    return _evaluated_once(parsed, lambda p: F.when(p["damaged"].isNull(), p["value"]))
 
 
 def _as_written(schema: StructType, field_names: Mapping[str, str] | None) -> StructType:
@@ -72,37 +82,42 @@ def parse_document(
     many = _parse_value(text, ArrayType(record), allow_nan)
     one = F.array(_parse_value(text, record, allow_nan))
     records = F.when(text.rlike(r"\A\s*\["), many).otherwise(one)
-    only_objects = F.filter(F.array(records), lambda items: F.forall(items, F.isnotnull))
-    return F.get(only_objects, 0).cast(ArrayType(schema))
+    whole = _evaluated_once(records, lambda items: F.when(F.forall(items, F.isnotnull), items))
+    return whole.cast(ArrayType(schema))
 
 
-def field_types(text: Column | str) -> Column:
-    """The array of ``(field, field_type)`` of a text that is one JSON object, else null.
+def object_fields(text: Column | str) -> Column:
+    """The array of top-level fields of a text that is one JSON object, else null.
 
-    The type is ``bigint`` for a number written without fraction or exponent, ``double`` for any
-    other number, ``string``, ``boolean``, ``struct`` or ``array``, and null for a null value. Of
-    a field named twice, the last value counts.
+    Read an element with `field_name` and `field_type`. Of a field named twice, the last counts.
     """
     # Read into a map, every value is text. A tag on each string keeps "12" apart from 12.
-    tagged = F.regexp_replace(as_column(text), _STRING_LITERAL, '"s$1"')
-    fields = _parse_value(tagged, MapType(StringType(), StringType()))
-
-    def describe(entry: Column) -> Column:
-        value = entry["value"]
-        field_type = (
-            F.when(value.startswith("s"), "string")
-            .when(value.startswith("{"), "struct")
-            .when(value.startswith("["), "array")
-            .when(value.isin("true", "false"), "boolean")
-            .when(value.rlike(r"\A-?\d+\z"), "bigint")
-            .when(value.isNotNull(), "double")
-        )
-        return F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("field"), field_type.alias("field_type")
-        )
+    tagged = F.regexp_replace(as_column(text), _STRING_LITERAL, f'"{_STRING_TAG}$1"')
+    fields = F.map_entries(_parse_value(tagged, MapType(StringType(), StringType())))
 
     def first_of_each_name(entries: Column) -> Column:
         return F.filter(entries, lambda e, i: F.array_position(entries["key"], e["key"]) == i + 1)
 
-    last_first = F.reverse(F.map_entries(fields))
-    return F.transform(F.transform(F.array(last_first), first_of_each_name)[0], describe)
+    return _evaluated_once(F.reverse(fields), first_of_each_name)
+
+
+def field_name(field: Column) -> Column:
+    """The name of one of the `object_fields`."""
+    return F.substr(field["key"], F.lit(len(_STRING_TAG) + 1))
+
+
+def field_type(field: Column) -> Column:
+    """The type of one of the `object_fields`, or null for a null value.
+
+    It is ``bigint`` for a number written without fraction or exponent, ``double`` for any other
+    number, or ``string``, ``boolean``, ``struct`` or ``array``.
+    """
+    value = field["value"]
+    return (
+        F.when(value.startswith(_STRING_TAG), "string")
+        .when(value.startswith("{"), "struct")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.rlike(r"\A-?\d+\z"), "bigint")
+        .when(value.isNotNull(), "double")
+    )

@@ -2,7 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+
+
+class _ForestModel(RandomForestClassificationModel):
+    """A forest that wraps its trees for Python only when asked for them.
+
+    PySpark evaluates all cached properties when it lists a model's parameters. For hundreds of
+    trees, that can take longer than growing them.
+    """
+
+    @property
+    def trees(self):
+        return super().trees
+
+
+class _Forest(RandomForestClassifier):
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)
 
 
 def logistic_regression(**settings) -> LogisticRegression:
@@ -13,7 +35,7 @@ def logistic_regression(**settings) -> LogisticRegression:
 def random_forest(seed: int, **settings) -> RandomForestClassifier:
     """Twenty trees of depth 5, with 32 bins per feature and Gini impurity."""
     standard = {"numTrees": 20, "maxDepth": 5, "maxBins": 32, "impurity": "gini"}
-    return RandomForestClassifier(seed=seed, **standard | settings)
+    return _Forest(seed=seed, **standard | settings)
 
 
 def boosted_trees(seed: int, **settings) -> GBTClassifier:

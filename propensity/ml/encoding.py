@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -15,8 +16,26 @@ from propensity.functions.vectors import nonzero_slots
 from propensity.operators.profiling import level_counts
 from propensity.sources.frames import local_frame
 
-# Each level becomes a model parameter, and Spark ML ships the parameters to every task.
+log = logging.getLogger(__name__)
+
+# Each slot becomes a model parameter, and Spark ML ships all parameters to every task.
 MAX_LEVELS = 100_000
+HASHED_SLOTS = 4_096
+
+
+def _hashed(column: str) -> str:
+    return f"nvl2({column}, concat('#', pmod(xxhash64({column}), {HASHED_SLOTS})), null)"
+
+
+def _ordered_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]] | None:
+    """Each column's levels by falling frequency, ties by code point; none if they are too many."""
+    counts = level_counts(df, columns).take(MAX_LEVELS + 1) if columns else []
+    if len(counts) > MAX_LEVELS:
+        return None
+    levels: dict[str, list[str]] = {column: [] for column in columns}
+    for row in sorted(counts, key=lambda row: (-row["count"], row["level"])):
+        levels[row["variable"]].append(row["level"])
+    return levels
 
 
 @dataclass(frozen=True)
@@ -31,6 +50,7 @@ class Encoder:
     spark: SparkSession
     numeric: Sequence[str]
     levels: Mapping[str, Sequence[str]]
+    hashed: Sequence[str] = ()
 
     @classmethod
     def fit(
@@ -39,23 +59,29 @@ class Encoder:
         numeric: Sequence[str],
         categorical: Sequence[str],
         drop_last: bool = False,
+        allow_hashing: bool = False,
     ) -> Encoder:
         """Give the levels in `df` their slots, by falling frequency and then by code point.
 
-        With `drop_last`, each column's last level gets none and serves as the baseline.
+        With `drop_last`, each column's last level gets none and serves as the baseline. Beyond
+        `MAX_LEVELS`, no model could hold a parameter per level. With `allow_hashing`, the levels of
+        the large columns then share `HASHED_SLOTS` slots named ``#<number>``; else it is an error.
         """
-        counts = level_counts(df, categorical).take(MAX_LEVELS + 1) if categorical else []
-        if len(counts) > MAX_LEVELS:
+        levels, hashed = _ordered_levels(df, categorical), []
+        if levels is None and allow_hashing:
+            sizes = level_counts(df, categorical).groupBy("variable").count().collect()
+            hashed = [column for column, size in sizes if size > HASHED_SLOTS]
+            log.warning("%s have too many levels for a slot each and are hashed", hashed)
+            shared = df.withColumns({column: F.expr(_hashed(column)) for column in hashed})
+            levels = _ordered_levels(shared, categorical)
+        if levels is None:
             raise ValueError(
-                f"{list(categorical)} have over {MAX_LEVELS} levels, too many to give each a "
-                "model parameter; group the rare ones first."
+                f"{list(categorical)} have over {MAX_LEVELS} levels. Allow hashing, or number "
+                "them with propensity.operators.profiling.index_levels, which has no limit."
             )
-        levels: dict[str, list[str]] = {column: [] for column in categorical}
-        for row in sorted(counts, key=lambda row: (-row["count"], row["level"])):
-            levels[row["variable"]].append(row["level"])
         if drop_last:
             levels = {column: found[:-1] for column, found in levels.items()}
-        return cls(df.sparkSession, tuple(numeric), levels)
+        return cls(df.sparkSession, tuple(numeric), levels, hashed)
 
     @cached_property
     def slot_names(self) -> list[str]:
@@ -65,11 +91,14 @@ class Encoder:
 
     @cached_property
     def stages(self) -> list[Transformer]:
-        """The Spark ML stages that add ``<column>_vector`` per categorical column, and ``features``."""
+        """The stages that add ``<column>_vector`` per categorical column, and ``features``."""
         encoded = [column for column, levels in self.levels.items() if levels]
         filled = [f"coalesce(nanvl({c}, null), 0d) AS _filled_{c}" for c in self.numeric]
         # The prefix also keeps empty text usable, which Spark ML refuses as the name of a level.
-        named = [f"concat('{c}=', {c}) AS _level_{c}" for c in encoded]
+        named = [
+            f"concat('{c}=', {_hashed(c) if c in self.hashed else c}) AS _level_{c}"
+            for c in encoded
+        ]
         statement = f"SELECT {', '.join(['*', *filled, *named])} FROM __THIS__"
         stages = [SQLTransformer(statement=statement)]
         for column in encoded:
@@ -93,7 +122,7 @@ class Encoder:
         return F.get(F.map_keys(nonzero_slots(f"{column}_vector")), 0)
 
     def explode_slots(self, encoded: DataFrame, *keep: str) -> DataFrame:
-        """One row (``slot``, ``feature``, ``value``) per numeric slot and per one-hot slot in use."""
+        """One row (``slot``, ``feature``, ``value``) per numeric slot and used one-hot slot."""
         names = local_frame(self.spark, enumerate(self.slot_names), "slot int, feature string")
         numeric_slots = F.lit(list(range(len(self.numeric))))
         slots = encoded.select(*keep, nonzero_slots("features").alias("_values")).withColumn(

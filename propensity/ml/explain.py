@@ -1,15 +1,18 @@
-"""Which features a model relies on, and by how much they move the odds."""
+"""Which features a model relies on, which overlap, and by how much they move the odds."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from propensity.functions.numbers import nan_to_null
 from propensity.ml.classifiers import logistic_regression
+from propensity.ml.encoding import Encoder
 from propensity.ml.training import Model, TrainingSet
 from propensity.operators.ranking import top_rows
 from propensity.sources.frames import local_frame
@@ -50,6 +53,24 @@ def linear_importance(model: Model, training: TrainingSet, k: int = 10) -> DataF
     return _leading(weighed.where(F.col("importance") > 0), k)
 
 
+def correlations(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The Pearson ``correlation`` of each ``feature`` with every later ``other_feature``.
+
+    Null and NaN count as 0, as they do in the models. A constant feature gives null. Each task adds
+    up one small matrix, so no rows are shuffled.
+    """
+    vectors = checkpoint(Encoder.fit(df, features, ()).transform(df).select("features"))
+    if len(vectors.take(2)) < 2:
+        matrix = np.full((len(features), len(features)), np.nan)
+    else:
+        matrix = Correlation.corr(vectors, "features").first()[0].toArray()
+    cells = zip(*np.triu_indices(len(features), k=1))
+    rows = [(features[row], features[column], matrix[row, column]) for row, column in cells]
+    schema = "feature string, other_feature string, correlation double"
+    table = local_frame(df.sparkSession, rows, schema)
+    return table.withColumn("correlation", nan_to_null("correlation"))
+
+
 def odds_ratios(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """The maximum-likelihood logistic regression of `label` on a few finite `features`.
 

@@ -18,11 +18,9 @@ from propensity.sources.scratch import checkpoint
 
 DECISION_THRESHOLD = 0.5
 
+_MIN_PARTITION_ROWS = 10_000
 _MAX_PARTITION_ROWS = 500_000
 
-# Declaring both classes saves each fit a pass, and holds even if only one of them occurs.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 @dataclass(frozen=True)
 class Formula:
@@ -43,7 +41,7 @@ class Formula:
         categorical = tuple(f.name for f in fields if isinstance(f.dataType, StringType))
         unusable = [f.name for f in fields if f.name not in numeric + categorical]
         if unusable:
-            raise ValueError(f"Exclude or convert the columns that are no number or text: {unusable}")
+            raise ValueError(f"Exclude the columns that are neither number nor text: {unusable}")
         return cls(key, label, numeric, categorical)
 
     @property
@@ -53,9 +51,10 @@ class Formula:
 
 
 def predict(classifier: Transformer, encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The columns `keep` of encoded rows, the ``probability`` of label 1 and a 0/1 ``prediction``."""
-    probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    scored = classifier.transform(encoded).select(*keep, probability)
+    """The columns `keep` of encoded rows, the ``probability`` of label 1 and the ``prediction``."""
+    # A forest that has only seen label 0 has no slot for label 1.
+    probability = F.zeroifnull(F.get(vector_to_array(F.col("probability")), 1))
+    scored = classifier.transform(encoded).select(*keep, probability.alias("probability"))
     return scored.withColumn("prediction", (F.col("probability") > DECISION_THRESHOLD).cast("int"))
 
 
@@ -68,10 +67,11 @@ class Model:
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction`` to every row of a table or stream."""
-        return predict(self.classifier, PipelineModel(list(self.encoding)).transform(df), df.columns)
+        encoded = PipelineModel(list(self.encoding)).transform(df)
+        return predict(self.classifier, encoded, df.columns)
 
     def save(self, path: str) -> None:
-        """Write the model to a new folder as a plain ``PipelineModel``, which any Spark can load."""
+        """Write the model to a new folder as a plain ``PipelineModel`` that needs only Spark."""
         PipelineModel([*self.encoding, self.classifier]).save(path)
 
     @classmethod
@@ -83,7 +83,8 @@ class Model:
 
 def _partition_count(rows: int) -> int:
     """Every pass of a fit pays per row and per task, and a square root balances the two."""
-    return max(math.ceil(math.sqrt(rows) / 25), math.ceil(rows / _MAX_PARTITION_ROWS))
+    partition_rows = min(max(40 * math.sqrt(rows), _MIN_PARTITION_ROWS), _MAX_PARTITION_ROWS)
+    return math.ceil(rows / partition_rows)
 
 
 class TrainingSet:
@@ -96,13 +97,15 @@ class TrainingSet:
 
     def __init__(self, rows: DataFrame, formula: Formula):
         rows = rows.where(F.isnotnull(formula.label)).select(*formula.columns)
-        self.size = rows.count()
+        self.size, highest_label = rows.agg(F.count("*"), F.max(formula.label)).first()
         if self.size == 0:
             raise ValueError("There are no labelled rows to train on.")
-        self.encoder = Encoder.fit(rows, formula.numeric, formula.categorical)
+        self.encoder = Encoder.fit(rows, formula.numeric, formula.categorical, allow_hashing=True)
         laid_out = rows.repartition(_partition_count(self.size), formula.key)
         encoded = self.encoder.transform(laid_out.sortWithinPartitions(formula.key))
-        label = F.col(formula.label).cast("double").alias("label", metadata=_TWO_CLASSES)
+        # Stating the number of classes saves a pass in each fit.
+        classes = {"ml_attr": {"type": "nominal", "num_vals": int(highest_label) + 1}}
+        label = F.col(formula.label).cast("double").alias("label", metadata=classes)
         self.vectors = checkpoint(encoded.select("features", label))
 
     def fit(self, estimator: Estimator) -> Model:

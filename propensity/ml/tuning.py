@@ -6,7 +6,7 @@ import hashlib
 import itertools
 import json
 import logging
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from propensity.concurrency import DEFAULT_PARALLELISM, in_parallel
 from propensity.functions.levels import hash_bucket
-from propensity.ml.training import Formula, Model, TrainingSet, predict
+from propensity.ml.ensembles import fit_and_score, size_parameter
+from propensity.ml.training import Formula, Model, TrainingSet
 from propensity.operators.columns import union_all
 from propensity.operators.evaluation import area_under_roc
-from propensity.sources.frames import local_frame
 from propensity.sources.scratch import checkpoint
 from propensity.sources.store import Store
 
@@ -29,6 +29,13 @@ log = logging.getLogger(__name__)
 Settings = Mapping[str, object]
 
 
+def _describe(estimator: Estimator, without: str | None = None) -> str:
+    """An estimator's kind and all of its settings, but for the one named `without`."""
+    settings = {param.name: value for param, value in estimator.extractParamMap().items()}
+    settings.pop(without, None)
+    return json.dumps([type(estimator).__name__, settings], sort_keys=True, default=str)
+
+
 @dataclass(frozen=True)
 class CrossValidation:
     """Labelled `rows` cut into folds that all estimators share.
@@ -47,20 +54,28 @@ class CrossValidation:
         if self.folds < 2:
             raise ValueError(f"Cross-validation needs at least 2 folds, not {self.folds}.")
 
-    def out_of_fold_scores(self, estimators: Iterable[Estimator]) -> Iterator[DataFrame]:
-        """For each estimator in turn, every row's key, label, ``fold`` and its ``probability``
-        under the fit that left this fold out. Later estimators are fitted in the meantime."""
+    def out_of_fold_scores(self, estimators: Mapping[str, Estimator]) -> Iterator[DataFrame]:
+        """Every row's ``probability`` under each named ``model``, fitted without its ``fold``.
+
+        Yields the scores of one estimator after another, while later ones are still being fitted.
+        Sizes of the same ensemble share their fits and come together.
+        """
+        families: dict[str, dict[str, Estimator]] = {}
+        for name, estimator in estimators.items():
+            family = _describe(estimator, without=size_parameter(estimator))
+            families.setdefault(family, {})[name] = estimator
         keep = [self.formula.key, "fold", self.formula.label]
 
-        def fit_and_score(job: tuple[Estimator, TrainingSet, DataFrame]) -> DataFrame:
-            estimator, training, held_out = job
-            return predict(training.fit(estimator).classifier, held_out, keep)
+        def score(job: tuple[dict[str, Estimator], TrainingSet, DataFrame]) -> DataFrame:
+            family, training, held_out = job
+            rows, probabilities = fit_and_score(list(family.values()), training.vectors, held_out)
+            by_model = F.map_from_arrays(F.lit(list(family)), F.array(*probabilities))
+            return rows.select(*keep, F.explode(by_model).alias("model", "probability"))
 
-        jobs = [(estimator.copy(), *fold) for estimator in estimators for fold in self._encoded]
-        spark = self.rows.sparkSession
-        with closing(in_parallel(spark, fit_and_score, jobs, self.parallelism)) as scores:
-            while one_estimator := list(itertools.islice(scores, self.folds)):
-                yield union_all(one_estimator)
+        jobs = [(family, *fold) for family in families.values() for fold in self._encoded]
+        with closing(in_parallel(self.rows.sparkSession, score, jobs, self.parallelism)) as scores:
+            while one_family := list(itertools.islice(scores, self.folds)):
+                yield union_all(one_family)
 
     def fingerprint(self) -> str:
         """A description that changes when the rows or their folds do.
@@ -105,11 +120,6 @@ def _configured(estimator: Estimator, settings: Settings) -> Estimator:
     return estimator.copy({estimator.getParam(name): value for name, value in settings.items()})
 
 
-def _describe(estimator: Estimator) -> str:
-    settings = {param.name: value for param, value in estimator.extractParamMap().items()}
-    return json.dumps([type(estimator).__name__, settings], sort_keys=True, default=str)
-
-
 def grid_search(
     estimator: Estimator,
     grid: Mapping[str, Sequence[object]],
@@ -128,22 +138,23 @@ def grid_search(
     finished = {} if store.is_empty else dict(store.read("scores").collect())
 
     combinations = [dict(zip(grid, values)) for values in itertools.product(*grid.values())]
-    candidates = [_configured(estimator, settings) for settings in combinations]
-    names = [_describe(candidate) for candidate in candidates]
-    pending = [index for index, name in enumerate(names) if name not in finished]
-    log.info("%d of %d candidates are still to be evaluated", len(pending), len(names))
-
-    with closing(validation.out_of_fold_scores(candidates[i] for i in pending)) as all_scores:
-        for index, scores in zip(pending, all_scores):
-            per_fold = area_under_roc(scores, "probability", label, by=["fold"])
-            mean_auc = per_fold.agg(F.avg("auc")).first()[0]
+    candidates = {_describe(_configured(estimator, each)): each for each in combinations}
+    pending = {
+        name: _configured(estimator, settings)
+        for name, settings in candidates.items()
+        if name not in finished
+    }
+    log.info("%d of %d candidates are still to be evaluated", len(pending), len(candidates))
+
+    with closing(validation.out_of_fold_scores(pending)) as all_scores:
+        for scores in all_scores:
+            per_fold = area_under_roc(scores, "probability", label, by=["model", "fold"])
             with store.commit() as write:
-                row = (names[index], mean_auc)
-                write("scores", local_frame(spark, [row], "candidate string, mean_auc double"))
-            finished[names[index]] = mean_auc
-            log.info("Mean AUC %s with %s", mean_auc, combinations[index])
-
-    mean_aucs = [finished[name] for name in names]
-    best = max(range(len(names)), key=lambda i: -1 if mean_aucs[i] is None else mean_aucs[i])
-    model = TrainingSet(validation.rows, validation.formula).fit(candidates[best])
-    return SearchResult(list(zip(combinations, mean_aucs)), combinations[best], model)
+                means = write("scores", per_fold.groupBy("model").agg(F.avg("auc").alias("auc")))
+            for name, mean_auc in means.collect():
+                finished[name] = mean_auc
+                log.info("Mean AUC %s with %s", mean_auc, candidates[name])
+
+    best = candidates[max(candidates, key=lambda name: finished[name] or 0)]
+    model = TrainingSet(validation.rows, validation.formula).fit(_configured(estimator, best))
+    return SearchResult([(each, finished[name]) for name, each in candidates.items()], best, model)

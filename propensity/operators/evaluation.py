@@ -41,8 +41,11 @@ def threshold_counts(
     per_score = (
         _usable(df, score, label)
         .groupBy(*by, threshold, *tie_break)
-        .agg(F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives"))
-        .withColumn("points", F.lit(1))
+        .agg(
+            F.lit(1).alias("points"),
+            F.count_if(is_positive).alias("positives"),
+            F.count_if(~is_positive).alias("negatives"),
+        )
     )
     order = [F.desc("threshold"), *tie_break]
     counts = running_totals(per_score, order, ["points", "positives", "negatives"], by)
@@ -238,6 +241,23 @@ def class_metrics(
     )
 
 
+def calibration_table(
+    df: DataFrame, probability: str, label: str, bins: int = 10, by: Sequence[str] = ()
+) -> DataFrame:
+    """Per equally wide ``bin`` of probability, from 1: its ``rows``, their ``mean_probability`` and
+    their ``observed_share`` of label 1. The two agree if the probabilities can be trusted."""
+    bin_number = F.least(F.floor(F.col(probability) * bins) + 1, F.lit(bins)).cast("int")
+    return (
+        _usable(df, probability, label)
+        .groupBy(*by, bin_number.alias("bin"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.avg(probability).alias("mean_probability"),
+            F.avg(label).alias("observed_share"),
+        )
+    )
+
+
 def approx_area_under_roc(
     df: DataFrame, score: str, label: str, thresholds: int = 1_000
 ) -> DataFrame:

@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from propensity.session import shuffle_partitions
+
 BROADCAST_MAX_ROWS = 50_000
 BROADCAST_MAX_BYTES = 16 * 2**20
 
@@ -38,7 +40,7 @@ def _hot_keys(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFr
 
 def _salt_count(df: DataFrame) -> int:
     """Enough salts for a hot key to land evenly on all shuffle partitions."""
-    return 8 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return 8 * shuffle_partitions(df.sparkSession)
 
 
 def _salt(keys: Sequence[str], spread_by: str, salts: int) -> Column:
@@ -99,9 +101,11 @@ def attach_group_mean(
 def join_on_key(entity: DataFrame, parts: Sequence[DataFrame], key: str, how: str) -> DataFrame:
     """Widen `entity` by tables that have at most one row per `key`.
 
-    Roll-ups come out of their aggregation partitioned by that key, so they are not shuffled again.
+    Roll-ups come out of their aggregation partitioned by that key, so one stage merges them all
+    without another shuffle. They grow with `entity`, and the hint keeps a low size estimate from
+    getting one of them broadcast.
     """
-    return reduce(lambda wide, part: wide.join(part, key, how), parts, entity)
+    return reduce(lambda wide, part: wide.join(part.hint("merge"), key, how), parts, entity)
 
 
 def rows_for_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import AtomicType, DataType, DoubleType, FloatType
 
 from propensity.functions.names import as_column, quoted
 from propensity.functions.numbers import nan_to_null
-from propensity.functions.strict_json import field_types
+from propensity.functions.strict_json import field_name, field_type, object_fields
 from propensity.functions.text import list_items, list_length
 from propensity.operators.columns import aggregate_each, union_all, union_named
 from propensity.operators.ranking import number_rows, top_rows
@@ -137,7 +137,10 @@ def json_field_profile(df: DataFrame, text: str, by: Sequence[str] = ()) -> Data
     All rows are read, since a single one can change a type. Whole and other numbers together make
     ``double``; any other mix, or nothing but nulls, makes ``string``.
     """
-    fields = df.select(*by, F.inline(field_types(text)))
+    entry = F.col("entry")
+    fields = df.select(*by, F.explode(object_fields(text)).alias("entry")).select(
+        *by, field_name(entry).alias("field"), field_type(entry).alias("field_type")
+    )
     per_type = fields.groupBy(*by, "field", "field_type").agg(F.count("field_type").alias("uses"))
     types = F.sort_array(F.collect_set("field_type"))
     merged = (

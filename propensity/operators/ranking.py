@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from propensity.session import shuffle_partitions
 from propensity.sources.scratch import checkpoint
 
 Ordering = Sequence[Column | str]
@@ -47,8 +48,8 @@ def running_totals(
     itself. Null is a group like any other.
 
     One window per group would sort the whole group in one task. Instead the ordered rows are cut
-    into ranges of about equal size. Each range is summed on its own and then shifted by the totals
-    of the ranges before it, of which there is one row each.
+    into ranges of about equal size. Each range is summed on its own and then shifted by what its
+    group holds in the ranges before it.
     """
     # Range bounds come from a sample, so the checkpoint pins them for both uses below.
     ranged = checkpoint(
@@ -56,25 +57,36 @@ def running_totals(
             {"_group": F.struct(*by) if by else F.lit(0), "_range": F.spark_partition_id()}
         )
     )
-    group = Window.partitionBy("_group")
-    earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    range_totals = ranged.groupBy("_group", "_range").agg(*[F.sum(c).alias(c) for c in columns])
-    offsets = range_totals.select(
+    in_range = Window.partitionBy("_group", "_range").orderBy(*order_by)
+    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_range = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    running = {
+        f"running_{c}": F.zeroifnull(f"_before_{c}") + F.sum(c).over(so_far) for c in columns
+    }
+    totals = {f"total_{c}": F.coalesce(f"_total_{c}", F.sum(c).over(whole_range)) for c in columns}
+    # Hashing would pile several ranges into some tasks and leave others idle.
+    one_range_per_task = ranged.repartitionById(shuffle_partitions(df.sparkSession), "_range")
+    carried = F.broadcast(_totals_across_ranges(ranged, columns))
+    summed = one_range_per_task.join(carried, ["_group", "_range"], "left")
+    return summed.withColumns(running | totals).select(*df.columns, *running, *totals)
+
+
+def _totals_across_ranges(ranged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For the groups that span ranges: per range, the sums before it and those of the whole group.
+
+    Only a range's first and last group can span, so there are at most two rows per range.
+    """
+    per_range = ranged.groupBy("_group", "_range").agg(*[F.sum(c).alias(c) for c in columns])
+    in_group = Window.partitionBy("_group").orderBy("_range")
+    earlier = in_group.rowsBetween(Window.unboundedPreceding, -1)
+    whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return per_range.select(
         "_group",
         "_range",
-        *[F.zeroifnull(F.sum(c).over(earlier_ranges)).alias(f"_before_{c}") for c in columns],
-        *[F.sum(c).over(group).alias(f"total_{c}") for c in columns],
-    )
-    so_far = (
-        Window.partitionBy("_group", "_range")
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return ranged.join(offsets, ["_group", "_range"]).select(
-        *df.columns,
-        *[(F.sum(c).over(so_far) + F.col(f"_before_{c}")).alias(f"running_{c}") for c in columns],
-        *[f"total_{c}" for c in columns],
-    )
+        F.count("*").over(whole_group).alias("_ranges"),
+        *[F.sum(c).over(earlier).alias(f"_before_{c}") for c in columns],
+        *[F.sum(c).over(whole_group).alias(f"_total_{c}") for c in columns],
+    ).where(F.col("_ranges") > 1)
 
 
 def number_rows(

@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propensity.functions.names import as_column
-from propensity.operators.columns import aggregate_each
+from propensity.functions.names import as_column, quoted
+from propensity.operators.columns import aggregate_each, union_all
+from propensity.sources.frames import local_frame
 
 _MERGE_GROUPS = 512
 
@@ -30,24 +31,25 @@ def _in_merge_groups(df: DataFrame) -> DataFrame:
 
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per column, the exact ``value_count`` of non-null values and their ``approx_distinct``."""
+    columns = columns or df.columns
 
-    def summarise(name: str) -> list[Column]:
-        value = as_column(name)
+    def hashed(name: str) -> Column:
         # The sketch takes few types and skips empty text, so it is given hashes.
-        hashed = F.when(F.isnotnull(value), F.xxhash64(value))
+        return F.when(F.isnotnull(quoted(name)), F.xxhash64(quoted(name)))
+
+    def summarise(name: str) -> list[Column]:
         return [
-            F.count(value).alias("value_count"),
-            F.hll_sketch_agg(hashed, _HYPERLOGLOG_BITS).alias("sketch"),
+            F.count(quoted(name)).alias("value_count"),
+            F.hll_sketch_agg(quoted(name), _HYPERLOGLOG_BITS).alias("sketch"),
         ]
 
-    partial = aggregate_each(
-        _in_merge_groups(df), columns or df.columns, summarise, "column_name", ["_merge_group"]
+    hashes = _in_merge_groups(df.withColumns({name: hashed(name) for name in columns}))
+    partial = aggregate_each(hashes, columns, summarise, "column_name", ["_merge_group"])
+    every_column = local_frame(
+        df.sparkSession, [(name, 0) for name in columns], "column_name string, value_count long"
     )
-    # The empty input has no merge group, but its aggregate still has a row per column.
-    nothing = aggregate_each(df.limit(0), columns or df.columns, summarise, "column_name")
     return (
-        partial.drop("_merge_group")
-        .unionByName(nothing)
+        union_all([partial, every_column])
         .groupBy("column_name")
         .agg(
             F.sum("value_count").alias("value_count"),
@@ -73,10 +75,11 @@ def approx_frequent_items(df: DataFrame, column: str, one_in: int) -> DataFrame:
             F.count("*").alias("total"),
         )
     )
+    # With a constant key, empty input gives no row, instead of a sketch without an item type.
     merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("total").alias("total"),
     )
-    estimates = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {counters})")), "total")
+    estimates = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {counters}))", "total")
     frequent = estimates.where(F.col("count") * one_in >= F.col("total"))
     return frequent.withColumnRenamed("count", "approx_count")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ def as_original(df: DataFrame, version: Mapping[str, str] | None = None) -> Data
 
 
 def winning_changes(
-    current: DataFrame, changes: DataFrame, key: str, version: Sequence[str]
+    current: DataFrame, changes: DataFrame, key: str, version: Collection[str]
 ) -> DataFrame:
     """The rows to write so that `current` holds the newest version of each key.
 
@@ -27,7 +27,7 @@ def winning_changes(
     changes and the stored row, so neither repeating nor reordering deliveries alters the outcome.
     ``action`` is ``inserted`` if the table did not start with the key, else ``updated``.
     """
-    newest = dedupe_by_key(changes.where(F.isnotnull(key)), [key], version)
+    newest = dedupe_by_key(changes.where(F.isnotnull(key)), [key], list(version))
     stored = rows_for_keys(current, changes, key).select(
         key, F.struct(*version).alias("_stored_version"), F.col("action").alias("_stored_action")
     )

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.delivery import basetable, features
-from propensity.delivery.categories import with_bucket
+from propensity.delivery.categories import OTHER, with_bucket
 from propensity.delivery.features import CUTOFF
-from propensity.delivery.labels import LABEL, delivery_labels, label_reports
+from propensity.delivery.labels import LABEL, delivery_labels, delivery_shares, label_reports
 from propensity.delivery.tables import KEY, RAW_TABLES, Sources, read_table
 from propensity.functions.dates import parse_date, weekday_name
 from propensity.operators.cleaning import Day
@@ -17,7 +17,7 @@ from propensity.operators.profiling import distinct_values, table_counts
 
 
 def basetable_join_counts(spark: SparkSession, data_dir: str, cutoff: Day = CUTOFF) -> DataFrame:
-    """Rows and businesses at each stage, from the raw tables through the roll-ups to the basetable."""
+    """Rows and businesses at each stage, from the raw tables to the basetable."""
     sources = Sources.read(spark, data_dir)
     stages = {table: getattr(sources, table) for table in RAW_TABLES} | {
         "business_features": features.business_features(sources.business, sources.category_bucket),
@@ -27,14 +27,15 @@ def basetable_join_counts(spark: SparkSession, data_dir: str, cutoff: Day = CUTO
         "delivery_labels": delivery_labels(sources.lockdown),
         "delivery_basetable": basetable.delivery_basetable(sources, cutoff),
     }
-    counts = table_counts(stages, KEY)
-    return counts.withColumnsRenamed({"table_name": "stage", "distinct_keys": "distinct_businesses"})
+    names = {"table_name": "stage", "distinct_keys": "distinct_businesses"}
+    return table_counts(stages, KEY).withColumnsRenamed(names)
 
 
 def activity_loss_audit(spark: SparkSession, data_dir: str, cutoff: Day = CUTOFF) -> DataFrame:
-    """Every check-in, tip and review by whether it reaches a listed business's features, or why not."""
+    """How much of the activity reaches a listed business's features, and why the rest does not."""
+    day = parse_date("date").alias("day")
     logs = {
-        table: read_table(spark, data_dir, table).select(KEY, "date", parse_date("date").alias("day"))
+        table: read_table(spark, data_dir, table).select(KEY, "date", day)
         for table in ("checkin", "tip", "review")
     }
     flaw = (
@@ -68,7 +69,7 @@ def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def observed_levels(spark: SparkSession, data_dir: str, cutoff: Day = CUTOFF) -> DataFrame:
-    """The category buckets, weekdays and labels that occur, to check before making flags of them."""
+    """The category buckets, weekdays and labels that occur, to check before making flags."""
     business, rules, checkin, lockdown = (
         read_table(spark, data_dir, table)
         for table in ("business", "category_bucket", "checkin", "lockdown")
@@ -81,6 +82,16 @@ def observed_levels(spark: SparkSession, data_dir: str, cutoff: Day = CUTOFF) ->
     return union_named(levels, "variable")
 
 
+def unbucketed_categories(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
+    """The common first categories that no rule covers, with their delivery share."""
+    business = with_bucket(
+        read_table(spark, data_dir, "business"), read_table(spark, data_dir, "category_bucket")
+    )
+    uncovered = business.where((F.col("bucket") == OTHER) & F.isnotnull("first_category"))
+    shares = delivery_shares(uncovered, read_table(spark, data_dir, "lockdown"), "first_category")
+    return shares.where(F.col("businesses") >= min_count)
+
+
 def class_balance(spark: SparkSession, data_dir: str, cutoff: Day = CUTOFF) -> DataFrame:
     """Basetable businesses per label, overall and in each split."""
     rows = basetable.delivery_basetable(Sources.read(spark, data_dir), cutoff)

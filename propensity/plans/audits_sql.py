@@ -55,3 +55,11 @@ SELECT delivery_takeout, count(*) AS businesses, count(*) / sum(count(*)) OVER (
        count(*) FILTER ({SPLIT} = 'test') AS test_businesses
 FROM ({features_sql.DELIVERY_BASETABLE}) GROUP BY delivery_takeout
 """
+
+UNBUCKETED_CATEGORIES = f"""
+SELECT string_split(categories, ',')[1] AS first_category, count(*) AS businesses,
+       count(label) AS labelled, count(*) FILTER (label = 1) AS delivering,
+       avg(label) AS delivery_share
+FROM {BUCKETED_BUSINESSES} LEFT JOIN {KNOWN_LABELS} USING (business_id)
+WHERE bucket = 'other' AND categories IS NOT NULL GROUP BY 1 HAVING count(*) >= 5
+"""

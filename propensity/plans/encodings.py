@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.delivery import basetable
-from propensity.delivery.basetable import CATEGORICAL_FEATURES, NUMERIC_FEATURES, SEED, SPLIT_WEIGHTS
+from propensity.delivery.basetable import (
+    CATEGORICAL_FEATURES,
+    NUMERIC_FEATURES,
+    SEED,
+    SPLIT_WEIGHTS,
+)
 from propensity.delivery.categories import with_bucket
 from propensity.delivery.features import CUTOFF, with_known_city
 from propensity.delivery.labels import LABEL
@@ -44,8 +49,8 @@ def train_test_split(
     seed: int = SEED,
 ) -> DataFrame:
     """Each business's side in a repeatable split into training and test rows."""
-    named_weights = dict(zip(SPLIT_WEIGHTS, weights, strict=True))
-    return assign_split(read_table(spark, data_dir, "business").select(KEY), KEY, named_weights, seed)
+    ids = read_table(spark, data_dir, "business").select(KEY)
+    return assign_split(ids, KEY, dict(zip(SPLIT_WEIGHTS, weights, strict=True)), seed)
 
 
 def encode_with_training_levels(

@@ -48,14 +48,18 @@ def _held_out_with_prediction(spark: SparkSession, data_dir: str, cutoff: Day) -
     return experiment.fit("logistic").score(experiment.test)
 
 
-def predicted_segment_profile(spark: SparkSession, data_dir: str, cutoff: Day = CUTOFF) -> DataFrame:
+def predicted_segment_profile(
+    spark: SparkSession, data_dir: str, cutoff: Day = CUTOFF
+) -> DataFrame:
     """Feature means of the held-out businesses, by whether the logistic model expects delivery."""
     scored = _held_out_with_prediction(spark, data_dir, cutoff)
     profile = segment_profile(scored, ["prediction"], [*NUMERIC_FEATURES, LABEL])
     return profile.withColumnRenamed("rows", "businesses")
 
 
-def predicted_category_shares(spark: SparkSession, data_dir: str, cutoff: Day = CUTOFF) -> DataFrame:
+def predicted_category_shares(
+    spark: SparkSession, data_dir: str, cutoff: Day = CUTOFF
+) -> DataFrame:
     """The food, beauty and nightlife shares of the held-out businesses, by logistic prediction."""
     scored = _held_out_with_prediction(spark, data_dir, cutoff)
     shares = flag_shares(scored, MAIN_FLAGS, LABEL, by=["prediction"])

@@ -13,7 +13,7 @@ from propensity.operators.cleaning import Day, filter_period
 
 
 def delivery_basetable(spark: SparkSession, data_dir: str, cutoff: Day = CUTOFF) -> DataFrame:
-    """The 29-column modelling table, one row per recently active business with a lockdown report."""
+    """The 29-column modelling table of the recently active businesses with a lockdown report."""
     return basetable.delivery_basetable(Sources.read(spark, data_dir), cutoff)
 
 
@@ -40,7 +40,7 @@ def tip_features(spark: SparkSession, data_dir: str, cutoff: Day = CUTOFF) -> Da
 
 
 def review_features(spark: SparkSession, data_dir: str, cutoff: Day = CUTOFF) -> DataFrame:
-    """Each business's reviews after the cutoff, with stars corrected for the authors' generosity."""
+    """Each business's reviews after the cutoff, with stars corrected for generous authors."""
     return features.review_features(read_table(spark, data_dir, "review"), cutoff)
 
 

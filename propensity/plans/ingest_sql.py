@@ -32,7 +32,9 @@ DELIVERED_BUSINESSES = f"""(
             OVER (PARTITION BY file_id)
 )"""
 
-INGEST_BUSINESS_FILES = f"SELECT * EXCLUDE (received_at, file_id, place) FROM {DELIVERED_BUSINESSES}"
+INGEST_BUSINESS_FILES = f"""
+SELECT * EXCLUDE (received_at, file_id, place) FROM {DELIVERED_BUSINESSES}
+"""
 
 INFER_FEED_SCHEMAS = f"""
 SELECT source, field,

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.delivery.experiment import Experiment, model_quality, score_businesses
-from propensity.delivery.features import CUTOFF
+from propensity.concurrency import in_parallel
+from propensity.delivery.basetable import delivery_basetable
+from propensity.delivery.experiment import FORMULA, Experiment, model_quality, score_businesses
+from propensity.delivery.features import AUDIENCE_MEANS, CUTOFF, reviewer_features
 from propensity.delivery.labels import LABEL
-from propensity.delivery.tables import KEY, Sources
+from propensity.delivery.tables import KEY, Sources, read_table
 from propensity.ml.training import Model
 from propensity.operators import evaluation
 from propensity.operators.cleaning import Day
+from propensity.operators.columns import union_all
+from propensity.operators.joins import join_on_key
 from propensity.operators.ranking import top_rows_per_group
 from propensity.sources.reports import publish_reports
-from propensity.sources.scratch import scratch_folder
+from propensity.sources.scratch import checkpoint, scratch_folder
 
 
 def _held_out(predictions: DataFrame) -> DataFrame:
@@ -70,16 +76,52 @@ def model_comparison(spark: SparkSession, data_dir: str, cutoff: Day = CUTOFF) -
     return model_quality(experiment.predictions(experiment.fit_all()))
 
 
+def _test_predictions(spark: SparkSession, data_dir: str, cutoff: Day) -> DataFrame:
+    experiment = Experiment.read(spark, data_dir, cutoff)
+    return experiment.predictions(experiment.fit_all(), experiment.test)
+
+
 def model_lift_curves(spark: SparkSession, data_dir: str, cutoff: Day = CUTOFF) -> DataFrame:
     """Gain and lift of the three classifiers per decile of the held-out businesses."""
-    experiment = Experiment.read(spark, data_dir, cutoff)
-    predictions = experiment.predictions(experiment.fit_all(), experiment.test)
-    deciles = evaluation.lift_table(
-        predictions, "probability", "label", by=["model"], tie_break=[KEY]
-    )
+    scored = _test_predictions(spark, data_dir, cutoff)
+    deciles = evaluation.lift_table(scored, "probability", "label", by=["model"], tie_break=[KEY])
     return deciles.withColumnsRenamed({"bin": "decile", "rows": "businesses"})
 
 
+def model_class_metrics(spark: SparkSession, data_dir: str, cutoff: Day = CUTOFF) -> DataFrame:
+    """Confusion counts, precision, recall and F1 per classifier and class, on the test rows."""
+    scored = _test_predictions(spark, data_dir, cutoff)
+    metrics = evaluation.class_metrics(scored, "prediction", "label", by=["model"])
+    return metrics.withColumnRenamed("f_measure", "f1")
+
+
+def model_calibration(spark: SparkSession, data_dir: str, cutoff: Day = CUTOFF) -> DataFrame:
+    """Predicted against observed delivery rates per classifier, in ten bands of probability."""
+    scored = _test_predictions(spark, data_dir, cutoff)
+    bands = evaluation.calibration_table(scored, "probability", "label", by=["model"])
+    return bands.withColumnsRenamed({"bin": "band", "rows": "businesses"})
+
+
+def audience_model_comparison(
+    spark: SparkSession, data_dir: str, classifier: str = "boosted", cutoff: Day = CUTOFF
+) -> DataFrame:
+    """A classifier's AUC and accuracy with and without the review authors' mean profile."""
+    sources = Sources.read(spark, data_dir)
+    audience = reviewer_features(sources.review, read_table(spark, data_dir, "reviewer"), cutoff)
+    rows = checkpoint(join_on_key(delivery_basetable(sources, cutoff), [audience], KEY, "left"))
+    formulas = {
+        "standard": FORMULA,
+        "with_audience": replace(FORMULA, numeric=(*FORMULA.numeric, *AUDIENCE_MEANS)),
+    }
+
+    def predict_with(name: str) -> DataFrame:
+        experiment = Experiment(rows, formulas[name])
+        return experiment.predictions({name: experiment.fit(classifier)})
+
+    quality = model_quality(union_all(in_parallel(spark, predict_with, formulas)))
+    return quality.withColumnRenamed("model", "features")
+
+
 def logistic_training_curves(
     spark: SparkSession, data_dir: str, report_dir: str | None = None, cutoff: Day = CUTOFF
 ) -> DataFrame:
@@ -116,7 +158,8 @@ def top_prospects_by_city(
     prospects = everyone.where((F.col("is_open") == 1) & ~F.col(LABEL).eqNullSafe(1)).withColumn(
         "place", F.struct("state", "city")
     )
-    scored = score_businesses(experiment.fit("boosted"), prospects).select("place", KEY, "probability")
-    best = top_rows_per_group(scored, ["place"], k, [F.desc("probability"), KEY])
+    scored = score_businesses(experiment.fit("boosted"), prospects)
+    order = [F.desc("probability"), KEY]
+    best = top_rows_per_group(scored.select("place", KEY, "probability"), ["place"], k, order)
     sizes = prospects.groupBy("place").agg(F.count("*").alias("prospects"))
     return best.join(sizes, "place").select("place.*", "rank", KEY, "probability", "prospects")

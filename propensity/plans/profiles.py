@@ -39,8 +39,8 @@ def business_completeness(spark: SparkSession, data_dir: str, min_share: float =
 def key_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether keys are unique and how many levels the categories have, null counting as one."""
     profiles = {
-        table: profiling.column_profile(read_table(spark, data_dir, table), columns, count_null=True)
-        for table, columns in _KEYS_AND_CATEGORIES.items()
+        name: profiling.column_profile(read_table(spark, data_dir, name), columns, count_null=True)
+        for name, columns in _KEYS_AND_CATEGORIES.items()
     }
     counts = union_named(profiles, "table_name").drop("null_count")
     return counts.withColumn("is_unique", F.col("distinct_count") == F.col("row_count"))
@@ -58,9 +58,7 @@ def business_geo_density(
 def category_count_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest and the median number of categories per business."""
     stats = profiling.list_length_stats(read_table(spark, data_dir, "business"), "categories")
-    return stats.withColumnsRenamed(
-        {"lists": "businesses", "max_length": "max_categories", "median_length": "median_categories"}
-    )
+    return stats.toDF("businesses", "max_categories", "median_categories")
 
 
 def top_categories(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

@@ -54,7 +54,10 @@ KEY_CARDINALITIES = " UNION ALL ".join(
 BUSINESS_GEO_DENSITY = """
 SELECT floor(latitude * 4)::INT AS lat_cell, floor(longitude * 4)::INT AS lon_cell,
        count(*) AS businesses
-FROM business WHERE latitude BETWEEN 25 AND 52 AND longitude BETWEEN -130 AND -65 GROUP BY ALL
+FROM business
+WHERE isfinite(latitude + longitude)
+  AND latitude BETWEEN 25 AND 52 AND longitude BETWEEN -130 AND -65
+GROUP BY ALL
 """
 
 CATEGORY_COUNT_STATS = """

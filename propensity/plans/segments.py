@@ -1,4 +1,4 @@
-"""How businesses that deliver differ from the others, before any model."""
+"""How businesses that deliver differ from the others, and which features are worth modelling."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from propensity.delivery import basetable
 from propensity.delivery.basetable import NUMERIC_FEATURES
 from propensity.delivery.categories import MAIN_FLAGS, with_bucket
 from propensity.delivery.features import CUTOFF
-from propensity.delivery.labels import LABEL, delivery_labels
-from propensity.delivery.tables import KEY, Sources, read_table
+from propensity.delivery.labels import LABEL, delivery_shares
+from propensity.delivery.tables import Sources, read_table
+from propensity.ml.explain import correlations
 from propensity.operators.cleaning import Day
 from propensity.operators.evaluation import feature_aucs
 from propensity.operators.segments import flag_shares, segment_profile
@@ -25,17 +26,7 @@ def delivery_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     business = with_bucket(
         read_table(spark, data_dir, "business"), read_table(spark, data_dir, "category_bucket")
     )
-    labels = delivery_labels(read_table(spark, data_dir, "lockdown"))
-    return (
-        business.join(labels, KEY, "left")
-        .groupBy("bucket")
-        .agg(
-            F.count("*").alias("businesses"),
-            F.count(LABEL).alias("labelled"),
-            F.count_if(F.col(LABEL) == 1).alias("delivering"),
-            F.avg(LABEL).alias("delivery_share"),
-        )
-    )
+    return delivery_shares(business, read_table(spark, data_dir, "lockdown"), by="bucket")
 
 
 def label_segment_profile(spark: SparkSession, data_dir: str, cutoff: Day = CUTOFF) -> DataFrame:
@@ -56,3 +47,8 @@ def feature_auc_ranking(spark: SparkSession, data_dir: str, cutoff: Day = CUTOFF
     """How well each numeric feature alone separates the classes, as a guide to choosing them."""
     rows = basetable.without_summation_noise(_labelled_basetable(spark, data_dir, cutoff))
     return feature_aucs(rows, NUMERIC_FEATURES, LABEL).withColumnRenamed("rows", "businesses")
+
+
+def feature_correlations(spark: SparkSession, data_dir: str, cutoff: Day = CUTOFF) -> DataFrame:
+    """How strongly any two numeric features move together, to find those that add nothing new."""
+    return correlations(_labelled_basetable(spark, data_dir, cutoff), NUMERIC_FEATURES)

@@ -1,5 +1,7 @@
 """The results of the jobs in `segments`, stated in DuckDB SQL."""
 
+from itertools import combinations
+
 from propensity.plans.common_sql import BUCKETED_BUSINESSES, KNOWN_LABELS, NUMERIC_FEATURES, SPLIT
 from propensity.plans.features_sql import DELIVERY_BASETABLE
 from propensity.plans.scores_sql import RANK_SUM_AUC, with_mean_rank
@@ -8,7 +10,7 @@ _LABELLED = f"(FROM ({DELIVERY_BASETABLE}) WHERE delivery_takeout IS NOT NULL)"
 
 
 def _cells(columns: list[str], rows: str = _LABELLED) -> str:
-    values = ", ".join(f"nullif({column}::DOUBLE, 'NaN'::DOUBLE)" for column in columns)
+    values = ", ".join(f"if(isnan({column}::DOUBLE), NULL, {column})" for column in columns)
     return f"""(
         SELECT delivery_takeout AS label, unnest({columns}) AS feature, unnest([{values}]) AS value
         FROM {rows})"""
@@ -48,3 +50,17 @@ LEFT JOIN (SELECT feature, count(*) AS businesses, {RANK_SUM_AUC} AS auc
            FROM {with_mean_rank(_FEATURES_AS_SCORES, group="feature")} GROUP BY feature)
 USING (feature)
 """
+
+_FILLED = ", ".join(
+    f"if(isnan({feature}::DOUBLE), 0, coalesce({feature}, 0)) AS {feature}"
+    for feature in NUMERIC_FEATURES
+)
+_CORRELATIONS = ", ".join(
+    f"{{feature: '{a}', other_feature: '{b}', correlation: nullif(corr({a}, {b}), 'NaN'::DOUBLE)}}"
+    for a, b in combinations(NUMERIC_FEATURES, 2)
+)
+
+FEATURE_CORRELATIONS = f"""
+SELECT unnest(cells, recursive := true)
+FROM (SELECT [{_CORRELATIONS}] AS cells FROM (SELECT {_FILLED} FROM {_LABELLED}))
+"""

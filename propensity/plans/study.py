@@ -21,7 +21,7 @@ from propensity.sources.json_files import Loaded
 from propensity.sources.parquet import write_and_read
 from propensity.sources.reports import publish_reports
 
-_LEADING_FEATURES = 10
+_TOP_FEATURES = 10
 
 
 def _load_sources(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, Loaded]:
@@ -41,18 +41,18 @@ def _source_reports(loaded: dict[str, Loaded]) -> dict[str, DataFrame]:
     }
 
 
-def run_study(
+def delivery_prediction_job(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
     cutoff: Day = CUTOFF,
-    rules: DataFrame | None = None,
+    rules_path: str | None = None,
 ) -> DataFrame:
-    """Run the study and return each classifier's predictions for the held-out businesses.
+    """The whole study from raw JSON files, giving each classifier's held-out predictions.
 
     `input_dir` holds a folder ``<table>`` or a file ``<table>.json`` for each of business,
-    checkin, tip, review and lockdown. `rules` replaces the default category buckets. The new
-    folder `output_dir` receives:
+    checkin, tip, review and lockdown. `rules_path` names a Parquet table of category rules to use
+    instead of the default ones. The new folder `output_dir` receives:
 
     ``sources/``
         Each table as Parquet, with its unreadable input set aside. The JSON is parsed only once.
@@ -64,10 +64,9 @@ def run_study(
         The logistic model's test predictions as gzip JSON lines.
     """
     loaded = _load_sources(spark, input_dir, output_dir)
-    sources = Sources(
-        **{table: source.records for table, source in loaded.items()},
-        category_bucket=default_rules(spark) if rules is None else rules,
-    )
+    rules = spark.read.parquet(rules_path) if rules_path else default_rules(spark)
+    records = {table: source.records for table, source in loaded.items()}
+    sources = Sources(**records, category_bucket=rules)
     rows = write_and_read(basetable.delivery_basetable(sources, cutoff), f"{output_dir}/basetable")
     experiment = Experiment(rows)
     sizes = {"basetable": rows, "train": experiment.train, "test": experiment.test}
@@ -82,8 +81,8 @@ def run_study(
     predictions = experiment.predictions(models)
     model_reports = {
         "model_quality": model_quality(predictions),
-        "logistic_features": experiment.logistic_importance(_LEADING_FEATURES),
-        "forest_features": tree_importance(models["forest"], experiment.training, _LEADING_FEATURES),
+        "logistic_features": experiment.logistic_importance(_TOP_FEATURES),
+        "forest_features": tree_importance(models["forest"], experiment.training, _TOP_FEATURES),
     }
     publish_reports(spark, model_reports, f"{output_dir}/reports")
 

@@ -7,13 +7,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.delivery.experiment import CLASSIFIERS, Experiment, score_businesses
+from propensity.delivery.experiment import (
+    CLASSIFIERS,
+    Experiment,
+    all_classifiers,
+    score_businesses,
+)
 from propensity.delivery.features import CUTOFF
 from propensity.delivery.labels import LABEL
 from propensity.delivery.tables import KEY
 from propensity.ml.tuning import grid_search
 from propensity.operators.cleaning import Day
-from propensity.operators.columns import union_named
+from propensity.operators.columns import union_all
 from propensity.operators.evaluation import area_under_roc
 from propensity.sources.frames import local_frame
 from propensity.sources.reports import publish_reports
@@ -39,17 +44,15 @@ def _search(
 ) -> DataFrame:
     spark = experiment.rows.sparkSession
     state_dir = state_dir or scratch_folder(spark, "search")
-    result = grid_search(CLASSIFIERS[classifier](), grid, experiment.cross_validation(folds), state_dir)
+    validation = experiment.cross_validation(folds)
+    result = grid_search(CLASSIFIERS[classifier](), grid, validation, state_dir)
     scored = score_businesses(result.model, experiment.test)
     test_auc = area_under_roc(scored, "probability", LABEL).first()["auc"]
-    rows = [
-        (*settings.values(), mean_auc, True, test_auc)
-        if settings == result.best
-        else (*settings.values(), mean_auc, False, None)
-        for settings, mean_auc in result.scores
-    ]
+
+    rows = [(*each.values(), mean_auc, each == result.best) for each, mean_auc in result.scores]
     parameters = ", ".join(f"{_COLUMN_NAMES[name]} int" for name in grid)
-    return local_frame(spark, rows, f"{parameters}, mean_auc double, is_best boolean, test_auc double")
+    table = local_frame(spark, rows, f"{parameters}, mean_auc double, is_best boolean")
+    return table.withColumn("test_auc", F.when(F.col("is_best"), F.lit(test_auc).cast("double")))
 
 
 def boosted_grid_search(
@@ -63,7 +66,8 @@ def boosted_grid_search(
 
     Run again with the same `state_dir`, a search that was stopped skips its finished candidates.
     """
-    return _search(Experiment.read(spark, data_dir, cutoff), "boosted", BOOSTED_GRID, folds, state_dir)
+    experiment = Experiment.read(spark, data_dir, cutoff)
+    return _search(experiment, "boosted", BOOSTED_GRID, folds, state_dir)
 
 
 def forest_size_search(
@@ -77,7 +81,8 @@ def forest_size_search(
 
     Run again with the same `state_dir`, a search that was stopped skips its finished candidates.
     """
-    return _search(Experiment.read(spark, data_dir, cutoff), "forest", FOREST_GRID, folds, state_dir)
+    experiment = Experiment.read(spark, data_dir, cutoff)
+    return _search(experiment, "forest", FOREST_GRID, folds, state_dir)
 
 
 def cross_validated_predictions(
@@ -92,8 +97,7 @@ def cross_validated_predictions(
     Reports the AUC per model and fold, and each model's mean.
     """
     validation = Experiment.read(spark, data_dir, cutoff).cross_validation(folds)
-    scores = validation.out_of_fold_scores(make() for make in CLASSIFIERS.values())
-    stacked = union_named(dict(zip(CLASSIFIERS, scores, strict=True)), "model")
+    stacked = union_all(validation.out_of_fold_scores(all_classifiers()))
     label = F.col(LABEL).alias("label")
     predictions = checkpoint(stacked.select("model", KEY, "fold", label, "probability"))
     per_fold = checkpoint(area_under_roc(predictions, "probability", "label", by=["model", "fold"]))

@@ -17,7 +17,9 @@ from propensity.sources.scratch import scratch_folder
 from propensity.sources.upsert_table import UpsertTable
 
 
-def upsert_businesses(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def upsert_businesses(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """The stored businesses after merging the delivered files, each with its newest description."""
     state_dir = state_dir or scratch_folder(spark, "businesses")
     table = UpsertTable(spark, state_dir, KEY, feed.FILE_ORDER)

@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs in."""
+"""Starting a Spark session, and reading its settings."""
 
 from __future__ import annotations
 
@@ -27,3 +27,9 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """
     builder = SparkSession.builder.appName("propensity")
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -19,6 +19,7 @@ from propensity.functions.names import as_column
 # RFC 4180 quoting. A fixed line separator stops the parser from rewriting line breaks in values.
 _CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -37,7 +38,7 @@ def _in_files(df: DataFrame, files: int | None) -> DataFrame:
 
 
 def _nested_fields(schema: StructType) -> list[StructField]:
-    return [field for field in schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
+    return [f for f in schema if isinstance(f.dataType, ArrayType | MapType | StructType)]
 
 
 def write_json(
@@ -54,7 +55,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True, files: int | None =
     Vectors and nested values become JSON text. Null is an empty field and empty text is ``""``.
     """
     rows = vectors_to_arrays(_in_files(df, files))
-    as_text = {field.name: F.to_json(as_column(field.name)) for field in _nested_fields(rows.schema)}
+    as_text = {f.name: F.to_json(as_column(f.name)) for f in _nested_fields(rows.schema)}
     rows.withColumns(as_text).write.options(**_CSV_DIALECT).csv(path, header=header)
 
 

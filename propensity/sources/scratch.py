@@ -12,23 +12,26 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
-    """This application's own folder below ``spark.checkpoint.dir``."""
+def _shared_folder(spark: SparkSession) -> str:
+    """The session's ``spark.checkpoint.dir``. Only a single machine can do without one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and context.master.partition("[")[0] != "local":
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="propensity-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="propensity-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a folder on shared storage that does not exist yet."""
-    return f"{_checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    application = spark.sparkContext.applicationId
+    return f"{_shared_folder(spark)}/propensity-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once and cut its lineage, keeping its partitions and their row order."""
-    _checkpoint_root(df.sparkSession)
+    _shared_folder(df.sparkSession)
     return df.checkpoint()

@@ -31,11 +31,11 @@ class UpsertTable:
                 write("rows", as_original(rows, self._version))
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply `changes`: whole rows followed by their version. Those without a key are skipped."""
+        """Apply `changes`: whole rows with their version. Those without a key are skipped."""
         changes = checkpoint(changes)
         current = self.store.read("rows")
         with self.store.commit() as write:
-            write("rows", winning_changes(current, changes, self._key, list(self._version)))
+            write("rows", winning_changes(current, changes, self._key, self._version))
 
     def read(self) -> DataFrame:
         """The stored rows, each with its ``action``: ``kept``, ``updated`` or ``inserted``."""
