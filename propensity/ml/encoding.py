@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -83,6 +84,16 @@ class Encoder:
             levels = {column: found[:-1] for column, found in levels.items()}
         return cls(df.sparkSession, tuple(numeric), levels, hashed)
 
+    def save(self, path: str) -> None:
+        """Write the encoding to a new folder, to apply it to later rows."""
+        fitted = json.dumps({"numeric": self.numeric, "levels": self.levels, "hashed": self.hashed})
+        local_frame(self.spark, [(fitted,)], "value string").write.text(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Encoder:
+        """Read what `save` wrote."""
+        return cls(spark, **json.loads(spark.read.text(path).first().value))
+
     @cached_property
     def slot_names(self) -> list[str]:
         """Each slot's name: a numeric column's own, or ``<column>=<level>``."""

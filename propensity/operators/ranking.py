@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from propensity.session import shuffle_partitions
 from propensity.sources.scratch import checkpoint
 
 Ordering = Sequence[Column | str]
@@ -65,7 +64,7 @@ def running_totals(
     }
     totals = {f"total_{c}": F.coalesce(f"_total_{c}", F.sum(c).over(whole_range)) for c in columns}
     # Hashing would pile several ranges into some tasks and leave others idle.
-    one_range_per_task = ranged.repartitionById(shuffle_partitions(df.sparkSession), "_range")
+    one_range_per_task = ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_range")
     carried = F.broadcast(_totals_across_ranges(ranged, columns))
     summed = one_range_per_task.join(carried, ["_group", "_range"], "left")
     return summed.withColumns(running | totals).select(*df.columns, *running, *totals)

@@ -58,14 +58,15 @@ def encode_with_training_levels(
 ) -> DataFrame:
     """One-hot city and state for all businesses, with slots learned from the training ones only.
 
-    The vectors are written to `output_dir`; the result tells each one's size and where its 1 is.
+    The result tells each vector's size and where its 1 is. `output_dir` receives the ``vectors``
+    themselves and the ``encoder``, which `Encoder.load` makes ready for later rows.
     """
+    output_dir = output_dir or scratch_folder(spark, "one-hot")
     business = with_known_city(read_table(spark, data_dir, "business"))
     rows = basetable.with_split(business.select(KEY, *CATEGORICAL_FEATURES))
     encoder = Encoder.fit(rows.where(F.col("split") == "train"), (), CATEGORICAL_FEATURES)
-    vectors = write_and_read(
-        encoder.transform(rows).drop("features"), output_dir or scratch_folder(spark, "one-hot")
-    )
+    encoder.save(f"{output_dir}/encoder")
+    vectors = write_and_read(encoder.transform(rows).drop("features"), f"{output_dir}/vectors")
     described = {}
     for column, levels in encoder.levels.items():
         described[f"{column}_slot"] = encoder.level_slot(column)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from propensity.concurrency import in_parallel
 from propensity.delivery import feed
+from propensity.delivery.raw_files import load_raw_table
 from propensity.delivery.tables import ATTRIBUTE_PREFIX, read_table
 from propensity.operators.columns import strip_column_prefix, union_named
 from propensity.operators.profiling import json_field_profile
@@ -22,8 +23,8 @@ def ingest_business_files(
 ) -> DataFrame:
     """The businesses in the delivered files as a typed table, attributes under their plain names.
 
-    Unreadable files are kept whole in the partition ``status=rejected`` of `output_dir`. For such
-    files in a folder, see `propensity.delivery.raw_files.load_raw_table`.
+    Unreadable files are kept whole in the partition ``status=rejected`` of `output_dir`. The files
+    come from the table ``business_file``; `ingest_business_folder` reads them from a folder.
     """
     files = read_table(spark, data_dir, "business_file")
     output_dir = output_dir or scratch_folder(spark, "business-files")
@@ -31,6 +32,29 @@ def ingest_business_files(
     return strip_column_prefix(loaded.records, ATTRIBUTE_PREFIX)
 
 
+def ingest_business_folder(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The businesses in a folder of multi-line JSON files, as `ingest_business_files` gives them.
+
+    Unreadable files are kept whole in the partition ``status=rejected`` of `output_dir`.
+    """
+    output_dir = output_dir or scratch_folder(spark, "business-files")
+    loaded = load_raw_table(spark, "business", input_dir, output_dir)
+    return strip_column_prefix(loaded.records, ATTRIBUTE_PREFIX)
+
+
+def ingest_review_lines(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The reviews in a folder of JSON-lines files as typed rows, repeats and edits included.
+
+    Malformed lines are kept with their text in the partition ``status=rejected`` of `output_dir`.
+    """
+    output_dir = output_dir or scratch_folder(spark, "review-lines")
+    return load_raw_table(spark, "review", input_dir, output_dir).records
+
+
 def infer_feed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types of each raw JSON source over all its lines, so that drift shows."""
     return json_field_profile(read_table(spark, data_dir, "feed_line"), "payload", by=["source"])

@@ -1,4 +1,4 @@
-"""Starting a Spark session, and reading its settings."""
+"""The Spark session that the command line runs in."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and tuning candidates repeat plans with more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streaming state has one entry per business, too many for the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,9 +29,3 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """
     builder = SparkSession.builder.appName("propensity")
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that a shuffle starts with."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

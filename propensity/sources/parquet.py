@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from propensity.operators.joins import rows_not_in
-from propensity.sources.files import list_names
+from propensity.sources.files import exists
 
 
 def write_and_read(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -24,7 +24,7 @@ def append_missing(df: DataFrame, path: str, key: str) -> DataFrame:
     Running it again, also after a write that stopped half way, adds no key twice.
     """
     spark = df.sparkSession
-    if list_names(spark, path):
+    if exists(spark, path):
         df = rows_not_in(df, spark.read.schema(df.schema).parquet(path), key).select(*df.columns)
     df.write.mode("append").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
@@ -34,6 +34,8 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1_000
 ) -> DataFrame:
     """Stream one Parquet file, or the files that arrive in a folder."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"There is nothing to stream at {path}.")
     folder, _, name = path.rstrip("/").rpartition("/")
     # The file source takes a plain path for a folder, whereas a pattern may match either.
     pattern = f"{folder or '.'}/{{{name}}}"

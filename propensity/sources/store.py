@@ -79,7 +79,7 @@ class Store:
     def read(self, table: str) -> DataFrame:
         """The current rows of `table`."""
         keys = list(self._keys[table])
-        commits = self._commits_to_read(table)
+        commits = self._since_snapshot() if keys else self._all_changes()
         if not commits:
             raise LookupError(f"Nothing has been committed to {self.folder}.")
         if not keys or len(commits) == 1:
@@ -118,34 +118,35 @@ class Store:
         if self.version != previous:
             raise RuntimeError(f"Another job has committed to {self.folder} in the meantime.")
         self._publish(commit)
-        self._compact_if_due(commit.version)
+        if len(self._since_snapshot()) > self._compact_after:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the keyed tables as one snapshot, so that reading them needs no join."""
+        if len(self._since_snapshot()) > 1:
+            snapshot = _Commit(self.version, "snapshot", uuid.uuid4().hex)
+            for table in self._keyed_tables():
+                self.read(table).write.parquet(self._path(table, snapshot))
+            self._publish(snapshot)
 
     def superseded_folders(self) -> list[str]:
         """Folders that a snapshot has replaced, for a retention job to expire."""
-        commits = self._commits()
-        return [
-            self._path(table, commit)
-            for table, keys in self._keys.items()
-            if keys
-            for commit in commits[: len(commits) - len(self._commits_to_read(table))]
-        ]
-
-    def _compact_if_due(self, version: int) -> None:
-        keyed = [table for table, keys in self._keys.items() if keys]
-        if keyed and len(self._commits_to_read(keyed[0])) > self._compact_after:
-            snapshot = _Commit(version, "snapshot", uuid.uuid4().hex)
-            for table in keyed:
-                self.read(table).write.parquet(self._path(table, snapshot))
-            self._publish(snapshot)
+        replaced = self._commits()[: -len(self._since_snapshot())]
+        return [self._path(table, commit) for table in self._keyed_tables() for commit in replaced]
+
+    def _keyed_tables(self) -> list[str]:
+        return [table for table, keys in self._keys.items() if keys]
 
     def _commits(self) -> list[_Commit]:
         """Oldest first, a snapshot following the changes that it sums up."""
         return sorted(map(_Commit.parse, list_names(self.spark, f"{self.folder}/_commits")))
 
-    def _commits_to_read(self, table: str) -> list[_Commit]:
+    def _all_changes(self) -> list[_Commit]:
+        return [commit for commit in self._commits() if commit.kind == "changes"]
+
+    def _since_snapshot(self) -> list[_Commit]:
+        """The newest snapshot, or else the first commit, and all later ones."""
         commits = self._commits()
-        if not self._keys[table]:
-            return [commit for commit in commits if commit.kind == "changes"]
         snapshots = [index for index, commit in enumerate(commits) if commit.kind == "snapshot"]
         return commits[max(snapshots, default=0) :]
 

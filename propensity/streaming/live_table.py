@@ -9,6 +9,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from propensity.sources.frames import local_frame
 from propensity.sources.store import Store, WriteTable
 
 
@@ -45,6 +46,10 @@ class LiveTable(ABC):
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in what has arrived since the last run, then stop and return the table."""
         self._start(stream, availableNow=True).awaitTermination()
+        if self.store.is_empty:
+            nothing = local_frame(self.store.spark, [], stream.schema)
+            with self.store.commit(version=0) as write:
+                self.merge(self.prepare(nothing), write)
         return self.read()
 
     def _start(self, stream: DataFrame, **trigger) -> StreamingQuery:

@@ -73,8 +73,14 @@ def test_written_feature_vectors_keep_their_slot_names(spark, odd_dir, tmp_path)
         assert (names[row.slot], vectors[row.business_id][row.slot]) == (row.feature, row.value)
 
 
-def test_written_one_hot_vectors_match_the_reported_slots(spark, odd_dir, tmp_path):
-    slots = encode_with_training_levels(spark, odd_dir, str(tmp_path / "vectors"))
-    for row in slots.join(spark.read.parquet(str(tmp_path / "vectors")), "business_id").collect():
+def test_one_hot_vectors_and_their_encoder_are_delivered(spark, frame, odd_dir, tmp_path):
+    slots = encode_with_training_levels(spark, odd_dir, str(tmp_path))
+    written = spark.read.parquet(str(tmp_path / "vectors"))
+    for row in slots.join(written, "business_id").collect():
         expected = [float(slot == row.state_slot) for slot in range(row.state_size)]
         assert row.state_vector.toArray().tolist() == expected
+
+    later = frame([("😀", "a new state")], "city string, state string")
+    encoded = Encoder.load(spark, str(tmp_path / "encoder")).transform(later).first()
+    assert encoded.city_vector == written.where("city = '😀'").first().city_vector
+    assert (encoded.city_vector.numNonzeros(), encoded.state_vector.numNonzeros()) == (1, 0)

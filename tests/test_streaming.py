@@ -59,6 +59,18 @@ def test_the_table_is_right_after_every_arrival(spark, tmp_path, job, table, sql
         assert_matches_sql(result, sql, data_dir)
 
 
+def test_a_stream_needs_its_folder_but_no_files_yet(spark, tmp_path):
+    data_dir, state_dir = str(tmp_path / "data"), str(tmp_path / "state")
+    with pytest.raises(FileNotFoundError):
+        streams.stream_review_features(spark, data_dir, state_dir)
+    (tmp_path / "data" / "review.parquet").mkdir(parents=True)
+    assert streams.stream_review_features(spark, data_dir, state_dir).isEmpty()
+
+    next(_arrivals(tmp_path / "data", "review", 1))
+    result = streams.stream_review_features(spark, data_dir, state_dir)
+    assert_matches_sql(result, features_sql.REVIEW_FEATURES, data_dir)
+
+
 def test_a_running_stream_can_be_read_between_batches(spark, tmp_path):
     arrivals = _arrivals(tmp_path / "data", "checkin", 3)
     next(arrivals)
