@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,17 +20,19 @@ def in_parallel(
     work: Callable[[Item], Result],
     items: Iterable[Item],
     parallelism: int = DEFAULT_PARALLELISM,
+    ordered: bool = True,
 ) -> Iterator[Result]:
-    """Yield ``work(item)`` in the order of `items`, with several calls under way at once.
+    """Yield ``work(item)`` for all `items`, with several calls under way at once.
 
     A model fit is a long chain of short jobs that leaves executors idle in between; running a
-    few chains together fills the gaps. The calls inherit the caller's job group and pool. After
-    a failure, items that have not started yet are abandoned.
+    few chains together fills the gaps. Results come in the order of `items` if `ordered`, else as
+    they finish. The calls inherit the caller's job group and pool. After a failure, items that
+    have not started yet are abandoned.
     """
     pool = ThreadPoolExecutor(parallelism)
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        for future in futures:
+        for future in futures if ordered else as_completed(futures):
             yield future.result()
     finally:
         pool.shutdown(cancel_futures=True)

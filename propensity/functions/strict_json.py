@@ -96,7 +96,9 @@ def object_fields(text: Column | str) -> Column:
     fields = F.map_entries(_parse_value(tagged, MapType(StringType(), StringType())))
 
     def first_of_each_name(entries: Column) -> Column:
-        return F.filter(entries, lambda e, i: F.array_position(entries["key"], e["key"]) == i + 1)
+        names = entries["key"]
+        firsts = F.filter(entries, lambda entry, i: F.array_position(names, entry["key"]) == i + 1)
+        return F.when(F.array_distinct(names) == names, entries).otherwise(firsts)
 
     return _evaluated_once(F.reverse(fields), first_of_each_name)
 

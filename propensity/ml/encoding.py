@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -13,6 +14,7 @@ from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensity.functions.names import quoted
 from propensity.functions.vectors import nonzero_slots
 from propensity.operators.profiling import level_counts
 from propensity.sources.frames import local_frame
@@ -23,9 +25,18 @@ log = logging.getLogger(__name__)
 MAX_LEVELS = 100_000
 HASHED_SLOTS = 4_096
 
+# Spark ML refuses empty text as the name of a level, so its stages see each level with this prefix.
+_LEVEL_MARK = "="
+
+
+def vector_column(column: str) -> str:
+    """The name of a categorical column's one-hot vector, ``city_vector`` for ``city``."""
+    return re.sub(r"\W", lambda odd: f"_{ord(odd[0]):x}_", column, flags=re.ASCII) + "_vector"
+
 
 def _hashed(column: str) -> str:
-    return f"nvl2({column}, concat('#', pmod(xxhash64({column}), {HASHED_SLOTS})), null)"
+    level = quoted(column)
+    return f"nvl2({level}, concat('#', pmod(xxhash64({level}), {HASHED_SLOTS})), null)"
 
 
 def _ordered_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]] | None:
@@ -97,27 +108,27 @@ class Encoder:
     @cached_property
     def slot_names(self) -> list[str]:
         """Each slot's name: a numeric column's own, or ``<column>=<level>``."""
-        one_hot = [name for column in self.levels for name in self._level_names(column)]
+        one_hot = [f"{column}={level}" for column in self.levels for level in self.levels[column]]
         return [*self.numeric, *one_hot]
 
     @cached_property
     def stages(self) -> list[Transformer]:
-        """The stages that add ``<column>_vector`` per categorical column, and ``features``."""
-        encoded = [column for column, levels in self.levels.items() if levels]
-        filled = [f"coalesce(nanvl({c}, null), 0d) AS _filled_{c}" for c in self.numeric]
-        # The prefix also keeps empty text usable, which Spark ML refuses as the name of a level.
-        named = [
-            f"concat('{c}=', {_hashed(c) if c in self.hashed else c}) AS _level_{c}"
-            for c in encoded
-        ]
-        statement = f"SELECT {', '.join(['*', *filled, *named])} FROM __THIS__"
-        stages = [SQLTransformer(statement=statement)]
-        for column in encoded:
-            stages += self._one_hot_stages(column)
-        inputs = [*(f"_filled_{c}" for c in self.numeric), *(f"{c}_vector" for c in encoded)]
-        if inputs:
-            stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-        return stages
+        """The stages that add each categorical column's `vector_column`, and ``features``."""
+        filled = {
+            f"_filled_{number}": f"coalesce(nanvl({quoted(column)}, null), 0d)"
+            for number, column in enumerate(self.numeric)
+        }
+        prepared, one_hot, inputs = dict(filled), [], list(filled)
+        for column in (column for column, levels in self.levels.items() if levels):
+            vector = vector_column(column)
+            level = _hashed(column) if column in self.hashed else quoted(column)
+            prepared[f"_{vector}_level"] = f"concat('{_LEVEL_MARK}', {level})"
+            one_hot += self._one_hot_stages(self.levels[column], f"_{vector}_level", vector)
+            inputs.append(vector)
+        columns = ["*", *(f"{sql} AS {name}" for name, sql in prepared.items())]
+        preparation = SQLTransformer(statement=f"SELECT {', '.join(columns)} FROM __THIS__")
+        assembly = [VectorAssembler(inputCols=inputs, outputCol="features")] if inputs else []
+        return [preparation, *one_hot, *assembly]
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the one-hot vectors and ``features``, with the slot names in its metadata."""
@@ -127,10 +138,10 @@ class Encoder:
         return encoded.withMetadata("features", self._metadata()) if self.slot_names else encoded
 
     def level_slot(self, column: str) -> Column:
-        """The position of the 1 in ``<column>_vector``, or null if it is all zeros."""
+        """The position of the 1 in the column's vector, or null if it is all zeros."""
         if not self.levels[column]:
             return F.lit(None).cast("int")
-        return F.get(F.map_keys(nonzero_slots(f"{column}_vector")), 0)
+        return F.get(F.map_keys(nonzero_slots(vector_column(column))), 0)
 
     def explode_slots(self, encoded: DataFrame, *keep: str) -> DataFrame:
         """One row (``slot``, ``feature``, ``value``) per numeric slot and used one-hot slot."""
@@ -144,16 +155,13 @@ class Encoder:
         named = slots.join(F.broadcast(names), "slot")
         return named.select(*keep, "slot", "feature", value.alias("value"))
 
-    def _level_names(self, column: str) -> list[str]:
-        return [f"{column}={level}" for level in self.levels[column]]
-
-    def _one_hot_stages(self, column: str) -> list[Transformer]:
-        level, index = f"_level_{column}", f"_index_{column}"
-        indexer = StringIndexerModel.from_labels(self._level_names(column), level, index, "keep")
+    def _one_hot_stages(self, levels: Sequence[str], source: str, vector: str) -> list[Transformer]:
+        labels, index = [_LEVEL_MARK + level for level in levels], f"_{vector}_index"
+        indexer = StringIndexerModel.from_labels(labels, source, index, handleInvalid="keep")
         # Unknown levels get the last index, which the encoder turns into all zeros. It learns the
         # vector's size from the indexer's column metadata and needs no rows.
-        no_rows = indexer.transform(local_frame(self.spark, [], f"{level} string"))
-        return [indexer, OneHotEncoder(inputCol=index, outputCol=f"{column}_vector").fit(no_rows)]
+        no_rows = indexer.transform(local_frame(self.spark, [], f"{source} string"))
+        return [indexer, OneHotEncoder(inputCol=index, outputCol=vector).fit(no_rows)]
 
     def _metadata(self) -> dict:
         slots = [{"idx": slot, "name": name} for slot, name in enumerate(self.slot_names)]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from propensity.concurrency import in_parallel
+from propensity.functions.names import quoted
 from propensity.ml.encoding import Encoder
 from propensity.sources.scratch import checkpoint
 
@@ -52,9 +53,10 @@ class Formula:
 
 def predict(classifier: Transformer, encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The columns `keep` of encoded rows, the ``probability`` of label 1 and the ``prediction``."""
+    per_class = vector_to_array(F.col("probability"))
     # A forest that has only seen label 0 has no slot for label 1.
-    probability = F.zeroifnull(F.get(vector_to_array(F.col("probability")), 1))
-    scored = classifier.transform(encoded).select(*keep, probability.alias("probability"))
+    probability = F.zeroifnull(F.get(per_class, 1)).alias("probability")
+    scored = classifier.transform(encoded).select(*map(quoted, keep), probability)
     return scored.withColumn("prediction", (F.col("probability") > DECISION_THRESHOLD).cast("int"))
 
 
@@ -90,13 +92,15 @@ def _partition_count(rows: int) -> int:
 class TrainingSet:
     """Labelled rows, encoded once and shared by any number of fits.
 
+    Encoding reads `rows` three times, so they should come from a table or a checkpoint.
+
     The vectors are checkpointed, so a fit never goes back to the raw tables, not even after losing
     an executor. Their layout follows from the keys alone: tree models draw their random numbers
     per partition, and would otherwise change with the input's order and the cluster's size.
     """
 
     def __init__(self, rows: DataFrame, formula: Formula):
-        rows = rows.where(F.isnotnull(formula.label)).select(*formula.columns)
+        rows = rows.where(F.isnotnull(formula.label)).select(*map(quoted, formula.columns))
         self.size, highest_label = rows.agg(F.count("*"), F.max(formula.label)).first()
         if self.size == 0:
             raise ValueError("There are no labelled rows to train on.")

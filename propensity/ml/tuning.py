@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from propensity.concurrency import DEFAULT_PARALLELISM, in_parallel
 from propensity.functions.levels import hash_bucket
+from propensity.functions.names import quoted
 from propensity.ml.ensembles import fit_and_score, size_parameter
 from propensity.ml.training import Formula, Model, TrainingSet
 from propensity.operators.columns import union_all
@@ -57,25 +59,29 @@ class CrossValidation:
     def out_of_fold_scores(self, estimators: Mapping[str, Estimator]) -> Iterator[DataFrame]:
         """Every row's ``probability`` under each named ``model``, fitted without its ``fold``.
 
-        Yields the scores of one estimator after another, while later ones are still being fitted.
-        Sizes of the same ensemble share their fits and come together.
+        Yields an estimator's scores as soon as all its folds are fitted, while others are still
+        under way. Sizes of the same ensemble are a family: they share fits and come together.
         """
-        families: dict[str, dict[str, Estimator]] = {}
+        families: dict[str, dict[str, Estimator]] = defaultdict(dict)
         for name, estimator in estimators.items():
-            family = _describe(estimator, without=size_parameter(estimator))
-            families.setdefault(family, {})[name] = estimator
+            families[_describe(estimator, without=size_parameter(estimator))][name] = estimator
         keep = [self.formula.key, "fold", self.formula.label]
 
-        def score(job: tuple[dict[str, Estimator], TrainingSet, DataFrame]) -> DataFrame:
+        def score(job: tuple[str, TrainingSet, DataFrame]) -> tuple[str, DataFrame]:
             family, training, held_out = job
-            rows, probabilities = fit_and_score(list(family.values()), training.vectors, held_out)
-            by_model = F.map_from_arrays(F.lit(list(family)), F.array(*probabilities))
-            return rows.select(*keep, F.explode(by_model).alias("model", "probability"))
-
-        jobs = [(family, *fold) for family in families.values() for fold in self._encoded]
-        with closing(in_parallel(self.rows.sparkSession, score, jobs, self.parallelism)) as scores:
-            while one_family := list(itertools.islice(scores, self.folds)):
-                yield union_all(one_family)
+            names, members = zip(*families[family].items())
+            rows, probabilities = fit_and_score(members, training.vectors, held_out)
+            by_model = F.map_from_arrays(F.lit(list(names)), F.array(*probabilities))
+            return family, rows.select(*keep, F.explode(by_model).alias("model", "probability"))
+
+        jobs = [(family, *fold) for family in families for fold in self._encoded]
+        results = in_parallel(self.rows.sparkSession, score, jobs, self.parallelism, ordered=False)
+        scored_folds = defaultdict(list)
+        with closing(results):
+            for family, scores in results:
+                scored_folds[family].append(scores)
+                if len(scored_folds[family]) == self.folds:
+                    yield union_all(scored_folds.pop(family))
 
     def fingerprint(self) -> str:
         """A description that changes when the rows or their folds do.
@@ -84,8 +90,8 @@ class CrossValidation:
         digits of their total instead of by hash.
         """
         types = dict(self.rows.dtypes)
-        inexact = [c for c in self.formula.columns if types[c] in ("float", "double")]
-        exact = [c for c in self.formula.columns if c not in inexact]
+        inexact = [quoted(c) for c in self.formula.columns if types[c] in ("float", "double")]
+        exact = [quoted(c) for c in self.formula.columns if quoted(c) not in inexact]
         summary = self.rows.agg(
             F.count("*"),
             F.bit_xor(F.xxhash64(*exact)),

@@ -12,6 +12,7 @@ from math import lcm
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from propensity.functions.dates import parse_timestamp
 from propensity.functions.levels import hash_bucket
@@ -26,6 +27,15 @@ def _next_day(day: Day) -> str:
     return (dt.date.fromisoformat(str(day)) + dt.timedelta(days=1)).isoformat()
 
 
+def _text_from(text: Column, start: str) -> Column:
+    """A scan cannot test trimmed text, so a wider test of the text as stored goes with it."""
+    return ((text >= start) | text.startswith(" ")) & (F.trim(text) >= start)
+
+
+def _text_before(text: Column, end: str) -> Column:
+    return (text < end) & (F.trim(text) < end)
+
+
 def filter_period(
     df: DataFrame,
     column: str,
@@ -33,22 +43,22 @@ def filter_period(
     until: Day | None = None,
     time_column: str = "event_time",
 ) -> DataFrame:
-    """Keep the rows whose text `column` is a real time on a day in ``(after, until]``.
+    """Keep the rows whose `column` is a real time on a day in ``(after, until]``.
 
-    The parsed time is added as `time_column`. Well-formed times sort like their text, so the
-    bounds are tested first and rows outside them are never parsed.
+    The column holds dates, timestamps or text for `parse_timestamp`. Its wall-clock time is added
+    as `time_column`. Well-formed times sort like their text, so the bounds are tested first, reach
+    the scan, and spare the rows outside them from being parsed.
     """
-    text = as_column(column)
-    trimmed = F.trim(text)
-    # The tests on the untrimmed text admit a superset, and unlike the others they reach the scan.
+    value = as_column(column)
+    is_text = isinstance(df.schema[column].dataType, StringType)
     if after is not None:
         start = _next_day(after)
-        df = df.where(((text >= start) | text.startswith(" ")) & (trimmed >= start))
+        df = df.where(_text_from(value, start) if is_text else value >= start)
     if until is not None:
         end = _next_day(until)
-        df = df.where((text < end) & (trimmed < end))
-    timed = with_column_once(df, time_column, parse_timestamp(text))
-    return timed.where(F.isnotnull(time_column))
+        df = df.where(_text_before(value, end) if is_text else value < end)
+    time = parse_timestamp(value) if is_text else value.cast("timestamp_ntz")
+    return with_column_once(df, time_column, time).where(F.isnotnull(time_column))
 
 
 def drop_non_finite(df: DataFrame, columns: Sequence[str]) -> DataFrame:

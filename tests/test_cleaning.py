@@ -67,6 +67,14 @@ def test_a_period_leaves_out_its_first_day_and_takes_in_its_last(frame):
     assert [row.date for row in kept.collect()] == inside
 
 
+@pytest.mark.parametrize("data_type", ["date", "timestamp", "timestamp_ntz"])
+def test_a_period_also_applies_to_typed_times(frame, data_type):
+    times = ["2018-12-31 23:59:59.9", "2019-01-01", "2019-01-31 23:59:59.9", "2019-02-01", None]
+    df = columns.cast_columns(frame(enumerate(times), "id int, time string"), {"time": data_type})
+    kept = filter_period(df, "time", after="2018-12-31", until="2019-01-31")
+    assert [(row.id, row.event_time.day) for row in kept.collect()] == [(1, 1), (2, 31)]
+
+
 def test_jobs_follow_their_date_parameters(spark, odd_dir):
     def moved(sql):
         return sql.replace("2018-12-31", "2019-03-09").replace("2019-12-31", "2019-11-03")

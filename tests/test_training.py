@@ -1,5 +1,6 @@
 """Training, tuning and explaining, on made-up rows whose label follows a known rule."""
 
+import dataclasses
 import math
 import random
 import statistics
@@ -98,6 +99,16 @@ def test_training_needs_labelled_rows_but_not_both_classes(train, held_out):
         assert {row.prediction for row in model.score(held_out).collect()} == {0}
 
 
+def test_features_may_have_any_name(train, held_out, models):
+    names = {"signal": "Food&Beverage share", "noise": "attributes.noise", "town": "owner's.town"}
+    rows = train.withColumnsRenamed(names)
+    training = TrainingSet(rows, Formula.from_other_columns(rows, "id", "y"))
+    model = training.fit(ESTIMATORS["boosted"]())
+    renamed = _probabilities(model, held_out.withColumnsRenamed(names))
+    assert renamed == _probabilities(models["boosted"], held_out)
+    assert {"Food&Beverage share", "owner's.town=a"} <= set(training.encoder.slot_names)
+
+
 def test_tree_importances_find_the_signal_and_sum_to_one(models, training):
     ranked = tree_importance(models["forest"], training, k=100).collect()
     assert (ranked[0].feature, ranked[-1].feature) == ("signal", "constant")
@@ -157,6 +168,8 @@ def test_each_row_is_scored_by_a_model_of_the_other_folds(validation, train):
 
 
 def test_a_stopped_search_resumes_with_the_unfinished_candidates(validation, monkeypatch, tmp_path):
+    # One fit at a time, so that the stop falls exactly between two depths.
+    validation = dataclasses.replace(validation, parallelism=1)
     grid, fitted, failing_depth = {"maxIter": [1, 2], "maxDepth": [0, 2]}, [], 2
 
     def watched(estimators, *data):
