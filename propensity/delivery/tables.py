@@ -106,9 +106,11 @@ def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(_path(data_dir, table))
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Read a table's files as a stream with its declared schema, including those yet to arrive."""
-    return stream_parquet(spark, _path(data_dir, table), SCHEMAS[table])
+    return stream_parquet(spark, _path(data_dir, table), SCHEMAS[table], files_per_batch)
 
 
 class Sources(NamedTuple):

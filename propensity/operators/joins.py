@@ -109,10 +109,13 @@ def join_on_key(entity: DataFrame, parts: Sequence[DataFrame], key: str, how: st
 def rows_for_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of `table` whose `key` occurs in `wanted`.
 
-    Spark cannot broadcast the preserved side of an outer join, but it can broadcast `wanted` here
-    when that is small. Looking a batch up in a large table then scans it without shuffling it.
+    Few enough keys are broadcast, so looking a small batch up in a large table scans that table
+    without shuffling it. A left join from the batch could not do so, as Spark never broadcasts the
+    preserved side of a join.
     """
-    return table.join(wanted.select(key).distinct(), key, "left_semi")
+    keys = wanted.select(key)
+    distinct = F.broadcast(keys.distinct()) if fits_in_broadcast(keys) else keys.distinct()
+    return table.join(distinct, key, "left_semi")
 
 
 def rows_not_in(df: DataFrame, history: DataFrame, key: str) -> DataFrame:

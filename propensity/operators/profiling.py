@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DataType, DoubleType, FloatType
+from pyspark.sql.types import AtomicType, DoubleType, FloatType, StringType, StructField
 
 from propensity.functions.names import as_column, quoted
 from propensity.functions.numbers import nan_to_null
@@ -26,15 +26,16 @@ def table_counts(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
     return union_named({name: df.agg(*sizes) for name, df in tables.items()}, "table_name")
 
 
-def _identity(name: str, data_type: DataType) -> Column:
-    """Up to 32 bytes that are equal exactly where the column's values are.
-
-    A long value stands in as its SHA-256, so whole texts are compared without being shuffled.
-    """
-    value = as_column(name)
-    if isinstance(data_type, FloatType | DoubleType):
+def _as_text(field: StructField) -> Column:
+    """Text that is equal exactly where the column's values are."""
+    value = as_column(field.name)
+    if isinstance(field.dataType, FloatType | DoubleType):
         value = value + 0.0  # -0.0 becomes 0.0
-    text = value.cast("string") if isinstance(data_type, AtomicType) else F.to_json(value)
+    return value.cast("string") if isinstance(field.dataType, AtomicType) else F.to_json(value)
+
+
+def _shortened(text: Column) -> Column:
+    """Up to 32 bytes: a long text stands in as its SHA-256, so it is compared but not shuffled."""
     is_short = F.octet_length(text) < _DIGEST_BYTES
     return F.when(is_short, text.cast("binary")).otherwise(F.unhex(F.sha2(text, 256)))
 
@@ -47,9 +48,10 @@ def column_profile(
     NaN and empty text are values. Null counts as a distinct value only with `count_null`.
     """
     columns = columns or df.columns
-    identities = df.select(*[_identity(c, df.schema[c].dataType).alias(c) for c in columns])
-    cells = identities.unpivot([], list(map(quoted, columns)), "column_name", "value")
-    per_value = cells.groupBy("column_name", "value").agg(F.count("*").alias("copies"))
+    texts = df.withColumns({f.name: _as_text(f) for f in df.schema if f.dataType != StringType()})
+    cells = texts.unpivot([], list(map(quoted, columns)), "column_name", "text")
+    value = _shortened(F.col("text")).alias("value")
+    per_value = cells.groupBy("column_name", value).agg(F.count("*").alias("copies"))
     every_column = local_frame(
         df.sparkSession, [(c, 0) for c in columns], "column_name string, copies long"
     )

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from propensity.concurrency import in_parallel
 from propensity.delivery.basetable import delivery_basetable
-from propensity.delivery.experiment import FORMULA, Experiment, model_quality, score_businesses
+from propensity.delivery.experiment import (
+    CLASSIFIERS,
+    FORMULA,
+    Experiment,
+    model_quality,
+    score_businesses,
+)
 from propensity.delivery.features import AUDIENCE_MEANS, CUTOFF, reviewer_features
 from propensity.delivery.labels import LABEL
 from propensity.delivery.tables import KEY, Sources, read_table
@@ -106,6 +112,8 @@ def audience_model_comparison(
     spark: SparkSession, data_dir: str, classifier: str = "boosted", cutoff: Day = CUTOFF
 ) -> DataFrame:
     """A classifier's AUC and accuracy with and without the review authors' mean profile."""
+    if classifier not in CLASSIFIERS:
+        raise ValueError(f"The classifier must be one of {list(CLASSIFIERS)}, not {classifier!r}.")
     sources = Sources.read(spark, data_dir)
     audience = reviewer_features(sources.review, read_table(spark, data_dir, "reviewer"), cutoff)
     rows = checkpoint(join_on_key(delivery_basetable(sources, cutoff), [audience], KEY, "left"))

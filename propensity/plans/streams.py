@@ -2,6 +2,9 @@
 
 Run again with the same `state_dir`, after a stop or on a schedule, each resumes where it left off.
 To keep one running instead, call ``follow`` on its class from `propensity.streaming`.
+
+All waiting files form one micro-batch, which is the cheapest way to catch up. With
+`files_per_batch`, progress is committed in smaller steps, so that a stop costs less.
 """
 
 from __future__ import annotations
@@ -21,40 +24,58 @@ from propensity.streaming.scoring import LivePredictions
 
 
 def stream_checkin_features(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, cutoff: Day = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    files_per_batch: int | None = None,
+    cutoff: Day = CUTOFF,
 ) -> DataFrame:
     """Each business's total and weekday check-in counts, kept current as check-ins arrive."""
     table = LiveCheckinFeatures(spark, state_dir or scratch_folder(spark, "checkins"), cutoff)
-    return table.catch_up(stream_table(spark, data_dir, "checkin"))
+    return table.catch_up(stream_table(spark, data_dir, "checkin", files_per_batch))
 
 
 def stream_review_features(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, cutoff: Day = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    files_per_batch: int | None = None,
+    cutoff: Day = CUTOFF,
 ) -> DataFrame:
     """Each business's review features, revised as reviews arrive and authors' means move."""
     table = LiveReviewFeatures(spark, state_dir or scratch_folder(spark, "reviews"), cutoff)
-    return table.catch_up(stream_table(spark, data_dir, "review"))
+    return table.catch_up(stream_table(spark, data_dir, "review", files_per_batch))
 
 
 def stream_label_upsert(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """One label per business, kept current as raw lockdown reports arrive in the feed."""
     table = LiveLabels(spark, state_dir or scratch_folder(spark, "labels"))
     table.create_if_missing(read_table(spark, data_dir, "lockdown"))
-    return table.catch_up(stream_table(spark, data_dir, "feed_line"))
+    return table.catch_up(stream_table(spark, data_dir, "feed_line", files_per_batch))
 
 
 def stream_daily_activity(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The feed's check-ins, tips and reviews per event day, and how many came over a day late."""
     table = LiveDailyActivity(spark, state_dir or scratch_folder(spark, "daily-activity"))
-    return table.catch_up(stream_table(spark, data_dir, "feed_line"))
+    return table.catch_up(stream_table(spark, data_dir, "feed_line", files_per_batch))
 
 
 def stream_business_scoring(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, cutoff: Day = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    files_per_batch: int | None = None,
+    cutoff: Day = CUTOFF,
 ) -> DataFrame:
     """A prediction for each arriving business, from a saved model and stored activity features.
 
@@ -63,4 +84,4 @@ def stream_business_scoring(
     state_dir = state_dir or scratch_folder(spark, "scoring")
     kit = ScoringKit.load_or_build(f"{state_dir}/kit", Sources.read(spark, data_dir), cutoff)
     table = LivePredictions(spark, f"{state_dir}/output", kit)
-    return table.catch_up(stream_table(spark, data_dir, "business"))
+    return table.catch_up(stream_table(spark, data_dir, "business", files_per_batch))

@@ -31,13 +31,16 @@ def append_missing(df: DataFrame, path: str, key: str) -> DataFrame:
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1_000
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream one Parquet file, or the files that arrive in a folder."""
+    """Stream one Parquet file, or the files that arrive in a folder.
+
+    A micro-batch takes all waiting files, or with `files_per_batch` leaves the rest to later ones.
+    """
     if not exists(spark, path):
         raise FileNotFoundError(f"There is nothing to stream at {path}.")
     folder, _, name = path.rstrip("/").rpartition("/")
     # The file source takes a plain path for a folder, whereas a pattern may match either.
     pattern = f"{folder or '.'}/{{{name}}}"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(**options).parquet(pattern)

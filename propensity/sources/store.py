@@ -27,6 +27,10 @@ from propensity.operators.columns import union_all
 from propensity.sources.files import create_marker, list_names
 from propensity.sources.parquet import write_and_read
 
+COMPACT_AFTER = 16
+
+_MARKERS = "_commits"
+
 WriteTable = Callable[[str, DataFrame], DataFrame]
 
 
@@ -49,8 +53,8 @@ class Store:
     """A set of tables below `folder`.
 
     `keys` gives the key columns of each table. A row replaces the earlier one with its key; a
-    table without key columns only grows. Once `compact_after` commits have piled up, the keyed
-    tables are rewritten as one snapshot, which keeps reading them cheap.
+    table without key columns only grows. Once `compact_after` commits have piled up, the tables
+    are rewritten as one snapshot, which keeps reading them cheap.
     """
 
     def __init__(
@@ -58,7 +62,7 @@ class Store:
         spark: SparkSession,
         folder: str,
         keys: Mapping[str, Sequence[str]],
-        compact_after: int = 16,
+        compact_after: int | None = COMPACT_AFTER,
     ):
         self.spark = spark
         self.folder = folder
@@ -79,7 +83,7 @@ class Store:
     def read(self, table: str) -> DataFrame:
         """The current rows of `table`."""
         keys = list(self._keys[table])
-        commits = self._since_snapshot() if keys else self._all_changes()
+        commits = self._since_snapshot()
         if not commits:
             raise LookupError(f"Nothing has been committed to {self.folder}.")
         if not keys or len(commits) == 1:
@@ -118,31 +122,25 @@ class Store:
         if self.version != previous:
             raise RuntimeError(f"Another job has committed to {self.folder} in the meantime.")
         self._publish(commit)
-        if len(self._since_snapshot()) > self._compact_after:
+        if self._compact_after and len(self._since_snapshot()) > self._compact_after:
             self.compact()
 
     def compact(self) -> None:
-        """Rewrite the keyed tables as one snapshot, so that reading them needs no join."""
+        """Rewrite the tables as one snapshot, so that reading each is a plain scan."""
         if len(self._since_snapshot()) > 1:
             snapshot = _Commit(self.version, "snapshot", uuid.uuid4().hex)
-            for table in self._keyed_tables():
+            for table in self._keys:
                 self.read(table).write.parquet(self._path(table, snapshot))
             self._publish(snapshot)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that a snapshot has replaced, for a retention job to expire."""
+    def superseded_paths(self) -> list[str]:
+        """The folders and markers that a snapshot has replaced, for a retention job to expire."""
         replaced = self._commits()[: -len(self._since_snapshot())]
-        return [self._path(table, commit) for table in self._keyed_tables() for commit in replaced]
-
-    def _keyed_tables(self) -> list[str]:
-        return [table for table, keys in self._keys.items() if keys]
+        return [self._path(part, commit) for commit in replaced for part in [*self._keys, _MARKERS]]
 
     def _commits(self) -> list[_Commit]:
         """Oldest first, a snapshot following the changes that it sums up."""
-        return sorted(map(_Commit.parse, list_names(self.spark, f"{self.folder}/_commits")))
-
-    def _all_changes(self) -> list[_Commit]:
-        return [commit for commit in self._commits() if commit.kind == "changes"]
+        return sorted(map(_Commit.parse, list_names(self.spark, f"{self.folder}/{_MARKERS}")))
 
     def _since_snapshot(self) -> list[_Commit]:
         """The newest snapshot, or else the first commit, and all later ones."""
@@ -151,7 +149,7 @@ class Store:
         return commits[max(snapshots, default=0) :]
 
     def _publish(self, commit: _Commit) -> None:
-        create_marker(self.spark, f"{self.folder}/_commits/{commit.name}")
+        create_marker(self.spark, self._path(_MARKERS, commit))
 
     def _path(self, table: str, commit: _Commit) -> str:
         return f"{self.folder}/{table}/{commit.name}"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from propensity.sources.frames import local_frame
-from propensity.sources.store import Store, WriteTable
+from propensity.sources.store import COMPACT_AFTER, Store, WriteTable
 
 
 class LiveTable(ABC):
@@ -23,9 +23,10 @@ class LiveTable(ABC):
 
     keys: ClassVar[Mapping[str, Sequence[str]]]
     output_mode: ClassVar[str] = "append"
+    compact_after: ClassVar[int | None] = COMPACT_AFTER
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.store = Store(spark, folder, self.keys)
+        self.store = Store(spark, folder, self.keys, self.compact_after)
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ class LivePredictions(LiveTable):
     """
 
     keys = {"predictions": []}
+    # No batch reads earlier predictions, so rewriting them would gain nothing.
+    compact_after = None
 
     def __init__(self, spark: SparkSession, folder: str, kit: ScoringKit):
         super().__init__(spark, folder)

@@ -53,6 +53,13 @@ def test_group_means_are_exact_and_balanced(facts, as_if_large):
     assert largest_partition_share(attached) < 0.25
 
 
+def test_looking_up_a_few_keys_does_not_shuffle_the_table(facts, lookup, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert "BroadcastHashJoin" in plan_of(joins.rows_for_keys(facts, lookup, "key"))
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 899)
+    assert "Broadcast" not in plan_of(joins.rows_for_keys(facts, lookup, "key"))
+
+
 def test_rows_are_picked_by_the_keys_of_another_table(frame):
     table = frame([(1, "a"), (2, "b"), (5, "c")], "key int, note string")
     others = frame([(2,), (2,), (9,), (None,)], "key int")

@@ -1,17 +1,20 @@
 """Stored tables change all together or not at all."""
 
+import shutil
+
 import pytest
 
 from propensity.sources.store import Store
 from tests.comparison import assert_same_rows
 
 SCHEMA = "key int, value string"
+KEYS = {"latest": ["key"], "log": []}
 
 
 @pytest.fixture
 def open_store(spark, tmp_path):
     """Opens the same store anew, as a later run would."""
-    return lambda: Store(spark, str(tmp_path), {"latest": ["key"], "log": []}, compact_after=3)
+    return lambda: Store(spark, str(tmp_path), KEYS, compact_after=3)
 
 
 @pytest.fixture
@@ -24,7 +27,7 @@ def put(frame, open_store):
     return commit
 
 
-def test_rows_replace_or_add_up_across_compactions(open_store, put):
+def test_rows_replace_or_add_up_across_compactions(open_store, put, tmp_path_factory):
     latest, log = {}, []
     for step in range(8):
         rows = [] if step == 5 else [(step % 3, f"v{step}"), (10 + step, None)]
@@ -36,9 +39,18 @@ def test_rows_replace_or_add_up_across_compactions(open_store, put):
     assert store.version == 7
     assert_same_rows(store.read("log"), log)
 
-    in_use = store.read("latest").inputFiles() + store.read("log").inputFiles()
-    assert len(store.superseded_folders()) == 8
-    assert not any(folder in file for folder in store.superseded_folders() for file in in_use)
+    # A copy without the superseded paths is all that a reader needs.
+    superseded = store.superseded_paths()
+    assert len(superseded) == 8 * 3
+    lean = shutil.copytree(
+        store.folder,
+        tmp_path_factory.mktemp("lean") / "store",
+        ignore=lambda folder, names: [name for name in names if f"{folder}/{name}" in superseded],
+    )
+    copy = Store(store.spark, str(lean), KEYS)
+    assert copy.version == 7
+    assert_same_rows(copy.read("latest"), latest.items())
+    assert_same_rows(copy.read("log"), log)
 
 
 def test_a_commit_that_stops_half_way_leaves_no_trace(frame, open_store, put):

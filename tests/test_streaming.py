@@ -13,6 +13,7 @@ from propensity.plans.features import full_coverage_basetable
 from propensity.plans.models import logistic_delivery_model
 from propensity.sources.parquet import stream_parquet
 from propensity.streaming.checkins import LiveCheckinFeatures
+from propensity.streaming.reviews import LiveReviewFeatures
 from tests import odd_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.outages import failing_commits
@@ -59,6 +60,15 @@ def test_the_table_is_right_after_every_arrival(spark, tmp_path, job, table, sql
         assert_matches_sql(result, sql, data_dir)
 
 
+def test_many_small_batches_with_compaction_equal_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(LiveReviewFeatures, "compact_after", 2)
+    *_, data_dir = _arrivals(tmp_path / "data", "review", 4)
+    state = tmp_path / "state"
+    result = streams.stream_review_features(spark, data_dir, str(state), files_per_batch=1)
+    assert_matches_sql(result, features_sql.REVIEW_FEATURES, data_dir)
+    assert any(state.glob("*/ratings/*-snapshot-*"))
+
+
 def test_a_stream_needs_its_folder_but_no_files_yet(spark, tmp_path):
     data_dir, state_dir = str(tmp_path / "data"), str(tmp_path / "state")
     with pytest.raises(FileNotFoundError):
