@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from propensity.delivery.tables import JSON_FIELDS, SCHEMAS
+from propensity.concurrency import in_parallel
+from propensity.delivery.tables import JSON_FIELDS, RAW_TABLES, SCHEMAS
 from propensity.sources.json_files import Loaded, load_json_documents, load_json_lines
 
 
@@ -19,3 +20,16 @@ def load_raw_table(
     """
     load = load_json_documents if table == "business" else load_json_lines
     return load(spark, folder, SCHEMAS[table], target, JSON_FIELDS, allow_nan)
+
+
+def load_raw_tables(spark: SparkSession, input_dir: str, target: str) -> dict[str, Loaded]:
+    """Load the five raw tables, each a folder ``<table>`` or a file ``<table>.json``, side by side.
+
+    NaN is admitted, as full exports often hold it for a missing coordinate.
+    """
+
+    def load(table: str) -> Loaded:
+        files = f"{input_dir}/{{{table},{table}.json}}"
+        return load_raw_table(spark, table, files, f"{target}/{table}", allow_nan=True)
+
+    return dict(zip(RAW_TABLES, in_parallel(spark, load, RAW_TABLES), strict=True))

@@ -92,25 +92,26 @@ JSON_FIELDS = {
 }
 
 
-def _path(data_dir: str, table: str) -> str:
+def table_path(data_dir: str, table: str) -> str:
+    """Where a data folder keeps `table`."""
     return f"{data_dir}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read the file or folder ``<data_dir>/<table>.parquet`` with the table's declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(_path(data_dir, table))
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table with whatever columns its files have, as a profile should."""
-    return spark.read.parquet(_path(data_dir, table))
+    return spark.read.parquet(table_path(data_dir, table))
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table's files as a stream with its declared schema, including those yet to arrive."""
-    return stream_parquet(spark, _path(data_dir, table), SCHEMAS[table], files_per_batch)
+    return stream_parquet(spark, table_path(data_dir, table), SCHEMAS[table], files_per_batch)
 
 
 class Sources(NamedTuple):

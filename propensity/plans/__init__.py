@@ -1,8 +1,8 @@
 """The jobs of the delivery study.
 
 A job is a function ``job(spark, data_dir, **options)`` that reads the Parquet tables in `data_dir`
-and returns its result as a DataFrame. Jobs that write something take the folder as an option and
-otherwise use new scratch space.
+and returns its result as a DataFrame; the few that start from raw JSON files take an `input_dir`.
+Jobs that write something take the folder as an option and otherwise use new scratch space.
 
 A module ``<name>_sql`` states the results of the jobs in ``<name>`` a second time, in plain DuckDB
 SQL. The tests hold the two against each other.

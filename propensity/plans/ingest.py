@@ -2,22 +2,49 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.concurrency import in_parallel
 from propensity.delivery import feed
-from propensity.delivery.raw_files import load_raw_table
-from propensity.delivery.tables import ATTRIBUTE_PREFIX, read_table
+from propensity.delivery.categories import default_rules
+from propensity.delivery.raw_files import load_raw_table, load_raw_tables
+from propensity.delivery.tables import ATTRIBUTE_PREFIX, SCHEMAS, read_table, table_path
 from propensity.operators.columns import strip_column_prefix, union_named
 from propensity.operators.profiling import json_field_profile
-from propensity.sources.json_files import load_json
+from propensity.sources.frames import local_frame
+from propensity.sources.json_files import Loaded, load_json
 from propensity.sources.parquet import append_missing, write_and_read
 from propensity.sources.scratch import scratch_folder
 
 _QUARANTINE = "quarantine"
 
 
+def ingest_raw_tables(spark: SparkSession, input_dir: str, data_dir: str) -> DataFrame:
+    """Turn the five raw JSON sources into a new data folder, and count what was loaded or rejected.
+
+    The folder also gets the default category rules and Spark's English stop words, so the other
+    jobs can run on it. Unreadable input is kept in ``rejected/<table>``.
+    """
+    loaded = load_raw_tables(spark, input_dir, scratch_folder(spark, "raw-tables"))
+    english = [(word,) for word in StopWordsRemover.loadDefaultStopWords("english")]
+    tables = {table: source.records for table, source in loaded.items()} | {
+        "category_bucket": default_rules(spark),
+        "stop_word": local_frame(spark, english, SCHEMAS["stop_word"]),
+    }
+    outputs = {table_path(data_dir, table): rows for table, rows in tables.items()}
+    outputs |= {f"{data_dir}/rejected/{table}": source.rejected for table, source in loaded.items()}
+    list(in_parallel(spark, lambda path: outputs[path].write.parquet(path), outputs))
+
+    def count(source: Loaded) -> DataFrame:
+        parts = {"loaded": source.records, "rejected": source.rejected}
+        return union_named({name: rows.groupBy().count() for name, rows in parts.items()}, "status")
+
+    counts = union_named({table: count(source) for table, source in loaded.items()}, "table_name")
+    return counts.withColumnRenamed("count", "row_count")
+
+
 def ingest_business_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -84,7 +111,7 @@ def validate_feed(spark: SparkSession, data_dir: str, output_dir: str | None = N
             rows = lines.select("line_id", "source", "received_at", "payload", "status")
         else:
             rows = feed.records_of(lines, table)
-        return append_missing(rows, f"{output_dir}/{table}.parquet", "line_id")
+        return append_missing(rows, table_path(output_dir, table), "line_id")
 
     quarantine, *typed = in_parallel(spark, append, [_QUARANTINE, *feed.FEED_SOURCES])
     loaded = {s: df.select(F.lit("ok").alias("status")) for s, df in zip(feed.FEED_SOURCES, typed)}

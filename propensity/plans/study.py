@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.concurrency import in_parallel
 from propensity.delivery import basetable
 from propensity.delivery.categories import default_rules
 from propensity.delivery.experiment import Experiment, model_quality
 from propensity.delivery.features import CUTOFF
-from propensity.delivery.raw_files import load_raw_table
-from propensity.delivery.tables import KEY, RAW_TABLES, Sources
+from propensity.delivery.raw_files import load_raw_tables
+from propensity.delivery.tables import KEY, Sources
 from propensity.ml.explain import tree_importance
 from propensity.operators.cleaning import Day
 from propensity.operators.columns import union_named
@@ -24,14 +23,6 @@ from propensity.sources.reports import publish_reports
 _TOP_FEATURES = 10
 
 
-def _load_sources(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, Loaded]:
-    def load(table: str) -> Loaded:
-        files = f"{input_dir}/{{{table},{table}.json}}"
-        return load_raw_table(spark, table, files, f"{output_dir}/sources/{table}", allow_nan=True)
-
-    return dict(zip(RAW_TABLES, in_parallel(spark, load, RAW_TABLES), strict=True))
-
-
 def _source_reports(loaded: dict[str, Loaded]) -> dict[str, DataFrame]:
     profiles = {table: column_profile(source.records) for table, source in loaded.items()}
     rejected = {table: source.rejected.groupBy().count() for table, source in loaded.items()}
@@ -63,7 +54,7 @@ def delivery_prediction_job(
     ``predictions/``
         The logistic model's test predictions as gzip JSON lines.
     """
-    loaded = _load_sources(spark, input_dir, output_dir)
+    loaded = load_raw_tables(spark, input_dir, f"{output_dir}/sources")
     rules = spark.read.parquet(rules_path) if rules_path else default_rules(spark)
     records = {table: source.records for table, source in loaded.items()}
     sources = Sources(**records, category_bucket=rules)

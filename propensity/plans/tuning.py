@@ -41,11 +41,14 @@ def _search(
     grid: Mapping[str, Sequence[int]],
     folds: int,
     state_dir: str | None,
+    model_dir: str | None,
 ) -> DataFrame:
     spark = experiment.rows.sparkSession
     state_dir = state_dir or scratch_folder(spark, "search")
     validation = experiment.cross_validation(folds)
     result = grid_search(CLASSIFIERS[classifier](), grid, validation, state_dir)
+    if model_dir:
+        result.model.save(model_dir)
     scored = score_businesses(result.model, experiment.test)
     test_auc = area_under_roc(scored, "probability", LABEL).first()["auc"]
 
@@ -60,14 +63,16 @@ def boosted_grid_search(
     data_dir: str,
     folds: int = 3,
     state_dir: str | None = None,
+    model_dir: str | None = None,
     cutoff: Day = CUTOFF,
 ) -> DataFrame:
     """Mean cross-validated AUC of twelve settings of the boosted trees, and the winner's test AUC.
 
     Run again with the same `state_dir`, a search that was stopped skips its finished candidates.
+    With `model_dir`, the refitted winner is saved there.
     """
     experiment = Experiment.read(spark, data_dir, cutoff)
-    return _search(experiment, "boosted", BOOSTED_GRID, folds, state_dir)
+    return _search(experiment, "boosted", BOOSTED_GRID, folds, state_dir, model_dir)
 
 
 def forest_size_search(
@@ -75,14 +80,16 @@ def forest_size_search(
     data_dir: str,
     folds: int = 3,
     state_dir: str | None = None,
+    model_dir: str | None = None,
     cutoff: Day = CUTOFF,
 ) -> DataFrame:
     """Mean cross-validated AUC of three sizes of the random forest, and the winner's test AUC.
 
     Run again with the same `state_dir`, a search that was stopped skips its finished candidates.
+    With `model_dir`, the refitted winner is saved there.
     """
     experiment = Experiment.read(spark, data_dir, cutoff)
-    return _search(experiment, "forest", FOREST_GRID, folds, state_dir)
+    return _search(experiment, "forest", FOREST_GRID, folds, state_dir, model_dir)
 
 
 def cross_validated_predictions(

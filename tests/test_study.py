@@ -10,7 +10,15 @@ import pytest
 
 from propensity import cli
 from propensity.delivery.tables import JSON_FIELDS
-from propensity.plans import audits_sql, features_sql, profiles_sql
+from propensity.plans import (
+    audits_sql,
+    features,
+    features_sql,
+    ingest,
+    profiles_sql,
+    words,
+    words_sql,
+)
 from propensity.plans.catalog import JOBS
 from tests import brute_force
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -24,9 +32,9 @@ def _raw_records(data_dir, table):
 
 
 @pytest.fixture(scope="module")
-def study_dir(spark, sample_dir, tmp_path_factory):
-    """The output of the study on the sample tables, laid out as raw JSON."""
-    raw, out = tmp_path_factory.mktemp("raw"), tmp_path_factory.mktemp("study")
+def raw_dir(sample_dir, tmp_path_factory):
+    """The sample tables as raw JSON."""
+    raw = tmp_path_factory.mktemp("raw")
     businesses = _raw_records(sample_dir, "business")
     (raw / "business").mkdir()
     for part in range(3):
@@ -36,7 +44,13 @@ def study_dir(spark, sample_dir, tmp_path_factory):
     for table in ("checkin", "tip", "review", "lockdown"):
         lines = [*map(json.dumps, _raw_records(sample_dir, table)), '{"business_id": "x']
         (raw / f"{table}.json").write_text("\n".join(lines))
-    folders = ["--input-dir", str(raw), "--output-dir", str(out), "--save", str(out / "result")]
+    return str(raw)
+
+
+@pytest.fixture(scope="module")
+def study_dir(spark, raw_dir, tmp_path_factory):
+    out = tmp_path_factory.mktemp("study")
+    folders = ["--input-dir", raw_dir, "--output-dir", str(out), "--save", str(out / "result")]
     cli.main(["delivery_prediction_job", *folders, "--cutoff", "2018-12-31"])
     return out
 
@@ -87,6 +101,16 @@ def test_the_study_exports_the_logistic_predictions(spark, study_dir):
     assert_same_rows(exported, result.where("model = 'logistic'"))
 
 
+def test_raw_files_become_a_data_folder_for_the_other_jobs(spark, sample_dir, raw_dir, tmp_path):
+    data_dir = str(tmp_path)
+    counts = ingest.ingest_raw_tables(spark, raw_dir, data_dir)
+    assert [row.row_count for row in counts.where("status = 'rejected'").collect()] == [1] * 5
+    assert spark.read.parquet(f"{data_dir}/rejected/business").first().file.endswith("cut.json")
+    basetable = features.delivery_basetable(spark, data_dir)
+    assert_matches_sql(basetable, features_sql.DELIVERY_BASETABLE, sample_dir)
+    assert_matches_sql(words.tip_top_terms(spark, data_dir), words_sql.TIP_TOP_TERMS, data_dir)
+
+
 def test_a_job_takes_options_and_prints_its_result(spark, odd_dir, capsys):
     cli.main(["top_categories", "--data-dir", odd_dir, "--k", "1"])
     printed = capsys.readouterr().out
