@@ -23,8 +23,6 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Each plan here runs once on a few rows, too briefly to repay an optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             # A zone with clock changes, on which no result may depend.
             "spark.sql.session.timeZone": "America/New_York",
