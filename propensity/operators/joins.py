@@ -24,6 +24,11 @@ def fits_in_broadcast(df: DataFrame) -> bool:
     return len(sizes) <= BROADCAST_MAX_ROWS and sum(row[0] for row in sizes) <= BROADCAST_MAX_BYTES
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """`df`, marked for a broadcast join if it has been measured to fit."""
+    return F.broadcast(df) if fits_in_broadcast(df) else df
+
+
 def _all_present(keys: Sequence[str]) -> Column:
     return reduce(operator.and_, map(F.isnotnull, keys))
 
@@ -36,15 +41,20 @@ def _hot_keys(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFr
     return F.broadcast(heavy.orderBy(F.desc("_rows"), *keys).limit(HOT_KEYS))
 
 
-def _salt_count(df: DataFrame) -> int:
-    """Enough salts for a hot key to land evenly on all shuffle partitions."""
-    return 8 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _salt_count(df: DataFrame, keys: Sequence[str]) -> Column:
+    """How many ways a row's key is split: once per `HOT_KEY_MIN_ROWS` of a hot key's ``_rows``.
+
+    No key gets more salts than it takes to land evenly on all shuffle partitions. Null keys,
+    which are not counted, get that many.
+    """
+    most = 8 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = F.ceil(F.coalesce("_rows", F.lit(1)) / HOT_KEY_MIN_ROWS)
+    return F.when(_all_present(keys), F.least(needed, F.lit(most))).otherwise(most)
 
 
-def _salt(keys: Sequence[str], spread_by: str, salts: int) -> Column:
+def _salt(df: DataFrame, keys: Sequence[str], spread_by: str) -> Column:
     """0 for an ordinary key; for a hot or null one, a number that a retried task reproduces."""
-    needs_spreading = F.isnotnull("_rows") | ~_all_present(keys)
-    return F.when(needs_spreading, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
+    return F.pmod(F.hash(spread_by), _salt_count(df, keys))
 
 
 def salted_join(
@@ -57,13 +67,11 @@ def salted_join(
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A salted join is 'left' or 'inner', not {how!r}.")
-    keys, salts = list(keys), _salt_count(facts)
+    keys = list(keys)
     hot = _hot_keys(facts, keys)
-    salted = facts.join(hot, keys, "left").withColumn("_salt", _salt(keys, spread_by, salts))
-    last_salt = F.when(F.isnotnull("_rows"), salts - 1).otherwise(0)
-    copies = lookup.join(hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), last_salt))
-    )
+    salted = facts.join(hot, keys, "left").withColumn("_salt", _salt(facts, keys, spread_by))
+    salts = F.explode(F.sequence(F.lit(0), _salt_count(facts, keys) - 1))
+    copies = lookup.where(_all_present(keys)).join(hot, keys, "left").withColumn("_salt", salts)
     return salted.drop("_rows").join(copies.drop("_rows"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -89,9 +97,7 @@ def attach_group_mean(
     `spread_by`, a column that differs between rows.
     """
     hot = _hot_keys(df, keys, F.avg(value).alias("_hot_mean"))
-    salted = df.join(hot, list(keys), "left").withColumn(
-        "_salt", _salt(keys, spread_by, _salt_count(df))
-    )
+    salted = df.join(hot, list(keys), "left").withColumn("_salt", _salt(df, keys, spread_by))
     mean = F.coalesce("_hot_mean", F.avg(value).over(Window.partitionBy(*keys, "_salt")))
     return salted.select(*df.columns, F.when(_all_present(keys), mean).alias(name))
 

@@ -64,7 +64,8 @@ def running_totals(
     }
     totals = {f"total_{c}": F.coalesce(f"_total_{c}", F.sum(c).over(whole_range)) for c in columns}
     # Hashing would pile several ranges into some tasks and leave others idle.
-    one_range_per_task = ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_range")
+    most_ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one_range_per_task = ranged.repartitionById(most_ranges, "_range")
     carried = F.broadcast(_totals_across_ranges(ranged, columns))
     summed = one_range_per_task.join(carried, ["_group", "_range"], "left")
     return summed.withColumns(running | totals).select(*df.columns, *running, *totals)

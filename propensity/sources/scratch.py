@@ -35,3 +35,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once and cut its lineage, keeping its partitions and their row order."""
     _shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Compute `df` once into a Parquet table on shared storage, and read it back.
+
+    Unlike a checkpoint it is compressed, has a known size and can be read one column at a time.
+    """
+    path = scratch_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
