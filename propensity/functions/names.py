@@ -1,7 +1,9 @@
-"""Column names taken literally, dots and spaces included."""
+"""Column names taken literally, dots and spaces included, and names for costly expressions."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,11 @@ def quoted(name: str) -> str:
 def as_column(column: Column | str) -> Column:
     """Pass an expression through; look a name up literally."""
     return F.col(quoted(column)) if isinstance(column, str) else column
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with `value` computed once per row however often `body` mentions it.
+
+    Inside an array function's lambda, Spark would otherwise compute it anew for every element.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

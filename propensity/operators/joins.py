@@ -6,7 +6,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 BROADCAST_MAX_ROWS = 50_000
@@ -17,6 +17,8 @@ BROADCAST_MAX_BYTES = 16 * 2**20
 HOT_KEYS = 1_000
 HOT_KEY_MIN_ROWS = 500
 
+SALT = "_salt"
+
 
 def fits_in_broadcast(df: DataFrame) -> bool:
     """Whether `df` is within the broadcast limits. A large table is read only up to the limit."""
@@ -24,6 +26,13 @@ def fits_in_broadcast(df: DataFrame) -> bool:
     return len(sizes) <= BROADCAST_MAX_ROWS and sum(row[0] for row in sizes) <= BROADCAST_MAX_BYTES
 
 
+def take_if_small(df: DataFrame) -> list[Row] | None:
+    """All rows of `df` if it is within the broadcast limits, else none."""
+    rows = df.take(BROADCAST_MAX_ROWS + 1)
+    fits = len(rows) <= BROADCAST_MAX_ROWS and len(repr(rows).encode()) <= BROADCAST_MAX_BYTES
+    return rows if fits else None
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """`df`, marked for a broadcast join if it has been measured to fit."""
     return F.broadcast(df) if fits_in_broadcast(df) else df
@@ -57,6 +66,12 @@ def _salt(df: DataFrame, keys: Sequence[str], spread_by: str) -> Column:
     return F.pmod(F.hash(spread_by), _salt_count(df, keys))
 
 
+def with_salt(df: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Add the column `SALT`, which is 0 except that it splits the rows of hot and null keys."""
+    sized = df.join(_hot_keys(df, keys), list(keys), "left")
+    return sized.select(*df.columns, _salt(df, keys, spread_by).cast("int").alias(SALT))
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:
@@ -69,10 +84,10 @@ def salted_join(
         raise ValueError(f"A salted join is 'left' or 'inner', not {how!r}.")
     keys = list(keys)
     hot = _hot_keys(facts, keys)
-    salted = facts.join(hot, keys, "left").withColumn("_salt", _salt(facts, keys, spread_by))
+    salted = facts.join(hot, keys, "left").withColumn(SALT, _salt(facts, keys, spread_by))
     salts = F.explode(F.sequence(F.lit(0), _salt_count(facts, keys) - 1))
-    copies = lookup.where(_all_present(keys)).join(hot, keys, "left").withColumn("_salt", salts)
-    return salted.drop("_rows").join(copies.drop("_rows"), [*keys, "_salt"], how).drop("_salt")
+    copies = lookup.where(_all_present(keys)).join(hot, keys, "left").withColumn(SALT, salts)
+    return salted.drop("_rows").join(copies.drop("_rows"), [*keys, SALT], how).drop(SALT)
 
 
 def enrich_with_dimension(
@@ -97,8 +112,8 @@ def attach_group_mean(
     `spread_by`, a column that differs between rows.
     """
     hot = _hot_keys(df, keys, F.avg(value).alias("_hot_mean"))
-    salted = df.join(hot, list(keys), "left").withColumn("_salt", _salt(df, keys, spread_by))
-    mean = F.coalesce("_hot_mean", F.avg(value).over(Window.partitionBy(*keys, "_salt")))
+    salted = df.join(hot, list(keys), "left").withColumn(SALT, _salt(df, keys, spread_by))
+    mean = F.coalesce("_hot_mean", F.avg(value).over(Window.partitionBy(*keys, SALT)))
     return salted.select(*df.columns, F.when(_all_present(keys), mean).alias(name))
 
 

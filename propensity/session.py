@@ -1,9 +1,12 @@
-"""The Spark session that the command line runs in."""
+"""The Spark session that the command line runs in, and what its executors need."""
 
 from __future__ import annotations
 
+import zipfile
 from collections.abc import Mapping
+from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -29,3 +32,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """
     builder = SparkSession.builder.appName("propensity")
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this library to the executors, once, so that Python tasks run without installing it."""
+    package = Path(__file__).parent
+    archive = Path(SparkFiles.getRootDirectory(), "shipped", f"{package.name}.zip")
+    # A library that is not a folder was imported from an archive, which Spark has sent already.
+    if package.is_dir() and not archive.exists():
+        archive.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(archive, "w", strict_timestamps=False) as packed:
+            for module in package.rglob("*.py"):
+                packed.write(module, module.relative_to(package.parent))
+        spark.sparkContext.addPyFile(str(archive))

@@ -15,6 +15,7 @@ from propensity.session import build_session
 from propensity.sources.frames import local_frame
 from tests import brute_force, odd_tables
 from tests.comparison import connect
+from tests.plan_rules import assert_scalable_plan
 
 
 @pytest.fixture(scope="session")
@@ -62,6 +63,24 @@ def as_if_large(configure, monkeypatch) -> None:
     monkeypatch.setattr("propensity.operators.joins.HOT_KEYS", 3)
 
 
+@pytest.fixture
+def checked_plans(spark, monkeypatch) -> None:
+    """Hold every plan that is checkpointed or written to the rules for large tables."""
+    frame_type, writer_type = type(spark.range(0)), type(spark.range(0).write)
+    checkpoint, open_writer = frame_type.checkpoint, writer_type.__init__
+
+    def checked_checkpoint(df: DataFrame) -> DataFrame:
+        assert_scalable_plan(df)
+        return checkpoint(df)
+
+    def open_checked_writer(writer, df: DataFrame) -> None:
+        assert_scalable_plan(df)
+        open_writer(writer, df)
+
+    monkeypatch.setattr(frame_type, "checkpoint", checked_checkpoint)
+    monkeypatch.setattr(writer_type, "__init__", open_checked_writer)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -72,6 +91,11 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return odd_tables.write_tables(tmp_path_factory.mktemp("odd"), odd_tables.build())

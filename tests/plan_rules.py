@@ -5,17 +5,19 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+import threading
 from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _FORBIDDEN = re.compile("EvalPython|InPandas|InArrow|CartesianProduct|BroadcastNestedLoopJoin")
+_PRINTING = threading.Lock()
 
 
 def plan_of(df: DataFrame, mode: str = "formatted") -> str:
     """The text that ``explain`` prints."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
+    with _PRINTING, contextlib.redirect_stdout(io.StringIO()) as printed:
         df.explain(mode)
     return printed.getvalue()
 

@@ -30,6 +30,13 @@ def test_a_salted_join_is_a_balanced_plain_join(facts, lookup, as_if_large, how)
     assert largest_partition_share(salted) < 0.25 < largest_partition_share(plain)
 
 
+def test_a_key_gets_salts_in_proportion_to_its_rows(spark, configure):
+    configure("spark.sql.shuffle.partitions", 100)
+    rows = spark.range(20_510).selectExpr("id", "if(id < 10, 0, if(id < 510, 1, 2)) AS key")
+    salts = joins.with_salt(rows, ["key"], "id").groupBy("key").agg(F.count_distinct(joins.SALT))
+    assert_same_rows(salts, [(0, 1), (1, 1), (2, 40)])
+
+
 def test_a_salted_join_refuses_to_double_unmatched_lookup_rows(facts, lookup):
     with pytest.raises(ValueError, match="full"):
         joins.salted_join(facts, lookup, ["key"], spread_by="id", how="full")
