@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from propensity.functions.names import as_column
+from propensity.session import ship_library
+
+Batches = Iterator[pa.RecordBatch]
+
 SLICE_BYTES = 2**20
 # What a row weighs besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 128
@@ -25,12 +30,18 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield texts[start:stop]
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The first column of a task's batches, in `slices`."""
     for batch in batches:
         yield from slices(batch.column(0), size)
 
 
+def map_batches(df: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` for a function that uses this library."""
+    ship_library(df.sparkSession)
+    return df.mapInArrow(compute, schema)
+
+
 def per_text(
     compute: Callable[[pa.Array], Sequence], fields: str, size: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
@@ -39,6 +50,7 @@ def per_text(
     `compute` takes a slice of texts and returns one array per field. Only the text travels to
     Python; the row's other columns stay in the JVM.
     """
+    ship_library(SparkSession.active())
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_schema(schema))
 
@@ -53,4 +65,4 @@ def per_text(
 
     # The mark keeps the optimizer from evaluating the function again for a filter on its result.
     function = F.arrow_udf(compute_batch, schema).asNondeterministic()
-    return lambda text: function((F.col(text) if isinstance(text, str) else text).cast("string"))
+    return lambda text: function(as_column(text).cast("string"))

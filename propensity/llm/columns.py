@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import string
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,14 +28,6 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(text_or_empty(text), F.lit(WORD)).cast("long")
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with `value` computed once per row.
-
-    Spark would otherwise compute it anew for every element of an array whose lambda mentions it.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def unused_name() -> str:
     """A name for a helper column that clashes with none of the caller's."""
     return f"_{uuid.uuid4().hex}"

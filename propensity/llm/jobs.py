@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensity.functions.names import let
 from propensity.llm import quality
-from propensity.llm.columns import let, text_or_empty
+from propensity.llm.columns import text_or_empty
 from propensity.llm.decontamination import flag_contaminated
 from propensity.llm.language_id import LanguageIdentifier, fit_languages
 from propensity.llm.language_model import fit_language_model

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from propensity.functions.names import as_column
+from propensity.functions.names import as_column, let
 from propensity.llm.batches import per_text
-from propensity.llm.columns import document_key, let
+from propensity.llm.columns import document_key
 from propensity.llm.license_templates import TEMPLATES, Template
 from propensity.llm.words import AT_PUNCTUATION, hash_ngrams, hash_words
 from propensity.sources.frames import local_frame

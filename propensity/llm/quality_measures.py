@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from propensity.llm.columns import WORD, let
+from propensity.functions.names import let
+from propensity.llm.columns import WORD
 
 REPEAT_WINDOW = 5
 

@@ -60,9 +60,9 @@ def url_path(url: Column | str) -> Column:
 def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """``source`` and ``target`` host for each page and each other host that it links to."""
     linked = F.regexp_extract_all(text_or_empty(html), F.lit(_LINKED_HOST), 1)
-    links = pages.select(url_host(url).alias("source"), F.explode(F.array_distinct(linked)))
-    named = links.select("source", lower_ascii(F.col("col")).alias("target"))
-    return named.where("source != '' AND source != target")
+    targets = F.explode(F.array_distinct(F.transform(linked, lower_ascii)))
+    links = pages.select(url_host(url).alias("source"), targets.alias("target"))
+    return links.where("source != '' AND source != target")
 
 
 def host_reputation(
