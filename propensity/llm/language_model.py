@@ -9,19 +9,19 @@ size, while the vocabulary stays a table and grows with the corpus.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensity.functions.names import as_column
 from propensity.llm.arrays import Ragged
-from propensity.llm.batches import per_text, text_slices
+from propensity.llm.batches import Batches, map_batches, per_text, text_slices
 from propensity.llm.columns import text_or_empty
 from propensity.llm.forward_backward import Parameters, Trellis
 from propensity.llm.words import hash_words
@@ -97,7 +97,7 @@ class LanguageModel:
             (F.col("symbols") + within_symbol).alias("score"),
         )
 
-    def _symbol_scores(self, docs: DataFrame):
+    def _symbol_scores(self, docs: DataFrame) -> Callable[[str], Column]:
         """All that a text's scores need apart from the counts of its ``rare`` tokens."""
         log_counts = np.append(np.log10(self.vocabulary.symbol_masses[:-1]), 0)
         context = docs.sparkSession.sparkContext
@@ -134,7 +134,7 @@ def fit_language_model(
     unigram = vocabulary.symbol_masses / vocabulary.total_mass
     parameters = _starting_point(unigram, states, seed)
     for _ in range(iterations):
-        parameters = _reestimate(_expected_counts(texts, vocabulary.common, parameters), unigram)
+        parameters = _reestimate(_expected_counts(texts, vocabulary.common, parameters))
     return LanguageModel(vocabulary, parameters)
 
 
@@ -150,16 +150,18 @@ def _symbols(tokens: Ragged, common: pd.Index) -> Ragged:
 
 
 def _count_tokens(texts: DataFrame, common_tokens: int) -> Vocabulary:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         tokenised = (_tokens(part).values for part in text_slices(batches, _SLICE_BYTES))
         while held := list(islice(tokenised, _SLICES_PER_COUNT)):
             tokens, counts = np.unique(np.concatenate(held), return_counts=True)
             yield pa.record_batch({"token": tokens.view(np.int64), "count": counts})
 
-    partial = texts.mapInArrow(count, "token long, count long")
+    partial = map_batches(texts, count, "token long, count long")
     counts = scratch_table(partial.groupBy("token").agg(F.sum("count").alias("count")))
     n_tokens, n_distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    common = counts.orderBy(F.desc("count"), "token").limit(common_tokens).toArrow()
+    # Tokens seen once stay rare in any case: they teach the states where unseen ones turn up.
+    ranked = counts.where("count > 1").orderBy(F.desc("count"), "token")
+    common = ranked.limit(common_tokens).toArrow()
     tokens = common["token"].to_numpy().view(np.uint64)
     return Vocabulary(tokens, common["count"].to_numpy(), counts, n_tokens, n_distinct)
 
@@ -172,11 +174,10 @@ def _starting_point(unigram: np.ndarray, states: int, seed: int) -> Parameters:
     return Parameters(np.full(states, 1 / states), transition, emission / emission.sum(axis=0))
 
 
-def _reestimate(counts: Parameters, unigram: np.ndarray) -> Parameters:
-    """Counts become probabilities. Every state keeps a share of the `unigram`, so that a token it
-    has not met is merely unlikely."""
+def _reestimate(counts: Parameters) -> Parameters:
+    """The M-step. The states share each symbol's pseudo count by how much they are used."""
     initial, transition = counts.initial + PSEUDO_COUNT, counts.transition + PSEUDO_COUNT
-    emission = counts.emission + (PSEUDO_COUNT * len(unigram) / len(initial) * unigram)[:, None]
+    emission = counts.emission + PSEUDO_COUNT * transition.sum(axis=1) / transition.sum()
     return Parameters(
         initial / initial.sum(),
         transition / transition.sum(axis=1, keepdims=True),
@@ -194,7 +195,7 @@ def _expected_counts(texts: DataFrame, common: np.ndarray, parameters: Parameter
     def unpacked(rows: np.ndarray) -> Parameters:
         return Parameters(*map(np.reshape, np.split(rows.ravel(), bounds), shapes))
 
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def expect(batches: Batches) -> Batches:
         index, model = shared.value
         rows = np.zeros((n_rows, _COUNTS_PER_ROW))
         for part in text_slices(batches, _SLICE_BYTES):
@@ -203,7 +204,7 @@ def _expected_counts(texts: DataFrame, common: np.ndarray, parameters: Parameter
         yield pa.record_batch({"row": used, "counts": pa.array(list(rows[used]), _COUNTS)})
 
     schema = "row long, counts array<double>"
-    partial = texts.mapInArrow(expect, schema)
+    partial = map_batches(texts, expect, schema)
     tasks = F.floor(F.spark_partition_id() / _TASKS_PER_SUM)
     by_tasks = partial.withColumn("tasks", tasks).groupBy("row", "tasks").applyInArrow(_add, schema)
     summed = by_tasks.groupBy("row").applyInArrow(_add, schema).toArrow()
