@@ -29,45 +29,137 @@ MAIN_FLAGS = ("category_food_beverage", "category_beauty_lifestyle", "category_n
 # The first categories of each bucket, used when no table of rules is given. Earlier buckets win,
 # which settles "Local Services". Spellings, "Vegeterian" included, are matched exactly.
 DEFAULT_BUCKETS = {
-    FOOD: """
-        American; American (New); American (Traditional); Asian Fusion; Bakeries; Barbeque;
-        Breakfast & Brunch; Burgers; Cafes; Canadian (New); Caterers; Chicken Wings; Chinese;
-        Coffee & Tea; Delis; Desserts; Diners; Fast Food; Food; Greek; Grocery; Hotels;
-        Ice Cream & Frozen Yogurt; Indian; Italian; Japanese; Juice Bars & Smoothies; Korean;
-        Local Flavor; Mediterranean; Mexican; Middle Eastern; Pizza; Restaurants; Salad;
-        Sandwiches; Seafood; Specialty Food; Steakhouses; Sushi Bars; Thai; Vegeterian; Vietnamese
-    """,
-    "Beauty and lifestyle": """
-        Accessories; Active Life; Barbers; Beauty & Spas; Body Shops; Car Dealers; Car Rental;
-        Car Wash; Cosmetics & Beauty Supply; Day Spas; Dry Cleaning & Laundry; Eyelash Service;
-        Eyewear & Opticians; Fashion; Fitness & Instruction; Furniture Stores; Gyms; Hair Removal;
-        Hair Salons; Hair Stylists; Home & Garden; Home Cleaning; Home Services; Hotels & Travel;
-        Jewelry; Laundry Services; Local Services; Massage; Massage Therapy; Men's Clothing;
-        Mobile Phones; Nail Salons; Optometrists; Pet Groomers; Pet Stores; Shoe Stores; Shopping;
-        Skin Care; Sporting Goods; Waxing; Women's Clothing
-    """,
-    "Nightlife": """
-        Arts & Entertainment; Bars; Beer; Event Planning & Services; Lounges; Nightlife; Pubs;
-        Venues & Event Spaces
-    """,
-    "Services and appliances": """
-        Auto Parts & Supplies; Auto Repair; Contractors; Convenience Stores; Discount Store;
-        Electronics; Financial Services; Heating & Air Conditioning/HVAC; Landscaping;
-        Local Services; Plumbing; Professional Services; Real Estate Services; Tires
-    """,
-    "Health": """
-        Dentists; Doctors; Drugstores; Health & Medical; Medical Centers; Pet Services; Pets;
-        Veterinarians
-    """,
+    FOOD: (
+        "American",
+        "American (New)",
+        "American (Traditional)",
+        "Asian Fusion",
+        "Bakeries",
+        "Barbeque",
+        "Breakfast & Brunch",
+        "Burgers",
+        "Cafes",
+        "Canadian (New)",
+        "Caterers",
+        "Chicken Wings",
+        "Chinese",
+        "Coffee & Tea",
+        "Delis",
+        "Desserts",
+        "Diners",
+        "Fast Food",
+        "Food",
+        "Greek",
+        "Grocery",
+        "Hotels",
+        "Ice Cream & Frozen Yogurt",
+        "Indian",
+        "Italian",
+        "Japanese",
+        "Juice Bars & Smoothies",
+        "Korean",
+        "Local Flavor",
+        "Mediterranean",
+        "Mexican",
+        "Middle Eastern",
+        "Pizza",
+        "Restaurants",
+        "Salad",
+        "Sandwiches",
+        "Seafood",
+        "Specialty Food",
+        "Steakhouses",
+        "Sushi Bars",
+        "Thai",
+        "Vegeterian",
+        "Vietnamese",
+    ),
+    "Beauty and lifestyle": (
+        "Accessories",
+        "Active Life",
+        "Barbers",
+        "Beauty & Spas",
+        "Body Shops",
+        "Car Dealers",
+        "Car Rental",
+        "Car Wash",
+        "Cosmetics & Beauty Supply",
+        "Day Spas",
+        "Dry Cleaning & Laundry",
+        "Eyelash Service",
+        "Eyewear & Opticians",
+        "Fashion",
+        "Fitness & Instruction",
+        "Furniture Stores",
+        "Gyms",
+        "Hair Removal",
+        "Hair Salons",
+        "Hair Stylists",
+        "Home & Garden",
+        "Home Cleaning",
+        "Home Services",
+        "Hotels & Travel",
+        "Jewelry",
+        "Laundry Services",
+        "Local Services",
+        "Massage",
+        "Massage Therapy",
+        "Men's Clothing",
+        "Mobile Phones",
+        "Nail Salons",
+        "Optometrists",
+        "Pet Groomers",
+        "Pet Stores",
+        "Shoe Stores",
+        "Shopping",
+        "Skin Care",
+        "Sporting Goods",
+        "Waxing",
+        "Women's Clothing",
+    ),
+    "Nightlife": (
+        "Arts & Entertainment",
+        "Bars",
+        "Beer",
+        "Event Planning & Services",
+        "Lounges",
+        "Nightlife",
+        "Pubs",
+        "Venues & Event Spaces",
+    ),
+    "Services and appliances": (
+        "Auto Parts & Supplies",
+        "Auto Repair",
+        "Contractors",
+        "Convenience Stores",
+        "Discount Store",
+        "Electronics",
+        "Financial Services",
+        "Heating & Air Conditioning/HVAC",
+        "Landscaping",
+        "Local Services",
+        "Plumbing",
+        "Professional Services",
+        "Real Estate Services",
+        "Tires",
+    ),
+    "Health": (
+        "Dentists",
+        "Doctors",
+        "Drugstores",
+        "Health & Medical",
+        "Medical Centers",
+        "Pet Services",
+        "Pets",
+        "Veterinarians",
+    ),
 }
 
 
 def default_rules(spark: SparkSession) -> DataFrame:
     """`DEFAULT_BUCKETS` as a ``category_bucket`` table."""
     rules = [
-        (category.strip(), bucket)
-        for bucket, categories in DEFAULT_BUCKETS.items()
-        for category in categories.split(";")
+        (category, bucket) for bucket, members in DEFAULT_BUCKETS.items() for category in members
     ]
     numbered = [(rule_id, *rule) for rule_id, rule in enumerate(rules, start=1)]
     return local_frame(spark, numbered, SCHEMAS["category_bucket"])

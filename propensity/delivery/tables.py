@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from propensity.sources.json_files import REJECTED
 from propensity.sources.parquet import stream_parquet
 
 KEY = "business_id"
@@ -104,7 +105,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table with whatever columns its files have, as a profile should."""
-    return spark.read.parquet(table_path(data_dir, table))
+    # A table loaded from JSON shares its schema with the rejected input, but holds none of that.
+    return spark.read.parquet(table_path(data_dir, table)).drop(REJECTED)
 
 
 def stream_table(

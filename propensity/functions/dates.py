@@ -2,33 +2,74 @@
 
 Nothing here depends on the session's time zone, locale or time parser policy, and bad text gives
 null instead of failing the job.
+
+A format is made of ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm`` and ``ss``, of punctuation, and of
+letters in single quotes. Clock parts may be left out and are then 0. A format fits a text if it
+covers all of it, apart from spaces around it, with every number at full width, and gives a real
+time.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from propensity.functions.names import as_column
 
-# yyyy-MM-dd HH:mm:ss. A cast alone would also accept bare dates, zone offsets and the year zero.
-_TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+Formats = str | Sequence[str]
 
+STANDARD_FORMAT = "yyyy-MM-dd HH:mm:ss"
 WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
+_DATE_PARTS = {"yyyy": r"(?!0000)\d{4}", "MM": r"\d\d", "dd": r"\d\d"}
+_PARTS = _DATE_PARTS | dict.fromkeys(["HH", "mm", "ss"], r"\d\d")
+
+
+def _shape(fmt: str) -> str:
+    """A regular expression for the texts that look like `fmt`, with a named group per part."""
+    pieces, parts = [], []
+    for token in re.finditer(r"'([^']+)'|([A-Za-z'])\2*|.", fmt, re.DOTALL):
+        if token[2]:
+            parts.append(token[0])
+            pieces.append(f"(?<{token[0]}>{_PARTS.get(token[0])})")
+        else:
+            pieces.append(re.escape(token[1] or token[0]))
+    if not set(_DATE_PARTS) <= set(parts) <= set(_PARTS) or len(set(parts)) < len(parts):
+        raise ValueError(f"{fmt!r} needs yyyy, MM and dd, and may have HH, mm and ss, each once.")
+    return rf"\A{''.join(pieces)}\z"
+
 
-def parse_timestamp(text: Column | str) -> Column:
-    """The zoneless time written as ``yyyy-MM-dd HH:mm:ss``, spaces around it allowed, else null.
+def _parse(trimmed: Column, fmt: str) -> Column:
+    shape, standard = _shape(fmt), trimmed
+    if fmt != STANDARD_FORMAT:
+        groups = {part: f"${{{part}}}" for part in re.findall(r"\(\?<(\w+)>", shape)}
+        layout = re.sub(r"\w+", lambda part: groups.get(part[0], "00"), STANDARD_FORMAT)
+        standard = F.regexp_replace(trimmed, shape, layout)
+    # A cast alone would also accept bare dates, zone offsets and the year zero.
+    return F.when(trimmed.rlike(shape), standard.try_cast("timestamp_ntz"))
+
+
+def parse_timestamp(text: Column | str, fmt: Formats = STANDARD_FORMAT) -> Column:
+    """The zoneless time written in `fmt`, or in the first of several that fits, else null.
 
     An hour that a clock change skips is kept as written.
     """
     trimmed = F.trim(as_column(text))
-    return F.when(trimmed.rlike(_TIME_SHAPE), trimmed.try_cast("timestamp_ntz"))
+    return F.coalesce(*[_parse(trimmed, each) for each in ([fmt] if isinstance(fmt, str) else fmt)])
 
 
-def parse_date(text: Column | str) -> Column:
+def parse_date(text: Column | str, fmt: Formats = STANDARD_FORMAT) -> Column:
     """The day of the time that `parse_timestamp` reads, else null."""
-    return parse_timestamp(text).cast("date")
+    return parse_timestamp(text, fmt).cast("date")
+
+
+def fitting_format(text: Column | str, formats: Sequence[str]) -> Column:
+    """The number, from 1, of the first of `formats` that fits the text, else null."""
+    fits = [F.isnotnull(parse_timestamp(text, fmt)) for fmt in formats]
+    return F.coalesce(*[F.when(fit, number) for number, fit in enumerate(fits, start=1)])
 
 
 def weekday_name(time: Column | str) -> Column:

@@ -7,43 +7,86 @@ damaged record is never mistaken for a sparse one.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import operator
+import secrets
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-from propensity.functions.names import as_column
+from propensity.functions.names import as_column, let
 
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_TAG = "s"
+_ANY_OBJECT = MapType(StringType(), StringType())
 
+# A word that no input holds, so that none can imitate what is added to it here.
+_MARK = f"m{secrets.token_hex(8)}"
 
-def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with `value` computed a single time however often `use` mentions it."""
-    return F.transform(F.array(value), use)[0]
+# The next number outside any string, and all that stands before it.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|-(?!\d)|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+# How a text field begins if Spark has made it from a number, or from a value that may hold some.
+_REWRITTEN = r'\A(?:[\[{]|0\z|"-?Infinity"\z|-?\d+\.\d+(?:E-?\d+)?\z)'
+_LONGEST_DOUBLE = 32
 
 
 def _parse_value(text: Column, data_type: DataType, allow_nan: bool = False) -> Column:
     """The text as one JSON value of `data_type`, else null.
 
-    The text is read once inside an object and once inside an array. Whatever trails the first
-    value breaks one of the two, or makes the array longer than one element.
+    The text is parsed once, inside an array that a sentinel field follows. Whatever trails the
+    first value lengthens the array, adds a field or keeps the parser from reaching the sentinel.
     """
     options = {
         "allowSingleQuotes": "false",
         "allowNonNumericNumbers": str(allow_nan),
         "columnNameOfCorruptRecord": "damaged",
     }
+    wrapped = F.concat(F.lit(f'{{"fields":{{"{_MARK}":['), text, F.lit(f'],"{_MARK}.":[]}}}}'))
+    fields = MapType(StringType(), ArrayType(data_type))
+    envelope = StructType().add("fields", fields).add("damaged", StringType())
 
-    def read_inside(opening: str, closing: str, schema: StructType | ArrayType) -> Column:
-        return F.from_json(F.concat(F.lit(opening), text, F.lit(closing)), schema, options)
+    def only_value(parsed: Column) -> Column:
+        values = parsed["fields"][_MARK]
+        is_intact = F.map_keys(parsed["fields"]) == F.lit([_MARK, f"{_MARK}."])
+        return F.when(parsed["damaged"].isNull() & is_intact & (F.size(values) == 1), values[0])
 
-    no_fields = ArrayType(StructType()) if isinstance(data_type, ArrayType) else StructType()
-    is_one_value = F.size(read_inside("[", "]", ArrayType(no_fields))) == 1
-    envelope = StructType([StructField("value", data_type), StructField("damaged", StringType())])
-    parsed = F.when(is_one_value, read_inside('{"value":', "}", envelope))
-    return _evaluated_once(parsed, lambda p: F.when(p["damaged"].isNull(), p["value"]))
+    return let(F.from_json(wrapped, envelope, options), only_value)
+
+
+def _parse_values(text: Column, data_type: DataType, allow_nan: bool = False) -> Column:
+    """The text as an array of non-null values of `data_type`; a lone value counts as one."""
+    many = _parse_value(text, ArrayType(data_type), allow_nan)
+    one = F.array(_parse_value(text, data_type, allow_nan))
+    values = F.when(text.rlike(r"\A\s*\["), many).otherwise(one)
+    return let(values, lambda items: F.when(F.forall(items, F.isnotnull), items))
+
+
+class _NumberText:
+    """Spark sends a number in a text field through a double, turning 4.50 into 4.5.
+
+    The few records that look affected are parsed again, with all their numbers in marked quotes.
+    """
+
+    def __init__(self, record: StructType):
+        self._record = record
+        self.schema = StructType([field for field in record if field.dataType == StringType()])
+
+    @staticmethod
+    def quoted(text: Column) -> Column:
+        return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+
+    def is_doubtful(self, record: Column) -> Column:
+        beginnings = [record[name].substr(1, _LONGEST_DOUBLE) for name in self.schema.names]
+        return reduce(operator.or_, [each.rlike(_REWRITTEN) for each in beginnings], F.lit(False))
+
+    def restored(self, record: Column, requoted: Column) -> Column:
+        exact = {
+            name: F.regexp_replace(requoted[name], f'"?{_MARK}([^"]+){_MARK}"?', "$1")
+            for name in self.schema.names
+        }
+        return F.struct(*[exact.get(name, record[name]).alias(name) for name in self._record.names])
 
 
 def _as_written(schema: StructType, field_names: Mapping[str, str] | None) -> StructType:
@@ -60,11 +103,19 @@ def parse_object(
     """The struct of a text that is exactly one JSON object fitting `schema`, else null.
 
     A number field must be absent, null or a number of its type; whole numbers also fit double.
-    Any other value in a text field becomes its JSON text. Unknown fields are ignored.
-    `field_names` maps a column to its JSON field where the two differ, and `allow_nan` admits the
-    NaN and Infinity that some writers emit although JSON has no such numbers.
+    Any other value in a text field becomes its JSON text, numbers as written. Unknown fields are
+    ignored. `field_names` maps a column to its JSON field where the two differ, and `allow_nan`
+    admits the NaN and Infinity that some writers emit although JSON has no such numbers.
     """
-    return _parse_value(as_column(text), _as_written(schema, field_names), allow_nan).cast(schema)
+    text, record = as_column(text), _as_written(schema, field_names)
+    numbers = _NumberText(record)
+
+    def exact(parsed: Column) -> Column:
+        again = _parse_value(numbers.quoted(text), numbers.schema, allow_nan)
+        restored = let(again, lambda requoted: numbers.restored(parsed, requoted))
+        return F.when(numbers.is_doubtful(parsed), restored).otherwise(parsed)
+
+    return let(_parse_value(text, record, allow_nan), exact).cast(schema)
 
 
 def parse_document(
@@ -77,30 +128,43 @@ def parse_document(
 
     Every object must pass the rules of `parse_object`.
     """
-    text = as_column(text)
-    record = _as_written(schema, field_names)
-    many = _parse_value(text, ArrayType(record), allow_nan)
-    one = F.array(_parse_value(text, record, allow_nan))
-    records = F.when(text.rlike(r"\A\s*\["), many).otherwise(one)
-    whole = _evaluated_once(records, lambda items: F.when(F.forall(items, F.isnotnull), items))
-    return whole.cast(ArrayType(schema))
+    text, record = as_column(text), _as_written(schema, field_names)
+    numbers = _NumberText(record)
+
+    def exact(parsed: Column) -> Column:
+        again = _parse_values(numbers.quoted(text), numbers.schema, allow_nan)
+        restored = F.zip_with(parsed, again, numbers.restored)
+        return F.when(F.exists(parsed, numbers.is_doubtful), restored).otherwise(parsed)
+
+    return let(_parse_values(text, record, allow_nan), exact).cast(ArrayType(schema))
 
 
 def object_fields(text: Column | str) -> Column:
     """The array of top-level fields of a text that is one JSON object, else null.
 
-    Read an element with `field_name` and `field_type`. Of a field named twice, the last counts.
+    Read an element with `field_name`, `field_type` and `field_text`. Of a field named twice, the
+    last counts.
     """
-    # Read into a map, every value is text. A tag on each string keeps "12" apart from 12.
-    tagged = F.regexp_replace(as_column(text), _STRING_LITERAL, f'"{_STRING_TAG}$1"')
-    fields = F.map_entries(_parse_value(tagged, MapType(StringType(), StringType())))
+    return _distinct_fields(_parse_value(_tagged(text), _ANY_OBJECT))
+
+
+def document_fields(text: Column | str) -> Column:
+    """The `object_fields` of each object in a text that is one or an array of them, else null."""
+    return F.transform(_parse_values(_tagged(text), _ANY_OBJECT), _distinct_fields)
 
+
+def _tagged(text: Column | str) -> Column:
+    """Read into a map, every value is text. A tag on each string keeps "12" apart from 12."""
+    return F.regexp_replace(as_column(text), _STRING_LITERAL, f'"{_STRING_TAG}$1"')
+
+
+def _distinct_fields(fields: Column) -> Column:
     def first_of_each_name(entries: Column) -> Column:
         names = entries["key"]
         firsts = F.filter(entries, lambda entry, i: F.array_position(names, entry["key"]) == i + 1)
         return F.when(F.array_distinct(names) == names, entries).otherwise(firsts)
 
-    return _evaluated_once(F.reverse(fields), first_of_each_name)
+    return let(F.reverse(F.map_entries(fields)), first_of_each_name)
 
 
 def field_name(field: Column) -> Column:
@@ -108,6 +172,14 @@ def field_name(field: Column) -> Column:
     return F.substr(field["key"], F.lit(len(_STRING_TAG) + 1))
 
 
+def field_text(field: Column) -> Column:
+    """The value of one of the `object_fields`: a string itself, anything else as JSON text."""
+    value, tagged_literal = field["value"], _STRING_LITERAL.replace('"', f'"{_STRING_TAG}', 1)
+    untagged = F.substr(value, F.lit(len(_STRING_TAG) + 1))
+    nested = F.regexp_replace(value, tagged_literal, '"$1"')
+    return F.when(value.startswith(_STRING_TAG), untagged).otherwise(nested)
+
+
 def field_type(field: Column) -> Column:
     """The type of one of the `object_fields`, or null for a null value.
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from propensity.functions.dates import parse_timestamp
+from propensity.functions.dates import STANDARD_FORMAT, Formats, parse_timestamp
 from propensity.functions.levels import hash_bucket
 from propensity.functions.names import as_column, quoted
 from propensity.functions.numbers import is_finite
@@ -42,15 +42,19 @@ def filter_period(
     after: Day | None = None,
     until: Day | None = None,
     time_column: str = "event_time",
+    fmt: Formats = STANDARD_FORMAT,
 ) -> DataFrame:
     """Keep the rows whose `column` is a real time on a day in ``(after, until]``.
 
-    The column holds dates, timestamps or text for `parse_timestamp`. Its wall-clock time is added
-    as `time_column`. Well-formed times sort like their text, so the bounds are tested first, reach
-    the scan, and spare the rows outside them from being parsed.
+    The column holds dates, timestamps or text that `parse_timestamp` reads with `fmt`. Its
+    wall-clock time is added as `time_column`. Times in the standard format sort like their text, so
+    there the bounds are tested first, reach the scan, and spare other rows from being parsed.
     """
     value = as_column(column)
     is_text = isinstance(df.schema[column].dataType, StringType)
+    if is_text and fmt != STANDARD_FORMAT:
+        parsed = with_column_once(df, time_column, parse_timestamp(value, fmt))
+        return filter_period(parsed, time_column, after, until, time_column)
     if after is not None:
         start = _next_day(after)
         df = df.where(_text_from(value, start) if is_text else value >= start)

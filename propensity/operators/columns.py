@@ -71,39 +71,48 @@ def aggregate_each(
 
 
 def indicator_columns(
-    df: DataFrame, column: str, levels: Sequence[object] | None = None, prefix: str | None = None
+    df: DataFrame,
+    column: str,
+    levels: Sequence[object] | None = None,
+    prefix: str | None = None,
+    max_levels: int = MAX_INDICATOR_COLUMNS,
 ) -> DataFrame:
     """Add a 0/1 column ``<prefix><level>`` for every level; a null value gives all zeros.
 
-    Without `levels`, a job finds them in the data. Names are reduced to letters, digits and
-    underscores, and numbered where they would clash; each column's metadata holds its exact level.
+    Without `levels`, a job finds them in the data, and raises an error rather than leave any out if
+    there are over `max_levels`. Names are reduced to letters, digits and underscores, and numbered
+    where they would clash; each column's metadata holds its exact level.
     """
     if levels is None:
-        levels = _discover_levels(df, column)
+        levels = _discover_levels(df, column, max_levels)
     prefix = f"{column}_" if prefix is None else prefix
-    taken = {name.lower() for name in df.columns}
-    flags = []
-    for level in levels:
-        name = _unused_name(re.sub(r"\W", "_", f"{prefix}{level}"), taken)
-        taken.add(name.lower())
-        flags.append(indicator(column, level).alias(name, metadata={"level": str(level)}))
+    wanted = [re.sub(r"\W", "_", f"{prefix}{level}") for level in levels]
+    flags = [
+        indicator(column, level).alias(name, metadata={"level": str(level)})
+        for level, name in zip(levels, unique_names(wanted, df.columns))
+    ]
     return df.select("*", *flags)
 
 
-def _discover_levels(df: DataFrame, column: str) -> list:
+def unique_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """The `wanted` names, numbered where Spark would confuse one with an earlier or `taken` one."""
+    names, used = [], {name.lower() for name in taken}
+    for stem in wanted:
+        name, number = stem, 1
+        while name.lower() in used:
+            number += 1
+            name = f"{stem}_{number}"
+        names.append(name)
+        used.add(name.lower())
+    return names
+
+
+def _discover_levels(df: DataFrame, column: str, max_levels: int) -> list:
     found = df.select(as_column(column).alias("level")).dropna().distinct()
-    levels = sorted(row.level for row in found.take(MAX_INDICATOR_COLUMNS + 1))
-    if len(levels) > MAX_INDICATOR_COLUMNS:
+    levels = sorted(row.level for row in found.take(max_levels + 1))
+    if len(levels) > max_levels:
         raise ValueError(
-            f"{column!r} has over {MAX_INDICATOR_COLUMNS} levels, too many for a column each; "
-            "encode it as a sparse vector with propensity.ml.encoding instead."
+            f"{column!r} has over {max_levels} levels. Raise max_levels to give each a column, or "
+            "encode it as a sparse vector with propensity.ml.encoding."
         )
     return levels
-
-
-def _unused_name(wanted: str, taken: set[str]) -> str:
-    name, number = wanted, 1
-    while name.lower() in taken:
-        number += 1
-        name = f"{wanted}_{number}"
-    return name

@@ -11,7 +11,7 @@ from pyspark.sql.types import AtomicType, DoubleType, FloatType, StringType, Str
 
 from propensity.functions.names import as_column, quoted
 from propensity.functions.numbers import nan_to_null
-from propensity.functions.strict_json import field_name, field_type, object_fields
+from propensity.functions.strict_json import field_name, field_type
 from propensity.functions.text import list_items, list_length
 from propensity.operators.columns import aggregate_each, union_all, union_named
 from propensity.operators.ranking import number_rows, top_rows
@@ -132,18 +132,18 @@ def top_list_items(df: DataFrame, column: str, k: int, separator: str = ",") ->
     return top_rows(items.groupBy("item").count(), k, [F.desc("count"), "item"])
 
 
-def json_field_profile(df: DataFrame, text: str, by: Sequence[str] = ()) -> DataFrame:
-    """Every top-level ``field`` of the JSON objects in `text`, with its ``field_type`` and its
-    ``value_count`` of non-null values. Texts that are not one object are ignored.
+def json_field_profile(df: DataFrame, fields: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Every ``field`` in the arrays of `object_fields` that `fields` gives, with its ``field_type``
+    and its ``value_count`` of non-null values.
 
     All rows are read, since a single one can change a type. Whole and other numbers together make
     ``double``; any other mix, or nothing but nulls, makes ``string``.
     """
     entry = F.col("entry")
-    fields = df.select(*by, F.explode(object_fields(text)).alias("entry")).select(
+    typed = df.select(*by, F.explode(fields).alias("entry")).select(
         *by, field_name(entry).alias("field"), field_type(entry).alias("field_type")
     )
-    per_type = fields.groupBy(*by, "field", "field_type").agg(F.count("field_type").alias("uses"))
+    per_type = typed.groupBy(*by, "field", "field_type").agg(F.count("field_type").alias("uses"))
     types = F.sort_array(F.collect_set("field_type"))
     merged = (
         F.when(F.size(types) == 1, F.get(types, 0))

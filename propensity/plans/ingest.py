@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,40 +11,54 @@ from pyspark.sql import functions as F
 from propensity.concurrency import in_parallel
 from propensity.delivery import feed
 from propensity.delivery.categories import default_rules
+from propensity.delivery.features import CUTOFF
 from propensity.delivery.raw_files import load_raw_table, load_raw_tables
-from propensity.delivery.tables import ATTRIBUTE_PREFIX, SCHEMAS, read_table, table_path
-from propensity.operators.columns import strip_column_prefix, union_named
+from propensity.delivery.tables import (
+    ATTRIBUTE_PREFIX,
+    KEY,
+    SCHEMAS,
+    read_as_stored,
+    read_table,
+    table_path,
+)
+from propensity.functions.dates import STANDARD_FORMAT, fitting_format, parse_timestamp
+from propensity.functions.strict_json import object_fields
+from propensity.operators.cleaning import Day
+from propensity.operators.columns import strip_column_prefix, union_named, with_column_once
 from propensity.operators.profiling import json_field_profile
+from propensity.sources.discovery import MAX_FIELDS, discover_fields
+from propensity.sources.files import move
 from propensity.sources.frames import local_frame
-from propensity.sources.json_files import Loaded, load_json
+from propensity.sources.json_files import load_json, read_whole_files
 from propensity.sources.parquet import append_missing, write_and_read
 from propensity.sources.scratch import scratch_folder
 
+DATE_FORMATS = (STANDARD_FORMAT, "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd", "dd/MM/yyyy HH:mm")
+
 _QUARANTINE = "quarantine"
 
 
 def ingest_raw_tables(spark: SparkSession, input_dir: str, data_dir: str) -> DataFrame:
     """Turn the five raw JSON sources into a new data folder, and count what was loaded or rejected.
 
-    The folder also gets the default category rules and Spark's English stop words, so the other
-    jobs can run on it. Unreadable input is kept in ``rejected/<table>``.
+    The folder also gets the default category rules and Spark's English stop words. That serves
+    every job but those that read ``reviewer``, ``feed_line`` or ``business_file``, which are no raw
+    sources. Unreadable input is kept in ``rejected/<table>``.
     """
-    loaded = load_raw_tables(spark, input_dir, scratch_folder(spark, "raw-tables"))
+    counts = []
+    # Each source is parsed and written once, and its good rows then move to their place.
+    for table, source in load_raw_tables(spark, input_dir, f"{data_dir}/rejected").items():
+        loaded = source.records.count()
+        counts += [(table, "loaded", loaded), (table, "rejected", source.rejected.count())]
+        if loaded:
+            move(spark, f"{data_dir}/rejected/{table}/status=loaded", table_path(data_dir, table))
+        else:
+            source.records.write.parquet(table_path(data_dir, table))
     english = [(word,) for word in StopWordsRemover.loadDefaultStopWords("english")]
-    tables = {table: source.records for table, source in loaded.items()} | {
-        "category_bucket": default_rules(spark),
-        "stop_word": local_frame(spark, english, SCHEMAS["stop_word"]),
-    }
-    outputs = {table_path(data_dir, table): rows for table, rows in tables.items()}
-    outputs |= {f"{data_dir}/rejected/{table}": source.rejected for table, source in loaded.items()}
-    list(in_parallel(spark, lambda path: outputs[path].write.parquet(path), outputs))
-
-    def count(source: Loaded) -> DataFrame:
-        parts = {"loaded": source.records, "rejected": source.rejected}
-        return union_named({name: rows.groupBy().count() for name, rows in parts.items()}, "status")
-
-    counts = union_named({table: count(source) for table, source in loaded.items()}, "table_name")
-    return counts.withColumnRenamed("count", "row_count")
+    stop_words = local_frame(spark, english, SCHEMAS["stop_word"])
+    stop_words.write.parquet(table_path(data_dir, "stop_word"))
+    default_rules(spark).write.parquet(table_path(data_dir, "category_bucket"))
+    return local_frame(spark, counts, "table_name string, status string, row_count long")
 
 
 def ingest_business_files(
@@ -55,7 +71,7 @@ def ingest_business_files(
     """
     files = read_table(spark, data_dir, "business_file")
     output_dir = output_dir or scratch_folder(spark, "business-files")
-    loaded = load_json(files, "body", feed.parse_business_file("body"), output_dir)
+    loaded = load_json(files, feed.parse_business_file("body"), output_dir)
     return strip_column_prefix(loaded.records, ATTRIBUTE_PREFIX)
 
 
@@ -84,7 +100,62 @@ def ingest_review_lines(
 
 def infer_feed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types of each raw JSON source over all its lines, so that drift shows."""
-    return json_field_profile(read_table(spark, data_dir, "feed_line"), "payload", by=["source"])
+    lines = read_table(spark, data_dir, "feed_line")
+    return json_field_profile(lines, object_fields("payload"), by=["source"])
+
+
+def discover_business_fields(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    input_dir: str | None = None,
+    output_dir: str | None = None,
+    max_fields: int = MAX_FIELDS,
+) -> DataFrame:
+    """Every field of the business files, its type and completeness, and whether it is new.
+
+    The files are those of the table ``business_file`` in `data_dir`, or those in the folder
+    `input_dir`. `output_dir` receives all their ``objects`` with one column per field, the
+    ``rejected`` files, and a report of clashing column names.
+    """
+    if (data_dir is None) == (input_dir is None):
+        raise ValueError("Name either a data folder or a folder of JSON files.")
+    if input_dir:
+        files = read_whole_files(spark, input_dir).withColumnRenamed("text", "body")
+    else:
+        files = read_table(spark, data_dir, "business_file")
+    output_dir = output_dir or scratch_folder(spark, "business-fields")
+    fields = discover_fields(files, "body", output_dir, "attributes.", max_fields)
+    declared = [name.removeprefix(ATTRIBUTE_PREFIX) for name in SCHEMAS["business"].names]
+    return fields.withColumn("is_new", ~F.col("column_name").isin(declared))
+
+
+def normalize_activity_dates(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    formats: Sequence[str] = DATE_FORMATS,
+    cutoff: Day = CUTOFF,
+) -> DataFrame:
+    """Rewrite the activity logs with all dates in the standard format, and show how each was read.
+
+    A date is read by the first of `formats` that fits. `output_dir` receives each log's readable
+    rows as a table for the feature jobs, and its other rows, unchanged, in ``unreadable/<table>``.
+    """
+    output_dir = output_dir or scratch_folder(spark, "normalized-activity")
+    time = parse_timestamp("date", formats)
+    is_recent = F.col("event_time").cast("date") > F.lit(cutoff).cast("date")
+
+    def normalize(table: str) -> DataFrame:
+        log = read_as_stored(spark, data_dir, table)
+        readable = with_column_once(log, "date", time.cast("string")).where(F.isnotnull("date"))
+        readable.write.parquet(table_path(output_dir, table))
+        log.where(F.isnull(time)).write.parquet(f"{output_dir}/unreadable/{table}")
+        number = fitting_format("date", formats).alias("format_number")
+        return log.select(KEY, "date", number, time.alias("event_time"))
+
+    logs = ("checkin", "tip", "review")
+    dates = union_named(dict(zip(logs, in_parallel(spark, normalize, logs))), "source")
+    return dates.withColumn("is_recent", F.coalesce(is_recent, F.lit(False)))
 
 
 def validate_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

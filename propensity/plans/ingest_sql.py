@@ -14,6 +14,15 @@ from propensity.plans.common_sql import (
 _ATTRIBUTE_COLUMNS = ", ".join(f"record->>'$.\"attributes.{a}\"' AS {a}" for a in ATTRIBUTES)
 _NUMBERS_FIT = numbers_fit(("review_count", "is_open"), ("latitude", "longitude", "stars"))
 
+# Each element of each file that is an object or an array, with its place in the file.
+_FILE_ELEMENTS = """(
+    SELECT *, unnest(records) AS record, generate_subscripts(records, 1) AS place
+    FROM (SELECT file_id, received_at,
+                 CASE json_type(document) WHEN 'OBJECT' THEN [document]
+                      WHEN 'ARRAY' THEN json_extract(document, '$[*]') END AS records
+          FROM (SELECT *, try_cast(body AS JSON) AS document FROM business_file))
+)"""
+
 # The businesses of all readable files, followed by their order of delivery.
 DELIVERED_BUSINESSES = f"""(
     SELECT record->>'business_id' AS business_id, record->>'name' AS name, record->>'city' AS city,
@@ -23,11 +32,7 @@ DELIVERED_BUSINESSES = f"""(
            try_cast(record->>'review_count' AS BIGINT) AS review_count,
            try_cast(record->>'is_open' AS BIGINT) AS is_open, record->>'categories' AS categories,
            {_ATTRIBUTE_COLUMNS}, received_at, file_id, place
-    FROM (SELECT *, unnest(records) AS record, generate_subscripts(records, 1) AS place
-          FROM (SELECT file_id, received_at,
-                       CASE json_type(document) WHEN 'OBJECT' THEN [document]
-                            WHEN 'ARRAY' THEN json_extract(document, '$[*]') END AS records
-                FROM (SELECT *, try_cast(body AS JSON) AS document FROM business_file)))
+    FROM {_FILE_ELEMENTS}
     QUALIFY bool_and(json_type(record) IS NOT DISTINCT FROM 'OBJECT' AND {_NUMBERS_FIT})
             OVER (PARTITION BY file_id)
 )"""
@@ -36,14 +41,62 @@ INGEST_BUSINESS_FILES = f"""
 SELECT * EXCLUDE (received_at, file_id, place) FROM {DELIVERED_BUSINESSES}
 """
 
+_FIELD_TYPE = """
+    CASE WHEN bool_and(kind IN ('BIGINT', 'UBIGINT')) THEN 'bigint'
+         WHEN bool_and(kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')) THEN 'double'
+         WHEN bool_and(kind = 'BOOLEAN') THEN 'boolean'
+         WHEN bool_and(kind = 'OBJECT') THEN 'struct'
+         WHEN bool_and(kind = 'ARRAY') THEN 'array'
+         ELSE 'string' END"""
+
+_DECLARED_COLUMNS = (
+    *("business_id", "name", "city", "state", "latitude", "longitude", "stars", "review_count"),
+    *("is_open", "categories", *ATTRIBUTES),
+)
+
+DISCOVER_BUSINESS_FIELDS = f"""
+WITH objects AS (
+    SELECT file_id, place, record FROM {_FILE_ELEMENTS}
+    QUALIFY bool_and(json_type(record) IS NOT DISTINCT FROM 'OBJECT') OVER (PARTITION BY file_id)
+)
+SELECT field, regexp_replace(field, '^attributes[.]', '') AS column_name,
+       {_FIELD_TYPE} AS field_type,
+       count(DISTINCT (file_id, place)) FILTER (kind IS NOT NULL) AS present,
+       (SELECT count(*) FROM objects) - present AS missing,
+       column_name NOT IN {_DECLARED_COLUMNS} AS is_new
+FROM (SELECT file_id, place, unnest(json_keys(record)) AS field,
+             nullif(unnest(json_type(record, '$.*')), 'NULL') AS kind
+      FROM objects)
+GROUP BY field
+"""
+
+_CLOCK = r"([01]\d|2[0-3]):[0-5]\d"
+_DATE_SHAPES = {
+    rf"\d{{4}}-\d\d-\d\d {_CLOCK}:[0-5]\d": "%Y-%m-%d %H:%M:%S",
+    rf"\d{{4}}-\d\d-\d\dT{_CLOCK}:[0-5]\d": "%Y-%m-%dT%H:%M:%S",
+    r"\d{4}-\d\d-\d\d": "%Y-%m-%d",
+    rf"\d\d/\d\d/\d{{4}} {_CLOCK}": "%d/%m/%Y %H:%M",
+}
+_READINGS = ", ".join(
+    f"""CASE WHEN regexp_full_match(trim(date, ' '), '{shape}') AND NOT contains(date, '0000')
+             THEN try_strptime(trim(date, ' '), '{pattern}') END"""
+    for shape, pattern in _DATE_SHAPES.items()
+)
+_ALL_DATES = " UNION ALL ".join(
+    f"SELECT '{log}' AS source, business_id, date FROM {log}"
+    for log in ("checkin", "tip", "review")
+)
+
+NORMALIZE_ACTIVITY_DATES = f"""
+SELECT source, business_id, date,
+       list_position([reading IS NOT NULL FOR reading IN readings], true) AS format_number,
+       readings[format_number] AS event_time,
+       coalesce(event_time::DATE > DATE '2018-12-31', false) AS is_recent
+FROM (SELECT *, [{_READINGS}] AS readings FROM ({_ALL_DATES}))
+"""
+
 INFER_FEED_SCHEMAS = f"""
-SELECT source, field,
-       CASE WHEN bool_and(kind IN ('BIGINT', 'UBIGINT')) THEN 'bigint'
-            WHEN bool_and(kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')) THEN 'double'
-            WHEN bool_and(kind = 'BOOLEAN') THEN 'boolean'
-            WHEN bool_and(kind = 'OBJECT') THEN 'struct'
-            WHEN bool_and(kind = 'ARRAY') THEN 'array'
-            ELSE 'string' END AS field_type,
+SELECT source, field, {_FIELD_TYPE} AS field_type,
        count(kind) AS value_count
 FROM (SELECT source, unnest(json_keys(record)) AS field,
              nullif(unnest(json_type(record, '$.*')), 'NULL') AS kind

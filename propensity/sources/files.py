@@ -28,3 +28,17 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which either exists or does not, even on an object store."""
     file_system, location = _resolve(spark, path)
     file_system.create(location, False).close()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` in full, with its file system; the catalog would read a relative one differently."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path, at which there must be nothing yet."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Cannot move {source} to {target}.")

@@ -13,6 +13,8 @@ from propensity.functions.strict_json import parse_document, parse_object
 from propensity.operators.columns import with_column_once
 from propensity.sources.parquet import write_and_read
 
+REJECTED = "_rejected_input"
+
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read one record per line and fail on a broken one. Inferring the schema costs a scan."""
@@ -33,30 +35,34 @@ class Loaded(NamedTuple):
     rejected: DataFrame
 
 
-def load_json(raw: DataFrame, text: str, parsed: Column, target: str) -> Loaded:
-    """Parse column `text` in one pass and store the outcome in the new Parquet folder `target`.
+def load_json(raw: DataFrame, parsed: Column, target: str) -> Loaded:
+    """Parse `raw` in one pass and store the outcome in the new Parquet folder `target`.
 
-    `parsed` gives a record or an array of records, and null for unreadable text. Records go to
-    the partition ``status=loaded``. Unreadable text goes to ``status=rejected``, together with
-    the other columns of `raw`, which tell where it came from.
+    `parsed` gives a record or an array of records, and null for unreadable text. Records go to the
+    partition ``status=loaded``, which is a plain table of them. Unreadable rows of `raw` go to
+    ``status=rejected``, whole, in the column `REJECTED`.
     """
     is_rejected = F.col("parsed").isNull()
-    outcome = with_column_once(raw, "parsed", parsed).withColumns(
-        {
-            text: F.when(is_rejected, F.col(text)),
-            "status": F.when(is_rejected, "rejected").otherwise("loaded"),
-        }
+    outcome = with_column_once(raw, "parsed", parsed).select(
+        "parsed",
+        F.when(is_rejected, F.struct(*raw.columns)).alias(REJECTED),
+        F.when(is_rejected, "rejected").otherwise("loaded").alias("status"),
     )
     if isinstance(outcome.schema["parsed"].dataType, ArrayType):
         outcome = outcome.where(is_rejected | (F.size("parsed") > 0))
         outcome = outcome.withColumn("parsed", F.explode_outer("parsed"))
-    stored = write_and_read(outcome, target, partition_by="status")
+    stored = write_and_read(outcome.select("parsed.*", REJECTED, "status"), target, "status")
     return Loaded(
-        records=stored.where(F.col("status") == "loaded").select("parsed.*"),
-        rejected=stored.where(F.col("status") == "rejected").select(*raw.columns),
+        records=stored.where(F.col("status") == "loaded").drop(REJECTED, "status"),
+        rejected=stored.where(F.col("status") == "rejected").select(f"{REJECTED}.*"),
     )
 
 
+def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``file`` in `folder` with its ``text``."""
+    return _with_file_name(spark.read.text(folder, wholetext=True))
+
+
 def _with_file_name(texts: DataFrame) -> DataFrame:
     return texts.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("text"))
 
@@ -74,7 +80,7 @@ def load_json_lines(
     See `parse_object` for what is well formed, and for the last two arguments.
     """
     lines = _with_file_name(spark.read.text(folder, lineSep="\n"))
-    return load_json(lines, "text", parse_object("text", schema, field_names, allow_nan), target)
+    return load_json(lines, parse_object("text", schema, field_names, allow_nan), target)
 
 
 def load_json_documents(
@@ -89,5 +95,5 @@ def load_json_documents(
 
     Such a file cannot be split, so the work is as parallel as the files are many.
     """
-    files = _with_file_name(spark.read.text(folder, wholetext=True))
-    return load_json(files, "text", parse_document("text", schema, field_names, allow_nan), target)
+    files = read_whole_files(spark, folder)
+    return load_json(files, parse_document("text", schema, field_names, allow_nan), target)

@@ -54,9 +54,20 @@ def test_given_levels_fix_the_indicator_columns(frame):
     assert_same_rows(flagged, [("b", 0, 1), ("c", 0, 0)])
 
 
-def test_too_many_levels_for_columns_is_an_error(spark):
-    with pytest.raises(ValueError, match="too many"):
-        columns.indicator_columns(spark.range(columns.MAX_INDICATOR_COLUMNS + 1), "id")
+def test_the_caller_sets_how_many_levels_may_become_columns(spark):
+    ids = spark.range(2_100)
+    with pytest.raises(ValueError, match="Raise max_levels"):
+        columns.indicator_columns(ids, "id")
+    flagged = columns.indicator_columns(ids, "id", max_levels=2_100)
+    assert flagged.where("id = 2099").first()[1:] == (0,) * 2_099 + (1,)
+
+
+def test_a_period_reads_other_date_formats(frame):
+    dates = ["01/01/2019", "2019-01-31T23:59:59", "31/12/2018", "01/02/2019", "2019-01-15 00:00:00"]
+    df = frame([(date,) for date in dates], "date string")
+    formats = ["dd/MM/yyyy", "yyyy-MM-dd'T'HH:mm:ss"]
+    kept = filter_period(df, "date", after="2018-12-31", until="2019-01-31", fmt=formats)
+    assert [row.date for row in kept.collect()] == dates[:2]
 
 
 def test_a_period_leaves_out_its_first_day_and_takes_in_its_last(frame):

@@ -45,12 +45,25 @@ def test_anything_else_gives_no_record(frame):
     not_json = ["", " ", "plain", '{"n": 1', "{'n': 1}", '{"n": 1,}', '{"x": NaN}', '{"s": "a\tb"}']
     not_one_object = ["null", "7", '[{"n": 1}]', '{"n": 1}{"n": 2}', '{"n": 1}, {"n": 2}', None]
     trailing = ['{"n": 1} x', '{"n": 1}}', '{"n": 1}]', '{"n": 1},', '{"n": 1}, "value": {"n": 2}']
+    trailing += [
+        '{"n": 1}], "x": [{"n": 2}', '{"n": 1}]}}', '{"n": 1}]}, "fields": {"x": [{"n": 2}'
+    ]
     too_large = ['{"n": 99999999999999999999}']
     texts = mistyped + not_json + not_one_object + trailing + too_large
     parsed = dict(zip(texts, _parse(frame, parse_object("text", SCHEMA), texts)))
     assert parsed == dict.fromkeys(texts)
 
 
+def test_numbers_in_text_fields_stay_as_written(frame):
+    values = ["4.50", "1e2", "-0", "1e999", "12345678901234567890.123456789", "9" * 29]
+    values += ['[1.10,"2.50",{"a":-3E+2,"b":true}]']
+    texts = [f'{{"other": "a\\" 1.0 -", "s": {value}, "x": 2.50, "n": 3}}' for value in values]
+    texts += ['{"s": "4.50", "x": 2.5, "n": 3}', '{"s": "[\\"1.0\\"", "x": 2.5, "n": 3}']
+    records = [(3, 2.5, value) for value in [*values, "4.50", '["1.0"']]
+    assert _parse(frame, parse_object("text", SCHEMA), texts) == records
+    assert _parse(frame, parse_document("text", SCHEMA), [f"[{','.join(texts)}]"]) == [records]
+
+
 def test_nan_is_admitted_on_request(frame):
     parse = parse_object("text", SCHEMA, allow_nan=True)
     records = _parse(frame, parse, ['{"x": NaN}', '{"x": "NaN"}'])
