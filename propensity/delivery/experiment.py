@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import cached_property, partial
+from itertools import product
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensity.concurrency import DEFAULT_PARALLELISM
 from propensity.delivery import basetable
-from propensity.delivery.basetable import CATEGORICAL_FEATURES, NUMERIC_FEATURES, SEED
+from propensity.delivery.basetable import (
+    CATEGORICAL_FEATURES,
+    NUMERIC_FEATURES,
+    SEED,
+    SPLIT_WEIGHTS,
+)
 from propensity.delivery.features import CUTOFF
 from propensity.delivery.labels import LABEL
 from propensity.delivery.tables import KEY, Sources
@@ -21,10 +28,13 @@ from propensity.ml.tuning import CrossValidation
 from propensity.operators.cleaning import Day
 from propensity.operators.columns import union_named
 from propensity.operators.evaluation import score_quality
+from propensity.sources.frames import local_frame
 from propensity.sources.scratch import checkpoint
 
 FORMULA = Formula(KEY, LABEL, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
 
+SPLITS = tuple(SPLIT_WEIGHTS)
+
 CLASSIFIERS = {
     "logistic": logistic_regression,
     "forest": partial(random_forest, SEED),
@@ -78,36 +88,50 @@ class Experiment:
         """Fit all `CLASSIFIERS`, at the same time."""
         return self.training.fit_all(all_classifiers())
 
-    def cross_validation(self, folds: int) -> CrossValidation:
+    def cross_validation(
+        self, folds: int, parallelism: int = DEFAULT_PARALLELISM
+    ) -> CrossValidation:
         """The training rows in seeded folds."""
         rows = basetable.without_summation_noise(self.train)
-        return CrossValidation(rows, self.formula, folds, SEED)
+        return CrossValidation(rows, self.formula, folds, SEED, parallelism)
 
-    def predictions(self, models: Mapping[str, Model], rows: DataFrame | None = None) -> DataFrame:
-        """Score `rows`, by default all, with models fitted on this experiment's training rows.
+    def predictions(self, models: Mapping[str, Model], splits: Iterable[str] = SPLITS) -> DataFrame:
+        """Score the rows of `splits` with models fitted on this experiment's training rows.
 
         One row per ``model`` and business, with its ``split``, ``label``, ``probability`` and
         ``prediction``. The result is checkpointed, as several reports tend to read it.
         """
-        rows = (self.rows if rows is None else rows).withColumnRenamed(LABEL, "label")
-        encoded = self.training.encoder.transform(basetable.without_summation_noise(rows))
+        encoded = union_named({split: self._encoded(split) for split in splits}, "split")
         keep = [KEY, "split", "label"]
         scored = {name: predict(model.classifier, encoded, keep) for name, model in models.items()}
         return checkpoint(union_named(scored, "model"))
 
     def logistic_importance(self, k: int) -> DataFrame:
-        """The `k` features with the strongest standardised effect on the log odds."""
+        """The `k` features with the strongest standardised effect in a ridge-penalised model."""
         model = self.training.fit(logistic_regression(regParam=_EXPLANATION_PENALTY))
         return linear_importance(model, self.training, k)
 
+    def _encoded(self, split: str) -> DataFrame:
+        if split == "train":
+            label = F.col("label").cast("int")
+            return self.training.vectors.select(F.col("key").alias(KEY), label, "features")
+        encoded = self.training.encoder.transform(basetable.without_summation_noise(self.test))
+        return encoded.select(KEY, F.col(LABEL).alias("label"), "features")
+
 
-def score_businesses(model: Model, rows: DataFrame) -> DataFrame:
-    """Add ``probability`` and ``prediction`` to rows in basetable form, labelled or not."""
-    return model.score(basetable.without_summation_noise(rows))
+def score_businesses(model: Model, rows: DataFrame, keep_features: bool = False) -> DataFrame:
+    """`Model.score` for rows in basetable form, labelled or not."""
+    return model.score(basetable.without_summation_noise(rows), keep_features)
 
 
-def model_quality(predictions: DataFrame) -> DataFrame:
-    """Size, AUC and accuracy per model and split."""
+def model_quality(
+    predictions: DataFrame, models: Iterable[str], splits: Iterable[str] = SPLITS
+) -> DataFrame:
+    """Size, AUC and accuracy of each of `models` on each of `splits`, even one without rows."""
     by = ["model", "split"]
     quality = score_quality(predictions, "probability", "label", DECISION_THRESHOLD, by)
-    return quality.select(*by, F.col("rows").alias("businesses"), "positives", "auc", "accuracy")
+    wanted = local_frame(
+        predictions.sparkSession, product(models, splits), "model string, split string"
+    )
+    counts = F.zeroifnull("rows").alias("businesses"), F.zeroifnull("positives").alias("positives")
+    return wanted.join(quality, by, "left").select(*by, *counts, "auc", "accuracy")

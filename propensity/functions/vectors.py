@@ -1,19 +1,37 @@
-"""Look inside Spark ML vectors."""
+"""Make Spark ML vectors from columns, and look inside them.
+
+A sparse vector is never expanded, so no cost here grows with the number of slots.
+"""
 
 from __future__ import annotations
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from propensity.functions.names import as_column, let
 
-from propensity.functions.names import as_column
+_SPARSE = 0
 
 
-def nonzero_slots(vector: Column | str) -> Column:
-    """A map from slot to value for a vector's non-zero entries.
+def sparse_vector(size: int, entries: Column) -> Column:
+    """The vector with these `entries`, an array of ``slot`` and ``value`` by rising slot.
 
-    A sparse vector is never expanded, so the cost does not grow with the number of one-hot levels.
+    Entries without a slot, and those of value 0, are left out.
     """
+    present = F.filter(entries, lambda entry: entry["slot"].isNotNull() & (entry["value"] != 0))
+
+    def stored_form(kept: Column) -> Column:
+        fields = {"type": _SPARSE, "size": size, "indices": kept["slot"], "values": kept["value"]}
+        return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+
+    # Spark has no cast to a vector, but its JSON functions read one from its stored form.
+    stored = F.struct(let(present, stored_form).alias("vector"))
+    return F.from_json(F.to_json(stored), StructType().add("vector", VectorUDT()))["vector"]
+
+
+def vector_parts(vector: Column | str) -> dict[str, Column]:
+    """The ``vector_size``, ``slots`` and ``slot_values`` of a `sparse_vector`."""
     parts = F.unwrap_udt(as_column(vector))
-    values = parts["values"]
-    slots = F.coalesce(parts["indices"], F.transform(values, lambda _, position: position))
-    return F.map_filter(F.map_from_arrays(slots, values), lambda _, value: value != 0)
+    return {"vector_size": parts["size"], "slots": parts["indices"], "slot_values": parts["values"]}

@@ -1,32 +1,25 @@
-"""From table columns to feature vectors with named slots."""
+"""From table columns to feature vectors with named slots, for any number of levels."""
 
 from __future__ import annotations
 
 import json
-import logging
 import re
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import accumulate
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.functions.names import quoted
-from propensity.functions.vectors import nonzero_slots
-from propensity.operators.profiling import level_counts
+from propensity.functions.names import as_column, quoted
+from propensity.functions.vectors import sparse_vector, vector_parts
+from propensity.operators.joins import enrich_with_dimension, salted_join, take_if_small
+from propensity.operators.profiling import index_levels, level_counts
 from propensity.sources.frames import local_frame
+from propensity.sources.scratch import checkpoint
 
-log = logging.getLogger(__name__)
-
-# Each slot becomes a model parameter, and Spark ML ships all parameters to every task.
-MAX_LEVELS = 100_000
-HASHED_SLOTS = 4_096
-
-# Spark ML refuses empty text as the name of a level, so its stages see each level with this prefix.
-_LEVEL_MARK = "="
+_LEVELS = "variable string, level string, level_index int"
 
 
 def vector_column(column: str) -> str:
@@ -34,35 +27,26 @@ def vector_column(column: str) -> str:
     return re.sub(r"\W", lambda odd: f"_{ord(odd[0]):x}_", column, flags=re.ASCII) + "_vector"
 
 
-def _hashed(column: str) -> str:
-    level = quoted(column)
-    return f"nvl2({level}, concat('#', pmod(xxhash64({level}), {HASHED_SLOTS})), null)"
-
-
-def _ordered_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]] | None:
-    """Each column's levels by falling frequency, ties by code point; none if they are too many."""
-    counts = level_counts(df, columns).take(MAX_LEVELS + 1) if columns else []
-    if len(counts) > MAX_LEVELS:
-        return None
-    levels: dict[str, list[str]] = {column: [] for column in columns}
-    for row in sorted(counts, key=lambda row: (-row["count"], row["level"])):
-        levels[row["variable"]].append(row["level"])
-    return levels
+def model_number(column: str) -> Column:
+    """A numeric column as the models see it: a double, with 0 for null, NaN and the infinities."""
+    value = f"double({quoted(column)})"
+    return F.expr(f"if(abs({value}) < double('Infinity'), {value}, 0d)")
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """A fitted encoding: the `numeric` columns first, then one slot for each of the `levels`.
+    """A fitted encoding: the `numeric` columns first, then each categorical column's levels.
 
-    Null and NaN numbers become 0. A null level, or one without a slot, leaves its column's slots
-    at 0, so no row ever fails or is dropped. Only standard Spark ML stages are involved, which can
-    be saved with a model and applied to streams.
+    `sizes` gives each categorical column's number of slots. The table `levels` has the
+    ``level_index`` of every ``level`` of every such ``variable``; it is broadcast if it has been
+    measured to be `small`, and joined otherwise. A null level, or one without a slot, leaves its
+    column's slots at 0, so no row ever fails or is dropped.
     """
 
-    spark: SparkSession
     numeric: Sequence[str]
-    levels: Mapping[str, Sequence[str]]
-    hashed: Sequence[str] = ()
+    sizes: Mapping[str, int]
+    levels: DataFrame
+    small: bool
 
     @classmethod
     def fit(
@@ -71,100 +55,119 @@ class Encoder:
         numeric: Sequence[str],
         categorical: Sequence[str],
         drop_last: bool = False,
-        allow_hashing: bool = False,
     ) -> Encoder:
-        """Give the levels in `df` their slots, by falling frequency and then by code point.
+        """Give all levels in `df` their slots, by falling frequency and then by code point.
 
-        With `drop_last`, each column's last level gets none and serves as the baseline. Beyond
-        `MAX_LEVELS`, no model could hold a parameter per level. With `allow_hashing`, the levels of
-        the large columns then share `HASHED_SLOTS` slots named ``#<number>``; else it is an error.
+        With `drop_last`, each column's last level gets none and serves as the baseline.
         """
-        levels, hashed = _ordered_levels(df, categorical), []
-        if levels is None and allow_hashing:
-            sizes = level_counts(df, categorical).groupBy("variable").count().collect()
-            hashed = [column for column, size in sizes if size > HASHED_SLOTS]
-            log.warning("%s have too many levels for a slot each and are hashed", hashed)
-            shared = df.withColumns({column: F.expr(_hashed(column)) for column in hashed})
-            levels = _ordered_levels(shared, categorical)
-        if levels is None:
-            raise ValueError(
-                f"{list(categorical)} have over {MAX_LEVELS} levels. Allow hashing, or number "
-                "them with propensity.operators.profiling.index_levels, which has no limit."
-            )
-        if drop_last:
-            levels = {column: found[:-1] for column, found in levels.items()}
-        return cls(df.sparkSession, tuple(numeric), levels, hashed)
+        levels, found, small = _number_levels(df, categorical)
+        sizes = {column: max(found.get(column, 0) - drop_last, 0) for column in categorical}
+        with_slot = levels.where(F.col("level_index") < _by_variable(sizes))
+        return cls(tuple(numeric), sizes, with_slot, small)
 
     def save(self, path: str) -> None:
         """Write the encoding to a new folder, to apply it to later rows."""
-        fitted = json.dumps({"numeric": self.numeric, "levels": self.levels, "hashed": self.hashed})
-        local_frame(self.spark, [(fitted,)], "value string").write.text(path)
+        layout = json.dumps({"numeric": self.numeric, "sizes": self.sizes, "small": self.small})
+        self.levels.write.parquet(f"{path}/levels")
+        spark = self.levels.sparkSession
+        local_frame(spark, [(layout,)], "value string").write.text(f"{path}/layout")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Encoder:
         """Read what `save` wrote."""
-        return cls(spark, **json.loads(spark.read.text(path).first().value))
-
-    @cached_property
-    def slot_names(self) -> list[str]:
-        """Each slot's name: a numeric column's own, or ``<column>=<level>``."""
-        one_hot = [f"{column}={level}" for column in self.levels for level in self.levels[column]]
-        return [*self.numeric, *one_hot]
-
-    @cached_property
-    def stages(self) -> list[Transformer]:
-        """The stages that add each categorical column's `vector_column`, and ``features``."""
-        filled = {
-            f"_filled_{number}": f"coalesce(nanvl({quoted(column)}, null), 0d)"
-            for number, column in enumerate(self.numeric)
-        }
-        prepared, one_hot, inputs = dict(filled), [], list(filled)
-        for column in (column for column, levels in self.levels.items() if levels):
-            vector = vector_column(column)
-            level = _hashed(column) if column in self.hashed else quoted(column)
-            prepared[f"_{vector}_level"] = f"concat('{_LEVEL_MARK}', {level})"
-            one_hot += self._one_hot_stages(self.levels[column], f"_{vector}_level", vector)
-            inputs.append(vector)
-        columns = ["*", *(f"{sql} AS {name}" for name, sql in prepared.items())]
-        preparation = SQLTransformer(statement=f"SELECT {', '.join(columns)} FROM __THIS__")
-        assembly = [VectorAssembler(inputCols=inputs, outputCol="features")] if inputs else []
-        return [preparation, *one_hot, *assembly]
+        layout = json.loads(spark.read.text(f"{path}/layout").first().value)
+        return cls(levels=spark.read.schema(_LEVELS).parquet(f"{path}/levels"), **layout)
+
+    @property
+    def size(self) -> int:
+        """The number of slots."""
+        return len(self.numeric) + sum(self.sizes.values())
+
+    def slots(self) -> DataFrame:
+        """Each ``slot`` with its ``feature``: a numeric column's name, or ``<column>=<level>``."""
+        spark = self.levels.sparkSession
+        numeric = local_frame(spark, enumerate(self.numeric), "slot int, feature string")
+        slot = _by_variable(self._offsets()) + F.col("level_index")
+        return numeric.union(self.levels.select(slot, F.concat_ws("=", "variable", "level")))
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add the one-hot vectors and ``features``, with the slot names in its metadata."""
-        encoded = PipelineModel(self.stages).transform(df)
-        helpers = [name for name in encoded.columns[len(df.columns) :] if name.startswith("_")]
-        encoded = encoded.drop(*helpers)
-        return encoded.withMetadata("features", self._metadata()) if self.slot_names else encoded
-
-    def level_slot(self, column: str) -> Column:
-        """The position of the 1 in the column's vector, or null if it is all zeros."""
-        if not self.levels[column]:
-            return F.lit(None).cast("int")
-        return F.get(F.map_keys(nonzero_slots(vector_column(column))), 0)
-
-    def explode_slots(self, encoded: DataFrame, *keep: str) -> DataFrame:
+        """Add ``features``, a sparse vector of all slots.
+
+        Without any slot it is a single 0, as no classifier takes an empty vector.
+        """
+        indexed, indexes = self._with_indexes(df)
+        entries = [_entry(slot, model_number(column)) for slot, column in enumerate(self.numeric)]
+        entries += [_entry(indexes[name] + offset, 1.0) for name, offset in self._offsets().items()]
+        features = sparse_vector(max(self.size, 1), F.array(*entries or [_entry(0, 0.0)]))
+        # Stating the size saves a job in each fit.
+        metadata = {"ml_attr": {"num_attrs": max(self.size, 1)}}
+        kept = map(quoted, df.drop("features").columns)
+        return indexed.select(*kept, features.alias("features", metadata=metadata))
+
+    def one_hot(self, df: DataFrame) -> DataFrame:
+        """Add each categorical column's own sparse vector, named by `vector_column`."""
+        indexed, indexes = self._with_indexes(df)
+        vectors = [
+            sparse_vector(size, F.array(_entry(indexes[column], 1.0))).alias(vector_column(column))
+            for column, size in self.sizes.items()
+        ]
+        return indexed.select(*map(quoted, df.columns), *vectors)
+
+    def explode_slots(self, encoded: DataFrame, key: str, *keep: str) -> DataFrame:
         """One row (``slot``, ``feature``, ``value``) per numeric slot and used one-hot slot."""
-        names = local_frame(self.spark, enumerate(self.slot_names), "slot int, feature string")
-        numeric_slots = F.lit(list(range(len(self.numeric))))
-        slots = encoded.select(*keep, nonzero_slots("features").alias("_values")).withColumn(
-            "slot", F.explode(F.array_union(numeric_slots, F.map_keys("_values")))
-        )
-        value = F.coalesce(F.try_element_at("_values", "slot"), F.lit(0.0))
-        # There are at most MAX_LEVELS names.
-        named = slots.join(F.broadcast(names), "slot")
-        return named.select(*keep, "slot", "feature", value.alias("value"))
-
-    def _one_hot_stages(self, levels: Sequence[str], source: str, vector: str) -> list[Transformer]:
-        labels, index = [_LEVEL_MARK + level for level in levels], f"_{vector}_index"
-        indexer = StringIndexerModel.from_labels(labels, source, index, handleInvalid="keep")
-        # Unknown levels get the last index, which the encoder turns into all zeros. It learns the
-        # vector's size from the indexer's column metadata and needs no rows.
-        no_rows = indexer.transform(local_frame(self.spark, [], f"{source} string"))
-        return [indexer, OneHotEncoder(inputCol=index, outputCol=vector).fit(no_rows)]
-
-    def _metadata(self) -> dict:
-        slots = [{"idx": slot, "name": name} for slot, name in enumerate(self.slot_names)]
-        kinds = {"numeric": slots[: len(self.numeric)], "binary": slots[len(self.numeric) :]}
-        attributes = {kind: members for kind, members in kinds.items() if members}
-        return {"ml_attr": {"attrs": attributes, "num_attrs": len(slots)}}
+        numeric_slots = F.lit(list(range(len(self.numeric)))).cast("array<int>")
+        parts = vector_parts("features")
+        slots = encoded.select(
+            key,
+            *keep,
+            F.map_from_arrays(parts["slots"], parts["slot_values"]).alias("_values"),
+        ).withColumn("slot", F.explode(F.array_union(numeric_slots, F.map_keys("_values"))))
+        valued = slots.withColumn("value", F.zeroifnull(F.try_element_at("_values", "slot")))
+        named = enrich_with_dimension(valued.drop("_values"), self.slots(), ["slot"], spread_by=key)
+        return named.select(key, *keep, "slot", "feature", "value")
+
+    def _offsets(self) -> dict[str, int]:
+        return dict(zip(self.sizes, accumulate(self.sizes.values(), initial=len(self.numeric))))
+
+    def _with_indexes(self, df: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+        """`df` with some columns added, and per categorical column its level's index among them."""
+        indexes = {column: f"_index_{number}" for number, column in enumerate(self.sizes)}
+        if not self.small:
+            hashable = [quoted(name) for name, kind in df.dtypes if "map<" not in kind]
+            df = df.withColumn("_spread", F.hash(*hashable))
+        for column, index in indexes.items():
+            own = self.levels.where(F.col("variable") == column)
+            lookup = own.select(F.col("level").alias("_level"), F.col("level_index").alias(index))
+            df = df.withColumn("_level", as_column(column))
+            if self.small:
+                df = df.join(F.broadcast(lookup), "_level", "left")
+            else:
+                df = salted_join(df, lookup, ["_level"], spread_by="_spread")
+        return df, {column: F.col(index) for column, index in indexes.items()}
+
+
+def _entry(slot: Column | int, value: Column | float) -> Column:
+    return F.struct(F.lit(slot).alias("slot"), F.lit(value).alias("value"))
+
+
+def _by_variable(numbers: Mapping[str, int]) -> Column:
+    """The one of `numbers` that belongs to the row's ``variable``."""
+    cases = [F.when(F.col("variable") == name, number) for name, number in numbers.items()]
+    return F.coalesce(*cases, F.lit(0))
+
+
+def _number_levels(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, int], bool]:
+    """`index_levels` as a stored table, each column's number of levels, and whether it is small.
+
+    Levels few enough to broadcast pass through the driver anyway, so they get the same numbers
+    there, which saves a distributed sort.
+    """
+    few = take_if_small(level_counts(df, columns)) if columns else []
+    if few is None:
+        levels = checkpoint(index_levels(df, columns).drop("count"))
+        return levels, dict(levels.groupBy("variable").count().collect()), False
+    found, rows = Counter(), []
+    for variable, level, _ in sorted(few, key=lambda row: (-row["count"], row["level"])):
+        rows.append((variable, level, found[variable]))
+        found[variable] += 1
+    return local_frame(df.sparkSession, rows, _LEVELS), found, True

@@ -1,7 +1,6 @@
-"""Trying several sizes of a tree ensemble for the price of the largest.
+"""Trying several sizes of a boosted model for the price of the largest.
 
-Boosting adds one tree after another, so a smaller model is exactly the start of a larger one. A
-forest averages independent trees, so a larger one is a smaller one plus some new trees.
+Boosting adds one tree after another, so a smaller model is exactly the start of a larger one.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +18,8 @@ from propensity.ml.training import predict
 
 
 def size_parameter(estimator: Estimator) -> str | None:
-    """The name of the parameter that counts an ensemble's trees; none for other estimators."""
-    if isinstance(estimator, GBTClassifier):
-        return "maxIter"
-    return "numTrees" if isinstance(estimator, RandomForestClassifier) else None
+    """The parameter whose smaller values one fit yields as well; none for most estimators."""
+    return "maxIter" if isinstance(estimator, GBTClassifier) else None
 
 
 def fit_and_score(
@@ -37,8 +34,6 @@ def fit_and_score(
     estimator = estimators[0].copy()
     if isinstance(estimator, GBTClassifier):
         return _boost(estimator, [each.getMaxIter() for each in estimators], training, held_out)
-    if isinstance(estimator, RandomForestClassifier):
-        return _plant(estimator, [each.getNumTrees() for each in estimators], training, held_out)
     scored = predict(estimator.fit(training), held_out, held_out.columns)
     return scored, [F.col("probability")] * len(estimators)
 
@@ -57,18 +52,3 @@ def _boost(
         if len(votes) in smaller:
             probabilities[len(votes)] = 1 / (1 + F.exp(-2 * reduce(operator.add, votes)))
     return rows, [probabilities[size] for size in sizes]
-
-
-def _plant(
-    estimator: RandomForestClassifier, sizes: Sequence[int], training: DataFrame, rows: DataFrame
-) -> tuple[DataFrame, list[Column]]:
-    seed, planted, votes, probabilities = estimator.getSeed(), 0, [], {}
-    for size in sorted(set(sizes)):
-        # Spark seeds partition p with seed + p, so the parts' seeds must lie far apart.
-        part = estimator.setNumTrees(size - planted).setSeed(seed ^ (planted << 32)).fit(training)
-        rows = predict(part, rows, rows.columns).drop("prediction")
-        rows = rows.withColumnRenamed("probability", f"_part_{size}")
-        votes.append(F.col(f"_part_{size}") * (size - planted))
-        probabilities[size] = reduce(operator.add, votes) / size
-        planted = size
-    return rows, [probabilities[size] for size in sizes]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame
@@ -23,15 +24,21 @@ def _leading(features: DataFrame, k: int) -> DataFrame:
     return top_rows(features, k, [F.desc("importance"), "feature"])
 
 
+def _by_feature(encoder: Encoder, **values: np.ndarray) -> DataFrame:
+    """A model's `values`, one per slot, beside the name of each slot's ``feature``."""
+    columns = {name: array[: encoder.size] for name, array in values.items()}
+    table = pa.table({"slot": np.arange(encoder.size, dtype=np.int32), **columns})
+    slots = encoder.slots()
+    return slots.join(slots.sparkSession.createDataFrame(table), "slot").drop("slot")
+
+
 def tree_importance(model: Model, training: TrainingSet, k: int = 10) -> DataFrame:
     """The `k` leading features of a forest or of boosted trees, with their ``rank``.
 
     ``importance`` is a feature's share of the decrease in impurity; all features sum to 1.
     """
-    importances = model.classifier.featureImportances.toArray().tolist()
-    rows = zip(training.encoder.slot_names, importances, strict=True)
-    spark = training.vectors.sparkSession
-    return _leading(local_frame(spark, rows, "feature string, importance double"), k)
+    importances = model.classifier.featureImportances.toArray()
+    return _leading(_by_feature(training.encoder, importance=importances), k)
 
 
 def linear_importance(model: Model, training: TrainingSet, k: int = 10) -> DataFrame:
@@ -41,14 +48,8 @@ def linear_importance(model: Model, training: TrainingSet, k: int = 10) -> DataF
     which makes features in different units comparable.
     """
     deviations = training.vectors.agg(Summarizer.std(F.col("features"))).first()[0]
-    rows = zip(
-        training.encoder.slot_names,
-        model.classifier.coefficients.toArray().tolist(),
-        deviations.toArray().tolist(),
-        strict=True,
-    )
-    schema = "feature string, coefficient double, std_dev double"
-    features = local_frame(training.vectors.sparkSession, rows, schema)
+    coefficients = model.classifier.coefficients.toArray()
+    features = _by_feature(training.encoder, coefficient=coefficients, std_dev=deviations.toArray())
     weighed = features.withColumn("importance", F.abs("coefficient") * F.col("std_dev"))
     return _leading(weighed.where(F.col("importance") > 0), k)
 
@@ -56,8 +57,8 @@ def linear_importance(model: Model, training: TrainingSet, k: int = 10) -> DataF
 def correlations(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """The Pearson ``correlation`` of each ``feature`` with every later ``other_feature``.
 
-    Null and NaN count as 0, as they do in the models. A constant feature gives null. Each task adds
-    up one small matrix, so no rows are shuffled.
+    Missing numbers count as 0, as they do in the models. A constant feature gives null. Each task
+    adds up one small matrix, so no rows are shuffled.
     """
     vectors = checkpoint(Encoder.fit(df, features, ()).transform(df).select("features"))
     if len(vectors.take(2)) < 2:

@@ -19,6 +19,7 @@ from propensity.sources.scratch import checkpoint
 
 DECISION_THRESHOLD = 0.5
 
+_PARTITIONS_SETTING = "spark.propensity.fitPartitions"
 _MIN_PARTITION_ROWS = 10_000
 _MAX_PARTITION_ROWS = 500_000
 
@@ -64,29 +65,30 @@ def predict(classifier: Transformer, encoded: DataFrame, keep: Sequence[str]) ->
 class Model:
     """A fitted classifier together with the encoding it was trained on."""
 
-    encoding: Sequence[Transformer]
+    encoder: Encoder
     classifier: Transformer
 
-    def score(self, df: DataFrame) -> DataFrame:
-        """Add ``probability`` and ``prediction`` to every row of a table or stream."""
-        encoded = PipelineModel(list(self.encoding)).transform(df)
-        return predict(self.classifier, encoded, df.columns)
+    def score(self, df: DataFrame, keep_features: bool = False) -> DataFrame:
+        """Add ``probability`` and ``prediction`` to every row, and on request its ``features``."""
+        keep = [*df.columns, "features"] if keep_features else df.columns
+        return predict(self.classifier, self.encoder.transform(df), keep)
 
     def save(self, path: str) -> None:
-        """Write the model to a new folder as a plain ``PipelineModel`` that needs only Spark."""
-        PipelineModel([*self.encoding, self.classifier]).save(path)
+        """Write the ``encoder`` and the ``classifier``, a plain ``PipelineModel``, below `path`."""
+        self.encoder.save(f"{path}/encoder")
+        PipelineModel([self.classifier]).save(f"{path}/classifier")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Model:
-        """Read what `save` wrote."""
-        *encoding, classifier = PipelineModel.read().session(spark).load(path).stages
-        return cls(encoding, classifier)
+        """Read what `save` wrote, whatever the kind of classifier."""
+        [classifier] = PipelineModel.read().session(spark).load(f"{path}/classifier").stages
+        return cls(Encoder.load(spark, f"{path}/encoder"), classifier)
 
 
-def _partition_count(rows: int) -> int:
+def partition_count(rows: int) -> int:
     """Every pass of a fit pays per row and per task, and a square root balances the two."""
     partition_rows = min(max(40 * math.sqrt(rows), _MIN_PARTITION_ROWS), _MAX_PARTITION_ROWS)
-    return math.ceil(rows / partition_rows)
+    return max(math.ceil(rows / partition_rows), 1)
 
 
 class TrainingSet:
@@ -95,26 +97,34 @@ class TrainingSet:
     Encoding reads `rows` three times, so they should come from a table or a checkpoint.
 
     The vectors are checkpointed, so a fit never goes back to the raw tables, not even after losing
-    an executor. Their layout follows from the keys alone: tree models draw their random numbers
-    per partition, and would otherwise change with the input's order and the cluster's size.
+    an executor. Their layout follows from the keys alone: tree models draw their random numbers per
+    partition, and would otherwise change with the input's order and the cluster's size. The number
+    of `partitions`, and so of tasks in each pass, follows from the number of rows unless it is
+    given here or in the session setting ``spark.propensity.fitPartitions``.
     """
 
-    def __init__(self, rows: DataFrame, formula: Formula):
+    def __init__(self, rows: DataFrame, formula: Formula, partitions: int | None = None):
         rows = rows.where(F.isnotnull(formula.label)).select(*map(quoted, formula.columns))
         self.size, highest_label = rows.agg(F.count("*"), F.max(formula.label)).first()
         if self.size == 0:
             raise ValueError("There are no labelled rows to train on.")
-        self.encoder = Encoder.fit(rows, formula.numeric, formula.categorical, allow_hashing=True)
-        laid_out = rows.repartition(_partition_count(self.size), formula.key)
-        encoded = self.encoder.transform(laid_out.sortWithinPartitions(formula.key))
+        self.encoder = Encoder.fit(rows, formula.numeric, formula.categorical)
+        partitions = partitions or int(rows.sparkSession.conf.get(_PARTITIONS_SETTING, "0"))
+        encoded = (
+            self.encoder.transform(rows)
+            .repartition(partitions or partition_count(self.size), formula.key)
+            .sortWithinPartitions(formula.key)
+        )
         # Stating the number of classes saves a pass in each fit.
         classes = {"ml_attr": {"type": "nominal", "num_vals": int(highest_label) + 1}}
         label = F.col(formula.label).cast("double").alias("label", metadata=classes)
-        self.vectors = checkpoint(encoded.select("features", label))
+        self.vectors = checkpoint(
+            encoded.select(F.col(formula.key).alias("key"), "features", label)
+        )
 
     def fit(self, estimator: Estimator) -> Model:
         """Fit one classifier."""
-        return Model(self.encoder.stages, estimator.fit(self.vectors))
+        return Model(self.encoder, estimator.fit(self.vectors))
 
     def fit_all(self, estimators: Mapping[str, Estimator]) -> dict[str, Model]:
         """Fit several classifiers at the same time."""

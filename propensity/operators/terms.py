@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensity.functions.text import terms
-from propensity.operators.joins import fits_in_broadcast
+from propensity.operators.joins import broadcast_if_small
 from propensity.operators.ranking import top_rows, top_rows_per_group
 from propensity.operators.sketches import approx_frequent_items
 
@@ -54,14 +54,8 @@ def approx_frequent_terms(
     """The terms with at least one in `one_in` of all occurrences, without shuffling the vocabulary.
 
     Gives ``term``, ``approx_occurrences`` and the exact ``total_occurrences``, with the error of
-    `approx_frequent_items`. The sketch needs stop words out of the way first; a list too long to
-    broadcast means shuffling the terms anyway, and then the counts are exact.
+    `approx_frequent_items`.
     """
-    if fits_in_broadcast(stop_words):
-        kept = _without(_occurrences(df, text), F.broadcast(stop_words))
-        frequent = approx_frequent_items(kept, "term", one_in)
-    else:
-        counts = term_counts(df, text, stop_words)
-        counts = counts.withColumn("total", counts.agg(F.sum("occurrences")).scalar())
-        frequent = counts.where(F.col("occurrences") * one_in >= F.col("total"))
+    kept = _without(_occurrences(df, text), broadcast_if_small(stop_words))
+    frequent = approx_frequent_items(kept, "term", one_in)
     return frequent.toDF("term", "approx_occurrences", "total_occurrences")

@@ -18,19 +18,27 @@ from propensity.delivery.categories import with_bucket
 from propensity.delivery.features import CUTOFF, with_known_city
 from propensity.delivery.labels import LABEL
 from propensity.delivery.tables import KEY, Sources, read_table
-from propensity.ml.encoding import Encoder
+from propensity.functions.vectors import vector_parts
+from propensity.ml.encoding import Encoder, vector_column
 from propensity.operators.cleaning import Day, assign_split
-from propensity.operators.columns import indicator_columns
+from propensity.operators.columns import MAX_INDICATOR_COLUMNS, indicator_columns
 from propensity.operators.profiling import index_levels
 from propensity.sources.parquet import write_and_read
 from propensity.sources.scratch import checkpoint, scratch_folder
 
 
 def discovered_level_indicators(
-    spark: SparkSession, data_dir: str, column: str = "state"
+    spark: SparkSession,
+    data_dir: str,
+    column: str = "state",
+    max_levels: int = MAX_INDICATOR_COLUMNS,
 ) -> DataFrame:
-    """One named 0/1 column for each value found in a business column; null gives all zeros."""
-    return indicator_columns(read_table(spark, data_dir, "business").select(KEY, column), column)
+    """One named 0/1 column for each value found in a business column; null gives all zeros.
+
+    More than `max_levels` values are an error.
+    """
+    values = read_table(spark, data_dir, "business").select(KEY, column)
+    return indicator_columns(values, column, max_levels=max_levels)
 
 
 def level_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +74,12 @@ def encode_with_training_levels(
     rows = basetable.with_split(business.select(KEY, *CATEGORICAL_FEATURES))
     encoder = Encoder.fit(rows.where(F.col("split") == "train"), (), CATEGORICAL_FEATURES)
     encoder.save(f"{output_dir}/encoder")
-    vectors = write_and_read(encoder.transform(rows).drop("features"), f"{output_dir}/vectors")
+    vectors = write_and_read(encoder.one_hot(rows), f"{output_dir}/vectors")
     described = {}
-    for column, levels in encoder.levels.items():
-        described[f"{column}_slot"] = encoder.level_slot(column)
-        described[f"{column}_size"] = F.lit(len(levels))
+    for column in CATEGORICAL_FEATURES:
+        parts = vector_parts(vector_column(column))
+        described[f"{column}_slot"] = F.get(parts["slots"], 0)
+        described[f"{column}_size"] = parts["vector_size"]
     return vectors.withColumns(described).select(KEY, "split", *described)
 
 
@@ -79,16 +88,16 @@ def feature_vectors(
 ) -> DataFrame:
     """The labelled basetable as feature vectors with named slots, listed slot by slot.
 
-    One vector and label per business is written to `output_dir`, ready for training, with the slot
-    names in the column's metadata. The rarest city and state are the baselines and have no slot.
+    `output_dir` receives the ``vectors``, one with its label per business and ready for training,
+    and the names of their ``slots``. The rarest city and state are the baselines and have no slot.
     """
     rows = basetable.delivery_basetable(Sources.read(spark, data_dir), cutoff)
     rows = checkpoint(basetable.labelled(rows).withColumnRenamed(LABEL, "label"))
     encoder = Encoder.fit(rows, NUMERIC_FEATURES, CATEGORICAL_FEATURES, drop_last=True)
-    vectors = write_and_read(
-        encoder.transform(rows).select(KEY, "features", "label"),
-        output_dir or scratch_folder(spark, "feature-vectors"),
-    )
-    size = F.lit(len(encoder.slot_names)).alias("vector_size")
+    output_dir = output_dir or scratch_folder(spark, "feature-vectors")
+    encoder.slots().write.parquet(f"{output_dir}/slots")
+    vectors = encoder.transform(rows).select(KEY, "features", "label")
+    vectors = write_and_read(vectors, f"{output_dir}/vectors")
+    size = F.lit(encoder.size).alias("vector_size")
     slots = encoder.explode_slots(vectors, KEY, "label")
     return slots.select(KEY, "slot", "feature", "value", size, "label")

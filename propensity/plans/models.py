@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +14,10 @@ from propensity.delivery.experiment import (
     model_quality,
     score_businesses,
 )
-from propensity.delivery.features import AUDIENCE_MEANS, CUTOFF, reviewer_features
+from propensity.delivery.features import CUTOFF, reviewer_features
 from propensity.delivery.labels import LABEL
 from propensity.delivery.tables import KEY, Sources, read_table
-from propensity.ml.training import Model
+from propensity.ml.training import Formula, Model
 from propensity.operators import evaluation
 from propensity.operators.cleaning import Day
 from propensity.operators.columns import union_all
@@ -42,7 +40,7 @@ def logistic_delivery_model(
     """
     experiment = Experiment.read(spark, data_dir, cutoff)
     predictions = experiment.predictions({"logistic": experiment.fit("logistic")})
-    publish_reports(spark, {"model_quality": model_quality(predictions)}, report_dir)
+    publish_reports(spark, {"model_quality": model_quality(predictions, ["logistic"])}, report_dir)
     return _held_out(predictions)
 
 
@@ -54,9 +52,9 @@ def forest_delivery_model(
     Reports AUC and accuracy, and the precision, recall and F1 of each class, on the test rows.
     """
     experiment = Experiment.read(spark, data_dir, cutoff)
-    predictions = experiment.predictions({"forest": experiment.fit("forest")}, experiment.test)
+    predictions = experiment.predictions({"forest": experiment.fit("forest")}, ["test"])
     reports = {
-        "model_quality": model_quality(predictions),
+        "model_quality": model_quality(predictions, ["forest"], ["test"]),
         "class_metrics": evaluation.class_metrics(predictions, "prediction", "label"),
     }
     publish_reports(spark, reports, report_dir)
@@ -72,19 +70,19 @@ def boosted_delivery_model(
     """
     experiment = Experiment.read(spark, data_dir, cutoff)
     predictions = experiment.predictions({"boosted": experiment.fit("boosted")})
-    publish_reports(spark, {"model_quality": model_quality(predictions)}, report_dir)
+    publish_reports(spark, {"model_quality": model_quality(predictions, ["boosted"])}, report_dir)
     return predictions.drop("model")
 
 
 def model_comparison(spark: SparkSession, data_dir: str, cutoff: Day = CUTOFF) -> DataFrame:
     """AUC and accuracy of the three classifiers on the training and the test rows."""
     experiment = Experiment.read(spark, data_dir, cutoff)
-    return model_quality(experiment.predictions(experiment.fit_all()))
+    return model_quality(experiment.predictions(experiment.fit_all()), CLASSIFIERS)
 
 
 def _test_predictions(spark: SparkSession, data_dir: str, cutoff: Day) -> DataFrame:
     experiment = Experiment.read(spark, data_dir, cutoff)
-    return experiment.predictions(experiment.fit_all(), experiment.test)
+    return experiment.predictions(experiment.fit_all(), ["test"])
 
 
 def model_lift_curves(spark: SparkSession, data_dir: str, cutoff: Day = CUTOFF) -> DataFrame:
@@ -117,16 +115,13 @@ def audience_model_comparison(
     sources = Sources.read(spark, data_dir)
     audience = reviewer_features(sources.review, read_table(spark, data_dir, "reviewer"), cutoff)
     rows = checkpoint(join_on_key(delivery_basetable(sources, cutoff), [audience], KEY, "left"))
-    formulas = {
-        "standard": FORMULA,
-        "with_audience": replace(FORMULA, numeric=(*FORMULA.numeric, *AUDIENCE_MEANS)),
-    }
+    formulas = {"standard": FORMULA, "with_audience": Formula.from_other_columns(rows, KEY, LABEL)}
 
     def predict_with(name: str) -> DataFrame:
         experiment = Experiment(rows, formulas[name])
         return experiment.predictions({name: experiment.fit(classifier)})
 
-    quality = model_quality(union_all(in_parallel(spark, predict_with, formulas)))
+    quality = model_quality(union_all(in_parallel(spark, predict_with, formulas)), formulas)
     return quality.withColumnRenamed("model", "features")
 
 
@@ -138,8 +133,9 @@ def logistic_training_curves(
     Reports the training AUC.
     """
     experiment = Experiment.read(spark, data_dir, cutoff)
-    predictions = experiment.predictions({"logistic": experiment.fit("logistic")}, experiment.train)
-    publish_reports(spark, {"model_quality": model_quality(predictions)}, report_dir)
+    predictions = experiment.predictions({"logistic": experiment.fit("logistic")}, ["train"])
+    quality = model_quality(predictions, ["logistic"], ["train"])
+    publish_reports(spark, {"model_quality": quality}, report_dir)
     return evaluation.threshold_metrics(predictions, "probability", "label")
 
 

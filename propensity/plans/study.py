@@ -11,7 +11,7 @@ from propensity.delivery.experiment import Experiment, model_quality
 from propensity.delivery.features import CUTOFF
 from propensity.delivery.raw_files import load_raw_tables
 from propensity.delivery.tables import KEY, Sources
-from propensity.ml.explain import tree_importance
+from propensity.ml.explain import linear_importance, tree_importance
 from propensity.operators.cleaning import Day
 from propensity.operators.columns import union_named
 from propensity.operators.profiling import column_profile, table_counts
@@ -51,6 +51,8 @@ def delivery_prediction_job(
         The modelling table as Parquet.
     ``reports/``
         Source profile, sizes, class balance, model quality and leading features, as JSON lines.
+        ``ridge_features`` is a steadier ranking than the logistic model's own, from a penalised
+        fit.
     ``predictions/``
         The logistic model's test predictions as gzip JSON lines.
     """
@@ -68,12 +70,13 @@ def delivery_prediction_job(
     }
     publish_reports(spark, data_reports, f"{output_dir}/reports")
 
-    models = experiment.fit_all()
+    models, training = experiment.fit_all(), experiment.training
     predictions = experiment.predictions(models)
     model_reports = {
-        "model_quality": model_quality(predictions),
-        "logistic_features": experiment.logistic_importance(_TOP_FEATURES),
-        "forest_features": tree_importance(models["forest"], experiment.training, _TOP_FEATURES),
+        "model_quality": model_quality(predictions, models),
+        "logistic_features": linear_importance(models["logistic"], training, _TOP_FEATURES),
+        "ridge_features": experiment.logistic_importance(_TOP_FEATURES),
+        "forest_features": tree_importance(models["forest"], training, _TOP_FEATURES),
     }
     publish_reports(spark, model_reports, f"{output_dir}/reports")
 

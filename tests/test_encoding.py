@@ -4,10 +4,13 @@ import math
 
 import pytest
 
-from propensity.ml import encoding
 from propensity.ml.encoding import Encoder
 from propensity.ml.training import Formula
 from propensity.plans.encodings import encode_with_training_levels, feature_vectors
+from propensity.plans.encodings_sql import ENCODE_WITH_TRAINING_LEVELS, FEATURE_VECTORS
+from propensity.plans.explanations import logistic_feature_importance
+from tests import odd_tables
+from tests.comparison import assert_matches_sql
 
 SCHEMA = "x double, n int, city string, state string"
 
@@ -18,42 +21,62 @@ def training_rows(frame):
     return frame([(1.0, 1, city, None) for city in cities], SCHEMA)
 
 
+@pytest.fixture(scope="module")
+def many_cities_dir(tmp_path_factory):
+    """150,000 cities of one business each, and one large city whose businesses all deliver."""
+    cities = [f"town {number}" for number in range(150_000)] + ["Metropolis"] * 3_000
+    rows = [
+        {
+            "business_id": str(number),
+            "review_id": str(number),
+            "city": city,
+            "date": "2019-06-01 12:00:00",
+            "delivery_or_takeout": "TRUE" if city == "Metropolis" else "FALSE",
+        }
+        for number, city in enumerate(cities)
+    ]
+    tables = dict.fromkeys(["business", "checkin", "tip", "review", "lockdown"], rows)
+    return odd_tables.write_tables(tmp_path_factory.mktemp("cities"), tables)
+
+
 def _features(encoded):
-    return [row.features.toArray().tolist() for row in encoded.collect()]
+    return sorted(row.features.toArray().tolist() for row in encoded.collect())
 
 
-def _slot_names_in_metadata(df):
-    kinds = df.schema["features"].metadata["ml_attr"]["attrs"].values()
-    slots = sorted((slot["idx"], slot["name"]) for kind in kinds for slot in kind)
-    return [name for _, name in slots]
+def _slot_names(slots):
+    return [row.feature for row in sorted(slots.collect())]
 
 
-def test_later_rows_are_encoded_with_the_training_levels(frame, training_rows):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_later_rows_get_the_training_levels(frame, training_rows, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("propensity.operators.joins.BROADCAST_MAX_ROWS", broadcast_limit)
     encoder = Encoder.fit(training_rows, ["x", "n"], ["city", "state"])
-    rows = [(math.nan, None, "", "AZ"), (2.5, 3, "unseen", None), (None, 0, None, "")]
+    rows = [(math.nan, None, "", "AZ"), (2.5, 3, "unseen", None), (-math.inf, 0, None, "")]
     later = frame(rows, SCHEMA)
     encoded = encoder.transform(later)
-    assert encoded.columns == [*later.columns, "city_vector", "features"]
-    assert _slot_names_in_metadata(encoded) == ["x", "n", "city=b", "city=", "city=Ａ", "city=😀"]
-    assert _features(encoded) == [[0, 0, 0, 1, 0, 0], [2.5, 3, 0, 0, 0, 0], [0] * 6]
+    assert encoder.small == bool(broadcast_limit)
+    assert encoded.columns == [*later.columns, "features"]
+    assert _slot_names(encoder.slots()) == ["x", "n", "city=b", "city=", "city=Ａ", "city=😀"]
+    assert _features(encoded) == [[0] * 6, [0, 0, 0, 1, 0, 0], [2.5, 3, 0, 0, 0, 0]]
 
 
 def test_the_last_level_can_serve_as_the_baseline(training_rows):
     encoder = Encoder.fit(training_rows, [], ["city"], drop_last=True)
-    assert encoder.slot_names == ["city=b", "city=", "city=Ａ"]
+    assert _slot_names(encoder.slots()) == ["city=b", "city=", "city=Ａ"]
     assert _features(encoder.transform(training_rows.where("city = '😀'"))) == [[0, 0, 0]]
 
 
-def test_too_many_levels_are_hashed_or_refused(frame, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 20)
-    monkeypatch.setattr(encoding, "HASHED_SLOTS", 4)
-    rows = frame([(0.0, 0, f"c{n}" if n else None, "AZ") for n in range(100)], SCHEMA)
-    with pytest.raises(ValueError, match="over 20 levels"):
-        Encoder.fit(rows, [], ["city", "state"])
+def test_any_number_of_levels_gets_exact_slots(spark, many_cities_dir):
+    one_hot = encode_with_training_levels(spark, many_cities_dir)
+    assert_matches_sql(one_hot, ENCODE_WITH_TRAINING_LEVELS, many_cities_dir)
+    city_slots = feature_vectors(spark, many_cities_dir).where("slot >= 25")
+    assert_matches_sql(city_slots, f"FROM ({FEATURE_VECTORS}) WHERE slot >= 25", many_cities_dir)
+
 
-    encoder = Encoder.fit(rows, [], ["city", "state"], allow_hashing=True)
-    assert sorted(encoder.slot_names) == ["city=#0", "city=#1", "city=#2", "city=#3", "state=AZ"]
-    assert [sum(vector) for vector in _features(encoder.transform(rows))] == [1] + [2] * 99
+def test_a_model_names_its_features_among_any_number_of_levels(spark, many_cities_dir):
+    first, second = logistic_feature_importance(spark, many_cities_dir, k=2).sort("rank").collect()
+    assert first.feature == "city=Metropolis"
+    assert second.feature.startswith("city=town ")
 
 
 def test_a_formula_takes_every_other_column_but_never_the_key(frame):
@@ -65,9 +88,9 @@ def test_a_formula_takes_every_other_column_but_never_the_key(frame):
 
 
 def test_written_feature_vectors_keep_their_slot_names(spark, odd_dir, tmp_path):
-    slots = feature_vectors(spark, odd_dir, str(tmp_path / "vectors")).collect()
+    slots = feature_vectors(spark, odd_dir, str(tmp_path)).collect()
     written = spark.read.parquet(str(tmp_path / "vectors"))
-    names = _slot_names_in_metadata(written)
+    names = _slot_names(spark.read.parquet(str(tmp_path / "slots")))
     vectors = dict(written.select("business_id", "features").collect())
     for row in slots:
         assert (names[row.slot], vectors[row.business_id][row.slot]) == (row.feature, row.value)
@@ -81,6 +104,6 @@ def test_one_hot_vectors_and_their_encoder_are_delivered(spark, frame, odd_dir,
         assert row.state_vector.toArray().tolist() == expected
 
     later = frame([("😀", "a new state")], "city string, state string")
-    encoded = Encoder.load(spark, str(tmp_path / "encoder")).transform(later).first()
+    encoded = Encoder.load(spark, str(tmp_path / "encoder")).one_hot(later).first()
     assert encoded.city_vector == written.where("city = '😀'").first().city_vector
     assert (encoded.city_vector.numNonzeros(), encoded.state_vector.numNonzeros()) == (1, 0)

@@ -5,14 +5,14 @@ import hashlib
 import math
 
 import pytest
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
-from propensity.functions.dates import parse_date, parse_timestamp, weekday_name
+from propensity.functions.dates import fitting_format, parse_date, parse_timestamp, weekday_name
 from propensity.functions.levels import bucket_values, flag_to_int, hash_bucket, indicator
 from propensity.functions.numbers import is_finite, nan_to_null, quantile_bin, ratio_or_zero
 from propensity.functions.text import first_item, list_items, list_length, terms
-from propensity.functions.vectors import nonzero_slots
+from propensity.functions.vectors import sparse_vector, vector_parts
 from tests.odd_tables import ODD_DATES
 
 
@@ -47,6 +47,29 @@ def test_times_parse_strictly_under_any_session_settings(apply, configure, polic
     assert apply(parse_date, texts) == [time and time.date() for time in expected]
 
 
+def test_other_formats_are_as_strict_and_the_first_that_fits_counts(apply):
+    formats = ["yyyy-MM-dd'T'HH:mm:ss", "dd/MM/yyyy HH:mm", "MM/dd/yyyy HH:mm", "yyyy.MM.dd"]
+    expected = {
+        " 2019-03-10T02:30:59 ": (1, dt.datetime(2019, 3, 10, 2, 30, 59)),
+        "01/02/2019 03:04": (2, dt.datetime(2019, 2, 1, 3, 4)),
+        "01/13/2019 03:04": (3, dt.datetime(2019, 1, 13, 3, 4)),
+        "2020.02.29": (4, dt.datetime(2020, 2, 29)),
+    }
+    unreadable = ["2019.02.29", "2020x02x29", "1/02/2019 03:04", "01/02/2019 24:00", "2020.02.29\n"]
+    expected |= dict.fromkeys([*unreadable, "2019-03-10t02:30:59", "", None], (None, None))
+    numbers = apply(lambda column: fitting_format(column, formats), expected)
+    times = apply(lambda column: parse_timestamp(column, formats), expected)
+    assert list(zip(numbers, times)) == list(expected.values())
+
+
+@pytest.mark.parametrize(
+    "fmt", ["yy-MM-dd", "yyyy-MM", "yyyy-MM-ddTHH", "yyyy-MM-dd dd", "yyyy-MM-dd'"]
+)
+def test_a_format_that_cannot_be_read_strictly_is_refused(spark, fmt):
+    with pytest.raises(ValueError, match="needs yyyy"):
+        parse_date("text", fmt)
+
+
 def test_weekday_names(apply):
     days = [dt.datetime(2019, 1, 7), dt.datetime(2019, 1, 13, 23, 59, 59), None]
     assert apply(weekday_name, days, "timestamp_ntz") == ["Mon", "Sun", None]
@@ -106,9 +129,13 @@ def test_quantile_bins_have_exact_edges_at_any_size(apply):
     assert bins == [1, 3, 4, 10]
 
 
-def test_nonzero_slots_of_dense_and_sparse_vectors(frame):
-    rows = [(1, 2, 0, 4, 5, 6), (0, 0, 0, 0, 7, 0), (0, 0, 0, 0, 0, 0)]
-    numbers = frame(rows, "a int, b int, c int, d int, e int, f int")
-    vectors = VectorAssembler(inputCols=numbers.columns, outputCol="v").transform(numbers)
-    slots = [row[0] for row in vectors.select(nonzero_slots("v")).collect()]
-    assert slots == [{0: 1, 1: 2, 3: 4, 4: 5, 5: 6}, {4: 7}, {}]
+def test_a_sparse_vector_holds_its_values_exactly(frame):
+    entries = [
+        (0, 0.1 + 0.2), (1, 0.0), (None, 1.0), (7, 5e-324), (999_999, -1.7976931348623157e308)
+    ]
+    rows = frame([(entries,), ([],)], "entries array<struct<slot: int, value: double>>")
+    vectors = rows.select(sparse_vector(10**6, F.col("entries")).alias("v"))
+    full, empty = vectors.withColumns(vector_parts("v")).collect()
+    kept = {slot: value for slot, value in entries if slot not in (1, None)}
+    assert full == (SparseVector(10**6, kept), 10**6, list(kept), list(kept.values()))
+    assert empty == (SparseVector(10**6, {}), 10**6, [], [])

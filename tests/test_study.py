@@ -9,17 +9,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from propensity import cli
+from propensity.delivery.experiment import Experiment, score_businesses
 from propensity.delivery.tables import JSON_FIELDS
+from propensity.ml.explain import linear_importance
 from propensity.plans import (
     audits_sql,
     features,
     features_sql,
     ingest,
+    profiles,
     profiles_sql,
     words,
     words_sql,
 )
 from propensity.plans.catalog import JOBS
+from propensity.sources.json_files import REJECTED
 from tests import brute_force
 from tests.comparison import assert_matches_sql, assert_same_rows
 
@@ -91,6 +95,15 @@ def test_the_study_reports_on_its_models(spark, study_dir, report, food_auc):
     assert report("logistic_features").count() == report("forest_features").count() == 10
 
 
+def test_the_reported_logistic_features_are_those_of_the_exported_model(spark, study_dir, report):
+    experiment = Experiment(spark.read.parquet(str(study_dir / "basetable")))
+    model = experiment.fit("logistic")
+    exported = spark.read.json(str(study_dir / "predictions")).select("business_id", "probability")
+    assert_same_rows(score_businesses(model, experiment.test).select(*exported.columns), exported)
+    expected = linear_importance(model, experiment.training)
+    assert_same_rows(report("logistic_features").select(*expected.columns), expected)
+
+
 def test_the_study_exports_the_logistic_predictions(spark, study_dir):
     exported = [
         json.loads(line).values()
@@ -105,7 +118,10 @@ def test_raw_files_become_a_data_folder_for_the_other_jobs(spark, sample_dir, ra
     data_dir = str(tmp_path)
     counts = ingest.ingest_raw_tables(spark, raw_dir, data_dir)
     assert [row.row_count for row in counts.where("status = 'rejected'").collect()] == [1] * 5
-    assert spark.read.parquet(f"{data_dir}/rejected/business").first().file.endswith("cut.json")
+    [cut] = spark.read.parquet(f"{data_dir}/rejected/business").collect()
+    assert cut[REJECTED].file.endswith("cut.json")
+    profile = profiles.source_profile(spark, data_dir)
+    assert_matches_sql(profile, profiles_sql.SOURCE_PROFILE, sample_dir)
     basetable = features.delivery_basetable(spark, data_dir)
     assert_matches_sql(basetable, features_sql.DELIVERY_BASETABLE, sample_dir)
     assert_matches_sql(words.tip_top_terms(spark, data_dir), words_sql.TIP_TOP_TERMS, data_dir)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
+from propensity.functions.levels import hash_bucket
 from propensity.ml import tuning
 from propensity.ml.classifiers import boosted_trees, logistic_regression, random_forest
 from propensity.ml.ensembles import fit_and_score
@@ -33,7 +34,7 @@ def _made_up_rows(seed, count):
     for id_ in range(count):
         signal = rng.gauss(0, 1)
         label = int(rng.random() < 1 / (1 + math.exp(-3 * signal)))
-        noise = rng.choice([None, math.nan, rng.gauss(0, 100), rng.gauss(0, 100)])
+        noise = rng.choice([None, math.nan, math.inf, rng.gauss(0, 100), rng.gauss(0, 100)])
         yield id_, label, signal, noise, 7.0, rng.choice([None, "", "a", f"only in {seed}"])
 
 
@@ -74,12 +75,13 @@ def test_a_model_ranks_rows_that_it_never_saw(models, held_out, name):
     assert brute_force.auc((row.probability, row.y) for row in scored) > 0.85
 
 
-def test_a_saved_model_is_a_plain_pipeline_and_scores_the_same(spark, models, held_out, tmp_path):
+def test_a_saved_model_scores_the_same(spark, models, held_out, tmp_path):
     path = str(tmp_path / "model")
     models["forest"].save(path)
     loaded = Model.load(spark, path)
     assert _probabilities(loaded, held_out) == _probabilities(models["forest"], held_out)
-    assert len(PipelineModel.load(path).stages[-1].trees) == len(models["forest"].classifier.trees)
+    [plain] = PipelineModel.load(f"{path}/classifier").stages
+    assert len(plain.trees) == len(models["forest"].classifier.trees)
 
 
 def test_a_forest_does_not_depend_on_the_order_of_its_input(train, held_out, monkeypatch):
@@ -91,6 +93,15 @@ def test_a_forest_does_not_depend_on_the_order_of_its_input(train, held_out, mon
     assert first == second
 
 
+def test_the_caller_may_set_the_tasks_of_a_fit(spark, train):
+    assert TrainingSet(train, FORMULA, partitions=5).vectors.rdd.getNumPartitions() == 5
+    spark.conf.set("spark.propensity.fitPartitions", 3)
+    try:
+        assert TrainingSet(train, FORMULA).vectors.rdd.getNumPartitions() == 3
+    finally:
+        spark.conf.unset("spark.propensity.fitPartitions")
+
+
 def test_training_needs_labelled_rows_but_not_both_classes(train, held_out):
     with pytest.raises(ValueError, match="no labelled rows"):
         TrainingSet(train.replace([0, 1], None, "y"), FORMULA)
@@ -106,7 +117,8 @@ def test_features_may_have_any_name(train, held_out, models):
     model = training.fit(ESTIMATORS["boosted"]())
     renamed = _probabilities(model, held_out.withColumnsRenamed(names))
     assert renamed == _probabilities(models["boosted"], held_out)
-    assert {"Food&Beverage share", "owner's.town=a"} <= set(training.encoder.slot_names)
+    features = {row.feature for row in training.encoder.slots().collect()}
+    assert {"Food&Beverage share", "owner's.town=a"} <= features
 
 
 def test_tree_importances_find_the_signal_and_sum_to_one(models, training):
@@ -117,7 +129,7 @@ def test_tree_importances_find_the_signal_and_sum_to_one(models, training):
 
 def test_linear_importances_are_in_standard_deviations(models, training, train):
     ranked = {row.feature: row for row in linear_importance(models["logistic"], training).collect()}
-    noise = np.nan_to_num([row.noise or 0.0 for row in train.collect()])
+    noise = np.nan_to_num([row.noise or 0.0 for row in train.collect()], posinf=0)
     assert ranked["signal"].rank == 1
     assert "constant" not in ranked
     assert ranked["noise"].std_dev == pytest.approx(noise.std(ddof=1))
@@ -141,18 +153,16 @@ def test_the_start_of_a_boosted_model_equals_a_smaller_fit(training, held_out):
         assert_same_rows(rows.select("id", probability), separately)
 
 
-def test_a_forest_grown_in_parts_behaves_like_one_grown_at_once(training, held_out):
-    estimators = [random_forest(seed=1, numTrees=size) for size in (5, 10, 200)]
-    encoded = training.encoder.transform(held_out)
-    rows, probabilities = fit_and_score(estimators, training.vectors, encoded)
-    small, medium, large = np.array(rows.select(*probabilities).collect()).T
-    small_at_once, large_at_once = (
-        np.array(_probabilities(training.fit(estimators[n]), held_out))[:, 1] for n in (0, 2)
-    )
-    assert small == pytest.approx(small_at_once)
-    distances = [np.abs(each - large_at_once).mean() for each in (small, medium, large)]
-    assert distances[0] > distances[1] > distances[2]
-    assert distances[2] < 0.02
+def test_each_forest_of_a_search_is_really_fitted(validation, train, tmp_path):
+    result = grid_search(random_forest(seed=1), {"numTrees": [3, 8]}, validation, str(tmp_path))
+    fold = hash_bucket("id", "fold-1", 2)
+    splits = [
+        (TrainingSet(train.where(fold != n), FORMULA), train.where(fold == n)) for n in (0, 1)
+    ]
+    for settings, mean_auc in result.scores:
+        scored = [fit.fit(random_forest(seed=1, **settings)).score(rows) for fit, rows in splits]
+        aucs = [brute_force.auc(rows.select("probability", "y").collect()) for rows in scored]
+        assert mean_auc == pytest.approx(statistics.mean(aucs), abs=1e-9)
 
 
 def test_each_row_is_scored_by_a_model_of_the_other_folds(validation, train):
