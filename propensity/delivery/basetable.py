@@ -53,8 +53,8 @@ def in_basetable_form(wide: DataFrame) -> DataFrame:
     """Keep the basetable's columns, with whole numbers as int; one too large becomes null."""
     types = dict(wide.dtypes)
     columns = [name for name in COLUMNS if name in types]
-    narrowed = cast_columns(wide, {name: "int" for name in columns if types[name] == "bigint"})
-    return narrowed.select(*columns)
+    whole = [name for name in columns if types[name].startswith(("bigint", "decimal"))]
+    return cast_columns(wide, dict.fromkeys(whole, "int")).select(*columns)
 
 
 def active(wide: DataFrame) -> DataFrame:

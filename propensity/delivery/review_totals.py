@@ -18,14 +18,21 @@ from propensity.operators.incremental import (
     signed_mean_totals,
 )
 from propensity.sources.scratch import checkpoint
+from propensity.sources.store import Log
 
 RATING_COLUMNS = ("review_id", KEY, "user_id", "stars")
 VOTE_COLUMNS = ("useful", "funny", "cool")
 
+RATINGS_BY_AUTHOR = Log("user_id", spread_by="review_id")
+
 
 def _signed_totals(signed_reviews: DataFrame) -> DataFrame:
     centered = center_stars(signed_reviews, within=["sign"]).where(F.isnotnull(KEY))
-    totals = [total for column in REVIEW_MEANS.values() for total in signed_mean_totals(column)]
+    totals = [
+        total
+        for column in REVIEW_MEANS.values()
+        for total in signed_mean_totals(column, whole=column in VOTE_COLUMNS)
+    ]
     return centered.groupBy(KEY).agg(F.sum("sign").alias("review_count_rev"), *totals)
 
 
@@ -35,12 +42,14 @@ def review_totals(reviews: DataFrame) -> DataFrame:
 
 
 def review_total_changes(
-    unchanged: DataFrame, added: DataFrame, removed: DataFrame | None = None
+    peers: DataFrame, added: DataFrame, removed: DataFrame | None = None
 ) -> DataFrame:
-    """What to add to the totals when some reviews start to count and others cease to."""
+    """What to add to the totals when some reviews start to count and others cease to.
+
+    `peers` are the unchanged reviews by the authors of those.
+    """
     # The votes of unchanged reviews would cancel out, so they are not even read.
-    ratings = unchanged.select(*RATING_COLUMNS)
-    signed = groups_before_and_after(ratings, added, removed, "user_id", spread_by="review_id")
+    signed = groups_before_and_after(peers.select(*RATING_COLUMNS), added, removed)
     return _signed_totals(checkpoint(signed.select(*RATING_COLUMNS, *VOTE_COLUMNS, "sign")))
 
 

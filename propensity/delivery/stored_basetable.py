@@ -12,6 +12,7 @@ from propensity.delivery.feed import LINE_ORDER, parse_feed, records_of
 from propensity.delivery.labels import LABEL, label_reports
 from propensity.delivery.review_totals import (
     RATING_COLUMNS,
+    RATINGS_BY_AUTHOR,
     VOTE_COLUMNS,
     review_total_changes,
     review_totals,
@@ -20,28 +21,35 @@ from propensity.delivery.review_totals import (
 from propensity.delivery.tables import KEY, Sources
 from propensity.functions.dates import parse_date
 from propensity.operators.cleaning import Day
-from propensity.operators.incremental import add_totals
+from propensity.operators.incremental import EXACT_TOTAL, add_totals
 from propensity.operators.joins import join_on_key, rows_for_keys, rows_not_in
 from propensity.operators.upsert import as_original, winning_changes
 from propensity.sources.frames import local_frame
 from propensity.sources.scratch import checkpoint
-from propensity.sources.store import Store
+from propensity.sources.store import Keyed, Log, Store, WriteTable
 
 
 class StoredBasetable:
-    """The basetable for one cutoff, with what it takes to update it. Three tables change together:
+    """The basetable for one cutoff, with what it takes to update it. Four tables change together:
 
     ``basetable``
         A row for every listed business, since any may come to qualify, with its review totals.
     ``reviews``
         The numbers of the counted and the edited reviews, so that an edit can be taken back.
+    ``ratings``
+        The counted stars by author, as a log in which ``sign`` -1 withdraws an earlier row.
     ``applied_lines``
         The feed lines already taken in, so that none is applied twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str, cutoff: Day = CUTOFF):
-        keys = {"basetable": [KEY], "reviews": ["review_id"], "applied_lines": []}
-        self.store = Store(spark, f"{folder}/after-{cutoff}", keys)
+        tables = {
+            "basetable": Keyed([KEY]),
+            "reviews": Keyed(["review_id"]),
+            "ratings": RATINGS_BY_AUTHOR,
+            "applied_lines": Log(),
+        }
+        self.store = Store(spark, f"{folder}/after-{cutoff}", tables)
         self._cutoff = cutoff
 
     def create_if_missing(self, sources: Sources) -> None:
@@ -53,6 +61,7 @@ class StoredBasetable:
         counted = recent.select(*RATING_COLUMNS, *VOTE_COLUMNS, F.lit(True).alias("counted"))
         with self.store.commit() as write:
             reviews = write("reviews", as_original(counted, LINE_ORDER))
+            write("ratings", _signed_ratings(reviews, 1))
             parts = self._rollups(sources.checkin, sources.tip, sources.lockdown)
             wide = join_on_key(own, [*parts, review_totals(reviews)], KEY, "left")
             write("basetable", with_review_means(wide))
@@ -71,7 +80,8 @@ class StoredBasetable:
             write("applied_lines", lines.select("line_id"))
             edited = write("reviews", winning_changes(reviews, edits, "review_id", LINE_ORDER))
             parts = self._rollups(*(records_of(lines, s) for s in ("checkin", "tip", "lockdown")))
-            changes = checkpoint(join_on_key(_review_changes(reviews, edited), parts, KEY, "full"))
+            review_changes = self._apply_edits(reviews, edited, write)
+            changes = checkpoint(join_on_key(review_changes, parts, KEY, "full"))
             updated = add_totals(basetable, changes, KEY, maxima=[LABEL], new_keys=False)
             write("basetable", with_review_means(updated))
 
@@ -81,17 +91,23 @@ class StoredBasetable:
 
     def _rollups(self, checkin: DataFrame, tip: DataFrame, lockdown: DataFrame) -> list[DataFrame]:
         reports = label_reports(lockdown).groupBy(KEY)
+        tip = tip.withColumn("compliment_count", F.col("compliment_count").cast(EXACT_TOTAL))
         return [
             features.checkin_features(checkin, self._cutoff),
             features.tip_features(tip, self._cutoff),
             reports.agg(F.count("*").alias("reports"), F.max(LABEL).alias(LABEL)),
         ]
 
+    def _apply_edits(self, reviews: DataFrame, edited: DataFrame, write: WriteTable) -> DataFrame:
+        """Log the ratings that `edited` adds and withdraws, and return the totals' changes."""
+        added = edited.where("counted")
+        removed = checkpoint(rows_for_keys(reviews.where("counted"), edited, "review_id"))
+        moved = write("ratings", _signed_ratings(added, 1).union(_signed_ratings(removed, -1)))
+        logged = self.store.lookup("ratings", moved).groupBy(*RATING_COLUMNS)
+        standing = logged.agg(F.sum("sign").alias("sign")).where("sign > 0")
+        peers = standing.join(edited.select("review_id"), "review_id", "left_anti")
+        return review_total_changes(peers, added, removed)
 
-def _review_changes(stored: DataFrame, edited: DataFrame) -> DataFrame:
-    counted = stored.where("counted")
-    return review_total_changes(
-        unchanged=counted.join(edited.select("review_id"), "review_id", "left_anti"),
-        added=edited.where("counted"),
-        removed=checkpoint(rows_for_keys(counted, edited, "review_id")),
-    )
+
+def _signed_ratings(reviews: DataFrame, sign: int) -> DataFrame:
+    return reviews.select(*RATING_COLUMNS, F.lit(sign).alias("sign"))

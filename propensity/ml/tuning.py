@@ -24,7 +24,7 @@ from propensity.ml.training import Formula, Model, TrainingSet
 from propensity.operators.columns import union_all
 from propensity.operators.evaluation import area_under_roc
 from propensity.sources.scratch import checkpoint
-from propensity.sources.store import Store
+from propensity.sources.store import Log, Store
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +60,7 @@ class CrossValidation:
         """Every row's ``probability`` under each named ``model``, fitted without its ``fold``.
 
         Yields an estimator's scores as soon as all its folds are fitted, while others are still
-        under way. Sizes of the same ensemble are a family: they share fits and come together.
+        under way. Sizes of one boosted model are a family: they share fits and come together.
         """
         families: dict[str, dict[str, Estimator]] = defaultdict(dict)
         for name, estimator in estimators.items():
@@ -74,7 +74,7 @@ class CrossValidation:
             by_model = F.map_from_arrays(F.lit(list(names)), F.array(*probabilities))
             return family, rows.select(*keep, F.explode(by_model).alias("model", "probability"))
 
-        jobs = [(family, *fold) for family in families for fold in self._encoded]
+        jobs = [(family, *fold) for family in families for fold in self._encoded[:-1]]
         results = in_parallel(self.rows.sparkSession, score, jobs, self.parallelism, ordered=False)
         scored_folds = defaultdict(list)
         with closing(results):
@@ -99,18 +99,26 @@ class CrossValidation:
         )
         return repr((tuple(summary.first()), self.formula, self.folds, self.seed))
 
+    @property
+    def whole(self) -> TrainingSet:
+        """All rows, encoded for the refit of a winner."""
+        return self._encoded[-1][0]
+
     @cached_property
-    def _encoded(self) -> list[tuple[TrainingSet, DataFrame]]:
+    def _encoded(self) -> list[tuple[TrainingSet, DataFrame | None]]:
+        """Training and held-out rows of each fold, and last of one that holds nothing out."""
         key, label = self.formula.key, self.formula.label
         # The prefix makes the folds independent of a train/test split with the same seed.
         rows = self.rows.withColumn("fold", hash_bucket(key, f"fold-{self.seed}", self.folds))
 
-        def encode(fold: int) -> tuple[TrainingSet, DataFrame]:
+        def encode(fold: int) -> tuple[TrainingSet, DataFrame | None]:
             training = TrainingSet(rows.where(F.col("fold") != fold), self.formula)
+            if fold == self.folds:
+                return training, None
             held_out = training.encoder.transform(rows.where(F.col("fold") == fold))
             return training, checkpoint(held_out.select(key, "fold", label, "features"))
 
-        return list(in_parallel(rows.sparkSession, encode, range(self.folds), self.parallelism))
+        return list(in_parallel(rows.sparkSession, encode, range(self.folds + 1), self.parallelism))
 
 
 @dataclass(frozen=True)
@@ -140,7 +148,7 @@ def grid_search(
     """
     spark, label = validation.rows.sparkSession, validation.formula.label
     search_id = hashlib.sha256(validation.fingerprint().encode()).hexdigest()[:16]
-    store = Store(spark, f"{state_dir}/{search_id}", {"scores": ()})
+    store = Store(spark, f"{state_dir}/{search_id}", {"scores": Log()})
     finished = {} if store.is_empty else dict(store.read("scores").collect())
 
     combinations = [dict(zip(grid, values)) for values in itertools.product(*grid.values())]
@@ -162,5 +170,5 @@ def grid_search(
                 log.info("Mean AUC %s with %s", mean_auc, candidates[name])
 
     best = candidates[max(candidates, key=lambda name: finished[name] or 0)]
-    model = TrainingSet(validation.rows, validation.formula).fit(_configured(estimator, best))
+    model = validation.whole.fit(_configured(estimator, best))
     return SearchResult([(each, finished[name]) for name, each in candidates.items()], best, model)

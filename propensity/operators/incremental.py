@@ -13,19 +13,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensity.operators.columns import union_all
-from propensity.operators.joins import enrich_with_dimension, rows_for_keys
+from propensity.operators.joins import rows_for_keys
 
+# Holds any sum of 64-bit numbers exactly, so that even a huge one can be withdrawn again.
+EXACT_TOTAL = "decimal(38, 0)"
 
-def signed_mean_totals(column: str) -> list[Column]:
+
+def signed_mean_totals(column: str, whole: bool = False) -> list[Column]:
     """Aggregates of signed rows: the change in the totals behind the mean of `column`.
 
-    NaN and the infinities could never be subtracted from a sum again, so they are counted apart:
-    positive infinity as high, negative infinity as low and NaN as both.
+    `whole` numbers are summed exactly. NaN and the infinities could never be subtracted from a sum
+    again, so they are counted apart: positive infinity as high, negative as low and NaN as both.
     """
     value, infinity = f"double({column})", "double('Infinity')"
+    finite = f"if(abs({value}) < {infinity}, {value}, 0)"
+    amount = f"cast(nvl({column}, 0) as {EXACT_TOTAL})" if whole else finite
     totals = {
         "count": f"if({value} is null, 0, sign)",
-        "sum": f"if(abs({value}) < {infinity}, sign * {value}, 0)",
+        "sum": f"sign * {amount}",
         "high": f"if({value} = {infinity} or isnan({value}), sign, 0)",
         "low": f"if({value} = -{infinity} or isnan({value}), sign, 0)",
     }
@@ -39,24 +44,23 @@ def mean_from_totals(column: str) -> Column:
         F.when(high & low, math.nan)
         .when(high, math.inf)
         .when(low, -math.inf)
-        .otherwise(F.try_divide(f"{column}_sum", f"{column}_count"))
+        .otherwise(F.try_divide(F.col(f"{column}_sum").cast("double"), f"{column}_count"))
     )
 
 
 def groups_before_and_after(
-    unchanged: DataFrame, added: DataFrame, removed: DataFrame | None, key: str, spread_by: str
+    peers: DataFrame, added: DataFrame, removed: DataFrame | None
 ) -> DataFrame:
     """Every group that a change touches, whole and twice: with ``sign`` -1 as it was, 1 as it is.
 
-    This is the input for a value that depends on a row's entire group, such as its distance from
-    the group's mean: compute it per ``(sign, key)``, and the signed sums are the correction.
+    `peers` are the unchanged rows of those groups. The result is the input for a value that depends
+    on a row's entire group, such as its distance from the group's mean: compute it per sign and
+    group, and the signed sums are the correction.
     """
     changes = added.withColumn("sign", F.lit(1))
     if removed is not None:
         changes = changes.unionByName(removed.withColumn("sign", F.lit(-1)))
-    touched = changes.select(key).distinct().withColumn("_signs", F.lit([-1, 1]))
-    peers = enrich_with_dimension(unchanged, touched, [key], spread_by)
-    return union_all([changes, peers.withColumn("sign", F.explode("_signs")).drop("_signs")])
+    return union_all([changes, peers.withColumn("sign", F.explode(F.lit([-1, 1])))])
 
 
 def add_totals(

@@ -9,6 +9,9 @@ A commit writes only new and changed rows, into fresh folders, and takes effect
 marker file appears. A job that stops earlier leaves folders that no reader looks at. Files are
 never changed or removed, so a DataFrame keeps showing the version it was read at. One job writes
 to a store at a time; any number may read.
+
+The bulk of a table lies in snapshots: the first commit, and later ones that sum up a number of
+commits. Snapshots are bucketed, so reading and looking up shuffle only the recent changes.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import product, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +28,10 @@ from pyspark.sql.types import StructType
 
 from propensity.operators.cleaning import dedupe_by_key
 from propensity.operators.columns import union_all
+from propensity.operators.joins import SALT, broadcast_if_small, rows_for_keys, with_salt
+from propensity.sources.bucketed import read_bucketed, write_bucketed
 from propensity.sources.files import create_marker, list_names
-from propensity.sources.parquet import write_and_read
+from propensity.sources.scratch import checkpoint
 
 COMPACT_AFTER = 16
 
@@ -34,39 +40,60 @@ _MARKERS = "_commits"
 WriteTable = Callable[[str, DataFrame], DataFrame]
 
 
+class Keyed(NamedTuple):
+    """A table in which a row replaces the earlier one with its key `columns`."""
+
+    columns: Sequence[str]
+
+
+class Log(NamedTuple):
+    """A table that only grows.
+
+    To look rows up by a `key`, name it together with a column `spread_by` that differs between
+    rows. That splits the rows of a hot key over many buckets.
+    """
+
+    key: str | None = None
+    spread_by: str | None = None
+
+    @property
+    def columns(self) -> Sequence[str]:
+        return (self.key, SALT) if self.key else ()
+
+
 class _Commit(NamedTuple):
     version: int
     kind: str
+    buckets: int
     attempt: str
 
     @classmethod
     def parse(cls, name: str) -> _Commit:
-        version, kind, attempt = name.split("-")
-        return cls(int(version), kind, attempt)
+        version, kind, buckets, attempt = name.split("-")
+        return cls(int(version), kind, int(buckets), attempt)
 
     @property
     def name(self) -> str:
-        return f"{self.version:010d}-{self.kind}-{self.attempt}"
+        return f"{self.version:010d}-{self.kind}-{self.buckets}-{self.attempt}"
 
 
 class Store:
-    """A set of tables below `folder`.
+    """A set of `tables` below `folder`.
 
-    `keys` gives the key columns of each table. A row replaces the earlier one with its key; a
-    table without key columns only grows. Once `compact_after` commits have piled up, the tables
-    are rewritten as one snapshot, which keeps reading them cheap.
+    Once `compact_after` commits have piled up they are merged into a snapshot, which keeps reading
+    cheap. The number of buckets is the number of shuffle partitions at the first commit.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        keys: Mapping[str, Sequence[str]],
+        tables: Mapping[str, Keyed | Log],
         compact_after: int | None = COMPACT_AFTER,
     ):
         self.spark = spark
         self.folder = folder
-        self._keys = keys
+        self._tables = tables
         self._compact_after = compact_after
         self._schemas: dict[str, StructType] = {}
 
@@ -82,21 +109,32 @@ class Store:
 
     def read(self, table: str) -> DataFrame:
         """The current rows of `table`."""
-        keys = list(self._keys[table])
-        commits = self._since_snapshot()
-        if not commits:
-            raise LookupError(f"Nothing has been committed to {self.folder}.")
-        if not keys or len(commits) == 1:
-            return self._scan(table, commits)
-        base, *later = commits
+        snapshots, later = self._current(table)
+        settled = self._scan(table, snapshots)
+        if not later:
+            return settled.drop(SALT)
+        if isinstance(self._tables[table], Log):
+            return settled.union(self._scan(table, later)).drop(SALT)
+        keys = list(self._tables[table].columns)
         changes = union_all(
             self._scan(table, [commit]).withColumn("_version", F.lit(commit.version))
             for commit in later
         )
-        unchanged = self._scan(table, [base]).join(changes.select(*keys), keys, "left_anti")
+        unchanged = settled.join(changes.select(*keys), keys, "left_anti")
         newest = dedupe_by_key(changes, keys, ["_version"]) if len(later) > 1 else changes
         return newest.drop("_version").unionByName(unchanged)
 
+    def lookup(self, table: str, wanted: DataFrame) -> DataFrame:
+        """The rows of the log `table` whose key occurs in `wanted`, however many those are."""
+        key, (snapshots, later) = self._tables[table].key, self._current(table)
+        settled = self._scan(table, snapshots)
+        spread = rows_for_keys(checkpoint(_salts_in_use(settled, key)), wanted, key)
+        places = checkpoint(wanted.select(key, F.lit(0).alias(SALT)).union(spread).distinct())
+        found = [settled.join(broadcast_if_small(places), [key, SALT], "left_semi")]
+        if later:
+            found.append(rows_for_keys(self._scan(table, later), wanted, key))
+        return union_all(found).select(*settled.columns).drop(SALT)
+
     @contextmanager
     def commit(self, version: int | None = None) -> Iterator[WriteTable]:
         """Change all tables at once; nothing shows unless the block ends without an error.
@@ -105,48 +143,68 @@ class Store:
         the rows as written, so the next table can build on them without computing them again.
         """
         previous = self.version
-        commit = _Commit(previous + 1 if version is None else version, "changes", uuid.uuid4().hex)
+        kind = "snapshot" if previous < 0 else "changes"
+        commit = self._new_commit(previous + 1 if version is None else version, kind)
         if commit.version <= previous:
             raise ValueError(f"{self.folder} is already at version {previous}.")
         written = set()
 
         def write(table: str, rows: DataFrame) -> DataFrame:
-            stored = write_and_read(rows, self._path(table, commit))
-            self._schemas.setdefault(table, stored.schema)
+            self._write(table, rows, commit)
             written.add(table)
-            return stored
+            return self._scan(table, [commit]).drop(SALT)
 
         yield write
-        if written != set(self._keys):
-            raise ValueError(f"A commit must write {sorted(self._keys)}, not {sorted(written)}.")
+        if written != set(self._tables):
+            raise ValueError(f"A commit must write {sorted(self._tables)}, not {sorted(written)}.")
         if self.version != previous:
             raise RuntimeError(f"Another job has committed to {self.folder} in the meantime.")
         self._publish(commit)
-        if self._compact_after and len(self._since_snapshot()) > self._compact_after:
+        if self._compact_after and len(self._uncompacted()) >= self._compact_after:
             self.compact()
 
     def compact(self) -> None:
-        """Rewrite the tables as one snapshot, so that reading each is a plain scan."""
-        if len(self._since_snapshot()) > 1:
-            snapshot = _Commit(self.version, "snapshot", uuid.uuid4().hex)
-            for table in self._keys:
-                self.read(table).write.parquet(self._path(table, snapshot))
+        """Merge the commits since the last snapshot into a new one.
+
+        A keyed table is rewritten. A log's snapshot takes only the new rows, and the earlier
+        snapshots stay as they are.
+        """
+        if later := self._uncompacted():
+            snapshot = self._new_commit(self.version, "snapshot")
+            for table, layout in self._tables.items():
+                rows = self._scan(table, later) if isinstance(layout, Log) else self.read(table)
+                self._write(table, rows.drop(SALT), snapshot)
             self._publish(snapshot)
 
     def superseded_paths(self) -> list[str]:
-        """The folders and markers that a snapshot has replaced, for a retention job to expire."""
-        replaced = self._commits()[: -len(self._since_snapshot())]
-        return [self._path(part, commit) for commit in replaced for part in [*self._keys, _MARKERS]]
+        """The folders and markers that snapshots have replaced, for a retention job to expire."""
+        commits, later = self._commits(), self._uncompacted()
+        merged = [commit for commit in commits if commit.kind == "changes" and commit not in later]
+        earlier = [commit for commit in commits if commit.kind == "snapshot"][:-1]
+        keyed = [table for table, layout in self._tables.items() if isinstance(layout, Keyed)]
+        replaced = [*product([*self._tables, _MARKERS], merged), *product(keyed, earlier)]
+        return [self._path(part, commit) for part, commit in replaced]
 
     def _commits(self) -> list[_Commit]:
         """Oldest first, a snapshot following the changes that it sums up."""
         return sorted(map(_Commit.parse, list_names(self.spark, f"{self.folder}/{_MARKERS}")))
 
-    def _since_snapshot(self) -> list[_Commit]:
-        """The newest snapshot, or else the first commit, and all later ones."""
+    def _uncompacted(self) -> list[_Commit]:
+        return _after_last_snapshot(self._commits())
+
+    def _current(self, table: str) -> tuple[list[_Commit], list[_Commit]]:
+        """The snapshots and the later commits that make up `table`."""
         commits = self._commits()
-        snapshots = [index for index, commit in enumerate(commits) if commit.kind == "snapshot"]
-        return commits[max(snapshots, default=0) :]
+        if not commits:
+            raise LookupError(f"Nothing has been committed to {self.folder}.")
+        snapshots = [commit for commit in commits if commit.kind == "snapshot"]
+        is_log = isinstance(self._tables[table], Log)
+        return snapshots if is_log else snapshots[-1:], _after_last_snapshot(commits)
+
+    def _new_commit(self, version: int, kind: str) -> _Commit:
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = next((commit.buckets for commit in self._commits()), partitions)
+        return _Commit(version, kind, buckets, uuid.uuid4().hex)
 
     def _publish(self, commit: _Commit) -> None:
         create_marker(self.spark, self._path(_MARKERS, commit))
@@ -154,8 +212,33 @@ class Store:
     def _path(self, table: str, commit: _Commit) -> str:
         return f"{self.folder}/{table}/{commit.name}"
 
+    def _write(self, table: str, rows: DataFrame, commit: _Commit) -> None:
+        layout, path = self._tables[table], self._path(table, commit)
+        if commit.kind == "snapshot" and layout.columns:
+            if isinstance(layout, Log):
+                rows = with_salt(rows, [layout.key], layout.spread_by)
+            write_bucketed(rows, path, layout.columns, commit.buckets)
+        else:
+            rows.write.parquet(path)
+        if commit.kind == "snapshot":
+            self._schemas[table] = rows.schema
+
     def _scan(self, table: str, commits: Sequence[_Commit]) -> DataFrame:
-        paths = [self._path(table, commit) for commit in commits]
+        """The rows of `commits`, which are all snapshots or all changes."""
         if table not in self._schemas:
-            self._schemas[table] = self.spark.read.parquet(paths[0]).schema
-        return self.spark.read.schema(self._schemas[table]).parquet(*paths)
+            snapshots, _ = self._current(table)
+            self._schemas[table] = self.spark.read.parquet(self._path(table, snapshots[-1])).schema
+        schema, columns = self._schemas[table], self._tables[table].columns
+        paths = f"{self.folder}/{table}/{{{','.join(commit.name for commit in commits)}}}"
+        if commits[0].kind == "snapshot" and columns:
+            return read_bucketed(self.spark, paths, schema, columns, commits[0].buckets)
+        return self.spark.read.schema(schema).parquet(paths)
+
+
+def _after_last_snapshot(commits: Sequence[_Commit]) -> list[_Commit]:
+    return list(takewhile(lambda commit: commit.kind == "changes", reversed(commits)))[::-1]
+
+
+def _salts_in_use(salted: DataFrame, key: str) -> DataFrame:
+    """The hot keys with each of their salts; a task sends one row for each, not the keys' rows."""
+    return salted.where(F.col(SALT) > 0).select(key, SALT).distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from propensity.operators.upsert import as_original, winning_changes
 from propensity.sources.scratch import checkpoint
-from propensity.sources.store import Store
+from propensity.sources.store import Keyed, Store
 
 
 class UpsertTable:
@@ -20,7 +20,7 @@ class UpsertTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: str, version: Mapping[str, str]):
-        self.store = Store(spark, folder, {"rows": [key]})
+        self.store = Store(spark, folder, {"rows": Keyed([key])})
         self._key = key
         self._version = version
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from propensity.delivery.features import CUTOFF, checkin_features
 from propensity.delivery.tables import KEY
 from propensity.operators.cleaning import Day
+from propensity.sources.store import Keyed
 from propensity.streaming.live_table import LiveAggregate
 
 
@@ -16,7 +17,7 @@ class LiveCheckinFeatures(LiveAggregate):
     The state is eight counters per business, however many check-ins there are.
     """
 
-    keys = {"groups": [KEY]}
+    tables = {"groups": Keyed([KEY])}
 
     def __init__(self, spark: SparkSession, folder: str, cutoff: Day = CUTOFF):
         super().__init__(spark, f"{folder}/after-{cutoff}")

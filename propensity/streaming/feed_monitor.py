@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from propensity.delivery.features import recent
 from propensity.functions.strict_json import parse_object
 from propensity.operators.columns import with_column_once
+from propensity.sources.store import Keyed
 from propensity.streaming.live_table import LiveAggregate
 
 # Only the date is read, so a line counts even if another of its fields is mistyped.
@@ -22,7 +23,7 @@ class LiveDailyActivity(LiveAggregate):
     A late line revises its own day. The state is one entry per source and day.
     """
 
-    keys = {"groups": ["source", "event_day"]}
+    tables = {"groups": Keyed(["source", "event_day"])}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         activity = stream.where(F.col("source").isin("checkin", "tip", "review"))

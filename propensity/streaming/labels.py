@@ -9,7 +9,7 @@ from propensity.delivery.labels import LABEL, delivery_labels
 from propensity.delivery.tables import KEY
 from propensity.operators.upsert import as_original, winning_changes
 from propensity.sources.scratch import checkpoint
-from propensity.sources.store import WriteTable
+from propensity.sources.store import Keyed, WriteTable
 from propensity.streaming.live_table import LiveTable
 
 
@@ -20,7 +20,7 @@ class LiveLabels(LiveTable):
     neither the order of reports nor their repetition matters.
     """
 
-    keys = {"labels": [KEY]}
+    tables = {"labels": Keyed([KEY])}
 
     def create_if_missing(self, lockdown: DataFrame) -> None:
         """Start from the labels of the reports received so far."""

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from propensity.sources.frames import local_frame
-from propensity.sources.store import COMPACT_AFTER, Store, WriteTable
+from propensity.sources.store import COMPACT_AFTER, Keyed, Log, Store, WriteTable
 
 
 class LiveTable(ABC):
@@ -21,12 +21,12 @@ class LiveTable(ABC):
     in. The stream's checkpoint lies in the same folder, so the two cannot get out of step.
     """
 
-    keys: ClassVar[Mapping[str, Sequence[str]]]
+    tables: ClassVar[Mapping[str, Keyed | Log]]
     output_mode: ClassVar[str] = "append"
     compact_after: ClassVar[int | None] = COMPACT_AFTER
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.store = Store(spark, folder, self.keys, self.compact_after)
+        self.store = Store(spark, folder, self.tables, self.compact_after)
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from propensity.delivery.features import CUTOFF, REVIEW_MEANS, recent
 from propensity.delivery.review_totals import (
     RATING_COLUMNS,
+    RATINGS_BY_AUTHOR,
     VOTE_COLUMNS,
     review_total_changes,
     review_totals,
@@ -16,7 +17,7 @@ from propensity.delivery.tables import KEY
 from propensity.operators.cleaning import Day
 from propensity.operators.incremental import add_totals
 from propensity.sources.scratch import checkpoint
-from propensity.sources.store import WriteTable
+from propensity.sources.store import Keyed, WriteTable
 from propensity.streaming.live_table import LiveTable
 
 
@@ -28,7 +29,7 @@ class LiveReviewFeatures(LiveTable):
     author's whole history would have to fit into one task.
     """
 
-    keys = {"features": [KEY], "ratings": []}
+    tables = {"features": Keyed([KEY]), "ratings": RATINGS_BY_AUTHOR}
 
     def __init__(self, spark: SparkSession, folder: str, cutoff: Day = CUTOFF):
         super().__init__(spark, f"{folder}/after-{cutoff}")
@@ -42,7 +43,8 @@ class LiveReviewFeatures(LiveTable):
         if self.store.is_empty:
             totals = review_totals(added)
         else:
-            changes = checkpoint(review_total_changes(self.store.read("ratings"), added))
+            peers = self.store.lookup("ratings", added)
+            changes = checkpoint(review_total_changes(peers, added))
             totals = add_totals(self.store.read("features"), changes, KEY)
         write("features", with_review_means(totals))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from propensity.delivery.scoring_kit import ScoringKit
 from propensity.delivery.tables import KEY
-from propensity.sources.store import WriteTable
+from propensity.sources.store import Log, WriteTable
 from propensity.streaming.live_table import LiveTable
 
 
@@ -17,9 +17,7 @@ class LivePredictions(LiveTable):
     that table instead would shuffle all of it for every batch.
     """
 
-    keys = {"predictions": []}
-    # No batch reads earlier predictions, so rewriting them would gain nothing.
-    compact_after = None
+    tables = {"predictions": Log()}
 
     def __init__(self, spark: SparkSession, folder: str, kit: ScoringKit):
         super().__init__(spark, folder)

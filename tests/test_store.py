@@ -1,20 +1,22 @@
 """Stored tables change all together or not at all."""
 
+import re
 import shutil
 
 import pytest
 
-from propensity.sources.store import Store
+from propensity.sources.store import Keyed, Log, Store
 from tests.comparison import assert_same_rows
+from tests.plan_rules import largest_partition_share, plan_of
 
 SCHEMA = "key int, value string"
-KEYS = {"latest": ["key"], "log": []}
+TABLES = {"latest": Keyed(["key"]), "log": Log("key", spread_by="value")}
 
 
 @pytest.fixture
 def open_store(spark, tmp_path):
     """Opens the same store anew, as a later run would."""
-    return lambda: Store(spark, str(tmp_path), KEYS, compact_after=3)
+    return lambda: Store(spark, str(tmp_path), TABLES, compact_after=3)
 
 
 @pytest.fixture
@@ -41,13 +43,13 @@ def test_rows_replace_or_add_up_across_compactions(open_store, put, tmp_path_fac
 
     # A copy without the superseded paths is all that a reader needs.
     superseded = store.superseded_paths()
-    assert len(superseded) == 8 * 3
+    assert len(superseded) == 6 * 3 + 2
     lean = shutil.copytree(
         store.folder,
         tmp_path_factory.mktemp("lean") / "store",
         ignore=lambda folder, names: [name for name in names if f"{folder}/{name}" in superseded],
     )
-    copy = Store(store.spark, str(lean), KEYS)
+    copy = Store(store.spark, str(lean), TABLES)
     assert copy.version == 7
     assert_same_rows(copy.read("latest"), latest.items())
     assert_same_rows(copy.read("log"), log)
@@ -81,3 +83,41 @@ def test_misuse_is_refused(frame, open_store, put):
         put((1, "from elsewhere"))
     with pytest.raises(ValueError, match="already"), open_store().commit(version=0):
         pass
+
+
+def _assert_snapshots_are_not_shuffled(df):
+    """Between each bucketed scan and the join above it, the plan has no exchange."""
+    steps = re.findall("Join|Exchange|Bucketed: true", plan_of(df, "simple"))
+    assert {above for above, step in zip(steps, steps[1:]) if step == "Bucketed: true"} == {"Join"}
+
+
+def test_reads_and_lookups_shuffle_only_the_changes(frame, open_store, put, as_if_large, configure):
+    rows = [(key, "old") for key in range(100)]
+    put(*rows)
+    configure("spark.sql.shuffle.partitions", 12)
+    for key in range(4):
+        put((key, "new"))
+    latest = open_store().read("latest")
+    assert_same_rows(latest, [(key, "new") for key in range(4)] + rows[4:])
+    found = open_store().lookup("log", frame([(0,), (3,), (3,), (50,), (None,)], "key int"))
+    assert_same_rows(found, [(0, "old"), (0, "new"), (3, "old"), (3, "new"), (50, "old")])
+    _assert_snapshots_are_not_shuffled(latest)
+    _assert_snapshots_are_not_shuffled(found)
+
+
+def test_a_hot_key_of_a_log_is_spread_and_found_whole(spark, frame, tmp_path, as_if_large):
+    rows = spark.range(6_000).selectExpr("int(if(id % 3 = 0, 0, id)) AS key", "string(id) AS value")
+    store = Store(spark, str(tmp_path), {"log": TABLES["log"]})
+    with store.commit() as write:
+        write("log", rows)
+    found = store.lookup("log", frame([(0,), (1,)], "key int"))
+    assert_same_rows(found, rows.where("key < 2"))
+    assert largest_partition_share(found) < 0.3
+
+
+def test_compaction_writes_only_the_new_rows_of_a_log(spark, put, tmp_path):
+    for step in range(7):
+        put((step, "row"))
+    snapshots = sorted(tmp_path.glob("log/*-snapshot-*"))
+    assert [spark.read.parquet(str(path)).count() for path in snapshots] == [1, 3, 3]
+    assert spark.catalog.listTables() == []

@@ -92,6 +92,22 @@ def test_edits_move_businesses_in_and_out_and_can_take_back_a_nan(spark, tmp_pat
     )
 
 
+def test_huge_whole_numbers_can_be_corrected_and_may_overflow(spark, tmp_path):
+    event = {"business_id": "b", "date": "2019-06-01 12:00:00"}
+    tables = dict.fromkeys(["business", "checkin", "lockdown"], [event])
+    tables["review"] = [event | {"review_id": str(n), "useful": n} for n in (10**18, 7, 8)]
+    tables["tip"] = [event | {"compliment_count": 2**63 - 1}]
+    corrected = tables["review"][0] | {"useful": 5}
+    tables["feed_line"] = [
+        {"line_id": n, "source": source, "received_at": dt.datetime(2020, 6, 1), "payload": payload}
+        for n, (source, record) in enumerate([("review", corrected), ("tip", tables["tip"][0])])
+        for payload in [json.dumps(record)]
+    ]
+    refreshed = updates.refresh_basetable(spark, odd_tables.write_tables(tmp_path, tables))
+    totals = refreshed.select("review_useful_mean", "tip_count", "tip_compliments_total")
+    assert_same_rows(totals, [(20 / 3, 2, None)])
+
+
 def test_validation_stores_each_line_once(spark, odd_dir, deliveries, tmp_path):
     for data_dir in (deliveries[0], odd_dir, deliveries[1]):
         counts = ingest.validate_feed(spark, data_dir, str(tmp_path))
