@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from propensity.operators.cleaning import Day
 from propensity.plans.catalog import JOBS, Job
+from propensity.plans.exports import FileFormat
 from propensity.session import build_session
 from propensity.sources.exports import write_csv, write_json
 
@@ -24,6 +25,8 @@ _OPTION_TYPES = {
     str | None: {"type": str},
     Day: {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[float]: {"type": float, "nargs": "+"},
+    Sequence[str]: {"type": str, "nargs": "+"},
+    FileFormat: {"choices": typing.get_args(FileFormat)},
 }
 
 _WRITERS = {

@@ -2,14 +2,38 @@
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
 from propensity.delivery.baseline import BASELINE_INPUTS, read_baseline
+from propensity.delivery.experiment import Experiment, score_businesses
+from propensity.delivery.features import CUTOFF
+from propensity.delivery.labels import LABEL
 from propensity.delivery.tables import KEY
+from propensity.functions.vectors import vector_parts
+from propensity.ml.training import Model
+from propensity.operators.cleaning import Day
+from propensity.operators.evaluation import area_under_roc
+from propensity.plans.tuning import boosted_grid_search
 from propensity.sources.exports import read_csv, vectors_to_arrays, write_csv, write_json
 from propensity.sources.json_files import read_json_lines
-from propensity.sources.scratch import scratch_folder
+from propensity.sources.reports import publish_reports
+from propensity.sources.scratch import checkpoint, scratch_folder
+
+FileFormat = Literal["json", "csv"]
+
+_FORMATS = {"json": (write_json, read_json_lines), "csv": (write_csv, read_csv)}
+
+
+def _export(
+    rows: DataFrame, file_format: FileFormat, output_dir: str | None, files: int | None
+) -> DataFrame:
+    write, read = _FORMATS[file_format]
+    output_dir = output_dir or scratch_folder(rows.sparkSession, f"predictions-{file_format}")
+    write(rows, output_dir, files=files)
+    return read(rows.sparkSession, output_dir, vectors_to_arrays(rows).schema)
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,17 +46,53 @@ def export_predictions_json(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files: int | None = None
 ) -> DataFrame:
     """Export the baseline predictions with their feature vectors as gzip JSON lines."""
-    predictions = _predictions(spark, data_dir)
-    output_dir = output_dir or scratch_folder(spark, "predictions-json")
-    write_json(predictions, output_dir, files=files)
-    return read_json_lines(spark, output_dir, vectors_to_arrays(predictions).schema)
+    return _export(_predictions(spark, data_dir), "json", output_dir, files)
 
 
 def export_predictions_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files: int | None = None
 ) -> DataFrame:
     """Export the baseline predictions as CSV with a header, each vector as a JSON array."""
-    predictions = _predictions(spark, data_dir)
-    output_dir = output_dir or scratch_folder(spark, "predictions-csv")
-    write_csv(predictions, output_dir, files=files)
-    return read_csv(spark, output_dir, vectors_to_arrays(predictions).schema)
+    return _export(_predictions(spark, data_dir), "csv", output_dir, files)
+
+
+def score_with_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    output_dir: str | None = None,
+    file_format: FileFormat = "json",
+    files: int | None = None,
+    report_dir: str | None = None,
+    cutoff: Day = CUTOFF,
+) -> DataFrame:
+    """Score the held-out businesses with any saved model, and export them with all their features.
+
+    Nothing is fitted. The model's input vector is given by its ``vector_size``, its non-zero
+    ``slots`` and their ``slot_values``. Files are gzip JSON lines, or CSV with a header. Reports
+    the model's test AUC.
+    """
+    held_out = Experiment.read(spark, data_dir, cutoff).test.drop("split")
+    scored = score_businesses(Model.load(spark, model_dir), held_out, keep_features=True)
+    vector = [part.alias(name) for name, part in vector_parts("features").items()]
+    rows = checkpoint(scored.select(*held_out.columns, *vector, "probability", "prediction"))
+    publish_reports(spark, {"test_auc": area_under_roc(rows, "probability", LABEL)}, report_dir)
+    return _export(rows, file_format, output_dir, files)
+
+
+def score_with_tuned_model(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+    file_format: FileFormat = "json",
+    files: int | None = None,
+    report_dir: str | None = None,
+    cutoff: Day = CUTOFF,
+) -> DataFrame:
+    """Tune the boosted trees, save the winner to `model_dir`, then run `score_with_saved_model`."""
+    model_dir = model_dir or scratch_folder(spark, "model")
+    boosted_grid_search(spark, data_dir, model_dir=model_dir, cutoff=cutoff)
+    return score_with_saved_model(
+        spark, data_dir, model_dir, output_dir, file_format, files, report_dir, cutoff
+    )

@@ -7,8 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensity.concurrency import DEFAULT_PARALLELISM
+from propensity.delivery.basetable import NUMERIC_FEATURES, without_summation_noise
 from propensity.delivery.experiment import (
     CLASSIFIERS,
+    SPLITS,
     Experiment,
     all_classifiers,
     score_businesses,
@@ -16,6 +19,9 @@ from propensity.delivery.experiment import (
 from propensity.delivery.features import CUTOFF
 from propensity.delivery.labels import LABEL
 from propensity.delivery.tables import KEY
+from propensity.ml.classifiers import logistic_regression
+from propensity.ml.selection import forward_selection
+from propensity.ml.training import Formula, TrainingSet
 from propensity.ml.tuning import grid_search
 from propensity.operators.cleaning import Day
 from propensity.operators.columns import union_all
@@ -42,10 +48,11 @@ def _search(
     folds: int,
     state_dir: str | None,
     model_dir: str | None,
+    parallelism: int,
 ) -> DataFrame:
     spark = experiment.rows.sparkSession
     state_dir = state_dir or scratch_folder(spark, "search")
-    validation = experiment.cross_validation(folds)
+    validation = experiment.cross_validation(folds, parallelism)
     result = grid_search(CLASSIFIERS[classifier](), grid, validation, state_dir)
     if model_dir:
         result.model.save(model_dir)
@@ -65,14 +72,15 @@ def boosted_grid_search(
     state_dir: str | None = None,
     model_dir: str | None = None,
     cutoff: Day = CUTOFF,
+    parallelism: int = DEFAULT_PARALLELISM,
 ) -> DataFrame:
     """Mean cross-validated AUC of twelve settings of the boosted trees, and the winner's test AUC.
 
     Run again with the same `state_dir`, a search that was stopped skips its finished candidates.
-    With `model_dir`, the refitted winner is saved there.
+    With `model_dir`, the refitted winner is saved there. `parallelism` fits run at a time.
     """
     experiment = Experiment.read(spark, data_dir, cutoff)
-    return _search(experiment, "boosted", BOOSTED_GRID, folds, state_dir, model_dir)
+    return _search(experiment, "boosted", BOOSTED_GRID, folds, state_dir, model_dir, parallelism)
 
 
 def forest_size_search(
@@ -82,14 +90,15 @@ def forest_size_search(
     state_dir: str | None = None,
     model_dir: str | None = None,
     cutoff: Day = CUTOFF,
+    parallelism: int = DEFAULT_PARALLELISM,
 ) -> DataFrame:
     """Mean cross-validated AUC of three sizes of the random forest, and the winner's test AUC.
 
     Run again with the same `state_dir`, a search that was stopped skips its finished candidates.
-    With `model_dir`, the refitted winner is saved there.
+    With `model_dir`, the refitted winner is saved there. `parallelism` fits run at a time.
     """
     experiment = Experiment.read(spark, data_dir, cutoff)
-    return _search(experiment, "forest", FOREST_GRID, folds, state_dir, model_dir)
+    return _search(experiment, "forest", FOREST_GRID, folds, state_dir, model_dir, parallelism)
 
 
 def cross_validated_predictions(
@@ -111,3 +120,30 @@ def cross_validated_predictions(
     means = per_fold.groupBy("model").agg(F.avg("auc").alias("mean_auc"))
     publish_reports(spark, {"fold_auc": per_fold, "mean_auc": means}, report_dir)
     return predictions
+
+
+def forward_variable_selection(
+    spark: SparkSession,
+    data_dir: str,
+    candidates: Sequence[str] = NUMERIC_FEATURES,
+    model_dir: str | None = None,
+    cutoff: Day = CUTOFF,
+) -> DataFrame:
+    """The logistic model's variables in the order that AIC admits them, with each step's quality.
+
+    Only the training rows decide. The model with the selected variables is saved to `model_dir`.
+    """
+    rows = without_summation_noise(Experiment.read(spark, data_dir, cutoff).rows)
+    train = rows.where(F.col("split") == "train")
+    steps = forward_selection(train, candidates, LABEL)
+    if not train.isEmpty():
+        selected = Formula(KEY, LABEL, [step.feature for step in steps[1:]])
+        model = TrainingSet(train, selected).fit(logistic_regression())
+        model.save(model_dir or scratch_folder(spark, "model"))
+
+    scores = F.posexplode(F.array(*[step.log_odds for step in steps])).alias("step", "score")
+    aucs = area_under_roc(rows.select("split", LABEL, scores), "score", LABEL, by=["step", "split"])
+    by_step = aucs.groupBy("step").pivot("split", list(SPLITS)).max("auc")
+    described = [(number, step.feature, step.deviance) for number, step in enumerate(steps)]
+    table = local_frame(spark, described, "step int, feature string, deviance double")
+    return table.join(by_step.toDF("step", *[f"{split}_auc" for split in SPLITS]), "step", "left")

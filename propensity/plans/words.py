@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from propensity.delivery.basetable import with_split
 from propensity.delivery.features import CUTOFF, recent
 from propensity.delivery.labels import known_labels
 from propensity.delivery.tables import KEY, read_table
+from propensity.ml.tfidf import fit_vocabulary, term_vectors, term_weights
 from propensity.operators.cleaning import Day
+from propensity.operators.columns import union_all
 from propensity.operators.joins import salted_join
-from propensity.operators.terms import approx_frequent_terms, top_terms
+from propensity.operators.terms import approx_frequent_terms, term_counts, top_terms
+from propensity.sources.parquet import write_and_read
+from propensity.sources.scratch import checkpoint, scratch_folder
 
 
 def tip_top_terms(
@@ -34,3 +40,31 @@ def approx_review_terms(spark: SparkSession, data_dir: str, one_in: int = 1_000)
     """The frequent words of all review text with estimated counts, for a very large vocabulary."""
     review, stop_words = (read_table(spark, data_dir, table) for table in ("review", "stop_word"))
     return approx_frequent_terms(review, "text", stop_words, one_in)
+
+
+def business_text_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    vocabulary_path: str | None = None,
+    cutoff: Day = CUTOFF,
+) -> DataFrame:
+    """The TF-IDF weight of each word in each business's recent tips and reviews.
+
+    Words and weights are learned from the training businesses only. `output_dir` receives that
+    ``vocabulary`` and the ``vectors``, one per business that uses any of its words. To encode later
+    texts alike, pass an earlier run's vocabulary as `vocabulary_path`; nothing is learned then.
+    """
+    output_dir = output_dir or scratch_folder(spark, "text-features")
+    logs = [read_table(spark, data_dir, table) for table in ("tip", "review")]
+    texts = recent(union_all(logs).where(F.isnotnull(KEY)), cutoff)
+    stop_words = read_table(spark, data_dir, "stop_word")
+    counts = checkpoint(with_split(term_counts(texts, "text", stop_words, by=[KEY])))
+    if vocabulary_path:
+        vocabulary = spark.read.parquet(vocabulary_path)
+    else:
+        learned = fit_vocabulary(counts.where(F.col("split") == "train"), KEY)
+        vocabulary = write_and_read(learned, f"{output_dir}/vocabulary")
+    weights = term_weights(counts, vocabulary, KEY)
+    with_split(term_vectors(weights, vocabulary, KEY)).write.parquet(f"{output_dir}/vectors")
+    return weights.select(KEY, "split", "term", "slot", "occurrences", "weight")

@@ -3,7 +3,7 @@
 DuckDB lowers case letter by letter, so it differs from Spark on a final Σ and on İ.
 """
 
-from propensity.plans.common_sql import KNOWN_LABELS, recent
+from propensity.plans.common_sql import KNOWN_LABELS, SPLIT, recent
 
 
 def term_occurrences(texts: str) -> str:
@@ -29,3 +29,24 @@ SELECT label, (row_number() OVER (PARTITION BY label ORDER BY count(*) DESC, ter
        term, count(*) AS occurrences
 FROM {term_occurrences(_LABELLED_REVIEWS)} GROUP BY label, term QUALIFY rank <= 200
 """
+
+_RECENT_TEXTS = f"""(
+    SELECT business_id, text FROM {recent("tip")}
+    UNION ALL SELECT business_id, text FROM {recent("review")})"""
+
+BUSINESS_TEXT_FEATURES = f"""
+WITH counts AS (
+    SELECT business_id, {SPLIT} AS split, term, count(*) AS occurrences
+    FROM {term_occurrences(_RECENT_TEXTS)} WHERE business_id IS NOT NULL GROUP BY ALL
+), training AS (
+    FROM counts WHERE split = 'train'
+), vocabulary AS (
+    SELECT term, (row_number() OVER (ORDER BY count(*) DESC, term) - 1)::INT AS slot,
+           ln(((SELECT count(DISTINCT business_id) FROM training) + 1) / (count(*) + 1)) AS idf
+    FROM training GROUP BY term
+)
+SELECT business_id, split, term, slot, occurrences,
+       coalesce(occurrences * idf / nullif(
+           sqrt(sum((occurrences * idf) ** 2) OVER (PARTITION BY business_id)), 0), 0) AS weight
+FROM counts JOIN vocabulary USING (term)
+"""

@@ -58,6 +58,7 @@ STATEMENTS = {
     audits.class_balance: audits_sql.CLASS_BALANCE,
     words.tip_top_terms: words_sql.TIP_TOP_TERMS,
     words.review_terms_by_label: words_sql.REVIEW_TERMS_BY_LABEL,
+    words.business_text_features: words_sql.BUSINESS_TEXT_FEATURES,
     encodings.level_index: encodings_sql.LEVEL_INDEX,
     encodings.train_test_split: encodings_sql.TRAIN_TEST_SPLIT,
     encodings.encode_with_training_levels: encodings_sql.ENCODE_WITH_TRAINING_LEVELS,
@@ -76,6 +77,8 @@ STATEMENTS = {
     scores.metrics_by_state: scores_sql.METRICS_BY_STATE,
     ingest.ingest_business_files: ingest_sql.INGEST_BUSINESS_FILES,
     ingest.infer_feed_schemas: ingest_sql.INFER_FEED_SCHEMAS,
+    ingest.discover_business_fields: ingest_sql.DISCOVER_BUSINESS_FIELDS,
+    ingest.normalize_activity_dates: ingest_sql.NORMALIZE_ACTIVITY_DATES,
     ingest.validate_feed: ingest_sql.VALIDATE_FEED,
     updates.upsert_businesses: updates_sql.UPSERT_BUSINESSES,
     updates.upsert_reviews: updates_sql.UPSERT_REVIEWS,
@@ -97,7 +100,9 @@ def test_on_the_sample_tables(spark, sample_dir, job):
 
 
 @each_job
-def test_on_odd_rows_with_the_plan_for_large_tables(spark, odd_dir, as_if_large, job):
+def test_on_odd_rows_with_the_plan_for_large_tables(
+    spark, odd_dir, as_if_large, checked_plans, job
+):
     result = job(spark, odd_dir)
     assert_scalable_plan(result)
     assert_matches_sql(result, STATEMENTS[job], odd_dir)
