@@ -26,7 +26,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in a known language, such as those without a letter."""
+    """Drop the documents that are not clearly in a known language, or that have no letter."""
     return jobs.language_identifier(spark, sf_dir).drop_unidentified(docs)
 
 
