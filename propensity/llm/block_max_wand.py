@@ -92,7 +92,8 @@ class BlockMaxIndex:
         """
         sizes = queries.sizes[rows]
         walks = np.repeat(np.arange(len(rows)), sizes)
-        wanted = queries.values[ranges(queries.offsets[rows], sizes)] * self._n_blocks + blocks[walks]
+        terms = queries.values[ranges(queries.offsets[rows], sizes)]
+        wanted = terms * self._n_blocks + blocks[walks]
         entries = np.minimum(np.searchsorted(self._blocks, wanted), len(self._blocks) - 1)
         exists = self._blocks[entries] == wanted
         walks, entries = walks[exists], entries[exists]
@@ -100,7 +101,7 @@ class BlockMaxIndex:
         while len(cursors):
             documents = self._postings[cursors] % self._n_documents
             order = np.argsort(walks * self._n_documents + documents)
-            walks, entries, cursors, documents = (a[order] for a in (walks, entries, cursors, documents))
+            entries, cursors, documents = entries[order], cursors[order], documents[order]
             firsts = np.flatnonzero(is_first := run_starts(walks))
             walk_of = np.cumsum(is_first) - 1
             maxima = self._block_maxima[entries]
@@ -110,14 +111,18 @@ class BlockMaxIndex:
             pivots = np.minimum.reduceat(candidates, firsts)
 
             is_scored = documents[firsts] == pivots
-            scores = np.add.reduceat(self._impacts[cursors] * (documents == pivots[walk_of]), firsts)
+            scores = np.add.reduceat(
+                self._impacts[cursors] * (documents == pivots[walk_of]), firsts
+            )
             hit = is_scored & (scores >= threshold)
             found.append(Matches(rows[walks[firsts[hit]]], pivots[hit], scores[hit]))
 
             skip = (pivots + is_scored)[walk_of] - documents
             goes_on = (pivots < self._n_documents)[walk_of]
             moves = goes_on & (skip > 0)
-            cursors[moves] = np.searchsorted(self._postings, self._postings[cursors[moves]] + skip[moves])
+            cursors[moves] = np.searchsorted(
+                self._postings, self._postings[cursors[moves]] + skip[moves]
+            )
             goes_on &= cursors < self._block_offsets[entries + 1]
             walks, entries, cursors = walks[goes_on], entries[goes_on], cursors[goes_on]
         return found

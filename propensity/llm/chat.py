@@ -59,7 +59,9 @@ class ChatTemplate:
         """The turns of a rendered text, as an array of ``role`` and ``text``."""
 
         def fields(body: Column) -> Column:
-            role = F.substring_index(F.substring_index(body, self.text_start, 1), self.turn_start, -1)
+            role = F.substring_index(
+                F.substring_index(body, self.text_start, 1), self.turn_start, -1
+            )
             text = F.substring_index(body, self.text_start, -1)
             return F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
 
@@ -78,9 +80,10 @@ def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
     The log is shuffled once, by conversation and ``part``, a run of `turns_per_part` turns, so that
     even an endless conversation spreads over the cluster.
 
-    An event delivered twice counts once, and one of an unknown kind is ignored. Null texts and roles
-    are empty, and null ids and turns are values like any other. A null sequence comes first. Within
-    one sequence number a restart precedes the deltas, and the rest is ordered by kind and text.
+    An event delivered twice counts once, and one of an unknown kind is ignored. Null texts and
+    roles are empty, and null ids and turns are values like any other. A null sequence comes first.
+    Within one sequence number a restart precedes the deltas, and the rest is ordered by kind and
+    text.
     """
     message = ["conv_id", "part", "turn", "message_id"]
     is_delta = F.col("kind") == "delta"
@@ -138,14 +141,17 @@ def audit_rendering(rendered: DataFrame, template: ChatTemplate = ChatTemplate()
     computed in pieces, so unlike the rendering this needs each conversation's text in one row.
     """
     turns = template.parse(F.col("formatted"))
-    lines = F.transform(F.col("turns"), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    lines = F.transform(
+        F.col("turns"), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))
+    )
     read_back = F.struct(
         F.isnull("part"),
         "part",
         F.array_join(lines, "").alias("turns"),
         template.masked_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),
     )
-    whole = rendered.withColumn("turns", turns).groupBy("conv_id").agg(
+    conversations = rendered.withColumn("turns", turns).groupBy("conv_id")
+    whole = conversations.agg(
         F.sum(F.size("turns")).alias("n_turns"),
         F.sort_array(F.collect_list(read_back)).alias("parts"),
         F.sum(F.length("formatted")).alias("formatted_chars"),

@@ -83,7 +83,9 @@ def flag_contaminated(
     """
     measures = ["bm25", "question_overlap", "answer_overlap"]
     leaks = _leaks(docs, items, matching, index_words, id_column, text)
-    best = scratch_table(leaks.groupBy("key").agg(F.max(F.struct(*measures, "item_id")).alias("best")))
+    best = scratch_table(
+        leaks.groupBy("key").agg(F.max(F.struct(*measures, "item_id")).alias("best"))
+    )
     keys = docs.select(document_key(id_column, text).alias("key"))
     return attach_findings(keys, F.col("key"), best).select(
         F.col("key.id").alias(id_column),
@@ -108,12 +110,19 @@ def drop_contaminated(
 
 
 def _leaks(
-    docs: DataFrame, items: DataFrame, matching: Matching, index_words: int, id_column: str, text: str
+    docs: DataFrame,
+    items: DataFrame,
+    matching: Matching,
+    index_words: int,
+    id_column: str,
+    text: str,
 ) -> DataFrame:
     hashed = _hashed_items(items)
     n_pieces = F.ceil(F.size("words") / matching.stride)
     words, pieces = hashed.agg(F.sum(F.size("words")), F.sum(n_pieces)).first()
-    postings = checkpoint(_postings(hashed.withColumn("n_pieces", n_pieces), words or 1, pieces or 1))
+    postings = checkpoint(
+        _postings(hashed.withColumn("n_pieces", n_pieces), words or 1, pieces or 1)
+    )
     shards = math.ceil((words or 1) / index_words)
 
     def search(shard: int) -> DataFrame:
@@ -122,7 +131,9 @@ def _leaks(
         searcher = _Searcher(own, postings.where(in_shard).toArrow(), matching)
         shared = docs.sparkSession.sparkContext.broadcast(searcher)
         found = per_text(lambda texts: [shared.value.leaks(texts)], f"leaks array<struct<{_LEAK}>>")
-        searched = docs.select(document_key(id_column, text).alias("key"), found(text).alias("found"))
+        searched = docs.select(
+            document_key(id_column, text).alias("key"), found(text).alias("found")
+        )
         return scratch_table(searched.select("key", F.inline("found.leaks")))
 
     leaks = reduce(DataFrame.union, map(search, range(shards)))
@@ -202,7 +213,9 @@ class _Searcher:
         # A text's last stride starts no passage, unless it is the only one.
         starts_passage = is_first[:-1] | ~is_first[1:]
         pairs = strides * n_terms + terms[indexed]
-        pairs = np.sort(np.append(pairs[starts_passage[strides]], pairs[~is_first[strides]] - n_terms))
+        pairs = np.sort(
+            np.append(pairs[starts_passage[strides]], pairs[~is_first[strides]] - n_terms)
+        )
         pairs = pairs[run_starts(pairs)]
         return Ragged(pairs % n_terms, np.searchsorted(pairs, np.arange(len(is_first)) * n_terms))
 
@@ -214,10 +227,12 @@ class _Searcher:
         reach = len(grams) + matching.ngram
         begins = np.maximum(starts - reach, 0)
         sizes = np.minimum(starts + 2 * matching.stride + reach, len(words)) - begins
-        nearby = hash_ngrams(Ragged(words[ranges(begins, sizes)], offsets_of(sizes)), matching.ngram)
+        nearby = hash_ngrams(
+            Ragged(words[ranges(begins, sizes)], offsets_of(sizes)), matching.ngram
+        )
         covered = np.convolve(np.isin(grams, nearby.values), np.ones(matching.ngram)) > 0
         parts = np.split(covered, [self._n_question[item]])
         overlaps = [part.mean() if len(part) else 1.0 for part in parts]
         matched = [part for part, share in zip(parts, overlaps) if share >= matching.min_overlap]
-        leaked = len(matched) == 2 or any(part.sum() >= matching.min_words_alone for part in matched)
-        return overlaps if leaked else None
+        one_suffices = any(part.sum() >= matching.min_words_alone for part in matched)
+        return overlaps if len(matched) == 2 or one_suffices else None

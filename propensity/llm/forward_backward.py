@@ -45,12 +45,15 @@ class Trellis:
     def __init__(self, model: Parameters, sequences: Ragged) -> None:
         self._model, self._n_sequences = model, sequences.n_rows
         n_pieces = -(-sequences.sizes // PIECE_LENGTH)
-        self._owners, self._numbers = np.repeat(np.arange(len(n_pieces)), n_pieces), ranges(0, n_pieces)
+        self._owners = np.repeat(np.arange(len(n_pieces)), n_pieces)
+        self._numbers = ranges(0, n_pieces)
         starts = sequences.offsets[self._owners] + self._numbers * PIECE_LENGTH
         lengths = np.minimum(sequences.offsets[self._owners + 1] - starts, PIECE_LENGTH)
         cut = n_pieces[self._owners] > 1
         self._transfers = np.empty((len(starts), *model.transition.shape))
-        self._transfers[cut] = _transfers(model, sequences.values, _Steps(starts[cut], lengths[cut]))
+        self._transfers[cut] = _transfers(
+            model, sequences.values, _Steps(starts[cut], lengths[cut])
+        )
         self._later = [np.flatnonzero(self._numbers == n) for n in range(1, n_pieces.max())]
 
         self._steps = _Steps(starts, lengths)

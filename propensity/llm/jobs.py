@@ -114,9 +114,9 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language. The ``held_out`` fifth shows the accuracy on unseen texts."""
     docs = read_table(spark, data_dir, "documents")
-    return language_identifier(spark, data_dir).identify(docs).select(
-        "doc_id", _in_fold(0).alias("held_out"), "lang_pred", "score", "accepted"
-    )
+    identified = language_identifier(spark, data_dir).identify(docs)
+    held_out = _in_fold(0).alias("held_out")
+    return identified.select("doc_id", held_out, "lang_pred", "score", "accepted")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

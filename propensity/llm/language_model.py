@@ -80,14 +80,16 @@ class LanguageModel:
             self._symbol_scores(docs)(text).alias("scored"),
         )
         rows = scratch_table(rows.select("row", "id", "scored.*"))
-        known = rows.select("row", F.explode("rare").alias("token")).join(vocabulary.counts, "token")
+        rare = rows.select("row", F.explode("rare").alias("token"))
+        known = rare.join(vocabulary.counts, "token")
         gains = known.groupBy("row").agg(
             F.count("*").alias("n_rare_known"),
             F.sum(F.log10(F.col("count") / PSEUDO_COUNT + 1)).alias("gain"),
         )
         n_tokens, n_rare = F.col("n_tokens"), F.col("n_rare")
         rare_counts = n_rare * math.log10(PSEUDO_COUNT) + F.zeroifnull("gain")
-        unigram = F.col("common_counts") + rare_counts - n_tokens * math.log10(vocabulary.total_mass)
+        all_counts = F.col("common") + rare_counts
+        unigram = all_counts - n_tokens * math.log10(vocabulary.total_mass)
         within_symbol = rare_counts - n_rare * math.log10(vocabulary.symbol_masses[-1])
         return rows.join(gains, "row", "left").select(
             F.col("id").alias(id_column),
@@ -112,7 +114,7 @@ class LanguageModel:
             from_counts = symbols.sums(log_counts[symbols.values])
             return tokens.sizes, rare.sizes, from_counts, likelihoods, rare.to_arrow()
 
-        fields = "n_tokens long, n_rare long, common_counts double, symbols double, rare array<long>"
+        fields = "n_tokens long, n_rare long, common double, symbols double, rare array<long>"
         return per_text(score, fields, _SLICE_BYTES)
 
 

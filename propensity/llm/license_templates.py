@@ -70,7 +70,9 @@ NOTICES = (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a"
         " copy of the MPL was not distributed with this file, You can obtain one at",
     ),
-    Template("unlicense", "This is free and unencumbered software released into the public domain."),
+    Template(
+        "unlicense", "This is free and unencumbered software released into the public domain."
+    ),
 )
 
 TEMPLATES = KEY_PHRASES + NAMES + NOTICES

@@ -45,7 +45,8 @@ def scan_licenses(
     """
     index, lengths = _template_grams(docs.sparkSession, templates, k)
     grams = _text_grams(docs.select(document_key(id_column, text), as_column(text)), lengths)
-    hits = grams.join(F.broadcast(index), "gram", "left").where("template IS NOT NULL OR gram IS NULL")
+    looked_up = grams.join(F.broadcast(index), "gram", "left")
+    hits = looked_up.where("template IS NOT NULL OR gram IS NULL")
     diagonal = (F.col("position") - F.col("place")).alias("diagonal")
     votes = hits.groupBy("key", "n_words", "template", diagonal).agg(
         F.collect_set("place").alias("places"), F.count_if(F.isnull("gram")).alias("rows")
@@ -91,7 +92,9 @@ def _text_grams(keyed_texts: DataFrame, lengths: list[int]) -> DataFrame:
 
     names = [f"grams_{length}" for length in lengths]
     fields = ", ".join(["n_words long", *[f"{name} array<long>" for name in names]])
-    rolled = keyed_texts.toDF("key", "text").select("key", per_text(roll, fields)("text").alias("t"))
+    rolled = keyed_texts.toDF("key", "text").select(
+        "key", per_text(roll, fields)("text").alias("t")
+    )
     runs = rolled.select("key", "t.*", F.array(F.lit(None).cast("long")).alias("none"))
     stacked = runs.unpivot(["key", "n_words"], ["none", *names], "length", "grams")
     return stacked.select("key", "n_words", F.posexplode("grams").alias("position", "gram"))
@@ -134,7 +137,9 @@ def _verified_span(min_score: float, exact_up_to: int) -> Column:
             return F.when(advance > 0, chain(earlier.matched + advance, earlier.start, hit))
 
         fresh = chain(k, hit.position, hit)
-        return F.array_append(chains, F.greatest(fresh, F.array_max(F.transform(chains, continued))))
+        return F.array_append(
+            chains, F.greatest(fresh, F.array_max(F.transform(chains, continued)))
+        )
 
     def judged(best: Column) -> Column:
         stop = best.position + k

@@ -15,7 +15,7 @@ from propensity.sources.scratch import checkpoint, scratch_table
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float], source: str = "source") -> DataFrame:
-    """``source`` and ``weight``: the `cycle` repeated along the sources by code point, null last."""
+    """``source`` and ``weight``: `cycle` repeated along the sources by code point, null last."""
     sources = docs.select(as_column(source).alias("source")).distinct()
     numbered = number_rows(sources, [F.asc_nulls_last("source")], "number", start=0)
     weights = F.array(*[F.lit(float(weight)) for weight in cycle])
@@ -45,9 +45,9 @@ class Mix:
     """How often each row of `docs` is used, so that the sources' words follow `weights`.
 
     The sources share `budget` times the corpus's words, but none gives more than `max_epochs` times
-    its own. A source that is to give 1.3 times its words uses every document once, then goes through
-    them in an order drawn from `seed` and stops at the document nearest to its target. Reruns agree
-    however the data is partitioned.
+    its own. A source that is to give 1.3 times its words uses every document once, then goes
+    through them in an order drawn from `seed` and stops at the document nearest to its target.
+    Reruns agree however the data is partitioned.
 
     `weights` has ``source`` and ``weight``; rows of one source add up, and a source without a
     positive, finite weight is left out. Null is a source like any other. A null text has no words.
@@ -103,11 +103,11 @@ class Mix:
         keyed = self._docs.withColumns({source: self._source, draw: self._draw})
         rows = enrich_with_dimension(keyed, self._quotas.toDF(source, quota), [source], draw)
         copies = _copies(F.col(quota), F.col(draw))
-        used = rows.where(copies > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), copies - 1)))
-        return used.drop(source, draw, quota)
+        epoch = F.explode(F.sequence(F.lit(0), copies - 1))
+        return rows.where(copies > 0).withColumn("epoch", epoch).drop(source, draw, quota)
 
     def _with_cutoffs(self, targets: DataFrame) -> DataFrame:
-        """Per ``source``, a ``quota``: its ``whole`` epochs and the ``last_draw`` used once more."""
+        """Per ``source``, a ``quota``: ``whole`` epochs, and the ``last_draw`` used once more."""
         whole = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
         quotas = targets.select("source", "source_size", "target", whole.alias("whole"))
         drawn = self._measured.groupBy("source", "draw").agg(F.sum("size").alias("size"))

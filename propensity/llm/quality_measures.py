@@ -65,6 +65,8 @@ def _repeated_words(hashes: Column) -> Column:
         )
         return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 
-    windows = F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("start")))
+    windows = F.transform(
+        hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("start"))
+    )
     count = let(let(F.sort_array(windows), repeated_starts), covered)
     return F.when(_n_duplicates(hashes) > 0, count).otherwise(0)

@@ -11,7 +11,7 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from propensity.llm.arrays import GOLDEN, Ragged, offsets_of, ranges, scramble
+from propensity.llm.arrays import GOLDEN, Ragged, ranges, scramble
 
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
