@@ -49,7 +49,8 @@ def scan_licenses(
     hits = looked_up.where("template IS NOT NULL OR gram IS NULL")
     diagonal = (F.col("position") - F.col("place")).alias("diagonal")
     votes = hits.groupBy("key", "n_words", "template", diagonal).agg(
-        F.collect_set("place").alias("places"), F.count_if(F.isnull("gram")).alias("rows")
+        F.sort_array(F.collect_set("place")).alias("places"),
+        F.count_if(F.isnull("gram")).alias("rows"),
     )
     candidates = _merge_diagonals(votes.repartition("key"), max_drift)
     span = _verified_span(min_score, exact_up_to=2 * k)
@@ -101,7 +102,7 @@ def _text_grams(keyed_texts: DataFrame, lengths: list[int]) -> DataFrame:
 
 
 def _merge_diagonals(votes: DataFrame, max_drift: int) -> DataFrame:
-    """One row per run of neighbouring diagonals, with its ``hits`` in the order of the text.
+    """One row per run of neighbouring diagonals, with its ``pieces`` in the order of the text.
 
     A diagonal with all its template's votes stands alone, so copies side by side stay apart.
     """
@@ -111,47 +112,65 @@ def _merge_diagonals(votes: DataFrame, max_drift: int) -> DataFrame:
     is_near = F.col("diagonal") - F.lag("diagonal").over(along) <= max_drift
     begins = F.when(is_near & ~F.col("complete"), 0).otherwise(1)
     marked = votes.withColumn("complete", complete).withColumn("begins", begins)
-    hits = F.transform(
-        "places",
-        lambda place: F.struct((place + F.col("diagonal")).alias("position"), place.alias("place")),
-    )
     runs = marked.withColumn("run", F.sum("begins").over(along)).groupBy(*group, "run")
     return runs.agg(
-        F.sort_array(F.flatten(F.collect_list(hits))).alias("hits"), F.sum("rows").alias("rows")
+        F.sort_array(F.flatten(F.collect_list(_pieces()))).alias("pieces"),
+        F.sum("rows").alias("rows"),
     )
 
 
+def _pieces() -> Column:
+    """A diagonal's stretches of matching words: ``start``, ``place`` in the template, ``size``."""
+    places = F.col("places")
+
+    def without_neighbour(step: int) -> Column:
+        return F.filter(places, lambda own, at: ~F.get(places, at + step).eqNullSafe(own + step))
+
+    def piece(first: Column, last: Column) -> Column:
+        size = last - first + F.col("template.k")
+        return _record(start=first + F.col("diagonal"), place=first, size=size)
+
+    return F.zip_with(without_neighbour(-1), without_neighbour(1), piece)
+
+
 def _verified_span(min_score: float, exact_up_to: int) -> Column:
-    """The span of a run's ``hits`` if enough of the template is there in order, else null."""
-    k, words = F.col("template.k"), F.col("template.words")
+    """The span of a run's ``pieces`` if enough of the template is there in order, else null.
 
-    def chain(matched: Column, start: Column, hit: Column) -> Column:
-        fields = {"matched": matched, "start": start, "position": hit.position, "place": hit.place}
-        return F.struct(*[value.alias(name) for name, value in fields.items()])
+    It is that of the best chain of pieces which advances in both text and template.
+    """
+    words = F.col("template.words")
 
-    def extend(chains: Column, hit: Column) -> Column:
-        """Add the best chain that ends in `hit`; a chain advances in both text and template."""
+    def extend(chains: Column, piece: Column) -> Column:
+        """Add the best chain that ends in `piece`; of those too far behind, keep only the best."""
+        ends = {"stop": piece.start + piece["size"], "place": piece.place + piece["size"]}
 
-        def continued(earlier: Column) -> Column:
-            advance = F.least(hit.position - earlier.position, hit.place - earlier.place, k)
-            return F.when(advance > 0, chain(earlier.matched + advance, earlier.start, hit))
+        def continued(chain: Column) -> Column:
+            gain = F.least(ends["stop"] - chain.stop, ends["place"] - chain.place, piece["size"])
+            longer = _record(matched=chain.matched + gain, start=chain.start, **ends)
+            return F.when((gain > 0) & in_reach(chain), longer)
 
-        fresh = chain(k, hit.position, hit)
-        return F.array_append(
-            chains, F.greatest(fresh, F.array_max(F.transform(chains, continued)))
-        )
+        def in_reach(chain: Column) -> Column:
+            return (piece.start - chain.start) * min_score <= words
+
+        fresh = _record(matched=piece["size"], start=piece.start, **ends)
+        newest = F.greatest(fresh, F.array_max(F.transform(chains, continued)))
+        retired = F.array_max(F.filter(chains, lambda chain: ~in_reach(chain)))
+        return F.concat(F.filter(chains, in_reach), F.array(retired, newest))
 
     def judged(best: Column) -> Column:
-        stop = best.position + k
-        score = best.matched / F.greatest(words, stop - best.start)
-        span = F.struct(
-            best.start.cast("long").alias("start"),
-            stop.cast("long").alias("stop"),
-            F.col("template.number").alias("template"),
-            F.col("template.label").alias("label"),
-            score.alias("score"),
+        score = best.matched / F.greatest(words, best.stop - best.start)
+        span = _record(
+            start=best.start.cast("long"),
+            stop=best.stop.cast("long"),
+            template=F.col("template.number"),
+            label=F.col("template.label"),
+            score=score,
         )
         return F.when(score >= F.when(words <= exact_up_to, 1.0).otherwise(min_score), span)
 
-    no_chains = F.array().cast("array<struct<matched: int, start: int, position: int, place: int>>")
-    return let(F.aggregate("hits", no_chains, extend, F.array_max), judged)
+    no_chains = F.array().cast("array<struct<matched: int, start: int, stop: int, place: int>>")
+    return let(F.aggregate("pieces", no_chains, extend, F.array_max), judged)
+
+
+def _record(**fields: Column) -> Column:
+    return F.struct(*[value.alias(name) for name, value in fields.items()])

@@ -8,7 +8,14 @@ from propensity.llm import jobs
 from propensity.llm.license_templates import KEY_PHRASES, NOTICES, Template
 from propensity.llm.licenses import scan_licenses
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, plain_words_of, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_ROWS,
+    ODD_TEXTS,
+    edited,
+    plain_words_of,
+    prose,
+    with_clashing_columns,
+)
 
 [MIT] = [notice for notice in NOTICES if notice.label == "mit"]
 
@@ -62,6 +69,15 @@ def test_edited_notices_are_merged_and_scrambled_ones_fail_verification(document
     assert found == [spans for _, spans in cases]
 
 
+def test_long_templates_and_endless_near_misses(documents):
+    terms = Template("long", " ".join(f"term{number}" for number in range(5_000)))
+    stutter = "free of charge " * 5_000
+    texts = [edited(terms.text, [100, 2_000]), stutter, stutter + edited(MIT.text, [20])]
+    scanned = scan_licenses(documents(texts), [terms, MIT]).sort("doc_id").collect()
+    found = [[(span.label, span.start) for span in row.spans] for row in scanned]
+    assert found == [[("long", 0)], [], [("mit", 15_000)]]
+
+
 def test_templates_need_words_but_there_need_be_none(documents):
     with pytest.raises(ValueError, match="needs a word"):
         scan_licenses(documents(["x"]), [Template("empty", "?!")])
