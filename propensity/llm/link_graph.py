@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensity.operators.joins import enrich_with_dimension, salted_join
@@ -11,6 +11,9 @@ from propensity.sources.scratch import checkpoint
 # A node's edges are followed in slices of about this size, each of which can go to another task.
 EDGES_PER_SLICE = 2_000
 
+_NODE = ["graph", "node"]
+_SLICE = [*_NODE, "slice"]
+
 
 def personalised_pagerank(
     edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
@@ -27,34 +30,44 @@ def personalised_pagerank(
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The damping must lie in [0, 1) and the tolerance be positive.")
-    node = ["graph", "node"]
-    edges = checkpoint(edges.select(*node, "target").distinct())
-    degrees = checkpoint(edges.groupBy(*node).agg(F.count("*").alias("degree")))
-    slices = F.ceil(F.col("degree") / EDGES_PER_SLICE)
-    sliced = salted_join(edges, degrees, node, "target", "inner").select(
-        *node, F.pmod(F.xxhash64("target"), slices).alias("slice"), "target"
+    edges = checkpoint(edges.select(*_NODE, "target").distinct())
+    degrees = checkpoint(edges.groupBy(*_NODE).agg(F.count("*").alias("degree")))
+    sliced = salted_join(edges, degrees, _NODE, "target", "inner").select(
+        *_NODE, F.pmod(F.xxhash64("target"), _n_slices()).alias("slice"), "target"
     )
-    sliced = checkpoint(sliced)
+    # Laid out once for the join, the edges need no shuffle in any pass.
+    sliced = sliced.repartition(*_SLICE).sortWithinPartitions(*_SLICE).persist()
 
-    state = _as_shares(seeds.select(*node).distinct().withColumn("rank", F.lit(1.0)))
+    state = _as_shares(seeds.select(*_NODE).distinct().withColumn("rank", F.lit(1.0)))
     state = checkpoint(state.withColumn("moving", F.col("rank")))
-    while (state.agg(F.sum("moving")).first()[0] or 0) >= tolerance:
-        senders = state.where("moving > 0").join(degrees, node)
-        parcels = senders.select(
-            *node,
-            F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
-            (damping * F.col("moving") / F.col("degree")).alias("moving"),
-        )
-        arrived = sliced.join(parcels, [*node, "slice"]).select(
-            "graph", F.col("target").alias("node"), F.col("moving").alias("rank"), "moving"
-        )
-        settled = state.withColumn("moving", F.lit(0.0))
-        totals = F.sum("rank").alias("rank"), F.sum("moving").alias("moving")
-        state = checkpoint(arrived.unionByName(settled).groupBy(*node).agg(*totals))
+    try:
+        while (state.agg(F.sum("moving")).first()[0] or 0) >= tolerance:
+            state = checkpoint(_push(state, degrees, sliced, damping))
+    finally:
+        sliced.unpersist()
     # Rank that met a dead end would restart at the seeds, which scales all ranks alike.
     return _as_shares(state.drop("moving"))
 
 
+def _n_slices() -> Column:
+    return F.ceil(F.col("degree") / EDGES_PER_SLICE)
+
+
+def _push(state: DataFrame, degrees: DataFrame, sliced: DataFrame, damping: float) -> DataFrame:
+    """Pass each node's ``moving`` rank on along its edges, and add what arrives to ``rank``."""
+    senders = state.where("moving > 0").join(degrees, _NODE)
+    parcels = senders.select(
+        *_NODE,
+        F.explode(F.sequence(F.lit(0), _n_slices() - 1)).alias("slice"),
+        (damping * F.col("moving") / F.col("degree")).alias("moving"),
+    )
+    arrived = sliced.join(parcels, _SLICE).select(
+        "graph", F.col("target").alias("node"), F.col("moving").alias("rank"), "moving"
+    )
+    both = arrived.unionByName(state.withColumn("moving", F.lit(0.0)))
+    return both.groupBy(*_NODE).agg(F.sum("rank").alias("rank"), F.sum("moving").alias("moving"))
+
+
 def _as_shares(ranks: DataFrame) -> DataFrame:
     totals = ranks.groupBy("graph").agg(F.sum("rank").alias("total"))
     shared = enrich_with_dimension(ranks, checkpoint(totals), ["graph"], spread_by="node")
