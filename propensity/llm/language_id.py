@@ -66,7 +66,8 @@ class LanguageIdentifier:
             margin = known * np.maximum(1 - best_size / np.maximum(sizes.min(axis=1), 1), 0)
             return names[best], margin, known & (margin >= min_margin)
 
-        return per_text(judge, "lang_pred string, score double, accepted boolean")(text)
+        verdict = per_text(judge, "lang_pred string, score double, accepted boolean")
+        return verdict(F.make_valid_utf8(as_column(text)))
 
 
 def fit_languages(

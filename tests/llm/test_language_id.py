@@ -50,6 +50,11 @@ def test_texts_without_a_letter_are_undetermined(identifier, documents):
         assert 0 <= row.score <= has_letter
 
 
+def test_broken_utf8_does_no_harm(identifier, documents):
+    broken = documents([prose(1, 50)]).selectExpr("doc_id", "text || string(X'FFC3') AS text")
+    assert identifier.identify(broken).select("lang_pred").first() == ("aa",)
+
+
 def test_dropping_keeps_columns_and_repeated_rows(identifier, documents):
     docs = with_clashing_columns(documents(["", "12"], ODD_ROWS))
     assert_same_rows(identifier.drop_unidentified(docs), docs.where("length(text) > 2"))
