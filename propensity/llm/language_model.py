@@ -170,9 +170,9 @@ def _count_tokens(texts: DataFrame, common_tokens: int) -> Vocabulary:
 
 def _starting_point(unigram: np.ndarray, states: int, seed: int) -> Parameters:
     """States that tend to last, and that differ enough for a few passes to tell them apart."""
-    leaning = np.random.default_rng(seed).gamma(0.5, size=(len(unigram), states)) + 1e-3
+    leaning = np.random.default_rng(seed).gamma(4, size=(len(unigram), states))
     emission = unigram[:, None] * leaning
-    transition = 0.95 * np.eye(states) + 0.05 / states
+    transition = 0.995 * np.eye(states) + 0.005 / states
     return Parameters(np.full(states, 1 / states), transition, emission / emission.sum(axis=0))
 
 
