@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -26,8 +28,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which either exists or does not, even on an object store."""
+    write_text(spark, path, "")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, at a `path` where there is none yet."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read what `write_text` wrote."""
     file_system, location = _resolve(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -16,6 +16,7 @@ commits. Snapshots are bucketed, so reading and looking up shuffle only the rece
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -30,12 +31,13 @@ from propensity.operators.cleaning import dedupe_by_key
 from propensity.operators.columns import union_all
 from propensity.operators.joins import SALT, broadcast_if_small, rows_for_keys, with_salt
 from propensity.sources.bucketed import read_bucketed, write_bucketed
-from propensity.sources.files import create_marker, list_names
+from propensity.sources.files import create_marker, list_names, read_text, write_text
 from propensity.sources.scratch import checkpoint
 
 COMPACT_AFTER = 16
 
 _MARKERS = "_commits"
+_SCHEMA = "_schema.json"
 
 WriteTable = Callable[[str, DataFrame], DataFrame]
 
@@ -221,13 +223,16 @@ class Store:
         else:
             rows.write.parquet(path)
         if commit.kind == "snapshot":
+            # Without rows there is no bucket file from which to learn the schema.
+            write_text(self.spark, f"{path}/{_SCHEMA}", rows.schema.json())
             self._schemas[table] = rows.schema
 
     def _scan(self, table: str, commits: Sequence[_Commit]) -> DataFrame:
         """The rows of `commits`, which are all snapshots or all changes."""
         if table not in self._schemas:
             snapshots, _ = self._current(table)
-            self._schemas[table] = self.spark.read.parquet(self._path(table, snapshots[-1])).schema
+            stored = read_text(self.spark, f"{self._path(table, snapshots[-1])}/{_SCHEMA}")
+            self._schemas[table] = StructType.fromJson(json.loads(stored))
         schema, columns = self._schemas[table], self._tables[table].columns
         paths = f"{self.folder}/{table}/{{{','.join(commit.name for commit in commits)}}}"
         if commits[0].kind == "snapshot" and columns:
