@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensity.llm.arrays import scramble
+from propensity.llm.batches import Batches, map_batches
 from propensity.operators.joins import enrich_with_dimension
 from propensity.sources.scratch import checkpoint
 
@@ -25,23 +25,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     that gets different roots in different tasks links those roots, and this much smaller graph is
     solved in the same way. No task ever needs a whole component.
     """
-    roots = checkpoint(links.mapInArrow(_local_roots, "node long, root long, rank long"))
-    parents = checkpoint(roots.groupBy("node").agg(F.min_by("root", "rank").alias("component")))
-    disagreeing = roots.join(parents, "node").where(F.col("root") != F.col("component"))
-    root_links = checkpoint(disagreeing.select("root", "component").distinct())
-    if root_links.isEmpty():
-        return parents
-    return checkpoint(relabel(parents, connected_components(root_links)))
-
-
-def relabel(labels: DataFrame, merges: DataFrame) -> DataFrame:
-    """Move each ``node`` of `labels` on to the component that `merges` gives its present one."""
-    renames = merges.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-    joined = enrich_with_dimension(labels, renames, ["component"], spread_by="node")
-    return joined.withColumn("component", F.coalesce("merged", "component")).select(*labels.columns)
-
-
-def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    roots = checkpoint(
+        map_batches(links.distinct(), _local_roots, "node long, root long, rank long")
+    )
+    disputed = (F.min("root") != F.max("root")).alias("disputed")
+    parents = checkpoint(
+        roots.groupBy("node").agg(F.min_by("root", "rank").alias("parent"), disputed)
+    )
+    if parents.where("disputed").isEmpty():
+        return parents.select("node", F.col("parent").alias("component"))
+    root_links = roots.join(parents.where("disputed"), "node").where("root != parent")
+    merged = connected_components(root_links.select("root", "parent"))
+    moved = enrich_with_dimension(parents, merged.toDF("parent", "component"), ["parent"], "node")
+    return checkpoint(moved.select("node", F.coalesce("component", "parent").alias("component")))
+
+
+def _local_roots(batches: Batches) -> Batches:
     while held := list(islice(batches, _BATCHES_PER_FOREST)):
         ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(held).columns])
         # Roots follow a scrambled order, in which even a chain of rising ids contracts quickly.

@@ -7,7 +7,7 @@ from fractions import Fraction
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensity.llm.arrays import Ragged
@@ -19,6 +19,9 @@ from propensity.llm.words import hash_ngrams, hash_words
 from propensity.operators.joins import enrich_with_dimension
 from propensity.sources.scratch import checkpoint, scratch_table
 
+# Signing holds a shuffle of the slots per shingle, up to forty times the size of the text.
+_SLICE_BYTES = 2**19
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -90,66 +93,61 @@ def drop_near_duplicates(
 
 def _grouped_rows(docs: DataFrame, similarity: Similarity, id_column: str, text: str) -> DataFrame:
     """Per row: its ``key``, ``n_shingles`` and the ``first_key`` of its group."""
-    texts = docs.select(document_key(id_column, text).alias("key"), text_or_empty(text).alias("text"))
+    texts = docs.select(
+        document_key(id_column, text).alias("key"), text_or_empty(text).alias("text")
+    )
     rows = scratch_table(_sign(texts, similarity))
-    # Equal sets become one node, named after the first stored row, before anything is compared.
-    by_set = rows.where("n_shingles > 0").groupBy("digest_high", "digest_low")
-    copied = by_set.agg(F.min("row").alias("node"), F.count("*").alias("copies")).where("copies > 1")
-    copied = checkpoint(copied.drop("copies"))
-    noded = enrich_with_dimension(rows, copied, ["digest_high", "digest_low"], "row")
-    noded = noded.withColumns({"copied": F.isnotnull("node"), "node": F.coalesce("node", "row")})
-    nodes = noded.where("n_shingles > 0 AND node = row")
-
-    members = _shared_buckets(nodes)
-    sets = _full_sets(texts, nodes.join(members.select("node").distinct(), "node"), similarity)
+    members = _shared_buckets(rows.where("n_shingles > 0"))
+    sets = _full_sets(texts, rows, members, similarity)
     labels = group_similar_sets(members, sets, Fraction(similarity.threshold).limit_denominator())
 
-    component = F.coalesce("component", F.when(F.col("copied"), F.col("node")))
-    labelled = noded.select("row", "key", "n_shingles", "node", "copied")
-    labelled = enrich_with_dimension(labelled, labels, ["node"], "row")
-    labelled = checkpoint(labelled.select("row", "key", "n_shingles", component.alias("component")))
-    groups = labelled.where(F.isnotnull("component")).groupBy("component")
-    firsts = checkpoint(groups.agg(_first_key().alias("first_key")))
-    named = enrich_with_dimension(labelled, firsts, ["component"], "row")
+    component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
+    labelled = enrich_with_dimension(rows, labels, ["node"], "key").withColumn(
+        "component", component
+    )
+    first_key = F.min(F.struct(F.isnull("key.id"), "key"))["key"].alias("first_key")
+    groups = labelled.groupBy("component").agg(first_key, F.count("*").alias("rows"))
+    firsts = checkpoint(groups.where("rows > 1").drop("rows"))
+    named = enrich_with_dimension(labelled, firsts, ["component"], "key")
     return named.select("key", "n_shingles", F.coalesce("first_key", "key").alias("first_key"))
 
 
-def _first_key() -> Column:
-    return F.min(F.struct(F.isnull("key.id"), "key"))["key"]
-
-
 def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row: a number, its key, and its set's size, 128-bit digest and bucket in each band."""
+    """Per row: its ``key``, ``n_shingles``, ``buckets`` and ``node``, the hash of its whole set.
+
+    Equal sets are thus one node from the start, however many rows hold them.
+    """
 
     def sign(batch: pa.Array) -> tuple:
         sets = similarity.shingles(batch)
-        digests = [xxhash.xxh3_128_intdigest(sets.row(row)) for row in range(sets.n_rows)]
-        high, low = zip(*[(digest // 2**64 - 2**63, digest % 2**64 - 2**63) for digest in digests])
+        nodes = [xxhash.xxh3_64_intdigest(sets.row(row)) - 2**63 for row in range(sets.n_rows)]
         signed = signatures(sets, similarity.bands * similarity.band_rows, similarity.seed)
-        return sets.sizes, high, low, band_keys(signed, similarity.bands).to_arrow()
+        return sets.sizes, band_keys(signed, similarity.bands).to_arrow(), nodes
 
-    fields = "n_shingles long, digest_high long, digest_low long, buckets array<long>"
-    signed = texts.select("key", per_text(sign, fields)("text").alias("signed"))
-    return signed.select(F.monotonically_increasing_id().alias("row"), "key", "signed.*")
+    signed = per_text(sign, "n_shingles long, buckets array<long>, node long", _SLICE_BYTES)
+    return texts.select("key", signed("text").alias("signed")).select("key", "signed.*")
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
+def _shared_buckets(rows: DataFrame) -> DataFrame:
     """``bucket``, ``node`` and ``leader``, its lowest node, for buckets of two or more nodes."""
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    # Read back as a plain table, this side lets adaptive execution split the join's hot buckets.
-    leaders = scratch_table(buckets.where("n > 1").drop("n"))
-    return checkpoint(entries.join(leaders, "bucket"))
+    entries = rows.select("node", F.explode("buckets").alias("bucket"))
+    ends = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+    # With both sides stored, adaptive execution can split the join's hot buckets.
+    leaders = checkpoint(ends.where("leader != last").drop("last"))
+    return checkpoint(entries.join(leaders, "bucket").distinct())
 
 
-def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Shingle the texts of `nodes` again, which is cheaper than storing the sets of all texts."""
+def _full_sets(
+    texts: DataFrame, rows: DataFrame, members: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Shingle one text of each member again, which is cheaper than storing all sets."""
 
     def describe(batch: pa.Array) -> tuple:
         sets = similarity.shingles(batch)
         return sets.sizes, sets.to_arrow(), parity_bitmaps(sets).to_arrow()
 
-    wanted = scratch_table(nodes.select("key", "node"))
+    one_each = rows.groupBy("node").agg(F.min("key").alias("key"))
+    wanted = checkpoint(one_each.join(members.select("node").distinct(), "node"))
     found = attach_findings(texts, F.col("key"), wanted, "inner").dropDuplicates(["node"])
     described = per_text(describe, "size long, shingles array<long>, parity array<long>")("text")
     return scratch_table(found.select("node", described.alias("set")).select("node", "set.*"))

@@ -2,6 +2,10 @@
 
 `sets` is a stored table of ``node``, ``size``, ``shingles`` and ``parity``. Every filter in here is
 exact: it discards a pair only if the pair cannot reach the threshold or is connected already.
+
+One bucket, shingle or node may hold much of the data. So sizes are found by partial aggregation,
+and both sides of a join on such a key are stored first, which lets adaptive execution split that
+key.
 """
 
 from __future__ import annotations
@@ -13,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propensity.llm.arrays import Ragged
-from propensity.llm.components import connected_components, relabel
-from propensity.operators.joins import rows_for_keys, salted_join
+from propensity.llm.components import connected_components
+from propensity.operators.joins import broadcast_if_small, rows_for_keys
 from propensity.sources.scratch import checkpoint
 
 PARITY_WORDS = 16
@@ -36,25 +40,28 @@ def parity_bitmaps(sets: Ragged) -> Ragged:
 
 
 def group_similar_sets(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``component`` of each ``node``, as if every pair within a bucket had been verified.
+    """The ``component`` of each linked ``node``, as if all pairs in a bucket had been verified.
 
     `members` has ``bucket``, ``node`` and the bucket's ``leader``. Each node is first verified
     against one leader, which connects a group of near copies of any size in linear work. Only
     buckets that still span several components are looked at again.
     """
-    alone = sets.select("node", F.col("node").alias("component"))
-    to_leaders = _verified(_leader_pairs(members, sets, threshold), sets, threshold)
-    labels = checkpoint(relabel(alone, connected_components(to_leaders)))
-
-    labelled = members.join(labels, "node").select("bucket", "node", "component")
+    labels = connected_components(
+        _verified(_leader_pairs(members, sets, threshold), sets, threshold)
+    )
+    labelled = members.join(broadcast_if_small(labels), "node", "left").select(
+        "bucket", "node", F.coalesce("component", "node").alias("component")
+    )
     unsettled = _with_probes(labelled.withColumn("leading", F.lit(True)))
-    crowded = unsettled.where(F.col("probes") > DIRECT_PROBES).select("node", "component")
+    most_probes = unsettled.agg(F.max("probes")).first()[0]
+    if most_probes is None:
+        return labels
     groups = unsettled.where(F.col("probes") <= DIRECT_PROBES)
-    if not crowded.isEmpty():
-        regrouped = _by_rare_shingles(checkpoint(crowded.distinct()), sets, threshold)
-        groups = groups.unionByName(_with_probes(regrouped))
-    bridges = _verified(_probe_pairs(groups, sets, threshold), sets, threshold, "component")
-    return checkpoint(relabel(labels, connected_components(bridges)))
+    if most_probes > DIRECT_PROBES:
+        crowded = unsettled.where(F.col("probes") > DIRECT_PROBES).select("node", "component")
+        groups = groups.union(_with_probes(_by_rare_shingles(crowded.distinct(), sets, threshold)))
+    bridges = _verified(_probe_pairs(groups, sets, threshold), sets, threshold)
+    return connected_components(labels.union(bridges))
 
 
 def _other(df: DataFrame, *shared: str) -> DataFrame:
@@ -79,26 +86,24 @@ def _may_link(threshold: Fraction) -> Column:
 
 
 def _with_both_sides(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Attach the columns of `sets` to both nodes. ``other_node`` may be in very many pairs."""
-    return salted_join(pairs, _other(sets), ["other_node"], "node", "inner").join(sets, "node")
+    """Attach `sets` to both nodes; last to ``other_node``, which may be in very many pairs."""
+    return pairs.join(sets, "node").join(_other(sets), "other_node")
 
 
-def _verified(
-    pairs: DataFrame, sets: DataFrame, threshold: Fraction, ends: str = "node"
-) -> DataFrame:
-    """The two `ends` of those `pairs` whose full sets reach the threshold."""
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Those `pairs` whose full sets reach the threshold."""
     pairs = checkpoint(pairs)
-    nodes = pairs.select(F.explode(F.array("node", "other_node")).alias("node")).distinct()
+    nodes = pairs.select(F.explode(F.array("node", "other_node")).alias("node"))
     needed = rows_for_keys(sets.select("node", "size", "shingles"), nodes, "node")
     shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
     is_link = _within(F.col("size") + F.col("other_size") - 2 * shared, threshold)
-    return _with_both_sides(pairs, needed).where(is_link).select(ends, f"other_{ends}").distinct()
+    return _with_both_sides(pairs, needed).where(is_link).select("node", "other_node")
 
 
 def _leader_pairs(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """For each node, the lowest of its buckets' leaders that the bitmaps do not rule out."""
     followers = members.where(F.col("node") != F.col("leader"))
-    pairs = checkpoint(followers.select("node", F.col("leader").alias("other_node")).distinct())
+    pairs = followers.select("node", F.col("leader").alias("other_node")).distinct()
     plausible = _with_both_sides(pairs, sets.drop("shingles")).where(_may_link(threshold))
     return plausible.groupBy("node").agg(F.min("other_node").alias("other_node"))
 
@@ -109,7 +114,6 @@ def _with_probes(members: DataFrame) -> DataFrame:
     A missing link has an end outside the bucket's largest component, and also a ``leading`` end.
     Either kind of member thus finds all of them, and the rarer kind is taken.
     """
-    members = checkpoint(members)
     parts = members.groupBy("bucket", "component").agg(
         F.count("*").alias("part"), F.count_if("leading").alias("leads")
     )
@@ -123,7 +127,7 @@ def _with_probes(members: DataFrame) -> DataFrame:
     probe = F.when(F.col("leads") < F.col("outsiders"), F.col("leading")).otherwise(
         F.col("component") != F.col("largest")
     )
-    joined = salted_join(members, checkpoint(unsettled), ["bucket"], "node", "inner")
+    joined = members.join(checkpoint(unsettled), "bucket")
     return checkpoint(
         joined.select("bucket", "node", "component", "members", "probes", probe.alias("probe"))
     )
@@ -137,18 +141,16 @@ def _by_rare_shingles(nodes: DataFrame, sets: DataFrame, threshold: Fraction) ->
     have only boilerplate in common share no rare shingle, so their crowd falls apart.
     """
     top, bottom = threshold.as_integer_ratio()
-    held = rows_for_keys(sets, nodes, "node").select(
-        "node", "size", F.explode("shingles").alias("bucket")
+    held = sets.join(broadcast_if_small(checkpoint(nodes)), "node").select(
+        F.explode("shingles").alias("bucket"), "node", "component", "size"
     )
-    shared = held.groupBy("bucket").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = checkpoint(held.groupBy("bucket").count().where("count > 1"))
     # Counting from the commonest shingle leaves room for the unshared ones, which pair nothing.
-    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "bucket"))
-    placed = salted_join(held, shared, ["bucket"], "node", "inner").withColumn(
-        "place", place.cast("long")
-    )
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
+    placed = held.join(shared, "bucket").withColumn("place", place.cast("long"))
     leading = F.col("place") * (bottom + top) >= F.col("size") * 2 * top
     rare = placed.where(F.col("place") * bottom >= F.col("size") * top)
-    return rare.join(nodes, "node").select("bucket", "node", "component", leading.alias("leading"))
+    return checkpoint(rare.select("bucket", "node", "component", leading.alias("leading")))
 
 
 def _probe_pairs(groups: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -170,4 +172,4 @@ def _probe_pairs(groups: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
     probes = _other(tiled(described.where("probe"), "probes", "members"), *tile)
     met = tiled(described, "members", "probes").join(probes, tile)
     plausible = met.where((F.col("component") != F.col("other_component")) & _may_link(threshold))
-    return plausible.select("node", "other_node", "component", "other_component").distinct()
+    return plausible.select("node", "other_node").distinct()

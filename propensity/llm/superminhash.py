@@ -6,7 +6,7 @@ import numpy as np
 
 from propensity.llm.arrays import GOLDEN, Ragged, scramble
 
-_EMPTY = np.iinfo(np.uint64).max
+_EMPTY = np.uint64(2**64 - 1)
 _HALF = np.uint64(32)
 _LOW_HALF = np.uint64(2**32 - 1)
 
@@ -21,27 +21,32 @@ def signatures(sets: Ragged, slots: int, seed: int = 0) -> np.ndarray:
     All elements take step ``j`` of their Fisher-Yates shuffle together. A set stops as soon as it
     has no empty slot, as later offers are all higher. Ranks fill a value's upper half.
     """
-    result = np.full((sets.n_rows, slots), _EMPTY)
-    shuffles = np.tile(np.arange(slots, dtype=np.min_scalar_type(slots - 1)), len(sets.values))
+    result = np.full((sets.n_rows, slots), _EMPTY, np.uint64)
     salts = (np.arange(1, slots + 1, dtype=np.uint64) + np.uint64(seed * slots % 2**64)) * GOLDEN
     sizes = sets.sizes
     unfinished = np.flatnonzero(sizes)
     elements, result_at = sets.values, sets.owners * slots
-    shuffle_at = np.arange(len(elements)) * slots
+    shuffles = shuffle_at = np.empty(0, int)
     for rank in range(slots):
-        if not len(unfinished):
-            break
         random = scramble(elements + salts[rank])
-        here = shuffle_at + rank
-        there = here + ((random >> _HALF) * np.uint64(slots - rank) >> _HALF).view(np.int64)
-        slot = shuffles[there]
-        shuffles[there] = shuffles[here]
+        slot = rank + ((random >> _HALF) * np.uint64(slots - rank) >> _HALF).view(np.int64)
+        if rank:
+            drawn = shuffle_at + slot
+            slot, shuffles[drawn] = shuffles[drawn], shuffles[shuffle_at + rank]
         np.minimum.at(result.ravel(), result_at + slot, random & _LOW_HALF | np.uint64(rank << 32))
+
         goes_on = result[unfinished].max(axis=1) == _EMPTY
-        if not goes_on.all():
-            stays = np.repeat(goes_on, sizes[unfinished])
-            elements, result_at, shuffle_at = elements[stays], result_at[stays], shuffle_at[stays]
-            unfinished = unfinished[goes_on]
+        if not goes_on.any():
+            break
+        stays = np.repeat(goes_on, sizes[unfinished])
+        elements, result_at, unfinished = elements[stays], result_at[stays], unfinished[goes_on]
+        if rank:
+            shuffle_at = shuffle_at[stays]
+        else:
+            # Large sets are done after one step, so only the elements of small ones get a shuffle.
+            shuffles = np.tile(np.arange(slots, dtype=np.min_scalar_type(slots - 1)), len(elements))
+            shuffle_at = np.arange(len(elements)) * slots
+            shuffles[shuffle_at + slot[stays]] = 0
     return result
 
 
