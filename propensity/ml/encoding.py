@@ -159,8 +159,8 @@ def _by_variable(numbers: Mapping[str, int]) -> Column:
 def _number_levels(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, int], bool]:
     """`index_levels` as a stored table, each column's number of levels, and whether it is small.
 
-    Levels few enough to broadcast pass through the driver anyway, so they get the same numbers
-    there, which saves a distributed sort.
+    Levels few enough to broadcast are collected anyway, so they get the same numbers in memory,
+    which saves a distributed sort.
     """
     few = take_if_small(level_counts(df, columns)) if columns else []
     if few is None:

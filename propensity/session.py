@@ -18,7 +18,7 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Micro-batches and tuning candidates repeat plans with more than the default 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # With one class loader per session, compiling a plan asks the driver for every unknown class.
+    # With one class loader per session, compiling a plan looks every unknown class up remotely.
     "spark.sql.artifact.isolation.enabled": "false",
     # Every sort and aggregate starts by clearing one page, by default of up to 64 MB.
     "spark.buffer.pageSize": "4m",
