@@ -26,7 +26,7 @@ def water_fill(sources: DataFrame, budget: float) -> DataFrame:
     """Add each source's ``target``: its share of `budget` by ``weight``, at most its ``capacity``.
 
     What full sources cannot take is shared among the others by weight, again and again until none
-    overflows. Each round is one aggregate. If all are full, the rest of the budget stays unused.
+    overflows. Each pass is one aggregate. If all are full, the rest of the budget stays unused.
     """
     sources, level, n_full = checkpoint(sources), 0.0, -1
     while True:

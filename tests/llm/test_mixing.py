@@ -1,4 +1,4 @@
-"""Mixing sources, against redistributing the excess one round at a time."""
+"""Mixing sources, against redistributing the excess step by step."""
 
 import math
 import random
