@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +11,10 @@ import pandas as pd
 from propensity.llm.arrays import Ragged
 
 LinearMap = Callable[[np.ndarray], np.ndarray]
+# The words to use, by the number of the category and the fold that is left out of the fit.
+Vocabularies = Mapping[tuple[int, int], np.ndarray]
+
+NO_FOLD = -1
 
 _MAX_NEWTON_STEPS = 50
 
@@ -29,6 +33,10 @@ class ChainSettings:
     max_words: int = 1_000
     penalty: float = 0.1
 
+    def __post_init__(self) -> None:
+        if self.folds < 2 or self.penalty <= 0:
+            raise ValueError(f"A chain needs at least 2 folds and a positive penalty: {self}")
+
 
 @dataclass(frozen=True)
 class Link:
@@ -64,7 +72,8 @@ def fit_chain(
     n_words: np.ndarray,
     labels: np.ndarray,
     folds: np.ndarray,
-    settings: ChainSettings = ChainSettings(),
+    vocabularies: Vocabularies,
+    penalty: float,
 ) -> Chain:
     """Fit one model per column of `labels`, which holds 1, 0 or NaN for unknown.
 
@@ -72,30 +81,19 @@ def fit_chain(
     from such predictions too: each row's come from models fitted without the row's fold.
     """
     context, links = _first_context(n_words), []
-    for label in labels.T:
-        links.append(_fit_link(word_sets, context, label, settings))
-        if len(links) < labels.shape[1]:
-            earlier = out_of_fold(word_sets, context, label, folds, settings)
-            context = np.column_stack([context, earlier])
+    for number, label in enumerate(labels.T):
+        links.append(_fit_link(word_sets, vocabularies[number, NO_FOLD], context, label, penalty))
+        if len(links) == labels.shape[1]:
+            break
+        out_of_fold = np.empty(len(label))
+        for fold in np.unique(folds):
+            others = np.where(folds == fold, np.nan, label)
+            link = _fit_link(word_sets, vocabularies[number, fold], context, others, penalty)
+            np.copyto(out_of_fold, link.probabilities(word_sets, context), where=folds == fold)
+        context = np.column_stack([context, out_of_fold])
     return Chain(tuple(links))
 
 
-def out_of_fold(
-    word_sets: Ragged,
-    context: np.ndarray,
-    label: np.ndarray,
-    folds: np.ndarray,
-    settings: ChainSettings,
-) -> np.ndarray:
-    """Each row's probability by a model whose words and weights come from the other folds."""
-    predicted = np.empty(len(label))
-    for fold in np.unique(folds):
-        held_out = folds == fold
-        link = _fit_link(word_sets, context, np.where(held_out, np.nan, label), settings)
-        predicted[held_out] = link.probabilities(word_sets, context)[held_out]
-    return predicted
-
-
 def _first_context(n_words: np.ndarray) -> np.ndarray:
     """An intercept, and the length in orders of magnitude around a hundred words."""
     return np.column_stack([np.ones(len(n_words)), np.log10(1 + n_words) - 2])
@@ -112,9 +110,8 @@ def _positions(word_sets: Ragged, words: np.ndarray) -> Ragged:
 
 
 def _fit_link(
-    word_sets: Ragged, context: np.ndarray, label: np.ndarray, settings: ChainSettings
+    word_sets: Ragged, words: np.ndarray, context: np.ndarray, label: np.ndarray, penalty: float
 ) -> Link:
-    words = _telling_words(word_sets, label, settings)
     present = _positions(word_sets, words)
     rows = present.owners
 
@@ -125,24 +122,7 @@ def _fit_link(
     def by_feature(by_row: np.ndarray) -> np.ndarray:
         return np.append(np.bincount(present.values, by_row[rows], len(words)), by_row @ context)
 
-    return Link(words, _ridge_logistic(margins, by_feature, label, settings.penalty))
-
-
-def _telling_words(word_sets: Ragged, label: np.ndarray, settings: ChainSettings) -> np.ndarray:
-    in_positives = word_sets.values[np.repeat(label == 1, word_sets.sizes)]
-    words, hits = np.unique(in_positives, return_counts=True)
-    found = pd.Index(words).get_indexer(word_sets.values[np.repeat(label == 0, word_sets.sizes)])
-    misses = np.bincount(found[found >= 0], minlength=len(words))
-    positives, negatives = np.sum(label == 1), np.sum(label == 0)
-
-    def entropy(ones: np.ndarray, zeros: np.ndarray) -> np.ndarray:
-        whole, *parts = (n * np.log(np.maximum(n, 1)) for n in (ones + zeros, ones, zeros))
-        return whole - sum(parts)
-
-    left = entropy(hits, misses) + entropy(positives - hits, negatives - misses)
-    evidence = 2 * (entropy(positives, negatives) - left) * (hits * negatives > misses * positives)
-    strongest = np.argsort(-evidence, kind="stable")[: settings.max_words]
-    return words[strongest[evidence[strongest] >= settings.min_evidence]]
+    return Link(words, _ridge_logistic(margins, by_feature, label, penalty))
 
 
 def _ridge_logistic(

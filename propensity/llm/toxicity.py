@@ -6,15 +6,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensity.functions.names import as_column, quoted
 from propensity.llm.arrays import Ragged
-from propensity.llm.batches import per_text
+from propensity.llm.batches import Batches, map_batches, per_text
 from propensity.llm.classifier_chain import Chain, ChainSettings, fit_chain
 from propensity.llm.columns import with_fields
+from propensity.llm.telling_words import telling_words
 from propensity.llm.words import AT_PUNCTUATION, hash_words
 from propensity.sources.scratch import checkpoint
 
@@ -62,8 +64,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn `categories`, 0/1 columns of `labels`, in that order; put the broadest last.
 
-    The fit runs on the driver, on a sample drawn by hash: at most `sample_rows` labelled ids, and
-    fewer if their texts hold more than about `sample_words` distinct words between them.
+    The sample is at most `sample_rows` labelled ids, drawn by hash. Spark counts their words and
+    picks the features. Only those are collected to fit the weights, from fewer rows if the features
+    occur more than about `sample_words` times.
 
     A null label is unknown for its category alone. If the rows of an id, or copies of a text,
     disagree, 1 wins, and copies count once. Labels without a text are ignored. A category without
@@ -78,26 +81,38 @@ def fit_toxicity(
     by_id = labelled.dropna(subset="id").dropna("all", subset=names).groupBy("id").agg(*worst)
     chosen = F.broadcast(by_id.orderBy(F.xxhash64("id"), "id").limit(sample_rows))
     texts = docs.select(as_column(id_column), as_column(text)).toDF("id", "text").dropna()
-    described = texts.join(chosen, "id").select(
-        F.xxhash64("text").alias("hash"), *names, _word_sets("text").alias("described")
-    )
-    sample = _thinned(checkpoint(described.select("hash", *names, "described.*")), sample_words)
-
-    hashes, first, copy_of = np.unique(sample["hash"], return_index=True, return_inverse=True)
-    known = np.full((len(hashes), len(names)), np.nan)
-    np.fmax.at(known, copy_of, np.column_stack([sample[name].to_numpy() for name in names]))
-    sample = sample.take(first)
-    word_sets, n_words = Ragged.from_arrow(sample["words"]), sample["n_words"].to_numpy()
-    chain = fit_chain(word_sets, n_words, known, hashes % settings.folds, settings)
+    by_text = texts.join(chosen, "id").groupBy("text").agg(*worst)
+    described = by_text.select(F.xxhash64("text").alias("hash"), *names, _word_sets().alias("sets"))
+    fold = F.pmod("hash", F.lit(settings.folds)).alias("fold")
+    sample = checkpoint(described.select("sets.*", "hash", fold, *names))
+
+    vocabularies = telling_words(sample, names, settings)
+    rows = _thinned(_with_only(sample, np.concatenate([*vocabularies.values()])), sample_words)
+    known = np.column_stack([rows[name].to_numpy() for name in names])
+    word_sets, n_words = Ragged.from_arrow(rows["words"]), rows["n_words"].to_numpy()
+    folds = rows["fold"].to_numpy()
+    chain = fit_chain(word_sets, n_words, known, folds, vocabularies, settings.penalty)
     return ToxicityModel(tuple(categories), chain)
 
 
-def _word_sets(text: str) -> Column:
+def _word_sets() -> Column:
     def describe(texts: pa.Array) -> tuple:
         words = hash_words(texts, AT_PUNCTUATION)
-        return words.sizes, words.distinct().to_arrow()
+        return words.distinct().to_arrow(), words.sizes
 
-    return per_text(describe, "n_words long, words array<long>")(text)
+    return per_text(describe, "words array<long>, n_words long")("text")
+
+
+def _with_only(sample: DataFrame, features: np.ndarray) -> DataFrame:
+    """`sample` with nothing but `features` left in its first column, ``words``."""
+
+    def reduce_words(batches: Batches) -> Batches:
+        for batch in batches:
+            words = Ragged.from_arrow(batch["words"])
+            kept = words.where(pd.Index(words.values).isin(features))
+            yield batch.set_column(0, "words", kept.to_arrow())
+
+    return checkpoint(map_batches(sample, reduce_words, sample.schema.toDDL()))
 
 
 def _thinned(sample: DataFrame, max_words: int) -> pa.Table:

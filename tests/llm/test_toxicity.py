@@ -1,13 +1,15 @@
 """The classifier chain. The offensive words are nonsense made up for the tests."""
 
 import random
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from propensity.llm import classifier_chain, jobs, toxicity
-from propensity.llm.classifier_chain import ChainSettings, fit_chain, out_of_fold
+from propensity.llm.classifier_chain import NO_FOLD, ChainSettings, fit_chain
+from propensity.llm.telling_words import telling_words
 from propensity.llm.toxicity import fit_toxicity
 from propensity.llm.words import hash_words
 from tests import brute_force
@@ -55,25 +57,36 @@ def test_odd_rows_stay_and_a_last_word_counts(model, documents):
     assert model.score(clean).where("doc_id = 0").first().toxic_score == 0
 
 
-def test_out_of_fold_predictions_ignore_their_own_labels():
-    texts, flags = zip(*_labelled_texts(3, 300))
-    word_sets, label = hash_words(pa.array(texts)).distinct(), np.array(flags, float)[:, 0]
-    context, folds = np.ones((300, 1)), np.arange(300) % 3
-    honest, flipped = (
-        out_of_fold(word_sets, context, own, folds, ChainSettings())
-        for own in (label, np.where(folds == 0, 1 - label, label))
-    )
-    assert np.array_equal(honest[folds == 0], flipped[folds == 0])
-    assert not np.allclose(honest[folds == 1], flipped[folds == 1])
+def test_words_are_chosen_without_the_fold_that_they_will_predict(frame):
+    # Word 1 marks every positive, 2 those of fold 0 only, 3 the negatives, and 4 says nothing.
+    rows = [([1, 4, *[2] * (fold == 0)], fold, 1.0) for fold in range(3)] * 20
+    rows += [([3, 4], fold, 0.0) for fold in range(3)] * 50 + [([2, 3], 1, None)] * 50
+    texts = frame(rows, "words array<long>, fold int, y double")
+    found = telling_words(texts, ["y"], ChainSettings(folds=3))
+    assert [found[0, fold].tolist() for fold in (NO_FOLD, 0, 1, 2)] == [[1, 2], [1], [1, 2], [1, 2]]
+    assert telling_words(texts, ["y"], ChainSettings(3, max_words=1))[0, NO_FOLD].tolist() == [1]
 
 
-def test_a_rarely_labelled_category_leans_on_the_one_before():
+def _second_link_on_the_first_alone(texts, label, features):
+    """Fit one label twice, the second time without words; give that model's weight and its AUC."""
+    words, own = hash_words(pa.array(texts)), hash_words(pa.array(features)).values
+    vocabularies = defaultdict(lambda: own[:0], {(0, fold): own for fold in range(NO_FOLD, 5)})
+    labels, folds = np.column_stack([label, label]), np.arange(len(label)) % 5
+    chain = fit_chain(words.distinct(), words.sizes, labels, folds, vocabularies, penalty=0.1)
+    return chain.links[1].weights[-1], brute_force.auc(zip(chain.probabilities(words)[:, 1], label))
+
+
+def test_a_later_category_leans_on_the_one_before():
     texts, flags = zip(*_labelled_texts(4, 600))
-    words, insult = hash_words(pa.array(texts)), np.array(flags, float)[:, 0]
-    labels = np.column_stack([insult, np.where(np.arange(600) < 20, insult, np.nan)])
-    chain = fit_chain(words.distinct(), words.sizes, labels, np.arange(600) % 5)
-    assert len(chain.links[1].words) < 2
-    assert brute_force.auc(zip(chain.probabilities(words)[:, 1], insult)) > 0.99
+    insult = np.array(flags, float)[:, 0]
+    weight, auc = _second_link_on_the_first_alone(texts, insult, ["blarg!", "snorf,"])
+    assert weight > 5 and auc > 0.99
+
+
+def test_but_not_on_one_that_has_merely_memorised_its_rows():
+    texts = [f"unique{number}" for number in range(200)]
+    weight, _ = _second_link_on_the_first_alone(texts, np.arange(200.0) % 2, texts)
+    assert abs(weight) < 0.1
 
 
 def test_the_solver_finds_the_maximum_likelihood():
@@ -85,7 +98,7 @@ def test_the_solver_finds_the_maximum_likelihood():
     assert fitted == pytest.approx(brute_force.logistic_coefficients(features, label), abs=1e-3)
 
 
-@pytest.mark.parametrize("bound", [{"sample_rows": 100}, {"sample_words": 6_000}])
+@pytest.mark.parametrize("bound", [{"sample_rows": 100}, {"sample_words": 20}])
 def test_the_sample_is_bounded(training, monkeypatch, bound):
     monkeypatch.setattr(toxicity, "fit_chain", lambda word_sets, *_: word_sets.n_rows)
     assert 50 < fit_toxicity(*training, CATEGORIES, **bound).chain <= 101
