@@ -7,7 +7,7 @@ from fractions import Fraction
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from propensity.llm.arrays import Ragged
@@ -102,9 +102,8 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, id_column: str, text:
     labels = group_similar_sets(members, sets, Fraction(similarity.threshold).limit_denominator())
 
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
-    labelled = enrich_with_dimension(rows, labels, ["node"], "key").withColumn(
-        "component", component
-    )
+    labelled = enrich_with_dimension(rows, labels, ["node"], "key")
+    labelled = labelled.withColumn("component", component)
     first_key = F.min(F.struct(F.isnull("key.id"), "key"))["key"].alias("first_key")
     groups = labelled.groupBy("component").agg(first_key, F.count("*").alias("rows"))
     firsts = checkpoint(groups.where("rows > 1").drop("rows"))
@@ -129,12 +128,19 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shared_buckets(rows: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and ``leader``, its lowest node, for buckets of two or more nodes."""
+    """``bucket``, ``node`` and the bucket's ``leader``, for buckets of two or more nodes.
+
+    The leader is the node with the most company in all its buckets. Among near copies, that is the
+    one closest to their original, and so the one that most others are linked with.
+    """
     entries = rows.select("node", F.explode("buckets").alias("bucket"))
-    ends = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    # With both sides stored, adaptive execution can split the join's hot buckets.
-    leaders = checkpoint(ends.where("leader != last").drop("last"))
-    return checkpoint(entries.join(leaders, "bucket").distinct())
+    # With both sides of a join stored, adaptive execution can split its hot buckets.
+    sizes = checkpoint(entries.groupBy("bucket").count().where("count > 1"))
+    company = F.sum("count").over(Window.partitionBy("node")).alias("company")
+    members = checkpoint(entries.join(sizes, "bucket").distinct().select("bucket", "node", company))
+    leader = F.max(F.struct("company", "node"))["node"].alias("leader")
+    led = members.groupBy("bucket").agg(leader, F.count("*").alias("nodes")).where("nodes > 1")
+    return checkpoint(members.join(checkpoint(led), "bucket").select("bucket", "node", "leader"))
 
 
 def _full_sets(
@@ -144,10 +150,11 @@ def _full_sets(
 
     def describe(batch: pa.Array) -> tuple:
         sets = similarity.shingles(batch)
-        return sets.sizes, sets.to_arrow(), parity_bitmaps(sets).to_arrow()
+        return sets.sizes, *[each.to_arrow() for each in (sets, *parity_bitmaps(sets))]
 
     one_each = rows.groupBy("node").agg(F.min("key").alias("key"))
     wanted = checkpoint(one_each.join(members.select("node").distinct(), "node"))
     found = attach_findings(texts, F.col("key"), wanted, "inner").dropDuplicates(["node"])
-    described = per_text(describe, "size long, shingles array<long>, parity array<long>")("text")
-    return scratch_table(found.select("node", described.alias("set")).select("node", "set.*"))
+    fields = "size long, shingles array<long>, coarse array<long>, fine array<long>"
+    described = found.select("node", per_text(describe, fields)("text").alias("set"))
+    return scratch_table(described.select("node", "set.*"))

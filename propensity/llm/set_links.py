@@ -1,49 +1,59 @@
 """From buckets of possibly similar sets to verified links, without listing a bucket's pairs.
 
-`sets` is a stored table of ``node``, ``size``, ``shingles`` and ``parity``. Every filter in here is
-exact: it discards a pair only if the pair cannot reach the threshold or is connected already.
+`sets` is a stored table of ``node``, ``size``, ``shingles`` and the two `parity_bitmaps`. Every
+filter here is exact: it discards a pair only if that cannot reach the threshold or is connected.
 
-One bucket, shingle or node may hold much of the data. So sizes are found by partial aggregation,
-and both sides of a join on such a key are stored first, which lets adaptive execution split that
-key.
+One bucket or shingle may hold much of the data. So sizes are found by partial aggregation, and both
+sides of a join on such a key are stored first, which lets adaptive execution split it.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
+from operator import and_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from propensity.llm.arrays import Ragged
+from propensity.llm.arrays import Ragged, offsets_of
 from propensity.llm.components import connected_components
-from propensity.operators.joins import broadcast_if_small, rows_for_keys
+from propensity.operators.joins import broadcast_if_small
 from propensity.sources.scratch import checkpoint
 
-PARITY_WORDS = 16
+COARSE_WORDS = 16
 # A bucket is compared directly while that takes at most so many comparisons per member.
 DIRECT_PROBES = 32
 # Members of one group that meet in a task, on either side of the comparison.
 TILE_ROWS = 256
+# Pairs that are verified against one copy of a full set.
+PAIRS_PER_SHARE = 64
 
 
-def parity_bitmaps(sets: Ragged) -> Ragged:
-    """Per set, a bitmap in which every element flips one bit.
+def parity_bitmaps(sets: Ragged) -> tuple[Ragged, Ragged]:
+    """Per set, two bitmaps in each of which every element flips one bit.
 
-    Two sets differ in at least as many elements as their bitmaps differ in bits.
+    Two sets differ in at least as many elements as their bitmaps differ in bits. The ``coarse`` one
+    has a fixed length and is quick to compare. The ``fine`` one has a power of two of words, enough
+    for a bit per element, and so still tells long documents apart.
     """
-    bits = 64 * PARITY_WORDS
-    flipped = sets.owners * bits + (sets.values % np.uint64(bits)).view(np.int64)
-    odd = np.bincount(flipped, minlength=sets.n_rows * bits) & 1
-    return Ragged(np.packbits(odd).view(np.uint64), np.arange(sets.n_rows + 1) * PARITY_WORDS)
+
+    def bitmaps(words: np.ndarray) -> Ragged:
+        offsets, owners = offsets_of(words), sets.owners
+        flipped = 64 * offsets[owners] + sets.values.view(np.int64) % (64 * words[owners])
+        odd = np.bincount(flipped, minlength=64 * offsets[-1]) & 1
+        return Ragged(np.packbits(odd).view(np.uint64), offsets)
+
+    doublings = np.ceil(np.log2(np.maximum(sets.sizes / 64, 1))).astype(int)
+    return bitmaps(np.full(sets.n_rows, COARSE_WORDS)), bitmaps(2**doublings)
 
 
 def group_similar_sets(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``component`` of each linked ``node``, as if all pairs in a bucket had been verified.
 
     `members` has ``bucket``, ``node`` and the bucket's ``leader``. Each node is first verified
-    against one leader, which connects a group of near copies of any size in linear work. Only
+    against its leaders, which connects a group of near copies of any size in linear work. Only
     buckets that still span several components are looked at again.
     """
     labels = connected_components(
@@ -77,35 +87,53 @@ def _within(difference: Column, threshold: Fraction) -> Column:
 
 
 def _may_link(threshold: Fraction) -> Column:
-    differing_bits = sum(
-        F.bit_count(F.col("parity")[word].bitwiseXOR(F.col("other_parity")[word]))
-        for word in range(PARITY_WORDS)
-    )
+    """Three lower bounds of a pair's difference, the cheapest first."""
     size_gap = F.abs(F.col("size") - F.col("other_size"))
-    return _within(size_gap, threshold) & _within(differing_bits, threshold)
+    coarse_gap = sum(
+        F.bit_count(F.col("coarse")[word].bitwiseXOR(F.col("other_coarse")[word]))
+        for word in range(COARSE_WORDS)
+    )
+    return reduce(and_, [_within(gap, threshold) for gap in (size_gap, coarse_gap, _fine_gap())])
+
 
+def _fine_gap() -> Column:
+    """The bits in which the fine bitmaps differ, after folding one of double length in half."""
+    sides = F.col("fine"), F.col("other_fine")
+    shorter, longer = F.least(*map(F.size, sides)), F.greatest(*map(F.size, sides))
 
-def _with_both_sides(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Attach `sets` to both nodes; last to ``other_node``, which may be in very many pairs."""
-    return pairs.join(sets, "node").join(_other(sets), "other_node")
+    def add_word(total: Column, word: Column) -> Column:
+        halves = [F.zeroifnull(F.get(side, at)) for side in sides for at in (word, word + shorter)]
+        return total + F.bit_count(reduce(lambda one, other: one.bitwiseXOR(other), halves))
+
+    gap = F.aggregate(F.sequence(F.lit(0), shorter - 1), F.lit(0), add_word)
+    return F.when(longer <= 2 * shorter, gap).otherwise(0)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Those `pairs` whose full sets reach the threshold."""
-    pairs = checkpoint(pairs)
-    nodes = pairs.select(F.explode(F.array("node", "other_node")).alias("node"))
-    needed = rows_for_keys(sets.select("node", "size", "shingles"), nodes, "node")
-    shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
-    is_link = _within(F.col("size") + F.col("other_size") - 2 * shared, threshold)
-    return _with_both_sides(pairs, needed).where(is_link).select("node", "other_node")
+    """Those `pairs` whose full sets reach the threshold.
+
+    An ``other_node`` may be in very many pairs, so its pairs are split into shares.
+    """
+    pairs, full = checkpoint(pairs), sets.select("node", "size", "shingles")
+    n_shares = F.ceil(F.count("*") / PAIRS_PER_SHARE).alias("shares")
+    loads = broadcast_if_small(checkpoint(pairs.groupBy("other_node").agg(n_shares)))
+    share = F.pmod(F.xxhash64("node"), F.col("shares")).alias("share")
+    dealt = checkpoint(pairs.join(loads, "other_node").select("node", "other_node", share))
+    every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+    others = _other(full).join(loads, "other_node").withColumn("share", every_share)
+    both = full.join(broadcast_if_small(dealt), "node").join(others, ["other_node", "share"])
+    common = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
+    is_link = _within(F.col("size") + F.col("other_size") - 2 * common, threshold)
+    return both.where(is_link).select("node", "other_node")
 
 
 def _leader_pairs(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each node, the lowest of its buckets' leaders that the bitmaps do not rule out."""
+    """Each node with those leaders of its buckets that the bitmaps do not rule out."""
     followers = members.where(F.col("node") != F.col("leader"))
     pairs = followers.select("node", F.col("leader").alias("other_node")).distinct()
-    plausible = _with_both_sides(pairs, sets.drop("shingles")).where(_may_link(threshold))
-    return plausible.groupBy("node").agg(F.min("other_node").alias("other_node"))
+    bitmaps = sets.drop("shingles")
+    both = pairs.join(bitmaps, "node").join(_other(bitmaps), "other_node")
+    return both.where(_may_link(threshold)).select("node", "other_node")
 
 
 def _with_probes(members: DataFrame) -> DataFrame:
@@ -136,9 +164,11 @@ def _with_probes(members: DataFrame) -> DataFrame:
 def _by_rare_shingles(nodes: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Put `nodes` into one bucket for each of their rarest shingles (prefix filtering).
 
-    Two sets that reach threshold t share a shingle that is among the rarest (1 - t) of the larger
-    one and among the rarest (1 - t) / (1 + t), the ``leading`` ones, of the smaller. Documents that
-    have only boilerplate in common share no rare shingle, so their crowd falls apart.
+    A pair has to meet only at the rarest shingle that it shares, and can share no more shingles
+    than are at least as common as that one. Where those would do for a set of its own size, a node
+    is ``leading``; the smaller of two linked sets always is. A node stays in a bucket if they would
+    do for the smallest leading set there. Documents that have only boilerplate in common lead at no
+    shingle of it, so their crowd falls apart.
     """
     top, bottom = threshold.as_integer_ratio()
     held = sets.join(broadcast_if_small(checkpoint(nodes)), "node").select(
@@ -148,9 +178,15 @@ def _by_rare_shingles(nodes: DataFrame, sets: DataFrame, threshold: Fraction) ->
     # Counting from the commonest shingle leaves room for the unshared ones, which pair nothing.
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
     placed = held.join(shared, "bucket").withColumn("place", place.cast("long"))
-    leading = F.col("place") * (bottom + top) >= F.col("size") * 2 * top
+
+    def suffices_for(other_size: Column) -> Column:
+        return F.col("place") * (bottom + top) >= (F.col("size") + other_size) * top
+
     rare = placed.where(F.col("place") * bottom >= F.col("size") * top)
-    return checkpoint(rare.select("bucket", "node", "component", leading.alias("leading")))
+    rare = checkpoint(rare.withColumn("leading", suffices_for(F.col("size"))))
+    led = checkpoint(rare.where("leading").groupBy("bucket").agg(F.min("size").alias("smallest")))
+    viable = rare.join(led, "bucket").where(suffices_for(F.col("smallest")))
+    return checkpoint(viable.select("bucket", "node", "component", "leading"))
 
 
 def _probe_pairs(groups: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -164,7 +200,7 @@ def _probe_pairs(groups: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
             "bucket",
             F.pmod(F.xxhash64("node"), tiles(own)).alias(f"{own}_tile"),
             F.explode(F.sequence(F.lit(0), tiles(opposite) - 1)).alias(f"{opposite}_tile"),
-            *("node", "component", "size", "parity"),
+            *("node", "component", "size", "coarse", "fine"),
         )
 
     described = groups.join(sets.drop("shingles"), "node")
@@ -172,4 +208,5 @@ def _probe_pairs(groups: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
     probes = _other(tiled(described.where("probe"), "probes", "members"), *tile)
     met = tiled(described, "members", "probes").join(probes, tile)
     plausible = met.where((F.col("component") != F.col("other_component")) & _may_link(threshold))
-    return plausible.select("node", "other_node").distinct()
+    ends = ["node", "other_node"]
+    return plausible.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()

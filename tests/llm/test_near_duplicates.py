@@ -96,6 +96,20 @@ def test_groups_equal_those_of_all_pairs(documents, as_if_large, configure, monk
     assert_same_rows(near_duplicate_groups(docs, Similarity(shingle_words=2)), expected)
 
 
+def test_bitmaps_rule_out_distant_pairs_of_any_length_but_no_link(frame):
+    shifts = {size: [size // 9, size // 3] for size in (9, 90, 900, 9_000, 90_000)}
+    pairs = [(range(n), range(shift, n + shift)) for n in shifts for shift in shifts[n]]
+    pairs += [(range(8_000), range(10_000)), (range(8_000), range(3_000, 12_000))]
+    rows = []
+    for pair in pairs:
+        coarse, fine = (each.to_arrow().tolist() for each in set_links.parity_bitmaps(_sets(*pair)))
+        rows.append((*map(len, pair), *coarse, *fine))
+    columns = {"size": "long", "coarse": "array<long>", "fine": "array<long>"}
+    schema = ", ".join(f"{name} {kind}, other_{name} {kind}" for name, kind in columns.items())
+    verdicts = frame(rows, schema).select(set_links._may_link(Fraction(4, 5))).collect()
+    assert verdicts == [(True,), (False,)] * 6
+
+
 def test_shared_boilerplate_alone_makes_no_candidates(spark):
     own = F.sequence(1_000 * F.col("id"), 1_000 * F.col("id") + 14)
     sets = spark.range(1, 400).select(
@@ -104,8 +118,7 @@ def test_shared_boilerplate_alone_makes_no_candidates(spark):
         F.concat(F.sequence(F.lit(1), F.lit(85).cast("long")), own).alias("shingles"),
     )
     nodes = sets.select("node", F.col("node").alias("component"))
-    regrouped = set_links._by_rare_shingles(nodes, sets, Fraction(4, 5))
-    assert set_links._with_probes(regrouped).isEmpty()
+    assert set_links._by_rare_shingles(nodes, sets, Fraction(4, 5)).isEmpty()
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(documents):
