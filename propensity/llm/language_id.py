@@ -23,8 +23,10 @@ UNDETERMINED = "und"
 _AT_NON_LETTERS = splitting_at("".join(c for c in map(chr, range(128)) if not c.isalpha()))
 # A long text would soon serve as its own dictionary, so texts are compressed piece by piece.
 _PIECE_BYTES = 1_024
-# The lowest level that searches a dictionary thoroughly; faster ones confuse 3% more texts.
 _LEVEL = 5
+# The level's own greedy search settles for short matches, so that a text of a few sentences often
+# gains nothing from its dictionary and is rejected. The binary tree finds the long ones.
+_STRATEGY = zstandard.STRATEGY_BTLAZY2
 
 
 @dataclass(frozen=True)
@@ -124,7 +126,11 @@ def compressed_sizes(texts: pa.Array, dictionaries: list[bytes]) -> np.ndarray:
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(
-        _LEVEL, source_size=_PIECE_BYTES, dict_size=len(dictionary), write_content_size=False
+        _LEVEL,
+        strategy=_STRATEGY,
+        source_size=_PIECE_BYTES,
+        dict_size=len(dictionary),
+        write_content_size=False,
     )
     raw = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
     raw.precompute_compress(compression_params=settings)

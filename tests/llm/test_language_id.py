@@ -81,3 +81,11 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     rows = jobs.language_predictions(spark, sample_dir).where("held_out").join(docs, "doc_id")
     correct = [row.lang_pred == row.lang for row in rows.collect()]
     assert sum(correct) > 0.97 * len(correct) > 150
+
+
+def test_good_texts_of_a_few_sentences_are_accepted(spark, large_dir):
+    docs, labels = (jobs.read_table(spark, large_dir, name) for name in ("documents", "labels"))
+    short = docs.join(labels, "doc_id").where("quality = 1 AND n_chars BETWEEN 100 AND 500")
+    identified = jobs.language_identifier(spark, large_dir).identify(short)
+    accepted = [row.accepted for row in identified.collect()]
+    assert sum(accepted) > 0.99 * len(accepted) > 150
