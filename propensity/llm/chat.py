@@ -140,28 +140,44 @@ def audit_rendering(rendered: DataFrame, template: ChatTemplate = ChatTemplate()
     ``loss_chars`` and ``loss_sha256`` describe the unescaped text under the mask. SHA-256 cannot be
     computed in pieces, so unlike the rendering this needs each conversation's text in one row.
     """
-    turns = template.parse(F.col("formatted"))
     lines = F.transform(
         F.col("turns"), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))
     )
-    read_back = F.struct(
-        F.isnull("part"),
+    content = F.struct(
+        F.isnull("part").alias("is_last"),
         "part",
         F.array_join(lines, "").alias("turns"),
         template.masked_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),
+        F.size("turns").alias("n_turns"),
+        F.length("formatted").alias("chars"),
     )
-    conversations = rendered.withColumn("turns", turns).groupBy("conv_id")
-    whole = conversations.agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(read_back)).alias("parts"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
-    )
+    parsed = rendered.withColumn("turns", template.parse(F.col("formatted")))
+    whole = _gather_parts(parsed.select("conv_id", "part", content.alias("content")))
+
+    def total(field: str) -> Column:
+        return F.aggregate(f"parts.{field}", F.lit(0).cast("long"), lambda so_far, n: so_far + n)
+
     loss = F.array_join("parts.loss", "")
     return whole.select(
         "conv_id",
-        "n_turns",
+        total("n_turns").alias("n_turns"),
         F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
         F.length(loss).cast("long").alias("loss_chars"),
         F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
+        total("chars").alias("formatted_chars"),
     )
+
+
+def _gather_parts(parts: DataFrame) -> DataFrame:
+    """Per ``conv_id``, the sorted ``content`` of all its ``parts``.
+
+    Most conversations have only part 0. It stays in the task that rendered it, and just the other
+    parts are shuffled there. A null id would match nothing, so all its parts travel.
+    """
+    stays = F.col("part").eqNullSafe(0) & F.isnotnull("conv_id")
+    # As a plain literal, the 0 would be folded out of the join key and cost both sides a shuffle.
+    moving = parts.where(~stays).withColumn("part", F.zeroifnull(F.col("part") - F.col("part")))
+    others = moving.groupBy("conv_id", "part").agg(F.collect_list("content").alias("others"))
+    met = parts.where(stays).join(others, ["conv_id", "part"], "full")
+    contents = F.coalesce(F.array_append("others", F.col("content")), F.array("content"))
+    return met.select("conv_id", F.sort_array(F.array_compact(contents)).alias("parts"))
