@@ -8,12 +8,13 @@ are compared without ASCII case and punctuation.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensity.llm.arrays import Ragged, offsets_of, ranges, run_starts
@@ -29,6 +30,8 @@ _K1, _B = 1.2, 0.75
 
 _LEAK = "item long, start long, bm25 double, question_overlap double, answer_overlap double"
 
+_Search = Callable[[str], Column]
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -100,13 +103,18 @@ def drop_contaminated(
     items: DataFrame,
     matching: Matching = Matching(),
     index_words: int = 2_000_000,
-    id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """The rows of `docs` in which `find_leaks` finds nothing, those without a text included."""
-    leaks = _leaks(docs, items, matching, index_words, id_column, text)
-    keys = scratch_table(leaks.select("key").distinct())
-    return attach_findings(docs, document_key(id_column, text), keys, "left_anti")
+    """The rows of `docs` in which `find_leaks` finds nothing, those without a text included.
+
+    A text is judged where it is read and is never shuffled. What one shard of the index leaves is
+    stored for the next, so that a task holds a single shard.
+    """
+    for shard, search in enumerate(_searches(_hashed_items(items), matching, index_words)):
+        left = scratch_table(docs) if shard else docs
+        judged = left.select(F.struct("*").alias("row"), search(text).alias("found"))
+        docs = judged.where(F.size("found.leaks") == 0).select("row.*")
+    return docs
 
 
 def _leaks(
@@ -117,7 +125,19 @@ def _leaks(
     id_column: str,
     text: str,
 ) -> DataFrame:
+    def found_by(search: _Search) -> DataFrame:
+        key = document_key(id_column, text)
+        searched = docs.select(key.alias("key"), search(text).alias("found"))
+        return scratch_table(searched.select("key", F.inline("found.leaks")))
+
     hashed = _hashed_items(items)
+    leaks = reduce(DataFrame.union, map(found_by, _searches(hashed, matching, index_words)))
+    named = enrich_with_dimension(leaks, hashed.select("item", "item_id"), ["item"], "key")
+    return named.select("key", "item_id", "start", "bm25", "question_overlap", "answer_overlap")
+
+
+def _searches(hashed: DataFrame, matching: Matching, index_words: int) -> Iterator[_Search]:
+    """Per shard of the index, a function from a text column to a struct of its ``leaks``."""
     n_pieces = F.ceil(F.size("words") / matching.stride)
     words, pieces = hashed.agg(F.sum(F.size("words")), F.sum(n_pieces)).first()
     postings = checkpoint(
@@ -125,20 +145,14 @@ def _leaks(
     )
     shards = math.ceil((words or 1) / index_words)
 
-    def search(shard: int) -> DataFrame:
+    def search(shard: int) -> _Search:
         in_shard = F.pmod(F.xxhash64("item"), F.lit(shards)) == shard
         own = hashed.where(in_shard).drop("item_id").toArrow()
         searcher = _Searcher(own, postings.where(in_shard).toArrow(), matching)
-        shared = docs.sparkSession.sparkContext.broadcast(searcher)
-        found = per_text(lambda texts: [shared.value.leaks(texts)], f"leaks array<struct<{_LEAK}>>")
-        searched = docs.select(
-            document_key(id_column, text).alias("key"), found(text).alias("found")
-        )
-        return scratch_table(searched.select("key", F.inline("found.leaks")))
+        shared = hashed.sparkSession.sparkContext.broadcast(searcher)
+        return per_text(lambda texts: [shared.value.leaks(texts)], f"leaks array<struct<{_LEAK}>>")
 
-    leaks = reduce(DataFrame.union, map(search, range(shards)))
-    named = enrich_with_dimension(leaks, hashed.select("item", "item_id"), ["item"], "key")
-    return named.select("key", "item_id", "start", "bm25", "question_overlap", "answer_overlap")
+    return map(search, range(shards))
 
 
 def _hashed_items(items: DataFrame) -> DataFrame:

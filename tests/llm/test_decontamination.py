@@ -18,6 +18,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
+from tests.plan_rules import plan_of
 
 SCHEMA = "item_id long, question string, answer string"
 ITEMS = [(number, prose(f"q{number}", 24), prose(f"a{number}", 8)) for number in range(20)]
@@ -117,3 +118,13 @@ def test_the_job_flags_the_samples_verbatim_copies(spark, sample_dir):
     assert_same_rows(
         jobs.contamination_report(spark, sample_dir)[["doc_id", "contaminated"]], expected
     )
+
+
+@pytest.mark.parametrize("index_words", [100, 1_000])
+def test_dropping_shuffles_no_text(documents, frame, as_if_large, index_words):
+    rows = [(n, prose(f"question {n}", 30), prose(f"answer {n}", 10)) for n in range(6)]
+    clean = with_clashing_columns(documents(["", prose("clean", 200)], ODD_ROWS))
+    leaked = with_clashing_columns(documents([f"{asked} {answer}" for _, asked, answer in rows]))
+    kept = drop_contaminated(clean.union(leaked), frame(rows, SCHEMA), index_words=index_words)
+    assert "Exchange" not in plan_of(kept, "simple")
+    assert_same_rows(kept, clean)
