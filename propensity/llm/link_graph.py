@@ -26,7 +26,9 @@ def personalised_pagerank(
     there is none. The result has ``graph``, ``node`` and ``rank`` for the nodes reached, and a
     graph's ranks sum to 1.
 
-    Rank is pushed outwards one step per pass, until less than `tolerance` of it is still moving.
+    Every seed starts with one unit, which is pushed outwards one step per pass. A graph is done
+    once all further passes together would add less than `tolerance` of a unit, so that more seeds
+    never shorten the reach of any of them.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The damping must lie in [0, 1) and the tolerance be positive.")
@@ -38,10 +40,10 @@ def personalised_pagerank(
     # Laid out once for the join, the edges need no shuffle in any pass.
     sliced = sliced.repartition(*_SLICE).sortWithinPartitions(*_SLICE).persist()
 
-    state = _as_shares(seeds.select(*_NODE).distinct().withColumn("rank", F.lit(1.0)))
+    state = seeds.select(*_NODE).distinct().withColumn("rank", F.lit(1.0))
     state = checkpoint(state.withColumn("moving", F.col("rank")))
     try:
-        while (state.agg(F.sum("moving")).first()[0] or 0) >= tolerance:
+        while _most_moving(state) * damping / (1 - damping) >= tolerance:
             state = checkpoint(_push(state, degrees, sliced, damping))
     finally:
         sliced.unpersist()
@@ -49,6 +51,12 @@ def personalised_pagerank(
     return _as_shares(state.drop("moving"))
 
 
+def _most_moving(state: DataFrame) -> float:
+    """The ``moving`` rank of the graph that has the most."""
+    per_graph = state.groupBy("graph").agg(F.sum("moving").alias("moving"))
+    return per_graph.agg(F.max("moving")).first()[0] or 0.0
+
+
 def _n_slices() -> Column:
     return F.ceil(F.col("degree") / EDGES_PER_SLICE)
 

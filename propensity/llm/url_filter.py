@@ -71,7 +71,8 @@ def host_reputation(
     """``trust`` and ``distrust`` of each ``host`` that either reaches.
 
     `seeds` has ``host`` and ``trusted``, which is false for a blocked host. Each seed hands out one
-    unit in all, so the two are comparable however many seeds each side has.
+    unit in all, so the two are comparable however many seeds each side has. Less than `tolerance`
+    of one unit is left undelivered on either side.
     """
     along = links.select(
         F.lit(True).alias("graph"), F.col("source").alias("node"), F.col("target")
@@ -117,6 +118,9 @@ def judge_urls(
     all_seeds = all_seeds.where("host != '' AND trusted IS NOT NULL").groupBy("host")
     all_seeds = checkpoint(all_seeds.agg(F.bool_and("trusted").alias("trusted")))
 
+    # What is left undelivered must be too little to block a host that has not been reached.
+    if min_distrust > 0:
+        tolerance = min(tolerance, min_distrust)
     reputation = host_reputation(host_links(pages, url, html), all_seeds, damping, tolerance)
     suspect = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
     hosts = reputation.join(all_seeds, "host", "left").select(

@@ -72,6 +72,20 @@ def test_trust_follows_links_and_distrust_runs_against_them(frame):
     assert [row.trust > row.distrust > 0 for row in judged if row.host == "cited.net"] == [True]
 
 
+@pytest.mark.parametrize(
+    ("unlinked", "damping", "min_distrust"), [(10_000, 0.85, 1e-3), (0, 5e-4, 1e-7)]
+)
+def test_distrust_spreads_as_far_as_it_can_block(frame, unlinked, damping, min_distrust):
+    web = {"feeder.net": "farm.net", "farm.net": "bad.net"}
+    pages = frame([(1, f"http://{host}/", _linking(to)) for host, to in web.items()], PAGES)
+    listed = [("bad.net", False), *[(f"other{n}.net", False) for n in range(unlinked)]]
+    seeds = frame(listed, "host string, trusted boolean")
+    judged = judge_urls(pages, seeds=seeds, min_distrust=min_distrust, damping=damping)
+    feeder = judged.where("host = 'feeder.net'").first()
+    converged = damping**2 * len(listed) / (len(listed) + damping + damping**2)
+    assert (feeder.verdict, feeder.distrust) == ("block", pytest.approx(converged))
+
+
 def test_ranks_solve_the_pagerank_equations(frame, as_if_large, configure, monkeypatch):
     configure("spark.sql.shuffle.partitions", 2)
     monkeypatch.setattr(link_graph, "EDGES_PER_SLICE", 4)
