@@ -67,7 +67,10 @@ class BlockMaxIndex:
             offsets = queries.offsets[first : end + 1]
             group = Ragged(queries.values[offsets[0] : offsets[-1]], offsets - offsets[0])
             rows, blocks = np.nonzero(self._block_bounds(group) >= threshold - _SLACK)
-            found += self._walk(queries, first + rows, blocks, threshold)
+            # One long query can outgrow a group, and then walks its blocks a few at a time.
+            turns = np.cumsum(group.sizes[rows]) // _CELLS_PER_GROUP
+            for own in np.split(np.arange(len(rows)), np.flatnonzero(run_starts(turns))[1:]):
+                found += self._walk(queries, first + rows[own], blocks[own], threshold)
         return Matches(*map(np.concatenate, zip(*found)))
 
     def _block_bounds(self, queries: Ragged) -> np.ndarray:

@@ -1,8 +1,10 @@
-"""Benchmark decontamination: BM25 retrieval of test items for every passage, then verification.
+"""Benchmark decontamination: retrieval of test items for every text, verification, BM25 scoring.
 
-Test items are indexed in pieces of at most `stride` words. A text is searched in passages of twice
-that length, one every `stride` words, so a copy of a piece lies wholly within some passage. Words
-are compared without ASCII case and punctuation.
+A text retrieves, by block-max WAND, every item with which it shares as many n-grams as the smallest
+leak of that item would, so retrieval loses nothing that verification accepts. For their scores,
+items are cut into pieces of at most `stride` words, and texts into passages of twice that length,
+one every `stride` words, so a copy of a piece lies wholly within some passage. Words are compared
+without ASCII case and punctuation.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ from propensity.sources.scratch import checkpoint, scratch_table
 
 # The usual BM25 constants: how soon a term's frequency saturates, and how much length matters.
 _K1, _B = 1.2, 0.75
+# Retrieval asks for this much less, so that rounding never loses a leak.
+_SLACK = 1e-9
 
 _LEAK = "item long, start long, bm25 double, question_overlap double, answer_overlap double"
 
@@ -37,18 +41,23 @@ _Search = Callable[[str], Column]
 class Matching:
     """When a text counts as holding a test item.
 
-    A passage retrieves every piece for which it gets `min_bm25` of the score that the piece itself
-    would get. The overlap of the question, or of the answer, is then the share of its words that
-    stand in a run of `ngram` words which also occurs around those passages. The item has leaked if
-    question and answer both reach `min_overlap`, or if one does with `min_words_alone` matching
-    words. An empty part always matches; an item of fewer than `ngram` words never does.
+    The overlap of the question, or of the answer, is the share of its words that stand in a run of
+    `ngram` words which also occurs in the text. The item has leaked if question and answer both
+    reach `min_overlap`, if one does with `min_words_alone` matching words, or, whatever the
+    overlaps, if the text holds `long_run` of its words in a row. An empty part always matches; an
+    item that shares no run of `ngram` words with the text never does.
     """
 
-    min_bm25: float = 0.5
     ngram: int = 4
     min_overlap: float = 0.6
     min_words_alone: int = 10
     stride: int = 64
+    long_run: int = 13
+
+    @property
+    def run_grams(self) -> int:
+        """How many n-grams in a row make a long run."""
+        return max(self.long_run - self.ngram + 1, 1)
 
 
 def find_leaks(
@@ -63,7 +72,8 @@ def find_leaks(
 
     `items` has ``item_id``, ``question`` and ``answer``, where null is empty. The result has the
     document's id, ``item_id``, the ``start`` word and ``bm25`` share of the best passage, and
-    ``question_overlap`` and ``answer_overlap``. Repeated rows of either table count once.
+    ``question_overlap`` and ``answer_overlap``. The share is of the score that a piece of the item
+    would get itself; it ranks leaks and decides none. Repeated rows of either table count once.
 
     The index is broadcast in shards of about `index_words` words, each of which costs one scan of
     `docs`. Term weights come from all items, so sharding changes no result.
@@ -183,70 +193,115 @@ def _postings(hashed: DataFrame, total_words: int, total_pieces: int) -> DataFra
 
 
 class _Searcher:
-    """One shard of the items: their index, and their words for verification."""
+    """One shard of the items: the index of their n-grams, and their pieces' BM25 weights."""
 
     def __init__(self, items: pa.Table, postings: pa.Table, matching: Matching) -> None:
         items = items.sort_by("item")
         self._matching, self._items = matching, items["item"].to_numpy()
-        self._grams = hash_ngrams(Ragged.from_arrow(items["words"]), matching.ngram)
+        words = Ragged.from_arrow(items["words"])
+        self._grams = hash_ngrams(words, matching.ngram)
         self._n_question = items["n_question"].to_numpy()
-        item, piece, terms, weights = (column.to_numpy() for column in postings.columns)
-        pieces, numbers = np.unique(np.column_stack([item, piece]), axis=0, return_inverse=True)
-        self._item_of_piece = np.searchsorted(self._items, pieces[:, 0])
-        shares = weights / np.bincount(numbers, weights)[numbers]
-        self._index = BlockMaxIndex(terms.view(np.uint64), numbers, shares)
+        self._index = _gram_index(self._grams, self._fewest_grams(words.sizes))
+
+        postings = postings.sort_by([(name, "ascending") for name in ("item", "piece", "term")])
+        item, piece, terms, self._weights = (column.to_numpy() for column in postings.columns)
+        firsts = np.flatnonzero(run_starts(item) | run_starts(piece))
+        self._pieces = Ragged(terms.view(np.uint64), np.append(firsts, len(terms)))
+        self._first_pieces = np.append(np.searchsorted(item[firsts], self._items), len(firsts))
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, its verified matches."""
-        words, stride = hash_words(texts, AT_PUNCTUATION), self._matching.stride
-        first_passages = offsets_of(-(-words.sizes // stride))
-        passages, pieces, scores = self._index.search(
-            self._passages(words, first_passages), self._matching.min_bm25
-        )
-        rows = np.searchsorted(first_passages, passages, side="right") - 1
-        retrieved: dict[tuple[int, int], list[tuple[float, int]]] = {}
-        starts = (passages - first_passages[rows]) * stride
-        for row, item, score, start in zip(rows, self._item_of_piece[pieces], scores, starts):
-            retrieved.setdefault((row, item), []).append((-round(score, 9), start))
+        words = hash_words(texts, AT_PUNCTUATION)
+        grams = hash_ngrams(words, self._matching.ngram)
+        terms = self._index.vocabulary.get_indexer(grams.values)
+        queries = Ragged(terms, grams.offsets).where(terms >= 0).distinct()
+        rows, items, _ = self._index.search(queries, 1 - _SLACK)
+        retrieved: dict[int, list[int]] = {}
+        for row, item in zip(rows.tolist(), items.tolist()):
+            retrieved.setdefault(row, []).append(item)
 
         leaks = [[] for _ in range(len(texts))]
-        for (row, item), hits in retrieved.items():
-            if overlaps := self._verify(words.row(row), np.unique([at for _, at in hits]), item):
-                negated_score, start = min(hits)
-                leaks[row].append((self._items[item], start, -negated_score, *overlaps))
+        for row, candidates in retrieved.items():
+            text = _Text(words.row(row), grams.row(row), self._matching)
+            for item in candidates:
+                if overlaps := self._verify(text, item):
+                    start, score = self._best_passage(text, item)
+                    leaks[row].append((self._items[item], start, score, *overlaps))
         return leaks
 
-    def _passages(self, words: Ragged, first_passages: np.ndarray) -> Ragged:
-        """The indexed terms of each passage. A word is in its own stride's and the one before."""
-        stride, n_terms = self._matching.stride, len(self._index.vocabulary)
-        terms = self._index.vocabulary.get_indexer(words.values)
-        indexed = terms >= 0
-        strides = ranges(first_passages[:-1] * stride, words.sizes)[indexed] // stride
-        is_first = np.zeros(first_passages[-1] + 1, bool)
-        is_first[first_passages] = True
-        # A text's last stride starts no passage, unless it is the only one.
-        starts_passage = is_first[:-1] | ~is_first[1:]
-        pairs = strides * n_terms + terms[indexed]
-        pairs = np.sort(
-            np.append(pairs[starts_passage[strides]], pairs[~is_first[strides]] - n_terms)
-        )
-        pairs = pairs[run_starts(pairs)]
-        return Ragged(pairs % n_terms, np.searchsorted(pairs, np.arange(len(is_first)) * n_terms))
-
-    def _verify(self, words: np.ndarray, starts: np.ndarray, item: int) -> list[float] | None:
-        """The overlaps of question and answer around the passages at `starts`, if it is a leak."""
+    def _fewest_grams(self, n_words: np.ndarray) -> np.ndarray:
+        """Per item, a number of its n-grams below which `_verify` accepts no text."""
+        matching = self._matching
+        parts = np.stack([self._n_question, n_words - self._n_question])
+        needed = np.ceil(parts * matching.min_overlap * (1 - _SLACK))
+        alone = np.maximum(needed.min(axis=0), matching.min_words_alone)
+        words = np.minimum(needed.sum(axis=0), alone)
+        return np.clip(np.ceil(words / matching.ngram), 1, matching.run_grams)
+
+    def _verify(self, text: _Text, item: int) -> list[float] | None:
+        """The overlaps of question and answer with `text`, if it is a leak."""
         matching, grams = self._matching, self._grams.row(item)
-        if not len(grams):
-            return None
-        reach = len(grams) + matching.ngram
-        begins = np.maximum(starts - reach, 0)
-        sizes = np.minimum(starts + 2 * matching.stride + reach, len(words)) - begins
-        nearby = hash_ngrams(
-            Ragged(words[ranges(begins, sizes)], offsets_of(sizes)), matching.ngram
-        )
-        covered = np.convolve(np.isin(grams, nearby.values), np.ones(matching.ngram)) > 0
+        found = _among(grams, text.grams)
+        covered = np.convolve(found, np.ones(matching.ngram)) > 0
         parts = np.split(covered, [self._n_question[item]])
         overlaps = [part.mean() if len(part) else 1.0 for part in parts]
         matched = [part for part, share in zip(parts, overlaps) if share >= matching.min_overlap]
-        one_suffices = any(part.sum() >= matching.min_words_alone for part in matched)
-        return overlaps if len(matched) == 2 or one_suffices else None
+        if len(matched) == 2 or any(part.sum() >= matching.min_words_alone for part in matched):
+            return overlaps
+        if found.sum() < matching.run_grams:
+            return None
+        return overlaps if _among(_long_runs(grams, matching), text.long_runs).any() else None
+
+    def _best_passage(self, text: _Text, item: int) -> tuple[int, float]:
+        """Start and BM25 share of the first of the passages that score best for a piece."""
+        best = 0.0
+        for piece in range(*self._first_pieces[item : item + 2]):
+            weights = self._weights[slice(*self._pieces.offsets[piece : piece + 2])]
+            scores = text.passages_with(self._pieces.row(piece)) @ weights
+            best = np.maximum(best, np.round(scores / weights.sum(), 9))
+        return best.argmax() * self._matching.stride, best.max()
+
+
+class _Text:
+    """A text's hashes, each kind sorted once however many items are looked up in it."""
+
+    def __init__(self, words: np.ndarray, grams: np.ndarray, matching: Matching) -> None:
+        self._words, self._grams_in_order, self._matching = words, grams, matching
+        self.grams = np.sort(grams)
+
+    @cached_property
+    def long_runs(self) -> np.ndarray:
+        return np.sort(_long_runs(self._grams_in_order, self._matching))
+
+    @cached_property
+    def _word_order(self) -> np.ndarray:
+        return np.argsort(self._words)
+
+    def passages_with(self, terms: np.ndarray) -> np.ndarray:
+        """Whether each passage (row) holds each of `terms` (column)."""
+        words, order, stride = self._words, self._word_order, self._matching.stride
+        firsts = np.searchsorted(words, terms, sorter=order)
+        uses = np.searchsorted(words, terms, side="right", sorter=order) - firsts
+        places = Ragged(order[ranges(firsts, uses)], offsets_of(uses))
+        # A text's last stride starts no passage, unless it is the only one.
+        strides = np.zeros((max(math.ceil(len(words) / stride), 2), len(terms)), bool)
+        strides[places.values // stride, places.owners] = True
+        return strides[:-1] | strides[1:]
+
+
+def _gram_index(grams: Ragged, needed: np.ndarray) -> BlockMaxIndex:
+    """An index in which a row of `grams` scores 1 for a query that holds `needed` of its places."""
+    order = np.argsort(grams.values, kind="stable")
+    terms, rows = grams.values[order], grams.owners[order]
+    firsts = np.flatnonzero(run_starts(terms) | run_starts(rows))
+    uses = np.diff(firsts, append=len(terms))
+    return BlockMaxIndex(terms[firsts], rows[firsts], uses / needed[rows[firsts]])
+
+
+def _long_runs(grams: np.ndarray, matching: Matching) -> np.ndarray:
+    """A hash for every long run of one text, from its n-grams in order."""
+    return hash_ngrams(Ragged(grams, offsets_of([len(grams)])), matching.run_grams).values
+
+
+def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    return np.searchsorted(ordered, values, side="right") > np.searchsorted(ordered, values)

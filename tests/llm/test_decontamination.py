@@ -1,6 +1,7 @@
 """Decontamination. The test items and their leaks are made up for the tests."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -77,6 +78,54 @@ def test_copies_are_found_wherever_they_stand_and_whatever_the_shards(documents,
     assert_same_rows(find_leaks(docs, items, index_words=600), leaks)
 
 
+def test_one_part_or_a_long_run_is_a_leak_however_small_its_share(documents, frame):
+    answer, question = prose("short answer", 10), prose("short question", 10)
+    rows = [(30, prose("asked", 50), answer), (31, question, prose("told", 50)), LONG_ITEM]
+    items, middle = frame([*ITEMS, *rows], SCHEMA), LONG_ITEM[1].split()[183:196]
+    leaked = [_within(text) for text in (answer, question, " ".join(middle))]
+    clean = [_within(" ".join(run)) for run in (middle[:12], [*middle[:12], "x", *middle[1:]])]
+    docs = documents(leaked + clean)
+    assert_same_rows(
+        find_leaks(docs, items).drop("start", "bm25"),
+        [(0, 30, 0.0, 1.0), (1, 31, 1.0, 0.0), (2, 20, 13 / 400, 0.0)],
+    )
+    assert_same_rows(drop_contaminated(docs, items), list(enumerate(clean, len(leaked))))
+
+
+def test_retrieval_finds_what_verifying_every_pair_finds(documents, frame):
+    rng = random.Random(0)
+
+    def drawn(size):
+        return [f"w{rng.randrange(12)}" for _ in range(size)]
+
+    def runs(words, size):
+        return [tuple(words[at : at + size]) for at in range(len(words) - size + 1)]
+
+    def excerpt(words):
+        start = rng.randrange(len(words) + 1)
+        return words[start : start + rng.choice([4, 4, 6, 10, 13])] + drawn(rng.choice([1, 150]))
+
+    parts = [[drawn(rng.choice([0, 2, 5, 10, 16, 90])) for _ in "qa"] for _ in range(60)]
+    texts = [sum((excerpt(q + a) for _ in range(n)), []) for q, a in parts for n in (1, 3, 6)]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        grams, long_runs = set(runs(text, 4)), set(runs(text, 13))
+        for item_id, (q, a) in enumerate(parts):
+            starts = [at for at, gram in enumerate(runs(q + a, 4)) if gram in grams]
+            covered = {at + step for at in starts for step in range(4)}
+            asked = sum(at < len(q) for at in covered)
+            counts = [(asked, len(q)), (len(covered) - asked, len(a))]
+            matched = [count for count, size in counts if 5 * count >= 3 * size]
+            has_long_run = not long_runs.isdisjoint(runs(q + a, 13))
+            if starts and (len(matched) == 2 or max(matched, default=0) >= 10 or has_long_run):
+                expected.append((doc_id, item_id))
+    assert len(expected) > 50
+
+    items = frame([(n, " ".join(q), " ".join(a)) for n, (q, a) in enumerate(parts)], SCHEMA)
+    leaks = find_leaks(documents([" ".join(text) for text in texts]), items)
+    assert_same_rows(leaks.select("doc_id", "item_id"), expected)
+
+
 def test_scores_are_shares_of_bm25(documents, frame):
     bags = [Counter(f"{question} {answer}".split()) for _, question, answer in ITEMS]
     holders = Counter(term for bag in bags for term in bag)
