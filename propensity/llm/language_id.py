@@ -82,17 +82,18 @@ def fit_languages(
 ) -> LanguageIdentifier:
     """Build each language's dictionary from the words that most of its documents use.
 
-    About `sample_rows` documents per language are drawn by the hash of their text; copies count
-    once. Rows without a label or a letter teach nothing. More than `max_languages` labels raise an
-    error, as the model takes `dictionary_bytes` for each in every task.
+    About `sample_rows` different texts per language are drawn by their hash, however many copies
+    there are. Rows without a label or a letter teach nothing. More than `max_languages` labels
+    raise an error, as the model takes `dictionary_bytes` for each in every task.
     """
     labelled = docs.select(as_column(label).cast("string"), as_column(text)).toDF("lang", "text")
     labelled = labelled.dropna()
-    counts = checkpoint(labelled.groupBy("lang").count())
+    n_texts = F.count_distinct(F.xxhash64("text")).alias("n_texts")
+    counts = checkpoint(labelled.groupBy("lang").agg(F.count("*").alias("count"), n_texts))
     if counts.count() > max_languages:
         raise ValueError(f"{label!r} has more than max_languages={max_languages} values.")
     draw = F.xxhash64("text") / 2.0**64 + 0.5
-    drawn = labelled.join(F.broadcast(counts), "lang").where(draw * F.col("count") <= sample_rows)
+    drawn = labelled.join(F.broadcast(counts), "lang").where(draw * F.col("n_texts") <= sample_rows)
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]{1,64}"), 0))
     used = drawn.distinct().select("lang", "count", F.explode(words).alias("word"))
     by_use = Window.partitionBy("lang", "count").orderBy(F.desc("uses"), "word")

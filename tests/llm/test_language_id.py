@@ -68,6 +68,16 @@ def test_dictionaries_are_bounded_and_repeatable(training, identifier):
         fit_languages(training, max_languages=2)
 
 
+def test_copies_do_not_shrink_the_sample(frame):
+    rows = [("aa", prose(number, 30)) for number in range(200)]
+    plain, copied = (
+        fit_languages(frame(own, "lang string, text string"), sample_rows=50).dictionaries
+        for own in (rows, rows + rows[:1] * 20_000)
+    )
+    assert list(plain) == ["aa"]
+    assert copied == plain
+
+
 def test_one_language_or_none(training, documents):
     docs = documents([prose("new", 100), prose("new", 100, "cc")])
     one = _identified(fit_languages(training.where("lang = 'aa'")), docs)
