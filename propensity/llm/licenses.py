@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from propensity.functions.names import as_column, let
+from propensity.functions.names import as_column
 from propensity.llm.batches import per_text
 from propensity.llm.columns import document_key
 from propensity.llm.license_templates import TEMPLATES, Template
@@ -28,7 +28,7 @@ def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
     k: int = 3,
-    max_drift: int = 5,
+    max_drift: int | None = None,
     min_score: float = 0.7,
     id_column: str = "doc_id",
     text: str = "text",
@@ -37,8 +37,9 @@ def scan_licenses(
 
     A span has ``start`` and ``stop`` (words from 0, `stop` excluded), the number of its
     ``template``, its ``label`` and a ``score``: the words that match in order, as a share of the
-    template or of the span, whichever is longer. Diagonals up to `max_drift` apart are merged, and
-    spans below `min_score` are dropped. A template of up to ``2 * k`` words must match in full.
+    template or of the span, whichever is longer. Spans below `min_score` are dropped, and a
+    template of up to ``2 * k`` words must match in full. Diagonals are merged across the longest
+    insertion or deletion that this allows for their template, or across `max_drift` if it is given.
 
     Words are runs of ASCII letters and digits and of non-ASCII characters. A text without words
     has no spans. Templates are broadcast, and may hold `MAX_TEMPLATE_WORDS` between them.
@@ -52,10 +53,12 @@ def scan_licenses(
         F.sort_array(F.collect_set("place")).alias("places"),
         F.count_if(F.isnull("gram")).alias("rows"),
     )
-    candidates = _merge_diagonals(votes.repartition("key"), max_drift)
-    span = _verified_span(min_score, exact_up_to=2 * k)
+    needed = F.when(F.col("template.words") <= 2 * k, 1.0).otherwise(min_score)
+    drift = _longest_edit(needed) if max_drift is None else F.lit(max_drift)
+    candidates = _merge_diagonals(votes.repartition("key"), drift)
+    spans = F.flatten(F.collect_list(_verified_spans(needed)))
     found = candidates.groupBy("key", "n_words").agg(
-        F.sort_array(F.collect_list(span)).alias("spans"), F.sum("rows").alias("rows")
+        F.sort_array(spans).alias("spans"), F.sum("rows").alias("rows")
     )
     repeated = found.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
     return repeated.select(F.col("key.id").alias(id_column), "n_words", "spans")
@@ -101,7 +104,13 @@ def _text_grams(keyed_texts: DataFrame, lengths: list[int]) -> DataFrame:
     return stacked.select("key", "n_words", F.posexplode("grams").alias("position", "gram"))
 
 
-def _merge_diagonals(votes: DataFrame, max_drift: int) -> DataFrame:
+def _longest_edit(min_score: Column) -> Column:
+    """How many words can be inserted into a template within `min_score`; fewer can be deleted."""
+    words = F.col("template.words")
+    return F.when(min_score > 0, F.ceil(words / min_score) - words).otherwise(float("inf"))
+
+
+def _merge_diagonals(votes: DataFrame, max_drift: Column) -> DataFrame:
     """One row per run of neighbouring diagonals, with its ``pieces`` in the order of the text.
 
     A diagonal with all its template's votes stands alone, so copies side by side stay apart.
@@ -133,15 +142,29 @@ def _pieces() -> Column:
     return F.zip_with(without_neighbour(-1), without_neighbour(1), piece)
 
 
-def _verified_span(min_score: float, exact_up_to: int) -> Column:
-    """The span of a run's ``pieces`` if enough of the template is there in order, else null.
+def _verified_spans(min_score: Column) -> Column:
+    """The spans among a run's ``pieces`` in which enough of the template is there in order.
 
-    It is that of the best chain of pieces which advances in both text and template.
+    A span is that of a chain of pieces which advances in both text and template. A run can hold
+    several copies and stray phrases, so all chains that pass count unless a better one overlaps.
     """
     words = F.col("template.words")
+    no_chains = F.array().cast("array<struct<matched: int, start: int, stop: int, place: int>>")
+
+    def score(chain: Column) -> Column:
+        return chain.matched / F.greatest(words, chain.stop - chain.start)
+
+    def passes(chain: Column) -> Column:
+        return score(chain) >= min_score
+
+    def add_if_tighter(kept: Column, chain: Column) -> Column:
+        """A chain with fewer matches can only do better if it starts that much later."""
+        last = F.try_element_at(kept, F.lit(-1))
+        no_better = (chain.start - last.start) * min_score <= last.matched - chain.matched
+        return F.when(no_better, kept).otherwise(F.array_append(kept, chain))
 
     def extend(chains: Column, piece: Column) -> Column:
-        """Add the best chain that ends in `piece`; of those too far behind, keep only the best."""
+        """Add the best chains that end in `piece`; of those too far behind, keep all that pass."""
         ends = {"stop": piece.start + piece["size"], "place": piece.place + piece["size"]}
 
         def continued(chain: Column) -> Column:
@@ -153,23 +176,27 @@ def _verified_span(min_score: float, exact_up_to: int) -> Column:
             return (piece.start - chain.start) * min_score <= words
 
         fresh = _record(matched=piece["size"], start=piece.start, **ends)
-        newest = F.greatest(fresh, F.array_max(F.transform(chains, continued)))
-        retired = F.array_max(F.filter(chains, lambda chain: ~in_reach(chain)))
-        return F.concat(F.filter(chains, in_reach), F.array(retired, newest))
-
-    def judged(best: Column) -> Column:
-        score = best.matched / F.greatest(words, best.stop - best.start)
-        span = _record(
-            start=best.start.cast("long"),
-            stop=best.stop.cast("long"),
+        options = F.array_append(F.array_compact(F.transform(chains, continued)), fresh)
+        newest = F.aggregate(F.sort_array(options, asc=False), no_chains, add_if_tighter)
+        return F.concat(F.filter(chains, lambda chain: in_reach(chain) | passes(chain)), newest)
+
+    def add_if_apart(kept: Column, chain: Column) -> Column:
+        overlaps = F.exists(kept, lambda own: (own.start < chain.stop) & (chain.start < own.stop))
+        return F.when(overlaps, kept).otherwise(F.array_append(kept, chain))
+
+    def span(chain: Column) -> Column:
+        return _record(
+            start=chain.start.cast("long"),
+            stop=chain.stop.cast("long"),
             template=F.col("template.number"),
             label=F.col("template.label"),
-            score=score,
+            score=score(chain),
         )
-        return F.when(score >= F.when(words <= exact_up_to, 1.0).otherwise(min_score), span)
 
-    no_chains = F.array().cast("array<struct<matched: int, start: int, stop: int, place: int>>")
-    return let(F.aggregate("pieces", no_chains, extend, F.array_max), judged)
+    passing = F.filter(F.aggregate("pieces", no_chains, extend), passes)
+    scored = F.transform(passing, lambda chain: _record(score=score(chain), chain=chain))
+    best_first = F.sort_array(scored, asc=False)["chain"]
+    return F.transform(F.aggregate(best_first, no_chains, add_if_apart), span)
 
 
 def _record(**fields: Column) -> Column:

@@ -69,6 +69,29 @@ def test_edited_notices_are_merged_and_scrambled_ones_fail_verification(document
     assert found == [spans for _, spans in cases]
 
 
+def test_one_edit_may_be_as_long_as_the_score_allows(documents):
+    words = plain_words_of(MIT.text)
+    shortened, shortest = words[:16] + words[22:], words[:16] + words[30:]
+    cases = [
+        (shortened, [(0, 43, 43 / 49)]),
+        (shortest, [(0, 35, 35 / 49)]),
+        (words[:16] + words[31:], []),
+        ([*words[:25], *["x"] * 21, *words[25:]], [(0, 70, 49 / 70)]),
+        ([*words[:25], *["x"] * 22, *words[25:]], []),
+        # Stray phrases on nearby diagonals neither spoil a copy nor join two into one.
+        ([*words[:3], *["x"] * 19, *shortened[3:]], [(22, 62, 40 / 49)]),
+        ([*shortened[:-3], *["x"] * 19, *words[-3:]], [(0, 40, 40 / 49)]),
+        (
+            [*shortened, *words[27:30], *words[12:15], *shortened],
+            [(0, 43, 43 / 49), (49, 92, 43 / 49)],
+        ),
+    ]
+    scanned = scan_licenses(documents([" ".join(copy) for copy, _ in cases]), [MIT])
+    rows = scanned.sort("doc_id").collect()
+    found = [[(span.start, span.stop, span.score) for span in row.spans] for row in rows]
+    assert found == [spans for _, spans in cases]
+
+
 def test_long_templates_and_endless_near_misses(documents):
     terms = Template("long", " ".join(f"term{number}" for number in range(5_000)))
     stutter = "free of charge " * 5_000
