@@ -92,12 +92,15 @@ def flag_contaminated(
 ) -> DataFrame:
     """Per row of `docs`: its id, whether it is ``contaminated`` and its best match in `find_leaks`.
 
-    A clean document has a null ``item_id`` and overlaps of 0.
+    ``item_ids`` lists all the items that it holds, sorted, a null id first. A clean document has an
+    empty list, a null ``item_id`` and overlaps of 0.
     """
     measures = ["bm25", "question_overlap", "answer_overlap"]
     leaks = _leaks(docs, items, matching, index_words, id_column, text)
+    # Inside a struct, a null id is collected too.
+    item_ids = F.sort_array(F.collect_set(F.struct("item_id")))["item_id"].alias("item_ids")
     best = scratch_table(
-        leaks.groupBy("key").agg(F.max(F.struct(*measures, "item_id")).alias("best"))
+        leaks.groupBy("key").agg(F.max(F.struct(*measures, "item_id")).alias("best"), item_ids)
     )
     keys = docs.select(document_key(id_column, text).alias("key"))
     return attach_findings(keys, F.col("key"), best).select(
@@ -105,6 +108,7 @@ def flag_contaminated(
         F.isnotnull("best").alias("contaminated"),
         *[F.zeroifnull(F.col("best")[name]).alias(name) for name in measures],
         "best.item_id",
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
     )
 
 

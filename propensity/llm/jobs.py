@@ -136,7 +136,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a benchmark item, and which one it matches best."""
+    """Whether each document holds benchmark items, which ones, and which it matches best."""
     docs = read_table(spark, data_dir, "documents")
     return flag_contaminated(docs, benchmark_items(spark, data_dir))
 

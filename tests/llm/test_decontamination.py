@@ -148,6 +148,13 @@ def test_each_row_is_judged_by_its_own_text(documents, items):
     assert_same_rows(flags, [*expected, (None, True, 1), (-5, True, 1), (-5, True, 1)])
 
 
+def test_every_item_that_a_document_holds_is_listed(documents, items):
+    copies = [" ".join(ITEMS[number][1:]) for number in (12, 0, 7, 12)]
+    docs = documents([_within(" ".join(copies)), f"{copies[2]} {prose('alone', 12)}", "", None])
+    flags = flag_contaminated(docs, items, index_words=600).sort("doc_id").collect()
+    assert [row.item_ids for row in flags] == [[0, 7, 12], [None, 7], [], []]
+
+
 def test_without_items_everything_is_clean(documents, frame):
     docs = documents(ODD_TEXTS[:4])
     assert_same_rows(drop_contaminated(docs, frame([], SCHEMA)), docs)
