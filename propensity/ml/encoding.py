@@ -37,16 +37,21 @@ def model_number(column: str) -> Column:
 class Encoder:
     """A fitted encoding: the `numeric` columns first, then each categorical column's levels.
 
-    `sizes` gives each categorical column's number of slots. The table `levels` has the
+    `sizes` gives each categorical column's number of encoded levels. The table `levels` has the
     ``level_index`` of every ``level`` of every such ``variable``; it is broadcast if it has been
     measured to be `small`, and joined otherwise. A null level, or one without a slot, leaves its
     column's slots at 0, so no row ever fails or is dropped.
+
+    `paired` levels share a slot two by two, one as -1 and the other as 1. The slot's two thresholds
+    each part one level from all other rows, so a tree gets the splits of one-hot slots from half as
+    many. A column's most frequent level stays alone, which keeps 0 common in every shared slot.
     """
 
     numeric: Sequence[str]
     sizes: Mapping[str, int]
     levels: DataFrame
     small: bool
+    paired: bool = False
 
     @classmethod
     def fit(
@@ -67,7 +72,7 @@ class Encoder:
 
     def save(self, path: str) -> None:
         """Write the encoding to a new folder, to apply it to later rows."""
-        layout = json.dumps({"numeric": self.numeric, "sizes": self.sizes, "small": self.small})
+        layout = json.dumps({name: value for name, value in vars(self).items() if name != "levels"})
         self.levels.write.parquet(f"{path}/levels")
         spark = self.levels.sparkSession
         local_frame(spark, [(layout,)], "value string").write.text(f"{path}/layout")
@@ -81,13 +86,13 @@ class Encoder:
     @property
     def size(self) -> int:
         """The number of slots."""
-        return len(self.numeric) + sum(self.sizes.values())
+        return len(self.numeric) + sum(self._widths())
 
     def slots(self) -> DataFrame:
         """Each ``slot`` with its ``feature``: a numeric column's name, or ``<column>=<level>``."""
         spark = self.levels.sparkSession
         numeric = local_frame(spark, enumerate(self.numeric), "slot int, feature string")
-        slot = _by_variable(self._offsets()) + F.col("level_index")
+        slot, _ = self._place(F.col("level_index"), _by_variable(self._offsets()))
         return numeric.union(self.levels.select(slot, F.concat_ws("=", "variable", "level")))
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -97,7 +102,8 @@ class Encoder:
         """
         indexed, indexes = self._with_indexes(df)
         entries = [_entry(slot, model_number(column)) for slot, column in enumerate(self.numeric)]
-        entries += [_entry(indexes[name] + offset, 1.0) for name, offset in self._offsets().items()]
+        for name, offset in self._offsets().items():
+            entries.append(_entry(*self._place(indexes[name], offset)))
         features = sparse_vector(max(self.size, 1), F.array(*entries or [_entry(0, 0.0)]))
         # Stating the size saves a job in each fit.
         metadata = {"ml_attr": {"num_attrs": max(self.size, 1)}}
@@ -126,8 +132,17 @@ class Encoder:
         named = enrich_with_dimension(valued.drop("_values"), self.slots(), ["slot"], spread_by=key)
         return named.select(key, *keep, "slot", "feature", "value")
 
+    def _widths(self) -> list[int]:
+        return [size // 2 + 1 if self.paired and size else size for size in self.sizes.values()]
+
     def _offsets(self) -> dict[str, int]:
-        return dict(zip(self.sizes, accumulate(self.sizes.values(), initial=len(self.numeric))))
+        return dict(zip(self.sizes, accumulate(self._widths(), initial=len(self.numeric))))
+
+    def _place(self, index: Column, offset: Column | int) -> tuple[Column, Column | float]:
+        """The slot and the value of a level, in a column whose slots start at `offset`."""
+        if self.paired:
+            return F.shiftright(index + 1, 1) + offset, 1.0 - 2 * (index % 2)
+        return index + offset, 1.0
 
     def _with_indexes(self, df: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
         """`df` with some columns added, and per categorical column its level's index among them."""

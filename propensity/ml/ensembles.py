@@ -22,6 +22,15 @@ def size_parameter(estimator: Estimator) -> str | None:
     return "maxIter" if isinstance(estimator, GBTClassifier) else None
 
 
+def suits_paired_levels(estimator: Estimator) -> bool:
+    """Whether every node tries both thresholds of every slot, so that pairing loses no split."""
+    return (
+        isinstance(estimator, GBTClassifier)
+        and estimator.getFeatureSubsetStrategy() == "all"
+        and estimator.getMaxBins() >= 3
+    )
+
+
 def fit_and_score(
     estimators: Sequence[Estimator], training: DataFrame, held_out: DataFrame
 ) -> tuple[DataFrame, list[Column]]:

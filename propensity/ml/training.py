@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
@@ -101,18 +101,30 @@ class TrainingSet:
     partition, and would otherwise change with the input's order and the cluster's size. The number
     of `partitions`, and so of tasks in each pass, follows from the number of rows unless it is
     given here or in the session setting ``spark.propensity.fitPartitions``.
+
+    With `pair_levels`, a set of several partitions gets a paired `Encoder`, which only suits trees.
+    Rounding may then pick another of two equally good splits, as the order in which tasks' sums
+    arrive may anyway. A single partition, whose fits repeat to the last bit, stays one-hot.
     """
 
-    def __init__(self, rows: DataFrame, formula: Formula, partitions: int | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        formula: Formula,
+        partitions: int | None = None,
+        pair_levels: bool = False,
+    ):
         rows = rows.where(F.isnotnull(formula.label)).select(*map(quoted, formula.columns))
         self.size, highest_label = rows.agg(F.count("*"), F.max(formula.label)).first()
         if self.size == 0:
             raise ValueError("There are no labelled rows to train on.")
-        self.encoder = Encoder.fit(rows, formula.numeric, formula.categorical)
         partitions = partitions or int(rows.sparkSession.conf.get(_PARTITIONS_SETTING, "0"))
+        partitions = partitions or partition_count(self.size)
+        encoder = Encoder.fit(rows, formula.numeric, formula.categorical)
+        self.encoder = replace(encoder, paired=pair_levels and partitions > 1)
         encoded = (
             self.encoder.transform(rows)
-            .repartition(partitions or partition_count(self.size), formula.key)
+            .repartition(partitions, formula.key)
             .sortWithinPartitions(formula.key)
         )
         # Stating the number of classes saves a pass in each fit.

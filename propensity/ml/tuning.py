@@ -7,10 +7,10 @@ import itertools
 import json
 import logging
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property, partial
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from propensity.concurrency import DEFAULT_PARALLELISM, in_parallel
 from propensity.functions.levels import hash_bucket
 from propensity.functions.names import quoted
-from propensity.ml.ensembles import fit_and_score, size_parameter
+from propensity.ml.ensembles import fit_and_score, size_parameter, suits_paired_levels
 from propensity.ml.training import Formula, Model, TrainingSet
 from propensity.operators.columns import union_all
 from propensity.operators.evaluation import area_under_roc
@@ -29,6 +29,7 @@ from propensity.sources.store import Log, Store
 log = logging.getLogger(__name__)
 
 Settings = Mapping[str, object]
+EncodedFold = tuple[TrainingSet, DataFrame | None]
 
 
 def _describe(estimator: Estimator, without: str | None = None) -> str:
@@ -38,6 +39,17 @@ def _describe(estimator: Estimator, without: str | None = None) -> str:
     return json.dumps([type(estimator).__name__, settings], sort_keys=True, default=str)
 
 
+def _encode_fold(
+    rows: DataFrame, formula: Formula, fold: int | None = None, pair_levels: bool = False
+) -> EncodedFold:
+    """The training and the held-out rows of a `fold`. Without one, nothing is held out."""
+    if fold is None:
+        return TrainingSet(rows.where(F.isnotnull("fold")), formula), None
+    training = TrainingSet(rows.where(F.col("fold") != fold), formula, pair_levels=pair_levels)
+    held_out = training.encoder.transform(rows.where(F.col("fold") == fold))
+    return training, checkpoint(held_out.select(formula.key, "fold", formula.label, "features"))
+
+
 @dataclass(frozen=True)
 class CrossValidation:
     """Labelled `rows` cut into folds that all estimators share.
@@ -61,7 +73,12 @@ class CrossValidation:
 
         Yields an estimator's scores as soon as all its folds are fitted, while others are still
         under way. Sizes of one boosted model are a family: they share fits and come together.
+
+        A tree fit holds every slot of every row in memory and reads them all in each pass, zeros
+        included. So levels are paired if that suits all `estimators`.
         """
+        if not estimators:
+            return
         families: dict[str, dict[str, Estimator]] = defaultdict(dict)
         for name, estimator in estimators.items():
             families[_describe(estimator, without=size_parameter(estimator))][name] = estimator
@@ -74,7 +91,8 @@ class CrossValidation:
             by_model = F.map_from_arrays(F.lit(list(names)), F.array(*probabilities))
             return family, rows.select(*keep, F.explode(by_model).alias("model", "probability"))
 
-        jobs = [(family, *fold) for family in families for fold in self._encoded[:-1]]
+        folds = self._encoded_folds(all(map(suits_paired_levels, estimators.values())))
+        jobs = [(family, *fold) for family in families for fold in folds]
         results = in_parallel(self.rows.sparkSession, score, jobs, self.parallelism, ordered=False)
         scored_folds = defaultdict(list)
         with closing(results):
@@ -102,23 +120,20 @@ class CrossValidation:
     @property
     def whole(self) -> TrainingSet:
         """All rows, encoded for the refit of a winner."""
-        return self._encoded[-1][0]
+        return self._encode_once()[0]
 
     @cached_property
-    def _encoded(self) -> list[tuple[TrainingSet, DataFrame | None]]:
-        """Training and held-out rows of each fold, and last of one that holds nothing out."""
-        key, label = self.formula.key, self.formula.label
+    def _encode_once(self) -> Callable[..., EncodedFold]:
         # The prefix makes the folds independent of a train/test split with the same seed.
-        rows = self.rows.withColumn("fold", hash_bucket(key, f"fold-{self.seed}", self.folds))
-
-        def encode(fold: int) -> tuple[TrainingSet, DataFrame | None]:
-            training = TrainingSet(rows.where(F.col("fold") != fold), self.formula)
-            if fold == self.folds:
-                return training, None
-            held_out = training.encoder.transform(rows.where(F.col("fold") == fold))
-            return training, checkpoint(held_out.select(key, "fold", label, "features"))
+        fold = hash_bucket(self.formula.key, f"fold-{self.seed}", self.folds)
+        return cache(partial(_encode_fold, self.rows.withColumn("fold", fold), self.formula))
 
-        return list(in_parallel(rows.sparkSession, encode, range(self.folds + 1), self.parallelism))
+    def _encoded_folds(self, pair_levels: bool) -> list[EncodedFold]:
+        """Training and held-out rows of each fold. `whole` is encoded side by side with them."""
+        folds = [partial(self._encode_once, fold, pair_levels) for fold in range(self.folds)]
+        jobs = [*folds, self._encode_once]
+        *encoded, _ = in_parallel(self.rows.sparkSession, lambda job: job(), jobs, self.parallelism)
+        return encoded
 
 
 @dataclass(frozen=True)
@@ -153,18 +168,17 @@ def grid_search(
 
     combinations = [dict(zip(grid, values)) for values in itertools.product(*grid.values())]
     candidates = {_describe(_configured(estimator, each)): each for each in combinations}
-    pending = {
-        name: _configured(estimator, settings)
-        for name, settings in candidates.items()
-        if name not in finished
-    }
+    pending = [name for name in candidates if name not in finished]
     log.info("%d of %d candidates are still to be evaluated", len(pending), len(candidates))
 
-    with closing(validation.out_of_fold_scores(pending)) as all_scores:
+    # A description runs to hundreds of bytes, too much to shuffle and sort with every score.
+    numbered = {str(n): _configured(estimator, candidates[name]) for n, name in enumerate(pending)}
+    described = F.get(F.lit(pending), F.col("model").cast("int")).alias("model")
+    with closing(validation.out_of_fold_scores(numbered)) as all_scores:
         for scores in all_scores:
             per_fold = area_under_roc(scores, "probability", label, by=["model", "fold"])
             with store.commit() as write:
-                means = write("scores", per_fold.groupBy("model").agg(F.avg("auc").alias("auc")))
+                means = write("scores", per_fold.groupBy(described).agg(F.avg("auc").alias("auc")))
             for name, mean_auc in means.collect():
                 finished[name] = mean_auc
                 log.info("Mean AUC %s with %s", mean_auc, candidates[name])

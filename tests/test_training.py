@@ -12,10 +12,12 @@ from pyspark.ml import PipelineModel
 from propensity.functions.levels import hash_bucket
 from propensity.ml import tuning
 from propensity.ml.classifiers import boosted_trees, logistic_regression, random_forest
+from propensity.ml.encoding import Encoder
 from propensity.ml.ensembles import fit_and_score
 from propensity.ml.explain import linear_importance, odds_ratios, tree_importance
 from propensity.ml.training import Formula, Model, TrainingSet
 from propensity.ml.tuning import CrossValidation, grid_search
+from propensity.operators.evaluation import area_under_roc
 from tests import brute_force
 from tests.comparison import assert_same_rows
 
@@ -177,6 +179,80 @@ def test_each_row_is_scored_by_a_model_of_the_other_folds(validation, train):
     assert_same_rows(scores.where("fold = 0").select("id", "probability"), expected)
 
 
+@pytest.fixture
+def towns(frame, monkeypatch):
+    """Folds of several partitions, whose label depends on the signal and on some of 20 towns."""
+    monkeypatch.setattr("propensity.ml.training._MAX_PARTITION_ROWS", 800)
+    rng, rows = random.Random(3), []
+    for id_ in range(3000):
+        signal, town = rng.gauss(0, 1), rng.randrange(21)
+        log_odds = signal / 2 + {1: 4, 2: -4, 3: 3, 4: -3, 5: 2, 6: -2}.get(town, 0)
+        label = int(rng.random() < 1 / (1 + math.exp(-log_odds)))
+        rows.append((id_, label, signal, None, 7.0, f"town {town}" if town else None))
+    return CrossValidation(frame(rows, SCHEMA), FORMULA, folds=2, seed=1)
+
+
+@pytest.fixture
+def fitted_slots(monkeypatch):
+    """The number of slots in each fit of a fold."""
+    slots = []
+
+    def watched(estimators, training, held_out):
+        slots.append(training.first().features.size)
+        return fit_and_score(estimators, training, held_out)
+
+    monkeypatch.setattr(tuning, "fit_and_score", watched)
+    return slots
+
+
+def test_boosted_folds_score_the_same_from_half_the_level_slots(towns, fitted_slots):
+    estimator = boosted_trees(seed=1, maxIter=3, maxDepth=3)
+    [scores] = towns.out_of_fold_scores({"boosted": estimator})
+    assert fitted_slots == [3 + 11] * 2
+
+    in_fold = hash_bucket("id", "fold-1", 2) == 0
+    one_hot = TrainingSet(towns.rows.where(~in_fold), FORMULA).fit(estimator)
+    used_towns = [slot for slot in one_hot.classifier.featureImportances.indices if slot > 3]
+    assert {slot % 2 for slot in used_towns} == {0, 1}
+    expected = _probabilities(one_hot, towns.rows.where(in_fold))
+    assert_same_rows(scores.where("fold = 0").select("id", "probability"), expected)
+
+
+@pytest.mark.parametrize(
+    "make",
+    [
+        lambda: logistic_regression(maxIter=1),
+        lambda: boosted_trees(seed=1, maxIter=1, maxDepth=1, maxBins=2),
+        lambda: boosted_trees(seed=1, maxIter=1, maxDepth=1, featureSubsetStrategy="sqrt"),
+    ],
+    ids=["linear", "one threshold", "some slots"],
+)
+def test_levels_stay_one_hot_where_pairs_would_change_a_model(towns, fitted_slots, make):
+    list(towns.out_of_fold_scores({"model": make()}))
+    assert fitted_slots == [3 + 20] * 2
+
+
+def test_a_saved_encoder_keeps_its_levels_paired(spark, training, tmp_path):
+    dataclasses.replace(training.encoder, paired=True).save(str(tmp_path))
+    slots = Encoder.load(spark, str(tmp_path)).slots()
+    assert sorted(row.slot for row in slots.collect()) == [0, 1, 2, 3, 4, 4]
+
+
+def test_a_search_ranks_narrow_rows_and_refits_one_hot(towns, monkeypatch, tmp_path):
+    names = set()
+
+    def watched(scores, *columns, by):
+        names.update(row.model for row in scores.collect())
+        return area_under_roc(scores, *columns, by=by)
+
+    monkeypatch.setattr(tuning, "area_under_roc", watched)
+    stumps = boosted_trees(seed=1, maxDepth=1)
+    result = grid_search(stumps, {"maxIter": [1, 2]}, towns, str(tmp_path))
+    assert names == {"0", "1"}
+    assert result.best == {"maxIter": 2}
+    assert result.model.classifier.numFeatures == 3 + 20
+
+
 def test_a_stopped_search_resumes_with_the_unfinished_candidates(validation, monkeypatch, tmp_path):
     # One fit at a time, so that the stop falls exactly between two depths.
     validation = dataclasses.replace(validation, parallelism=1)
