business_text_features: count words in tasks of bounded size

Symptom: On large tables the job spilled to disk, and a task's memory grew with the size of its input split.
Evidence: Scan tasks held nearly every business and word of their split in a hash table, stop words included. On 11.5 million texts that stage took 654 MB in a task and caused 622 of the 623 MB spilled (Spark event log).
Fix: Gather texts by business before splitting them, drop stop words before counting, and let the amount of text set the number of tasks that count and sort. Hot businesses stay spread out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1146 -> 838 s, shuffle 9.07 -> 3.36 GB, spill 0.12 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 27 -> 8 s, peak JVM execution memory of a task 906 -> 117 MB; at 6 GB of input CPU 5606 -> 3742 s, shuffle 60.56 -> 20.09 GB, spill 4.84 -> 0.00 GB, read 2.81 -> 2.81 GB, longest task 45 -> 11 s, peak JVM execution memory of a task 1376 -> 218 MB; with hot keys, at 1 GB of input CPU 1026 -> 824 s, shuffle 7.66 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 805 -> 113 MB.

@@ -24,16 +24,19 @@ def fit_vocabulary(counts: DataFrame, key: str) -> DataFrame:
     return numbered.select("term", F.col("slot").cast("int"), idf.alias("idf"))
 
 
-def term_weights(counts: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
+def term_weights(
+    counts: DataFrame, vocabulary: DataFrame, key: str, partitions: int | None = None
+) -> DataFrame:
     """The rows of `counts` whose term is in `vocabulary`, with its ``slot`` and their ``weight``.
 
     A weight is ``occurrences`` times ``idf``, scaled so that a key's squares sum to 1 unless all
-    are 0.
+    are 0. Joins that have to sort the rows do so in `partitions` tasks.
     """
-    known = enrich_with_dimension(counts, vocabulary, ["term"], key).where(F.isnotnull("slot"))
+    slotted = enrich_with_dimension(counts, vocabulary, ["term"], key, partitions)
+    known = slotted.where(F.isnotnull("slot"))
     raw = checkpoint(known.withColumn("raw", F.col("occurrences") * F.col("idf")))
     norms = checkpoint(raw.groupBy(key).agg(F.sqrt(F.sum(F.col("raw") ** 2)).alias("norm")))
-    scaled = enrich_with_dimension(raw, norms, [key], spread_by="term")
+    scaled = enrich_with_dimension(raw, norms, [key], spread_by="term", partitions=partitions)
     weight = F.zeroifnull(F.try_divide("raw", "norm"))
     return scaled.select(*counts.columns, "slot", weight.alias("weight"))
 

@@ -50,6 +50,12 @@ def _hot_keys(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFr
     return F.broadcast(heavy.orderBy(F.desc("_rows"), *keys).limit(HOT_KEYS))
 
 
+def split_off_hot_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, null among them, and the rows of hot keys."""
+    hot = _hot_keys(df, keys)
+    return df.join(hot, list(keys), "left_anti"), df.join(hot, list(keys), "left_semi")
+
+
 def _salt_count(df: DataFrame, keys: Sequence[str]) -> Column:
     """How many ways a row's key is split: once per `HOT_KEY_MIN_ROWS` of a hot key's ``_rows``.
 
@@ -73,12 +79,18 @@ def with_salt(df: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Join `facts` to a `lookup` of any size, spreading hot and null keys over all tasks.
 
     `how` is ``left`` or ``inner``. `spread_by` is a column of `facts` that differs between rows,
-    such as their id. Only the lookup rows of hot keys are copied, once per salt.
+    such as their id. Only the lookup rows of hot keys are copied, once per salt. `partitions` sets
+    the number of tasks, and so how many rows each has to sort; by default Spark chooses it.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A salted join is 'left' or 'inner', not {how!r}.")
@@ -87,11 +99,18 @@ def salted_join(
     salted = facts.join(hot, keys, "left").withColumn(SALT, _salt(facts, keys, spread_by))
     salts = F.explode(F.sequence(F.lit(0), _salt_count(facts, keys) - 1))
     copies = lookup.where(_all_present(keys)).join(hot, keys, "left").withColumn(SALT, salts)
-    return salted.drop("_rows").join(copies.drop("_rows"), [*keys, SALT], how).drop(SALT)
+    left, right = salted.drop("_rows"), copies.drop("_rows")
+    if partitions:
+        left, right = (side.repartition(partitions, *keys, SALT) for side in (left, right))
+    return left.join(right, [*keys, SALT], how).drop(SALT)
 
 
 def enrich_with_dimension(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: str
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Left-join a dimension with one row per key onto `facts`, so no fact is lost or doubled.
 
@@ -99,7 +118,7 @@ def enrich_with_dimension(
     """
     if fits_in_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), "left")
-    return salted_join(facts, dimension, keys, spread_by)
+    return salted_join(facts, dimension, keys, spread_by, partitions=partitions)
 
 
 def attach_group_mean(

@@ -5,16 +5,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensity.functions.text import terms
-from propensity.operators.joins import broadcast_if_small
+from propensity.operators.joins import broadcast_if_small, fits_in_broadcast, split_off_hot_keys
 from propensity.operators.ranking import top_rows, top_rows_per_group
 from propensity.operators.sketches import approx_frequent_items
 
+# As rows in a hash table or a sort, the terms of a text take some ten to twenty times its size.
+TEXT_BYTES_PER_TASK = 4 * 2**20
+
 
 def _occurrences(df: DataFrame, text: str, by: Sequence[str] = ()) -> DataFrame:
     return df.select(*by, F.explode(terms(text)).alias("term"))
@@ -24,20 +28,50 @@ def _without(df: DataFrame, stop_words: DataFrame) -> DataFrame:
     return df.join(stop_words, df["term"] == stop_words["word"], "left_anti")
 
 
+def _counted(occurrences: DataFrame, by: Sequence[str]) -> DataFrame:
+    return occurrences.groupBy(*by, "term").agg(F.count("*").alias("occurrences"))
+
+
 def term_counts(
     df: DataFrame, text: str, stop_words: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
     """The ``occurrences`` of every ``term`` in each group.
 
-    Stop words are the hottest terms of all, so they are dropped after counting, when each is down
-    to one row per group.
+    Stop words that fit in a broadcast are dropped before counting, so they take no memory. They
+    are the hottest terms of all, so a longer list is joined after counting, when each is down to
+    one row per group.
     """
-    counts = _occurrences(df, text, by).groupBy(*by, "term").agg(F.count("*").alias("occurrences"))
+    occurrences = _occurrences(df, text, by)
+    if fits_in_broadcast(stop_words):
+        return _counted(_without(occurrences, F.broadcast(stop_words)), by)
+    counts = _counted(occurrences, by)
     # The optimiser may move an anti join below the aggregate; it leaves an outer join in place.
     marked = counts.join(stop_words, counts["term"] == stop_words["word"], "left")
     return marked.where(F.isnull("word")).select(*counts.columns)
 
 
+def term_partitions(df: DataFrame, text: str) -> int:
+    """How many tasks it takes to hold the terms of these texts, at least the shuffle partitions."""
+    size = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, math.ceil(size / TEXT_BYTES_PER_TASK))
+
+
+def term_counts_per_key(
+    df: DataFrame, text: str, stop_words: DataFrame, key: str, partitions: int
+) -> DataFrame:
+    """`term_counts` for very many groups, such as businesses. `df` is read more than once.
+
+    Where the texts are read, few of them share a key, so a task there would hold a row for nearly
+    every word. Each key's texts are brought together first and counted in one of `partitions`
+    tasks. Those of hot keys stay spread out, as their terms repeat within any task.
+    """
+    ordinary, hot = split_off_hot_keys(df, [key])
+    gathered = ordinary.repartition(partitions, key)
+    counts = term_counts(gathered, text, stop_words, [key])
+    return counts.union(term_counts(hot, text, stop_words, [key]))
+
+
 def top_terms(
     df: DataFrame, text: str, stop_words: DataFrame, k: int, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -13,7 +13,12 @@ from propensity.ml.tfidf import fit_vocabulary, term_vectors, term_weights
 from propensity.operators.cleaning import Day
 from propensity.operators.columns import union_all
 from propensity.operators.joins import salted_join
-from propensity.operators.terms import approx_frequent_terms, term_counts, top_terms
+from propensity.operators.terms import (
+    approx_frequent_terms,
+    term_counts_per_key,
+    term_partitions,
+    top_terms,
+)
 from propensity.sources.parquet import write_and_read
 from propensity.sources.scratch import checkpoint, scratch_folder
 
@@ -59,12 +64,14 @@ def business_text_features(
     logs = [read_table(spark, data_dir, table) for table in ("tip", "review")]
     texts = recent(union_all(logs).where(F.isnotnull(KEY)), cutoff)
     stop_words = read_table(spark, data_dir, "stop_word")
-    counts = checkpoint(with_split(term_counts(texts, "text", stop_words, by=[KEY])))
+    texts = checkpoint(texts.select(KEY, "text"))
+    partitions = term_partitions(texts, "text")
+    counts = checkpoint(with_split(term_counts_per_key(texts, "text", stop_words, KEY, partitions)))
     if vocabulary_path:
         vocabulary = spark.read.parquet(vocabulary_path)
     else:
         learned = fit_vocabulary(counts.where(F.col("split") == "train"), KEY)
         vocabulary = write_and_read(learned, f"{output_dir}/vocabulary")
-    weights = term_weights(counts, vocabulary, KEY)
+    weights = term_weights(counts, vocabulary, KEY, partitions)
     with_split(term_vectors(weights, vocabulary, KEY)).write.parquet(f"{output_dir}/vectors")
     return weights.select(KEY, "split", "term", "slot", "occurrences", "weight")

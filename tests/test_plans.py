@@ -41,3 +41,8 @@ def test_a_date_is_parsed_once_per_row(spark, tiny_dir):
 def test_terms_are_counted_before_they_meet_the_stop_words(spark, tiny_dir, as_if_large):
     top_down = plan_of(words.tip_top_terms(spark, tiny_dir), "simple")
     assert top_down.index("SortMergeJoin") < top_down.index("partial_count")
+
+
+def test_a_short_list_of_stop_words_is_dropped_before_counting(spark, tiny_dir):
+    top_down = plan_of(words.tip_top_terms(spark, tiny_dir), "simple")
+    assert top_down.index("partial_count") < top_down.index("BroadcastHashJoin")

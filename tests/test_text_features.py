@@ -1,8 +1,15 @@
 """The vectors and the vocabulary that the TF-IDF job delivers."""
 
+import re
+
+import pytest
+
+from propensity.operators import terms
 from propensity.plans.words import business_text_features
+from propensity.plans.words_sql import BUSINESS_TEXT_FEATURES
 from tests import odd_tables
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.plan_rules import largest_partition_share, plan_of
 
 
 def test_vectors_hold_the_weights_and_the_vocabulary_serves_later_texts(spark, tiny_dir, tmp_path):
@@ -21,3 +28,36 @@ def test_vectors_hold_the_weights_and_the_vocabulary_serves_later_texts(spark, t
     later_dir = odd_tables.write_tables(tmp_path / "later", {"tip": [tip, tip]})
     later = business_text_features(spark, later_dir, vocabulary_path=f"{tmp_path}/vocabulary")
     assert_same_rows(later.drop("split"), [("new", rarest.term, rarest.slot, 2, 1.0)])
+
+
+def test_more_text_is_split_over_more_tasks(spark, sample_dir, as_if_large, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", 2)
+    monkeypatch.setattr(terms, "TEXT_BYTES_PER_TASK", 30_000)
+    weights = business_text_features(spark, sample_dir)
+    assert_matches_sql(weights, BUSINESS_TEXT_FEATURES, sample_dir)
+    assert largest_partition_share(weights) < 0.2
+
+
+def test_texts_are_gathered_before_they_are_split_unless_their_key_is_hot(frame):
+    texts = frame([("a", "the soup")], "key string, text string")
+    counts = terms.term_counts_per_key(texts, "text", frame([("the",)], "word string"), "key", 5)
+    step = r"partial_count|Generate|hashpartitioning\(key#\d+, 5\)|\[key#\d+\], Left\w+"
+    top_down = re.sub(r"#\d+", "", " ".join(re.findall(step, plan_of(counts, "simple"))))
+    assert "partial_count Generate hashpartitioning(key, 5) [key], LeftAnti" in top_down
+    assert "partial_count Generate [key], LeftSemi" in top_down
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_counts_per_key_keep_null_keys_and_repeats(frame, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    # These texts are made up for the test.
+    rows = [("hot", "The soup, the SOUP")] * 600 + [("twice", "cold soup")] * 2
+    rows += [(None, "soup"), ("", "tea"), ("hot", None), ("mute", ""), ("mute", "the 1 a")]
+    texts = frame(rows, "key string, text string")
+    stop_words = frame([("the",), ("the",), (None,)], "word string")
+    expected = [("hot", "soup", 1200), ("twice", "cold", 2), ("twice", "soup", 2)]
+    expected += [(None, "soup", 1), ("", "tea", 1)]
+    assert_same_rows(terms.term_counts(texts, "text", stop_words, ["key"]), expected)
+    assert_same_rows(terms.term_counts_per_key(texts, "text", stop_words, "key", 3), expected)
+    assert terms.term_counts_per_key(texts.limit(0), "text", stop_words, "key", 3).isEmpty()
