@@ -80,14 +80,17 @@ def tip_features(tip: DataFrame, cutoff: Day = CUTOFF) -> DataFrame:
     )
 
 
-def center_stars(reviews: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def center_stars(
+    reviews: DataFrame, within: Sequence[str] = (), hot: DataFrame | None = None
+) -> DataFrame:
     """Add ``user_star_mean`` and ``star_centered``, which corrects for how generous an author is.
 
-    With `within`, an author has a separate mean for each value of those columns.
+    With `within`, an author has a separate mean for each value of those columns. See
+    `attach_group_mean` for `hot`.
     """
     author = ["user_id", *within]
     return center_by_group(
-        reviews, author, "stars", "user_star_mean", "star_centered", spread_by="review_id"
+        reviews, author, "stars", "user_star_mean", "star_centered", spread_by="review_id", hot=hot
     )
 
 

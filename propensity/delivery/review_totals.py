@@ -17,6 +17,7 @@ from propensity.operators.incremental import (
     mean_from_totals,
     signed_mean_totals,
 )
+from propensity.operators.joins import find_hot_keys
 from propensity.sources.scratch import checkpoint
 from propensity.sources.store import Log
 
@@ -26,8 +27,13 @@ VOTE_COLUMNS = ("useful", "funny", "cool")
 RATINGS_BY_AUTHOR = Log("user_id", spread_by="review_id")
 
 
-def _signed_totals(signed_reviews: DataFrame) -> DataFrame:
-    centered = center_stars(signed_reviews, within=["sign"]).where(F.isnotnull(KEY))
+def hot_authors(reviews: DataFrame) -> DataFrame:
+    """The most prolific authors, found once for both the log of ratings and `review_totals`."""
+    return checkpoint(find_hot_keys(reviews, ["user_id"], mean_of="stars"))
+
+
+def _signed_totals(signed_reviews: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    centered = center_stars(signed_reviews, within=["sign"], hot=hot).where(F.isnotnull(KEY))
     totals = [
         total
         for column in REVIEW_MEANS.values()
@@ -36,9 +42,13 @@ def _signed_totals(signed_reviews: DataFrame) -> DataFrame:
     return centered.groupBy(KEY).agg(F.sum("sign").alias("review_count_rev"), *totals)
 
 
-def review_totals(reviews: DataFrame) -> DataFrame:
-    """The totals per business of all `reviews`, which must already be the counted ones."""
-    return _signed_totals(reviews.withColumn("sign", F.lit(1)))
+def review_totals(reviews: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """The totals per business of all `reviews`, which must already be the counted ones.
+
+    Giving their `hot_authors` as `hot` saves a pass over them.
+    """
+    signed_hot = None if hot is None else hot.withColumn("sign", F.lit(1))
+    return _signed_totals(reviews.withColumn("sign", F.lit(1)), signed_hot)
 
 
 def review_total_changes(

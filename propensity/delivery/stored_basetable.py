@@ -14,6 +14,7 @@ from propensity.delivery.review_totals import (
     RATING_COLUMNS,
     RATINGS_BY_AUTHOR,
     VOTE_COLUMNS,
+    hot_authors,
     review_total_changes,
     review_totals,
     with_review_means,
@@ -22,7 +23,7 @@ from propensity.delivery.tables import KEY, Sources
 from propensity.functions.dates import parse_date
 from propensity.operators.cleaning import Day
 from propensity.operators.incremental import EXACT_TOTAL, add_totals
-from propensity.operators.joins import join_on_key, rows_for_keys, rows_not_in
+from propensity.operators.joins import join_on_key, rows_not_in
 from propensity.operators.upsert import as_original, winning_changes
 from propensity.sources.frames import local_frame
 from propensity.sources.scratch import checkpoint
@@ -61,9 +62,10 @@ class StoredBasetable:
         counted = recent.select(*RATING_COLUMNS, *VOTE_COLUMNS, F.lit(True).alias("counted"))
         with self.store.commit() as write:
             reviews = write("reviews", as_original(counted, LINE_ORDER))
-            write("ratings", _signed_ratings(reviews, 1))
+            hot = hot_authors(reviews)
+            write("ratings", _signed_ratings(reviews, 1), hot)
             parts = self._rollups(sources.checkin, sources.tip, sources.lockdown)
-            wide = join_on_key(own, [*parts, review_totals(reviews)], KEY, "left")
+            wide = join_on_key(own, [*parts, review_totals(reviews, hot)], KEY, "left")
             write("basetable", with_review_means(wide))
             write("applied_lines", local_frame(self.store.spark, [], "line_id long"))
 
@@ -75,13 +77,13 @@ class StoredBasetable:
             return
         basetable, reviews = self.store.read("basetable"), self.store.read("reviews")
         is_recent = F.coalesce(parse_date("date") > F.lit(self._cutoff).cast("date"), F.lit(False))
-        edits = records_of(lines, "review").withColumn("counted", is_recent)
+        edits = records_of(lines, "review").withColumn("counted", is_recent).drop("date", "text")
         with self.store.commit() as write:
             write("applied_lines", lines.select("line_id"))
-            edited = write("reviews", winning_changes(reviews, edits, "review_id", LINE_ORDER))
             parts = self._rollups(*(records_of(lines, s) for s in ("checkin", "tip", "lockdown")))
-            review_changes = self._apply_edits(reviews, edited, write)
-            changes = checkpoint(join_on_key(review_changes, parts, KEY, "full"))
+            # Each full join shuffles the result so far again, so the largest part comes last.
+            parts.append(self._apply_edits(reviews, edits, write))
+            changes = checkpoint(join_on_key(parts[0], parts[1:], KEY, "full"))
             updated = add_totals(basetable, changes, KEY, maxima=[LABEL], new_keys=False)
             write("basetable", with_review_means(updated))
 
@@ -98,10 +100,14 @@ class StoredBasetable:
             reports.agg(F.count("*").alias("reports"), F.max(LABEL).alias(LABEL)),
         ]
 
-    def _apply_edits(self, reviews: DataFrame, edited: DataFrame, write: WriteTable) -> DataFrame:
-        """Log the ratings that `edited` adds and withdraws, and return the totals' changes."""
-        added = edited.where("counted")
-        removed = checkpoint(rows_for_keys(reviews.where("counted"), edited, "review_id"))
+    def _apply_edits(self, reviews: DataFrame, edits: DataFrame, write: WriteTable) -> DataFrame:
+        """Store the winning `edits`, log the ratings that they add and withdraw, and return the
+        totals' changes."""
+        values = [*RATING_COLUMNS, *VOTE_COLUMNS, "counted"]
+        winners = checkpoint(winning_changes(reviews, edits, "review_id", LINE_ORDER, values))
+        edited = write("reviews", winners.select(*reviews.columns))
+        replaced = winners.select(*[F.col(f"old_{name}").alias(name) for name in values])
+        added, removed = edited.select(*values).where("counted"), replaced.where("counted")
         moved = write("ratings", _signed_ratings(added, 1).union(_signed_ratings(removed, -1)))
         logged = self.store.lookup("ratings", moved).groupBy(*RATING_COLUMNS)
         standing = logged.agg(F.sum("sign").alias("sign")).where("sign > 0")

@@ -86,5 +86,6 @@ def add_totals(
             return f"coalesce({name} + _new_{name}, {name}, _new_{name}) as {name}"
         return name
 
-    both = renamed.join(rows_for_keys(current, changes, key), key, "left" if new_keys else "inner")
+    stored = rows_for_keys(current, changes, key, exact=False)
+    both = renamed.join(stored, key, "left" if new_keys else "inner")
     return both.selectExpr(*map(merged, current.columns))

@@ -42,12 +42,24 @@ def _all_present(keys: Sequence[str]) -> Column:
     return reduce(operator.and_, map(F.isnotnull, keys))
 
 
-def _hot_keys(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """At most `HOT_KEYS` rows: the heaviest keys, their row count ``_rows`` and `aggregates`."""
+def find_hot_keys(df: DataFrame, keys: Sequence[str], mean_of: str | None = None) -> DataFrame:
+    """At most `HOT_KEYS` rows: the heaviest keys, their row count ``_rows`` and, if a column
+    `mean_of` is named, its ``_hot_mean``.
+
+    This takes a pass over `df`. Steps on the same rows can share one stored result as their `hot`.
+    """
+    means = [F.avg(mean_of).alias("_hot_mean")] if mean_of else []
     groups = df.where(_all_present(keys)).groupBy(*keys)
-    sizes = groups.agg(F.count("*").alias("_rows"), *aggregates)
+    sizes = groups.agg(F.count("*").alias("_rows"), *means)
     heavy = sizes.where(F.col("_rows") >= HOT_KEY_MIN_ROWS)
-    return F.broadcast(heavy.orderBy(F.desc("_rows"), *keys).limit(HOT_KEYS))
+    return heavy.orderBy(F.desc("_rows"), *keys).limit(HOT_KEYS)
+
+
+def _hot_keys(
+    df: DataFrame, keys: Sequence[str], known: DataFrame | None = None, mean_of: str | None = None
+) -> DataFrame:
+    """The hot keys as a broadcast. They are looked for in `df` unless they are `known`."""
+    return F.broadcast(find_hot_keys(df, keys, mean_of) if known is None else known)
 
 
 def split_off_hot_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -72,12 +84,23 @@ def _salt(df: DataFrame, keys: Sequence[str], spread_by: str) -> Column:
     return F.pmod(F.hash(spread_by), _salt_count(df, keys))
 
 
-def with_salt(df: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Add the column `SALT`, which is 0 except that it splits the rows of hot and null keys."""
-    sized = df.join(_hot_keys(df, keys), list(keys), "left")
+def with_salt(
+    df: DataFrame, keys: Sequence[str], spread_by: str, hot: DataFrame | None = None
+) -> DataFrame:
+    """Add the column `SALT`, which is 0 except that it splits the rows of hot and null keys.
+
+    `hot` is the result of `find_hot_keys` for these rows, if it is at hand.
+    """
+    sized = df.join(_hot_keys(df, keys, hot), list(keys), "left")
     return sized.select(*df.columns, _salt(df, keys, spread_by).cast("int").alias(SALT))
 
 
+def possible_salts(hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `hot` keys with every `SALT` that `with_salt` can give their rows."""
+    salts = F.sequence(F.lit(0), _salt_count(hot, keys).cast("int") - 1)
+    return hot.select(*keys, F.explode(salts).alias(SALT))
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -122,15 +145,21 @@ def enrich_with_dimension(
 
 
 def attach_group_mean(
-    df: DataFrame, keys: Sequence[str], value: str, name: str, spread_by: str
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    name: str,
+    spread_by: str,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Add the mean `value` of each row's group as column `name`; a null key forms no group.
 
     Ordinary groups take a window, which needs one shuffle and no join. Hot groups would overload
     their task, so their means are pre-aggregated and broadcast while their rows are spread by
-    `spread_by`, a column that differs between rows.
+    `spread_by`, a column that differs between rows. `hot` is the result of `find_hot_keys` for
+    these rows with the mean of `value`, if it is at hand.
     """
-    hot = _hot_keys(df, keys, F.avg(value).alias("_hot_mean"))
+    hot = _hot_keys(df, keys, hot, mean_of=value)
     salted = df.join(hot, list(keys), "left").withColumn(SALT, _salt(df, keys, spread_by))
     mean = F.coalesce("_hot_mean", F.avg(value).over(Window.partitionBy(*keys, SALT)))
     return salted.select(*df.columns, F.when(_all_present(keys), mean).alias(name))
@@ -146,16 +175,20 @@ def join_on_key(entity: DataFrame, parts: Sequence[DataFrame], key: str, how: st
     return reduce(lambda wide, part: wide.join(part.hint("merge"), key, how), parts, entity)
 
 
-def rows_for_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def rows_for_keys(table: DataFrame, wanted: DataFrame, key: str, exact: bool = True) -> DataFrame:
     """The rows of `table` whose `key` occurs in `wanted`.
 
     Few enough keys are broadcast, so looking a small batch up in a large table scans that table
     without shuffling it. A left join from the batch could not do so, as Spark never broadcasts the
     preserved side of a join.
+
+    A caller that goes on to join on `key` needs no `exact` result. It gets all of `table` if the
+    keys are too many to broadcast, since picking rows would then be the same join done twice.
     """
     keys = wanted.select(key)
-    distinct = F.broadcast(keys.distinct()) if fits_in_broadcast(keys) else keys.distinct()
-    return table.join(distinct, key, "left_semi")
+    if fits_in_broadcast(keys):
+        return table.join(F.broadcast(keys.distinct()), key, "left_semi")
+    return table.join(keys.distinct(), key, "left_semi") if exact else table
 
 
 def rows_not_in(df: DataFrame, history: DataFrame, key: str) -> DataFrame:

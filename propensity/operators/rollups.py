@@ -49,12 +49,18 @@ def activity_totals(
 
 
 def center_by_group(
-    df: DataFrame, keys: Sequence[str], value: str, mean: str, centered: str, spread_by: str
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    mean: str,
+    centered: str,
+    spread_by: str,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Add the group's mean of `value` as `mean`, and the row's distance from it as `centered`.
 
     A group's only value gives 0, and a null key gives null. See `attach_group_mean` for
-    `spread_by`.
+    `spread_by` and `hot`.
     """
-    with_mean = attach_group_mean(df, keys, value, mean, spread_by)
+    with_mean = attach_group_mean(df, keys, value, mean, spread_by, hot)
     return with_mean.withColumn(centered, F.col(value) - F.col(mean))

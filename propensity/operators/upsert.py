@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,19 +19,28 @@ def as_original(df: DataFrame, version: Mapping[str, str] | None = None) -> Data
 
 
 def winning_changes(
-    current: DataFrame, changes: DataFrame, key: str, version: Collection[str]
+    current: DataFrame,
+    changes: DataFrame,
+    key: str,
+    version: Collection[str],
+    old_values: Sequence[str] = (),
 ) -> DataFrame:
     """The rows to write so that `current` holds the newest version of each key.
 
     Rows compare by their `version` columns, where null is oldest. A change must beat the other
     changes and the stored row, so neither repeating nor reordering deliveries alters the outcome.
     ``action`` is ``inserted`` if the table did not start with the key, else ``updated``.
+
+    For each column in `old_values`, ``old_<column>`` is added with the value that is replaced.
     """
     newest = dedupe_by_key(changes.where(F.isnotnull(key)), [key], list(version))
-    stored = rows_for_keys(current, changes, key).select(
-        key, F.struct(*version).alias("_stored_version"), F.col("action").alias("_stored_action")
+    stored = rows_for_keys(current, changes, key, exact=False).select(
+        key,
+        F.struct(*version).alias("_stored_version"),
+        F.col("action").alias("_stored_action"),
+        *[F.col(name).alias(f"old_{name}") for name in old_values],
     )
     wins = F.isnull("_stored_action") | (F.struct(*version) > F.col("_stored_version"))
     action = F.when(F.col("_stored_action") != "inserted", "updated").otherwise("inserted")
     winners = newest.join(stored, key, "left").where(wins).withColumn("action", action)
-    return winners.select(*current.columns)
+    return winners.select(*current.columns, *[f"old_{name}" for name in old_values])

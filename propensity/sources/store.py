@@ -3,6 +3,7 @@
 ::
 
     <folder>/<table>/<commit>/part-*.parquet
+    <folder>/_salts/<table>/<commit>/part-*.parquet
     <folder>/_commits/<commit>
 
 A commit writes only new and changed rows, into fresh folders, and takes effect when its empty
@@ -11,7 +12,8 @@ never changed or removed, so a DataFrame keeps showing the version it was read a
 to a store at a time; any number may read.
 
 The bulk of a table lies in snapshots: the first commit, and later ones that sum up a number of
-commits. Snapshots are bucketed, so reading and looking up shuffle only the recent changes.
+commits. Snapshots are bucketed, so reading and looking up shuffle only the recent changes. A log's
+snapshot comes with a list of the salts of its hot keys, so a lookup need not search it for them.
 """
 
 from __future__ import annotations
@@ -29,17 +31,25 @@ from pyspark.sql.types import StructType
 
 from propensity.operators.cleaning import dedupe_by_key
 from propensity.operators.columns import union_all
-from propensity.operators.joins import SALT, broadcast_if_small, rows_for_keys, with_salt
+from propensity.operators.joins import (
+    SALT,
+    broadcast_if_small,
+    find_hot_keys,
+    possible_salts,
+    rows_for_keys,
+    with_salt,
+)
 from propensity.sources.bucketed import read_bucketed, write_bucketed
-from propensity.sources.files import create_marker, list_names, read_text, write_text
+from propensity.sources.files import create_marker, exists, list_names, read_text, write_text
 from propensity.sources.scratch import checkpoint
 
 COMPACT_AFTER = 16
 
 _MARKERS = "_commits"
+_SALTS = "_salts"
 _SCHEMA = "_schema.json"
 
-WriteTable = Callable[[str, DataFrame], DataFrame]
+WriteTable = Callable[..., DataFrame]
 
 
 class Keyed(NamedTuple):
@@ -130,7 +140,7 @@ class Store:
         """The rows of the log `table` whose key occurs in `wanted`, however many those are."""
         key, (snapshots, later) = self._tables[table].key, self._current(table)
         settled = self._scan(table, snapshots)
-        spread = rows_for_keys(checkpoint(_salts_in_use(settled, key)), wanted, key)
+        spread = rows_for_keys(_salts_in_use(self._salts(table, snapshots), key), wanted, key)
         places = checkpoint(wanted.select(key, F.lit(0).alias(SALT)).union(spread).distinct())
         found = [settled.join(broadcast_if_small(places), [key, SALT], "left_semi")]
         if later:
@@ -143,6 +153,7 @@ class Store:
 
         The block gets a function ``write(table, rows)`` to call once for each table. It returns
         the rows as written, so the next table can build on them without computing them again.
+        For a log, a third argument can pass a stored result of `find_hot_keys` for the rows.
         """
         previous = self.version
         kind = "snapshot" if previous < 0 else "changes"
@@ -151,8 +162,8 @@ class Store:
             raise ValueError(f"{self.folder} is already at version {previous}.")
         written = set()
 
-        def write(table: str, rows: DataFrame) -> DataFrame:
-            self._write(table, rows, commit)
+        def write(table: str, rows: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+            self._write(table, rows, commit, hot)
             written.add(table)
             return self._scan(table, [commit]).drop(SALT)
 
@@ -214,11 +225,27 @@ class Store:
     def _path(self, table: str, commit: _Commit) -> str:
         return f"{self.folder}/{table}/{commit.name}"
 
-    def _write(self, table: str, rows: DataFrame, commit: _Commit) -> None:
+    def _salts_path(self, table: str, snapshot: _Commit) -> str:
+        return self._path(f"{_SALTS}/{table}", snapshot)
+
+    def _salts(self, table: str, snapshots: Sequence[_Commit]) -> DataFrame:
+        """The salts listed for a log's `snapshots`, or their own rows if any has no such list."""
+        paths = [self._salts_path(table, snapshot) for snapshot in snapshots]
+        if not all(exists(self.spark, path) for path in paths):
+            return self._scan(table, snapshots)
+        fields = [self._schema(table)[name] for name in self._tables[table].columns]
+        return self.spark.read.schema(StructType(fields)).parquet(*paths)
+
+    def _write(
+        self, table: str, rows: DataFrame, commit: _Commit, hot: DataFrame | None = None
+    ) -> None:
         layout, path = self._tables[table], self._path(table, commit)
         if commit.kind == "snapshot" and layout.columns:
             if isinstance(layout, Log):
-                rows = with_salt(rows, [layout.key], layout.spread_by)
+                if hot is None:
+                    hot = checkpoint(find_hot_keys(rows, [layout.key]))
+                possible_salts(hot, [layout.key]).write.parquet(self._salts_path(table, commit))
+                rows = with_salt(rows, [layout.key], layout.spread_by, hot)
             write_bucketed(rows, path, layout.columns, commit.buckets)
         else:
             rows.write.parquet(path)
@@ -227,13 +254,16 @@ class Store:
             write_text(self.spark, f"{path}/{_SCHEMA}", rows.schema.json())
             self._schemas[table] = rows.schema
 
-    def _scan(self, table: str, commits: Sequence[_Commit]) -> DataFrame:
-        """The rows of `commits`, which are all snapshots or all changes."""
+    def _schema(self, table: str) -> StructType:
         if table not in self._schemas:
             snapshots, _ = self._current(table)
             stored = read_text(self.spark, f"{self._path(table, snapshots[-1])}/{_SCHEMA}")
             self._schemas[table] = StructType.fromJson(json.loads(stored))
-        schema, columns = self._schemas[table], self._tables[table].columns
+        return self._schemas[table]
+
+    def _scan(self, table: str, commits: Sequence[_Commit]) -> DataFrame:
+        """The rows of `commits`, which are all snapshots or all changes."""
+        schema, columns = self._schema(table), self._tables[table].columns
         paths = f"{self.folder}/{table}/{{{','.join(commit.name for commit in commits)}}}"
         if commits[0].kind == "snapshot" and columns:
             return read_bucketed(self.spark, paths, schema, columns, commits[0].buckets)

@@ -115,6 +115,24 @@ def test_a_hot_key_of_a_log_is_spread_and_found_whole(spark, frame, tmp_path, as
     assert largest_partition_share(found) < 0.3
 
 
+def test_hot_keys_of_all_snapshots_are_found_with_or_without_their_list_of_salts(
+    spark, frame, tmp_path, as_if_large, configure
+):
+    tables = {"log": TABLES["log"]}
+    store = Store(spark, str(tmp_path / "listed"), tables, compact_after=1)
+    hot_keys = [[0, 1], [1, 2, None]]
+    batches = [[(key, str(n)) for key in keys for n in range(100)] for keys in hot_keys]
+    for batch in batches:
+        with store.commit() as write:
+            write("log", frame(batch, SCHEMA))
+        configure("spark.sql.shuffle.partitions", 1)
+    shutil.copytree(store.folder, tmp_path / "unlisted", ignore=shutil.ignore_patterns("_salts"))
+    wanted = frame([(1,), (2,), (None,)], "key int")
+    expected = [row for batch in batches for row in batch if row[0] in (1, 2)]
+    for name in ("listed", "unlisted"):
+        assert_same_rows(Store(spark, str(tmp_path / name), tables).lookup("log", wanted), expected)
+
+
 def test_compaction_writes_only_the_new_rows_of_a_log(spark, put, tmp_path):
     for step in range(7):
         put((step, "row"))

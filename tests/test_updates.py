@@ -3,14 +3,18 @@
 import datetime as dt
 import json
 import math
+import re
 
 import pytest
 
+from propensity.operators.incremental import add_totals
+from propensity.operators.upsert import as_original, winning_changes
 from propensity.plans import ingest, ingest_sql, updates, updates_sql
 from propensity.plans.features_sql import DELIVERY_BASETABLE
 from tests import odd_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.outages import Outage, failing_commits
+from tests.plan_rules import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -92,6 +96,53 @@ def test_edits_move_businesses_in_and_out_and_can_take_back_a_nan(spark, tmp_pat
     )
 
 
+def test_a_refresh_passes_over_the_stored_history_no_more_than_needed(
+    spark, odd_dir, as_if_large, checked_plans, monkeypatch
+):
+    plans = []
+    monkeypatch.setattr("tests.conftest.assert_scalable_plan", lambda df: plans.append(plan_of(df)))
+    updates.refresh_basetable(spark, odd_dir)
+    scanned = re.findall(r"Location: .*/after-[\d-]+/(\w+)/\d+-snapshot-", "".join(plans))
+    # For the hot authors, the log of ratings, the totals and the edits.
+    assert scanned.count("reviews") == 4
+    assert scanned.count("ratings") == 1
+
+
+def test_edits_of_repeated_ids_and_of_reviews_with_null_keys(spark, tmp_path, as_if_large):
+    date, received_at = "2019-06-01 12:00:00", dt.datetime(2020, 6, 1)
+
+    def reviews(*rows):
+        names = ("review_id", "business_id", "user_id", "stars")
+        return [dict(zip(names, row), date=date) for row in rows]
+
+    # These reviews are made up for the test.
+    everyone = [{"business_id": name, "date": date} for name in "ab"]
+    tables = dict.fromkeys(["business", "checkin", "tip", "lockdown"], everyone)
+    tables["review"] = 2 * reviews(("r1", "a", "ann", 1.0)) + reviews(
+        ("r2", "b", "ann", 3.0), ("r3", None, None, None), ("r4", "a", None, 2.0)
+    )
+    edits = reviews(("r1", "a", "ann", 5.0), ("r3", "b", None, 4.0), (None, "a", "ann", 1.0))
+    tables["feed_line"] = [
+        {"line_id": n, "source": "review", "received_at": received_at, "payload": json.dumps(edit)}
+        for n, edit in enumerate(2 * edits)
+    ]
+    refreshed = updates.refresh_basetable(spark, odd_tables.write_tables(tmp_path, tables))
+    assert_same_rows(
+        refreshed.select("business_id", "review_count_rev", "star_mean", "star_centered_mean"),
+        [("a", 3, 4.0, 2 / 3), ("b", 2, 3.5, -4 / 3)],
+    )
+
+
+def test_many_changes_are_joined_to_a_table_only_once(frame, as_if_large):
+    current = frame([(1, 5), (2, 5), (None, 5)], "key int, value int")
+    changes = frame([(1, 7), (3, 7), (None, 7)], "key int, value int")
+    totals = add_totals(current, changes, "key")
+    winners = winning_changes(as_original(current), changes, "key", ["value"])
+    assert "LeftSemi" not in plan_of(totals) + plan_of(winners)
+    assert_same_rows(totals, [(1, 12), (3, 7), (None, 7)])
+    assert_same_rows(winners, [(1, 7, "updated"), (3, 7, "inserted")])
+
+
 def test_huge_whole_numbers_can_be_corrected_and_may_overflow(spark, tmp_path):
     event = {"business_id": "b", "date": "2019-06-01 12:00:00"}
     tables = dict.fromkeys(["business", "checkin", "lockdown"], [event])
